@@ -96,7 +96,8 @@ def offer_performance(staged: Tables) -> DataFrame:
 
 def bought_together(staged: Tables, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` orders, with their lift."""
-    contents = materialize(staged("salesorderdetail").select("salesorderid", "productid").toDF("basket", "item").distinct())
+    lines = staged("salesorderdetail").select("salesorderid", "productid")
+    contents = materialize(lines.toDF("basket", "item").distinct())
     all_orders = contents.agg(F.count_distinct("basket").cast("double")).scalar()
     return frequent_pairs(contents, min_orders).select(
         F.col("item_a").alias("product_a"),

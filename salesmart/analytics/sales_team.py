@@ -91,9 +91,8 @@ def team_sales(staged: Tables) -> DataFrame:
 
 def store_sales(staged: Tables) -> DataFrame:
     """Each store's sales over all of its accounts, and how many of the orders its own salesperson took."""
-    stores = staged("salesstore").select(
-        F.col("businessentityid").alias("storeid"), F.col("name").alias("store_name"), F.col("salespersonid").alias("own")
-    )
+    stores = staged("salesstore").select("businessentityid", "name", "salespersonid")
+    stores = stores.toDF("storeid", "store_name", "own")
     accounts = staged("salescustomer").select("customerid", "storeid").dropna()
     per_seller = (
         staged("salesorderheader")

@@ -1,6 +1,6 @@
 """Submit the Spark jobs of several tables side by side, so that small tables do not leave the cluster idle."""
 
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
@@ -36,3 +36,25 @@ def for_each(
             prerequisites = [futures[earlier] for earlier in after(item) if earlier in futures]
             futures[item] = pool.submit(inheritable_thread_target(spark)(run), item, prerequisites)
     return {item: future.result() for item, future in futures.items()}
+
+
+def in_steps(
+    spark: SparkSession,
+    items: Sequence[Item],
+    first: Callable[[Item], object],
+    then: Sequence[Callable[[Item], Result]],
+    after: Callable[[Item], Iterable[Item]],
+) -> dict[Item, Result]:
+    """Take every item through ``first`` and each step of ``then``, and return the results of the last step.
+
+    In the ``then`` steps an item waits for those that ``after`` names to finish the same step, but not later ones.
+    """
+    steps = [first, *then]
+
+    def prerequisites(task: tuple[int, Item]) -> list[tuple[int, Item]]:
+        step, item = task
+        return [(step - 1, item), *((step, earlier) for earlier in after(item))] if step else []
+
+    tasks = [(step, item) for step in range(len(steps)) for item in items]
+    results = for_each(spark, tasks, lambda task: steps[task[0]](task[1]), prerequisites)
+    return {item: results[len(then), item] for item in items}

@@ -38,13 +38,12 @@ def parse_timestamp(text: Column, fraction: bool = True) -> Column:
 
 
 def split_csv_record(record: Column) -> Column:
-    """The fields of one properly quoted CSV record, still in their quotes.
+    """The fields of a CSV record, still in their quotes.
 
-    ``from_csv`` repairs bad quoting and needs one schema for all rows. Here a record counts only if its fields
-    add up to the whole text again.
+    Joined by commas they give the record again only if it is one properly quoted record. ``from_csv`` cannot tell
+    that, because it repairs bad quoting.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CSV_FIELD), 1)
-    return F.when(F.array_join(fields, ",") == record, fields)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CSV_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

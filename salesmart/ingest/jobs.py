@@ -55,8 +55,10 @@ def staging_backfill_resume(
     lake_root, staging_root = work_folder(spark, "lake"), work_folder(spark, "staging")
     seed_staging(source, Staging.at(spark, staging_root), names, first - ONE_DAY)
     for max_batches in (pause_after, None):
-        log = loads.backfill(source, Lake(spark, lake_root), Staging.at(spark, staging_root), names, first, last, max_batches)
-    return log.select("table_name", "data_date", "status", "inserted", "updated", F.col("table_rows").alias("rows_staged"))
+        lake, staging = Lake(spark, lake_root), Staging.at(spark, staging_root)
+        log = loads.backfill(source, lake, staging, names, first, last, max_batches)
+    log = log.withColumnRenamed("table_rows", "rows_staged")
+    return log.select("table_name", "data_date", "status", "inserted", "updated", "rows_staged")
 
 
 def currency_feed_load(spark: SparkSession, source_dir: str, clock: RunClock = YEAR_END_RUN) -> DataFrame:

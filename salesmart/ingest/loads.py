@@ -1,50 +1,31 @@
 """The three ways to load staging: in full, for one day, and for a run of missed days.
 
-All are driven by the catalogue, go through the lake, and can be repeated after a stop: a batch lands once and loads
-once. Each records what it did in the manifest and returns its rows of it.
+All follow the catalogue, go through the lake, and can be repeated after a stop: a batch lands once and loads once.
+Each returns its rows of the manifest.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from datetime import UTC, date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.catalog import CURRENCY, TABLES
-from salesmart.clock import ONE_DAY, RunClock, days_between
-from salesmart.concurrency import for_each
+from salesmart.clock import RunClock, days_between
+from salesmart.concurrency import for_each, in_steps
 from salesmart.functions.dates import wall_clock
+from salesmart.ingest.manifest import Outcome, record
 from salesmart.ingest.staging import Staging
 from salesmart.operators.upsert import UpsertCounts
-from salesmart.quality.validation import BROKEN_RULES, accepted, judge, rejected
-from salesmart.scratch import materialize
+from salesmart.quality.validation import Batch
+from salesmart.scratch import materialize, temporary_folder
 from salesmart.sources.extracts import Extracts, Source
 from salesmart.sources.lake import Lake
-from salesmart.sources.tables import literal_table
-
-MANIFEST = "manifest"
-MANIFEST_SCHEMA = (
-    "batch string, table_name string, data_date date, status string, batch_rows bigint, bad_rows bigint, "
-    "inserted bigint, updated bigint, table_rows bigint"
-)
 
 _DELIVERED = "delivered-"
 
 
-@dataclass(frozen=True)
-class Outcome:
-    """What became of one table's batch. ``status`` is 'success', 'skipped' (empty), 'failed' or 'blocked'."""
-
-    batch: str
-    table_name: str
-    data_date: date
-    status: str
-    batch_rows: int
-    bad_rows: int
-    counts: UpsertCounts
-
-
 def full_batch_id(clock: RunClock) -> str:
     """Full batches are named after their run, so that a later full load never rereads an old dump."""
     return f"full-{clock.instant.astimezone(UTC):%Y%m%dT%H%M%SZ}"
@@ -52,19 +33,15 @@ def full_batch_id(clock: RunClock) -> str:
 
 def load_full(source: Source, lake: Lake, staging: Staging, clock: RunClock, formats: bool = False) -> DataFrame:
     """Load every table whole, parents first. Bad rows go to quarantine, and so do the rows that point at them."""
-    batch = full_batch_id(clock)
-    for_each(lake.spark, source.tables, lambda name: lake.land(name, batch, source.current(name)))
+    with temporary_folder(lake.spark, "load") as scratch:
+        load = _Load(source.current, lake, staging, clock, full_batch_id(clock), formats, scratch)
 
-    def load(name: str) -> Outcome:
-        spec = TABLES[name]
-        judged = materialize(judge(lake.read(name, batch, spec.schema), spec, staging.read, clock.run_date, formats))
-        rows, bad_rows = _tally(judged)
-        if bad_rows:
-            staging.refuse(name, rejected(judged), batch)
-        counts = staging.upsert(name, accepted(judged), wall_clock(clock.local_time), batch)
-        return Outcome(batch, name, clock.data_date, "success" if rows else "skipped", rows, bad_rows, counts)
+        def validate(name: str) -> None:
+            load.validate(name)
+            load.incoming[name] = load.batches[name].accepted(load.violations[name])
 
-    return _record(staging, for_each(lake.spark, source.tables, load, after=_parents).values())
+        steps = (validate, load.quarantine, load.stage)
+        return record(staging, in_steps(lake.spark, source.tables, load.land, steps, after=_parents).values())
 
 
 def load_day(
@@ -76,38 +53,26 @@ def load_day(
     blocks every later table. The lake keeps the failed extract, so give a new ``batch`` id once the source is fixed.
     """
     day, spark = clock.data_date, lake.spark
-    batch = batch or day.isoformat()
     names = [name for name in source.tables if name != CURRENCY.name]
-    landed = for_each(spark, names, lambda name: lake.land(name, batch, source.modified_on(name, day)))
-    batches = {name: lake.read(name, batch, TABLES[name].schema) for name in names if landed[name]}
-
-    # A verdict counts only if all earlier tables load, so each batch can be judged at once as if they had.
-    def parent_keys(name: str) -> DataFrame:
-        staged = staging.read(name).select(*TABLES[name].key)
-        return staged.union(batches[name].select(*TABLES[name].key)) if name in batches else staged
-
-    def judged(name: str) -> DataFrame:
-        return judge(batches[name], TABLES[name], parent_keys, clock.run_date, formats)
-
-    tallies = dict.fromkeys(names, (0, 0)) | for_each(spark, batches, lambda name: _tally(judged(name)))
-    first_failure = next((place for place, name in enumerate(names) if tallies[name][1]), len(names))
-
-    def load(name: str) -> Outcome:
-        rows, bad_rows = tallies[name]
-        if names.index(name) > first_failure:
-            status = "blocked"
-        elif bad_rows:
-            status = "failed"
-            staging.refuse(name, rejected(judged(name)), batch)
-        else:
-            status = "success" if rows else "skipped"
-        if status == "success":
-            counts = staging.upsert(name, batches[name], wall_clock(clock.local_time), batch)
-        else:
-            counts = UpsertCounts(0, 0, staging.read(name).count())
-        return Outcome(batch, name, day, status, rows, bad_rows, counts)
-
-    return _record(staging, for_each(spark, names, load, after=_parents).values())
+    with temporary_folder(spark, "load") as scratch:
+        batch = batch or day.isoformat()
+        load = _Load(lambda name: source.modified_on(name, day), lake, staging, clock, batch, formats, scratch)
+        changed = [name for name, has_rows in for_each(spark, names, load.land).items() if has_rows]
+        # A verdict counts only if all earlier tables load, so all batches can be judged at once as if they had.
+        load.incoming = {name: load.batches[name].rows for name in changed}
+        for_each(spark, changed, load.validate)
+        failed = next((name for name in changed if load.bad_rows[name]), None)
+        held_back = names[names.index(failed) :] if failed else []
+
+        def finish(name: str) -> Outcome:
+            if name == failed:
+                load.quarantine(name)
+                return load.leave(name, "failed")
+            if name in held_back:
+                return load.leave(name, "blocked")
+            return load.stage(name) if name in changed else load.leave(name, "skipped")
+
+        return record(staging, for_each(spark, names, finish, after=_parents).values())
 
 
 def backfill(
@@ -121,47 +86,76 @@ def backfill(
 ) -> DataFrame:
     """Replay what the source delivered from ``first`` to ``last``, late rows included, without validation.
 
-    Days load in order, and parents before children. A call handles at most ``max_batches`` of the batches that are
-    still open, and the next call goes on from there.
+    A call takes up at most ``max_batches`` of the batches that are still open, by day and then in the order of
+    ``names``, and the next call goes on from there. However many days a call covers, it rewrites each table once.
     """
-    steps = [(name, day) for day in days_between(first, last) for name in names]
-    pending = [(name, day) for name, day in steps if not staging.loaded(name, f"{_DELIVERED}{day}")][:max_batches]
+    days = {f"{_DELIVERED}{day}": day for day in days_between(first, last)}
+    loaded = {name: staging.loaded(name) for name in names}
+    pending = [(name, batch) for batch in days for name in names if batch not in loaded[name]][:max_batches]
+
+    def catch_up(name: str) -> list[Outcome]:
+        if batches := [batch for table, batch in pending if table == name]:
+            rows = source.versions(name).where(F.col("data_date").isin([days[batch] for batch in batches]))
+            lake.land_many(name, rows.withColumn("batch", F.concat(F.lit(_DELIVERED), "data_date")).drop("data_date"))
+            load_times = {batch: RunClock.closing(days[batch]).local_time for batch in batches}
+            with temporary_folder(lake.spark, "load") as scratch:
+                landed = materialize(lake.read_many(name, TABLES[name].schema, batches), scratch)
+                staging.upsert_series(name, landed, load_times)
+        history = staging.loaded(name)
+        return [Outcome.loaded(batch, name, day, history[batch]) for batch, day in days.items() if batch in history]
+
+    per_table = for_each(lake.spark, names, catch_up, after=_parents)
+    return record(staging, [outcome for outcomes in per_table.values() for outcome in outcomes])
+
+
+@dataclass
+class _Load:
+    """One batch of each table on its way to staging. ``incoming`` holds the rows that are to be staged."""
+
+    extract: Callable[[str], DataFrame]
+    lake: Lake
+    staging: Staging
+    clock: RunClock
+    batch_id: str
+    formats: bool
+    scratch: str
+    batches: dict[str, Batch] = field(default_factory=dict)
+    violations: dict[str, DataFrame] = field(default_factory=dict)
+    bad_rows: dict[str, int] = field(default_factory=dict)
+    incoming: dict[str, DataFrame] = field(default_factory=dict)
+
+    def land(self, name: str) -> bool:
+        """Land the extract unless the lake has it, read it back, and tell whether it has rows."""
+        spec = TABLES[name]
+        if self.lake.land(name, self.batch_id, self.extract(name)):
+            self.batches[name] = Batch.of(spec, self.lake.read(name, self.batch_id, spec.schema), self.scratch)
+            return True
+        self.batches[name] = Batch.empty(self.lake.spark, spec)
+        return False
 
-    def land(name: str) -> None:
-        rows = source.versions(name).where(F.col("data_date").isin([day for table, day in pending if table == name]))
-        lake.land_many(name, rows.withColumn("batch", F.concat(F.lit(_DELIVERED), "data_date")).drop("data_date"))
+    def validate(self, name: str) -> None:
+        violations = self.batches[name].violations(self._keys_once_staged, self.clock.run_date, self.formats)
+        self.violations[name] = materialize(violations, self.scratch)
+        self.bad_rows[name] = self.violations[name].count()
 
-    def load(step: tuple[str, date]) -> None:
-        name, day = step
-        rows = lake.read(name, f"{_DELIVERED}{day}", TABLES[name].schema)
-        staging.upsert(name, rows, wall_clock(RunClock.closing(day).local_time), f"{_DELIVERED}{day}")
+    def quarantine(self, name: str) -> None:
+        if self.bad_rows[name]:
+            self.staging.refuse(name, self.batches[name].rejected(self.violations[name]), self.batch_id)
 
-    def earlier_steps(step: tuple[str, date]) -> list[tuple[str, date]]:
-        name, day = step
-        return [(name, day - ONE_DAY), *((parent, day) for parent in _parents(name))]
+    def stage(self, name: str) -> Outcome:
+        counts = self.staging.upsert(name, self.incoming[name], wall_clock(self.clock.local_time), self.batch_id)
+        return Outcome.loaded(self.batch_id, name, self.clock.data_date, counts, self.bad_rows[name])
 
-    for_each(lake.spark, {name for name, _ in pending}, land)
-    for_each(lake.spark, pending, load, after=earlier_steps)
+    def leave(self, name: str, status: str) -> Outcome:
+        """The outcome for a table that stays as it is."""
+        rows = self.incoming[name].count() if name in self.incoming else 0
+        counts = UpsertCounts(0, 0, self.staging.read(name).count())
+        return Outcome(self.batch_id, name, self.clock.data_date, status, rows, self.bad_rows.get(name, 0), counts)
 
-    outcomes = []
-    for name, day in steps:
-        if counts := staging.loaded(name, f"{_DELIVERED}{day}"):
-            rows = counts.inserted + counts.updated
-            outcomes.append(Outcome(f"{_DELIVERED}{day}", name, day, "success" if rows else "skipped", rows, 0, counts))
-    return _record(staging, outcomes)
+    def _keys_once_staged(self, name: str) -> DataFrame:
+        staged = self.staging.read(name).select(*TABLES[name].key)
+        return staged.union(self.incoming[name].select(*TABLES[name].key)) if name in self.incoming else staged
 
 
 def _parents(name: str) -> list[str]:
     return TABLES[name].parents
-
-
-def _tally(judged: DataFrame) -> tuple[int, int]:
-    """The number of rows, and of bad rows."""
-    return tuple(judged.agg(F.count("*"), F.count_if(F.size(BROKEN_RULES) > 0)).first())
-
-
-def _record(staging: Staging, outcomes: Iterable[Outcome]) -> DataFrame:
-    entries = [asdict(outcome) | asdict(outcome.counts) for outcome in outcomes]
-    rows = literal_table(staging.logs.spark, entries, MANIFEST_SCHEMA)
-    manifest = staging.logs.replace_matching(MANIFEST, rows.select("batch", "table_name"), rows)
-    return manifest.join(rows, ["batch", "table_name"], "left_semi")

@@ -14,8 +14,10 @@ def conform(records: DataFrame, spec: TableSpec) -> DataFrame:
     ``fault`` is the first of 'shape', 'type', 'missing', 'length' and 'range' that applies, and null for a valid
     record. A typed column is null if the record is faulty or its header omits the field. Unknown fields are ignored.
     """
-    split = records.withColumns({"_names": F.split("header_line", ","), "_fields": split_csv_record(F.col("record_text"))})
-    texts = split.withColumns({_text_column(field): _field_text(field) for field in spec.fields})
+    split = records.withColumn("_names", F.split("header_line", ","))
+    split = split.withColumn("_fields", split_csv_record(F.col("record_text")))
+    raw = split.withColumns({_text_column(field): _raw_field(field) for field in spec.fields})
+    texts = raw.withColumns({_text_column(field): unquote(F.col(_text_column(field))) for field in spec.fields})
     typed = texts.withColumns({field.name: _parse(field) for field in spec.fields})
     judged = typed.withColumn("fault", _first_fault(spec))
     values = [F.when(F.isnull("fault"), F.col(name)).alias(name) for name in spec.columns]
@@ -27,8 +29,8 @@ def _text_column(field: Field) -> str:
     return f"_text_{field.name}"
 
 
-def _field_text(field: Field) -> Column:
-    return unquote(F.get("_fields", F.array_position("_names", field.name).cast("int") - 1))
+def _raw_field(field: Field) -> Column:
+    return F.get("_fields", F.array_position("_names", field.name).cast("int") - 1)
 
 
 def _parse(field: Field) -> Column:
@@ -43,7 +45,7 @@ def _parse(field: Field) -> Column:
 def _first_fault(spec: TableSpec) -> Column:
     texts = {field: F.col(_text_column(field)) for field in spec.fields}
     faults = {
-        "shape": [F.isnull("_fields"), F.size("_fields") != F.size("_names")],
+        "shape": [F.array_join("_fields", ",") != F.col("record_text"), F.size("_fields") != F.size("_names")],
         "type": [(text != "") & F.isnull(field.name) for field, text in texts.items()],
         "missing": [
             F.coalesce(text == "", F.lit(field.default is None)) for field, text in texts.items() if not field.optional

@@ -23,7 +23,8 @@ def extract_sizes(source: Extracts, names: Sequence[str], first: date, last: dat
             rows = source.versions(name).where(F.col("data_date").between(first, last))
         else:
             rows = source.raw(name).where(falls_on("modifieddate", first, last)).withColumn("data_date", modified_day)
-        return rows.select(F.lit(name).alias("table_name"), "data_date", (modified_day == F.col("data_date")).alias("caught"))
+        caught = modified_day == F.col("data_date")
+        return rows.select(F.lit(name).alias("table_name"), "data_date", caught.alias("caught"))
 
     counts = (
         reduce(DataFrame.unionByName, map(arrivals, names))

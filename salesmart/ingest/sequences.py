@@ -17,7 +17,7 @@ def append_with_ids(
     Ids start at 1 and have no gaps. Repeating a batch, also one that was cut short, uses no further ids.
     """
     counter = f"{name}_counter"
-    if store.notes(counter, batch) is None:
+    if not store.has_batch(counter, batch):
         first = store.read(counter).first().next_id if store.exists(counter) else 1
         numbered = number_rows(rows, order, id_column, first)
         store.append(name, numbered, batch)

@@ -36,6 +36,7 @@ WITH staged AS (
 SELECT table_name, DATE '2024-09-01' AS data_date,
        CASE past_failure WHEN 1 THEN 'blocked' WHEN 0 THEN 'failed' ELSE if(batch_rows = 0, 'skipped', 'success') END
            AS status,
-       batch_rows, if(status = 'success', batch_rows - known, 0) AS inserted, if(status = 'success', known, 0) AS updated,
+       batch_rows, if(status = 'success', batch_rows - known, 0) AS inserted,
+       if(status = 'success', known, 0) AS updated,
        rows_before + if(status = 'success', batch_rows - replaced, 0) AS rows_staged
 FROM tallies

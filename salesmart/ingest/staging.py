@@ -1,14 +1,17 @@
 """The staging area: the latest row of each source key, the rows that were refused, and the logs of the loads."""
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from salesmart.catalog import TABLES
+from salesmart.functions.dates import wall_clock
 from salesmart.operators.joins import matching, without
-from salesmart.operators.upsert import UpsertCounts, preview_upsert, upsert
+from salesmart.operators.upsert import UpsertCounts, preview_series, preview_upsert, upsert
 from salesmart.sources.tables import TableStore
 
 
@@ -34,10 +37,10 @@ class Staging:
         """Take over a table as it stands, without validation, as when moving from another system."""
         return self.tables.replace(name, rows.withColumn("created_at", loaded_at))
 
-    def loaded(self, name: str, batch: str) -> UpsertCounts | None:
-        """What a batch did to the table; None if it has not been loaded."""
+    def loaded(self, name: str, batch: str | None = None) -> dict[str, UpsertCounts]:
+        """What each named batch did to the table. Giving ``batch`` reads no more than that batch's own record."""
         notes = self.tables.notes(name, batch)
-        return None if notes is None else UpsertCounts(**notes)
+        return {loaded: UpsertCounts(**counts) for note in notes for loaded, counts in note.items()}
 
     def upsert(
         self, name: str, rows: DataFrame, loaded_at: Column, batch: str | None = None, null_is_omitted: bool = False
@@ -48,19 +51,24 @@ class Staging:
         of that load, which are stored in the same step as the table.
         """
         if batch is not None and (earlier := self.loaded(name, batch)):
-            return earlier
-        spec = TABLES[name]
-        counts = preview_upsert(self.read(name), rows, spec.key)
-        self.tables.revise(
-            name,
-            rows.select(*spec.key),
-            lambda stored: upsert(stored, rows, spec.key, spec.defaults(loaded_at), null_is_omitted),
-            if_missing=_staged_schema(name),
-            batch=batch,
-            notes=asdict(counts),
-        )
+            return earlier[batch]
+        counts = preview_upsert(self.read(name), rows, TABLES[name].key)
+        self._merge(name, rows, loaded_at, {} if batch is None else {batch: counts}, null_is_omitted)
         return counts
 
+    def upsert_series(self, name: str, rows: DataFrame, loaded_at: Mapping[str, datetime]) -> None:
+        """Upsert several batches in the order of their ids, but rewrite the table only once.
+
+        ``loaded_at`` lists the batches with their load times, and ``rows`` name theirs in a ``batch`` column. A key
+        ends up with its last row, and if it is new, with the load time of its first.
+        """
+        spec = TABLES[name]
+        counts = preview_series(self.read(name), rows, spec.key, list(loaded_at))
+        values = F.struct(*[column for column in spec.columns if column not in spec.key])
+        folded = rows.groupBy(*spec.key).agg(F.max_by(values, "batch").alias("last"), F.min("batch").alias("batch"))
+        load_times = F.create_map(*[part for batch, at in loaded_at.items() for part in (F.lit(batch), wall_clock(at))])
+        self._merge(name, folded.select(*spec.key, "last.*", "batch"), load_times[F.col("batch")], counts)
+
     def delete(self, name: str, condition: Column) -> dict[str, DataFrame]:
         """Delete rows along with all that cascades from them, and return the removed keys of each table.
 
@@ -82,6 +90,24 @@ class Staging:
         """Put the bad rows of a batch in quarantine, once."""
         self.quarantine.append(name, rows.withColumn("batch", F.lit(batch)), batch)
 
+    def _merge(
+        self,
+        name: str,
+        rows: DataFrame,
+        loaded_at: Column,
+        counts: Mapping[str, UpsertCounts],
+        null_is_omitted: bool = False,
+    ) -> None:
+        spec = TABLES[name]
+        self.tables.revise(
+            name,
+            rows.select(*spec.key),
+            lambda stored: upsert(stored, rows, spec.key, spec.defaults(loaded_at), null_is_omitted),
+            if_missing=_staged_schema(name),
+            batch=max(counts, default=None),
+            notes={batch: asdict(batch_counts) for batch, batch_counts in counts.items()},
+        )
+
 
 def _staged_schema(name: str) -> StructType:
     return TABLES[name].schema.add("created_at", TimestampNTZType())

@@ -31,12 +31,15 @@ def fit_segments(profiles: DataFrame, models: TableStore, segments: int = 5, see
     features = _features()
     moments = [F.avg(value).alias(f"{name}_mean") for name, value in features.items()]
     moments += [F.stddev_pop(value).alias(f"{name}_spread") for name, value in features.items()]
-    points = profiles.select(array_to_vector(_point(models.replace(SCALING, profiles.agg(*moments)))).alias("features"))
-
-    centres = []
-    if not profiles.isEmpty():
-        centres = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points).clusterCenters()
-    by_spend = sorted((centre.tolist() for centre in centres), key=lambda centre: centre[::-1])
+    points = profiles.select(_point(models.replace(SCALING, profiles.agg(*moments))).alias("point"))
+
+    # With no more different points than segments, each is its own centre and there is nothing to learn.
+    centres = [row.point for row in points.distinct().take(segments + 1)]
+    if len(centres) > segments:
+        vectors = points.select(array_to_vector("point").alias("features"))
+        model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(vectors)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    by_spend = sorted(centres, key=lambda centre: centre[::-1])
     rows = [{"segment": number, "centre": centre} for number, centre in enumerate(by_spend)]
     models.replace(CENTRES, literal_table(models.spark, rows, "segment int, centre array<double>"))
 

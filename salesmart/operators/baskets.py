@@ -31,12 +31,13 @@ def frequent_pairs(contents: DataFrame, min_shared: int, tile_items: int = TILE_
         proposals = lookup(proposals, items.toDF(*[f"{name}_{side}" for name in items.columns]), f"item_{side}")
     # Every shared basket that is still uncounted was set aside by the item that began to set aside first.
     a_first = F.array_min("set_aside_a") <= F.array_min("set_aside_b")
+    uncounted = F.when(a_first, F.col("set_aside_a")).otherwise(F.col("set_aside_b"))
     pair = ["item_a", "item_b", "baskets_a", "baskets_b"]
     questions = proposals.select(
         *pair,
         "proposed",
         F.when(a_first, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
-        F.explode_outer(F.when(a_first, F.col("set_aside_a")).otherwise(F.col("set_aside_b"))["basket"]).alias("basket"),
+        F.explode_outer(uncounted["basket"]).alias("basket"),
     )
     return (
         lookup(questions, contents.withColumn("confirmed", F.lit(True)), ["basket", "item"], "left")

@@ -1,13 +1,16 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+How = Literal["inner", "left", "left_semi", "left_anti"]
+
 
 def lookup(
-    rows: DataFrame, parents: DataFrame, on: str | Sequence[str] | Mapping[str, str], how: str = "inner"
+    rows: DataFrame, parents: DataFrame, on: str | Sequence[str] | Mapping[str, str], how: How = "inner"
 ) -> DataFrame:
     """Join ``rows`` to the ``parents`` they name, and drop the parents' copy of the key.
 
@@ -17,10 +20,11 @@ def lookup(
     if not isinstance(on, Mapping):
         on = {name: name for name in ([on] if isinstance(on, str) else on)}
     hidden = {theirs: f"_parent_{theirs}" for theirs in on.values()}
-    matches = [_splittable(ours) == _splittable(hidden[theirs]) for ours, theirs in on.items()]
+    matches = [f"{_splittable(ours)} = {_splittable(hidden[theirs])}" for ours, theirs in on.items()]
     if how in ("inner", "left_semi"):
-        matches += [F.isnotnull(ours) for ours in on]
-    return rows.join(parents.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
+        matches += [f"`{ours}` IS NOT NULL" for ours in on]
+    joined = rows.join(parents.withColumnsRenamed(hidden), F.expr(" AND ".join(matches)), how)
+    return joined.drop(*hidden.values()) if how in ("inner", "left") else joined
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -33,10 +37,10 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_anti")
 
 
-def _splittable(key: str) -> Column:
+def _splittable(key: str) -> str:
     """The key's value, in a form that Spark does not connect with any partitioning.
 
     Adaptive execution splits a hot partition only when the join has both shuffles to itself. If it shares one with
     a grouping before or after it, as when current headers meet their lines, a huge order ends up in a single task.
     """
-    return F.greatest(key, key)
+    return f"greatest(`{key}`, `{key}`)"

@@ -3,11 +3,10 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup, matching, without
-from salesmart.operators.versions import latest
 
 
 class BatchKeyError(ValueError):
@@ -23,26 +22,44 @@ class UpsertCounts:
 
 def preview_upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> UpsertCounts:
     """Count what ``upsert`` would do, from the keys alone. Raise ``BatchKeyError`` if the batch is not fit for it."""
-    batch_keys = batch.select(*key)
-    known = matching(target.select(*key), batch_keys).withColumn("_in_batch", F.lit(False))
-    per_key = (
-        batch_keys.withColumn("_in_batch", F.lit(True))
-        .unionByName(known)
-        .groupBy(*key)
-        .agg(F.count_if("_in_batch").alias("_offered"), F.count_if(~F.col("_in_batch")).alias("_stored"))
-    )
-    tally = per_key.agg(
-        F.count_if(F.greatest(F.col("_offered") > 1, *map(F.isnull, key))).alias("unfit"),
-        F.count_if(F.col("_stored") == 0).alias("inserted"),
-        F.count_if(F.col("_stored") > 0).alias("updated"),
-        F.zeroifnull(F.sum("_stored")).alias("replaced"),
+    per_key = _beside_stored(batch.select(*key, F.lit(1).alias("_offered")), target, key)
+    unfit, inserted, updated, replaced, before = (
+        per_key.agg(F.count("_offered").alias("_offered"), F.count("_stored").alias("_stored"))
+        .agg(
+            F.count_if(F.greatest(F.expr("_offered > 1"), *map(F.isnull, key))),
+            *map(F.expr, ("count_if(_stored = 0)", "count_if(_stored > 0)", "coalesce(sum(_stored), 0)")),
+        )
+        .select("*", target.groupBy().count().scalar())
+        .first()
     )
-    unfit, inserted, updated, replaced, before = tally.select("*", target.agg(F.count("*")).scalar()).first()
     if unfit:
         raise BatchKeyError(f"{unfit} value(s) of ({', '.join(key)}) repeat in the batch or hold a null")
     return UpsertCounts(inserted, updated, before - replaced + inserted + updated)
 
 
+def preview_series(
+    target: DataFrame, rows: DataFrame, key: Sequence[str], batches: Sequence[str]
+) -> dict[str, UpsertCounts]:
+    """Count what each of ``batches`` would do if they were upserted in the order of their ids.
+
+    ``rows`` name their batch in a ``batch`` column, and hold a key at most once per batch.
+    """
+    first_touches = (
+        _beside_stored(rows.select(*key, "batch"), target, key)
+        .agg(F.min("batch").alias("batch"), F.count("_stored").alias("_stored"))
+        .groupBy("batch")
+        .agg(F.expr("count_if(_stored = 0) AS inserted"), F.expr("sum(1 - _stored) AS growth"))
+    )
+    per_batch = rows.groupBy("batch").count().join(first_touches, "batch", "left").fillna(0)
+    tallies = {batch: tally for batch, *tally in per_batch.collect()}
+    counts, table_rows = {}, target.count()
+    for batch in sorted(batches):
+        size, inserted, growth = tallies.get(batch, (0, 0, 0))
+        table_rows += growth
+        counts[batch] = UpsertCounts(inserted, size - inserted, table_rows)
+    return counts
+
+
 def upsert(
     target: DataFrame,
     batch: DataFrame,
@@ -91,15 +108,24 @@ def upsert_unless_stale(
     """Apply rows in ``arrival`` order, refusing each whose ``version`` is below the stored one.
 
     The table has the columns of ``arrivals`` without ``arrival``, and counts each key's refusals in
-    ``refused_versions``. Rows that share key and arrival are copies. They are dropped before the shuffle, which
-    bounds a key's timeline by the number of arrivals.
+    ``refused_versions``. Rows that share key and arrival are copies. What is shuffled for a key is one row and its
+    distinct arrivals, of which there are no more than there were deliveries.
     """
-    contenders = latest(arrivals, [*key, arrival], version).withColumn("refused_versions", F.lit(0).cast("long"))
+    values = [name for name in arrivals.columns if name not in (*key, arrival)]
+    contenders = arrivals.withColumn("refused_versions", F.lit(0).cast("long"))
     if target is not None:
         contenders = contenders.unionByName(target, allowMissingColumns=True)
-    timeline = Window.partitionBy(*key).orderBy(F.asc_nulls_first(arrival))
-    refused = F.col(version) < F.max(version).over(timeline)
-    counted = contenders.withColumn("_refused", refused.cast("long")).withColumn(
-        "refused_versions", F.sum(F.col("refused_versions") + F.col("_refused")).over(Window.partitionBy(*key))
+    # A stored row has no arrival, which sorts it before all others.
+    per_key = contenders.groupBy(*key).agg(
+        F.max_by(F.struct(*values), F.struct(version, arrival)).alias("_winner"),
+        F.sort_array(F.collect_set(F.struct(arrival, version)))[version].alias("_versions"),
+        F.sum("refused_versions").alias("_refused_before"),
     )
-    return latest(counted, key, version, arrival).drop("_refused", arrival)
+    refused = F.filter("_versions", lambda own, place: own < F.array_max(F.slice("_versions", 1, place)))
+    return per_key.select(*key, "_winner.*", (F.col("_refused_before") + F.size(refused)).alias("refused_versions"))
+
+
+def _beside_stored(offered: DataFrame, target: DataFrame, key: Sequence[str]) -> GroupedData:
+    """The offered rows grouped by key, together with a ``_stored`` mark for each stored row of those keys."""
+    stored = matching(target.select(*key, F.lit(1).alias("_stored")), offered.select(*key))
+    return offered.unionByName(stored, allowMissingColumns=True).groupBy(*key)

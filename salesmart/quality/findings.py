@@ -30,16 +30,11 @@ def rule_findings(
     per_table = []
     for name in TYPED_TABLES:
         spec = TABLES[name]
-        findings = [
-            F.when(rule.broken(run_date), F.struct(F.lit(rule.column).alias("column_name"), *evidence(rule)))
-            for rule in spec.row_rules + spec.format_rules
-            if isinstance(rule, kinds)
-        ]
-        if findings:
-            rows = source.current(name, findings=F.array_compact(F.array(*findings)))
-            per_table.append(
-                rows.select(F.lit(name).alias("table_name"), row_key(name).alias("row_key"), F.inline("findings"))
-            )
+        broken = {rule: rule.broken(run_date) for rule in spec.row_rules + spec.format_rules if isinstance(rule, kinds)}
+        if broken:
+            details = [F.struct(F.lit(rule.column).alias("column_name"), *evidence(rule)) for rule in broken]
+            rows = source.current(name, findings=_findings(list(broken.values()), details))
+            per_table.append(_listed(rows, name, row_key(name)))
     found = reduce(DataFrame.unionByName, per_table)
     return found.select("table_name", "column_name", "row_key", *found.columns[3:])
 
@@ -47,12 +42,12 @@ def rule_findings(
 def orphans(rows: DataFrame, spec: TableSpec, parents: Tables, identity: Column) -> DataFrame:
     """One row for each row and foreign key whose parent is missing. ``identity`` names the row."""
     looked_up, orphaned = find_orphans(rows, spec, parents)
-    findings = [
-        F.when(is_orphan, F.struct(F.lit(key.parent).alias("parent_table"), key_text(*key.columns).alias("missing_key")))
-        for key, is_orphan in orphaned.items()
+    details = [
+        F.struct(F.lit(link.parent).alias("parent_table"), key_text(*link.columns).alias("missing_key"))
+        for link in orphaned
     ]
-    found = looked_up.select(identity.alias("row_key"), F.inline(F.array_compact(F.array(*findings))))
-    return found.select(F.lit(spec.name).alias("table_name"), "parent_table", "row_key", "missing_key")
+    found = _listed(looked_up.withColumn("findings", _findings(list(orphaned.values()), details)), spec.name, identity)
+    return found.select("table_name", "parent_table", "row_key", "missing_key")
 
 
 def key_conflicts(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -70,3 +65,14 @@ def key_conflicts(rows: DataFrame, spec: TableSpec) -> DataFrame:
         "variants",
         F.greatest(F.lit(False), *map(F.isnull, spec.key)).alias("has_null"),
     ).where("row_count > 1 OR has_null")
+
+
+def _findings(signs: list[Column], details: list[Column]) -> Column:
+    """For each sign that is true its details, else null. For the usual row, with none, the array is never built."""
+    each = [F.when(sign, detail) for sign, detail in zip(signs, details, strict=True)]
+    return F.when(F.greatest(F.lit(False), *signs), F.array(*each))
+
+
+def _listed(rows: DataFrame, table: str, identity: Column) -> DataFrame:
+    found = rows.select(identity.alias("row_key"), F.explode_outer("findings").alias("finding"))
+    return found.where(F.isnotnull("finding")).select(F.lit(table).alias("table_name"), "row_key", "finding.*")

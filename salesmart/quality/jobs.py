@@ -109,7 +109,8 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_drift_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The keys for which daily loads alone would leave staging different from a full load."""
     source = Extracts(spark, source_dir)
-    return reduce(DataFrame.unionByName, [audits.daily_load_drift(source.raw(name), TABLES[name]) for name in VERSIONED])
+    drifts = [audits.daily_load_drift(source.raw(name), TABLES[name]) for name in VERSIONED]
+    return reduce(DataFrame.unionByName, drifts)
 
 
 def order_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,41 +1,67 @@
 """Holding a batch to the staging rules of its table."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from salesmart.catalog import TABLES, ForeignKey, RowRule, TableSpec
-from salesmart.operators.joins import lookup
-from salesmart.sources.tables import Tables
+from salesmart.operators.joins import lookup, without
+from salesmart.scratch import materialize
+from salesmart.sources.tables import Tables, literal_table
 
-BROKEN_RULES = "broken_rules"
 UNIQUE_KEY = "unique_key"
 
+_ROW = "_row"
 
-def judge(batch: DataFrame, spec: TableSpec, parents: Tables, run_date: date, formats: bool = False) -> DataFrame:
-    """Add ``broken_rules`` to the batch: the names of all staging rules that a row breaks.
 
-    Every row of a repeated key breaks the key rule, since nothing says which is right. Text formats are checked
-    only on request.
-    """
-    repeated = batch.groupBy(*spec.key).agg((F.count("*") > 1).alias("_repeated")).where("_repeated")
-    rows, orphaned = find_orphans(lookup(batch, repeated, spec.key, "left"), spec, parents)
-    rules = spec.row_rules + (spec.format_rules if formats else [])
-    verdicts = {rule.name: rule.broken(run_date) for rule in rules}
-    verdicts[UNIQUE_KEY] = F.col("_repeated")
-    verdicts |= {foreign_key.name: is_orphan for foreign_key, is_orphan in orphaned.items()}
-    names = F.array_compact(F.array(*[F.when(broken, name) for name, broken in verdicts.items()]))
-    return rows.select(*batch.columns, names.alias(BROKEN_RULES))
+@dataclass(frozen=True)
+class Batch:
+    """Rows that await validation. They are kept as Parquet, each with a number by which a verdict finds it again."""
+
+    spec: TableSpec
+    numbered: DataFrame
+
+    @classmethod
+    def of(cls, spec: TableSpec, rows: DataFrame, folder: str | None = None) -> "Batch":
+        return cls(spec, materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()), folder))
+
+    @classmethod
+    def empty(cls, spark: SparkSession, spec: TableSpec) -> "Batch":
+        return cls(spec, literal_table(spark, [], spec.schema.add(_ROW, LongType())))
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.numbered.drop(_ROW)
+
+    def violations(self, parents: Tables, run_date: date, formats: bool = False) -> DataFrame:
+        """The number of each bad row, with the names of all the rules that it breaks in ``broken_rules``.
 
+        Every row of a repeated key breaks the key rule, since nothing says which is right. Text formats are checked
+        only on request. Row rules are settled first, so that nothing but keys goes through the joins.
+        """
+        spec = self.spec
+        rules = spec.row_rules + (spec.format_rules if formats else [])
+        own_faults = F.concat_ws(",", *[F.when(rule.broken(run_date), rule.name) for rule in rules])
+        ids = dict.fromkeys([*spec.key, *(column for link in spec.foreign_keys for column in link.columns)])
+        keys = self.numbered.select(_ROW, *ids, own_faults.alias("_own"))
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.size(BROKEN_RULES) == 0).drop(BROKEN_RULES)
+        repeated = self.numbered.groupBy(*spec.key).agg(F.expr("count(*) > 1 AS _repeated")).where("_repeated")
+        looked_up, orphaned = find_orphans(lookup(keys, repeated, spec.key, "left"), spec, parents)
+        faults = [F.expr("nullif(_own, '')"), F.when(F.col("_repeated"), UNIQUE_KEY)]
+        faults += [F.when(is_orphan, link.name) for link, is_orphan in orphaned.items()]
+        names = F.concat_ws(",", *faults)
+        return looked_up.where(names != "").select(_ROW, F.split(names, ",").alias("broken_rules"))
 
+    def accepted(self, violations: DataFrame) -> DataFrame:
+        return without(self.numbered, violations.select(_ROW)).drop(_ROW)
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where(F.size(BROKEN_RULES) > 0)
+    def rejected(self, violations: DataFrame) -> DataFrame:
+        """The bad rows with their ``broken_rules``."""
+        return self.numbered.join(violations, _ROW).drop(_ROW)
 
 
 def breaks_any(rules: Iterable[RowRule], run_date: date | None = None) -> Column:
@@ -50,9 +76,9 @@ def find_orphans(rows: DataFrame, spec: TableSpec, parents: Tables) -> tuple[Dat
     that holds a null points at nothing and passes.
     """
     orphaned = {}
-    for number, foreign_key in enumerate(spec.foreign_keys):
-        parent_key, found = TABLES[foreign_key.parent].key, f"_found_{number}"
-        known = parents(foreign_key.parent).select(*parent_key).distinct().withColumn(found, F.lit(True))
-        rows = lookup(rows, known, dict(zip(foreign_key.columns, parent_key, strict=True)), "left")
-        orphaned[foreign_key] = F.least(F.isnull(found), *map(F.isnotnull, foreign_key.columns))
+    for number, link in enumerate(spec.foreign_keys):
+        parent_key, found = TABLES[link.parent].key, f"_found_{number}"
+        known = parents(link.parent).selectExpr(*parent_key, f"true AS {found}").distinct()
+        rows = lookup(rows, known, dict(zip(link.columns, parent_key, strict=True)), "left")
+        orphaned[link] = F.least(F.isnull(found), *map(F.isnotnull, link.columns))
     return rows, orphaned

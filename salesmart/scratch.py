@@ -3,6 +3,8 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +14,26 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back.
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a work folder, and remove it again after the block."""
+    folder = work_folder(spark, purpose)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
+def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Write ``rows`` to shared storage, in a new work folder or ``within`` a given one, and read them back.
 
     The result has no lineage, outlives any executor and has a true size for Spark to plan joins by.
     """
     spark = rows.sparkSession
-    folder = work_folder(spark, "rows")
+    folder = f"{within}/{uuid.uuid4().hex}" if within else work_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

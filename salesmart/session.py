@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
+    # The lake has a folder per day. Listing them needs a few tasks, not one each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of each column expression costs more than planning a wide model.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run compiles code for some thirty tables, far more than the default cache of 100 classes holds.

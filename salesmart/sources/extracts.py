@@ -75,7 +75,8 @@ class Extracts:
 
         ``derived`` columns are added before the versions are compared, so their inputs need not be shuffled.
         """
-        return self._latest(name, self.raw(name).withColumns(derived))
+        rows = self.raw(name)
+        return self._latest(name, rows.withColumns(derived) if derived else rows)
 
     def state_on(self, name: str, day: date) -> DataFrame:
         """The table as the source showed it at the end of ``day``. The feed has no such past and is taken whole."""

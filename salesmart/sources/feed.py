@@ -14,6 +14,7 @@ from salesmart.functions.text import parse_timestamp
 from salesmart.operators.versions import latest
 
 CODE_LENGTH = 3
+REQUEST_SCHEMA = "fetch_id bigint, fetched_at timestamp_ntz, url string"
 RESPONSE_SCHEMA = "fetch_id bigint, fetched_at timestamp_ntz, payload string"
 
 # A payload is read inside an envelope. By itself, ``from_json`` would take a lone object for an array, and would
@@ -43,11 +44,12 @@ def entries(responses: DataFrame) -> DataFrame:
     envelope = F.concat(F.lit('{"entries":'), "payload", F.lit(',"whole":true}'))
     parsed = responses.withColumn("feed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
     readable = F.coalesce(F.col("feed.whole") & F.forall("feed.entries", F.isnotnull), F.lit(False))
+    items = F.when(readable, F.col("feed.entries")).otherwise(F.array(F.lit(None)))
     listed = parsed.select(
         "fetch_id",
         "fetched_at",
         F.when(~readable, F.col("payload")).alias("payload"),
-        F.posexplode(F.when(readable, F.col("feed.entries")).otherwise(F.array(F.lit(None)))).alias("position", "entry"),
+        F.posexplode(items).alias("position", "entry"),
     )
     modified = F.nvl2("entry.modifieddate", parse_timestamp(F.col("entry.modifieddate"), fraction=False), "fetched_at")
     fault = (

@@ -5,14 +5,14 @@ so no text is ever mistaken for null, every record is one line, and Spark can sp
 """
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from salesmart.operators.joins import without
-from salesmart.sources.receipts import Receipts, plain_name
+from salesmart.sources.receipts import Receipts
 from salesmart.sources.tables import literal_table
 
 _CSV_FORMAT = {
@@ -21,10 +21,14 @@ _CSV_FORMAT = {
     "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # When the parser skips a column, it misreads some quoted values and shifts the fields after them.
+    "columnPruning": False,
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Characters and their escapes. No escape holds a second backslash, so plain replacements in reverse order undo them.
 _ESCAPES = (("\\", r"\134"), ("\n", r"\n"), ("\r", r"\r"), ("\0", r"\000"))
+# The label of a receipt that is not for one batch alone.
+_SEVERAL = "several"
 
 
 class Lake:
@@ -41,7 +45,7 @@ class Lake:
 
     def land(self, table: str, batch: str, rows: DataFrame) -> bool:
         """Land one batch unless it is there already. Return whether it is there now; an empty batch never is."""
-        if plain_name(batch) in self._folders(table):
+        if self._folders(table, [batch]):
             return True
         return bool(self._write(table, rows.withColumn("batch", F.lit(batch)), batch))
 
@@ -50,52 +54,46 @@ class Lake:
         unlanded = without(rows, literal_table(self.spark, [{"batch": b} for b in self.batches(table)], "batch string"))
         # Ranges give a small batch one file and spread a large one over as many tasks as its share of the rows.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return self._write(table, unlanded.repartitionByRange(tasks, "batch", F.xxhash64(*rows.columns)), "*")
+        return self._write(table, unlanded.repartitionByRange(tasks, "batch", F.xxhash64(*rows.columns)))
 
     def read(self, table: str, batch: str, schema: StructType) -> DataFrame:
         """The rows of one batch; none if it has not landed."""
         return self.read_many(table, schema, [batch]).drop("batch")
 
-    def read_many(self, table: str, schema: StructType, batches: Iterable[str] | None = None) -> DataFrame:
+    def read_many(self, table: str, schema: StructType, batches: Sequence[str] | None = None) -> DataFrame:
         """Landed batches, all by default, with their id in ``batch``. A file that does not fit fails the job."""
-        folders = self._folders(table)
-        wanted = folders.keys() if batches is None else folders.keys() & batches
-        paths = [f"{self.root}/{folders[batch]}" for batch in sorted(wanted)]
+        paths = [f"{self.root}/{folder}" for folder in self._folders(table, batches).values()]
         with_batch = StructType(list(schema.fields)).add("batch", StringType()).add("attempt", StringType())
         if not paths:
             return literal_table(self.spark, [], with_batch).drop("attempt")
         reader = self.spark.read.options(**_CSV_FORMAT, basePath=f"{self.root}/{table}")
         rows = reader.csv(paths, with_batch, mode="FAILFAST", enforceSchema=False)
-        return _convert_text(rows.drop("attempt"), _unescape)
+        return _replace_in_text(rows.drop("attempt"), [(escape, character) for character, escape in _ESCAPES[::-1]])
 
-    def _folders(self, table: str) -> dict[str, str]:
-        newest_first = reversed(self._receipts.all(table))
-        return {batch: folder for receipt in newest_first for batch, folder in receipt["folders"].items()}
+    def _folders(self, table: str, batches: Sequence[str] | None = None) -> dict[str, str]:
+        receipts = self._receipts.all(table, None if batches is None else [*batches, _SEVERAL])
+        folders = {batch: folder for receipt in reversed(receipts) for batch, folder in receipt["folders"].items()}
+        return folders if batches is None else {batch: folders[batch] for batch in batches if batch in folders}
 
-    def _write(self, table: str, rows: DataFrame, batch_pattern: str) -> list[str]:
+    def _write(self, table: str, rows: DataFrame, only_batch: str | None = None) -> list[str]:
         attempt = uuid.uuid4().hex
-        writer = _convert_text(rows, _escape).withColumn("attempt", F.lit(attempt)).write
+        writer = _replace_in_text(rows, _ESCAPES).withColumn("attempt", F.lit(attempt)).write
         writer = writer.partitionBy("batch", "attempt").options(**_CSV_FORMAT, timestampNTZFormat=_TIMESTAMP_FORMAT)
         writer.csv(f"{self.root}/{table}", mode="append")
-        written = self._receipts.sizes(f"{table}/batch={batch_pattern}/attempt={attempt}")
+        written = self._receipts.sizes(f"{table}/batch={only_batch or '*'}/attempt={attempt}")
         folders = {folder.split("/")[1].removeprefix("batch="): folder for folder in written}
         if folders:
-            self._receipts.add(table, {"folders": folders})
+            self._receipts.add(table, {"folders": folders}, only_batch or _SEVERAL)
         return sorted(folders)
 
 
-def _convert_text(rows: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:
-    text_columns = [name for name, data_type in rows.dtypes if data_type == "string" and name != "batch"]
-    return rows.withColumns({name: convert(F.col(name)) for name in text_columns})
+def _replace_in_text(rows: DataFrame, replacements: Sequence[tuple[str, str]]) -> DataFrame:
+    def replaced(name: str) -> str:
+        sql = f"`{name}`"
+        for old, new in replacements:
+            sql = f"replace({sql}, r'{old}', r'{new}')"
+        return f"{sql} AS `{name}`"
 
-
-def _escape(text: Column) -> Column:
-    for character, escape in _ESCAPES:
-        text = F.replace(text, F.lit(character), F.lit(escape))
-    return text
-
-
-def _unescape(text: Column) -> Column:
-    for character, escape in reversed(_ESCAPES):
-        text = F.replace(text, F.lit(escape), F.lit(character))
-    return text
+    return rows.selectExpr(
+        [replaced(name) if kind == "string" and name != "batch" else f"`{name}`" for name, kind in rows.dtypes]
+    )

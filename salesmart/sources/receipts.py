@@ -7,6 +7,7 @@ write, a failed write needs no cleaning up, and nothing is overwritten or delete
 import json
 import re
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -32,13 +33,12 @@ class Receipts:
     def tables(self) -> list[str]:
         return sorted({path.split("/")[0] for path in self.sizes("*/_receipts/[0-9]*.json")})
 
-    def all(self, table: str) -> list[Receipt]:
-        """Oldest first."""
-        return [self._read(path) for path in self._paths(table)]
+    def all(self, table: str, labels: Sequence[str] | None = None) -> list[Receipt]:
+        """All receipts, or all with one of these labels, oldest first."""
+        return [self._read(path) for path in self._paths(table, labels)]
 
-    def latest(self, table: str, label: str | None = None) -> Receipt | None:
-        """The newest receipt, or the newest with this label."""
-        paths = self._paths(table, label)
+    def latest(self, table: str) -> Receipt | None:
+        paths = self._paths(table)
         return self._read(paths[-1]) if paths else None
 
     def add(self, table: str, receipt: Receipt, label: str | None = None) -> None:
@@ -59,8 +59,9 @@ class Receipts:
         found = self._files.globStatus(self._path(f"{self.root}/{pattern}")) or ()
         return {"/".join(entry.getPath().toString().split("/")[-depth:]): entry.getLen() for entry in found}
 
-    def _paths(self, table: str, label: str | None = None) -> list[str]:
-        return sorted(self.sizes(f"{plain_name(table)}/_receipts/[0-9]*@{plain_name(label) if label else '*'}.json"))
+    def _paths(self, table: str, labels: Sequence[str] | None = None) -> list[str]:
+        label = "*" if labels is None else "{" + ",".join(map(plain_name, labels)) + "}"
+        return sorted(self.sizes(f"{plain_name(table)}/_receipts/[0-9]*@{label}.json"))
 
     def _read(self, path: str) -> Receipt:
         stream = self._files.open(self._path(f"{self.root}/{path}"))

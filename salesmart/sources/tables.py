@@ -16,7 +16,7 @@ from salesmart.sources.receipts import Receipt, Receipts, plain_name
 Tables = Callable[[str], DataFrame]
 Notes = Mapping[str, Any]
 
-SMALL_FILE_BYTES = 16 << 20
+SMALL_FILE_BYTES = 4 << 20
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
@@ -58,20 +58,27 @@ class TableStore:
         for name in self.names():
             self.read(name).createOrReplaceTempView(name)
 
-    def notes(self, name: str, batch: str) -> Notes | None:
-        """What was noted when this batch was written; None if it has not been."""
-        receipt = self._receipts.latest(name, batch)
-        return None if receipt is None else receipt["notes"]
+    def unused_files(self, name: str) -> list[str]:
+        """The files of earlier states and failed writes. They can be expired while no job is using the table."""
+        in_use = self._receipts.latest(name)["files"] if self.exists(name) else {}
+        return [f"{self.root}/{file}" for file in self._receipts.sizes(f"{name}/*/*.parquet") if file not in in_use]
+
+    def has_batch(self, name: str, batch: str | None) -> bool:
+        return batch is not None and bool(self.notes(name, batch))
+
+    def notes(self, name: str, batch: str | None = None) -> list[Notes]:
+        """What was noted with each write of the table, or with the write of one batch."""
+        return [receipt["notes"] for receipt in self._receipts.all(name, None if batch is None else [batch])]
 
     def replace(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return the table."""
-        if not self._has(name, batch):
+        if not self.has_batch(name, batch):
             self._write(name, rows, {}, batch)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows`` to the table, and return the table."""
-        if not self._has(name, batch):
+        if not self.has_batch(name, batch):
             receipt = self._receipts.latest(name)
             self._write(name, rows, receipt["files"] if receipt else {}, batch)
         return self.read(name)
@@ -89,7 +96,7 @@ class TableStore:
 
         Only the files that hold such a row are rewritten, and the small ones, which keeps those from piling up.
         """
-        if not self._has(name, batch):
+        if not self.has_batch(name, batch):
             receipt = self._receipts.latest(name)
             if receipt is None:
                 kept, affected = {}, self.read(name, if_missing)
@@ -103,9 +110,6 @@ class TableStore:
         """Put ``rows`` in the place of those that match ``keys``, and return the table."""
         return self.revise(name, keys, lambda stored: without(stored, keys).unionByName(rows), rows.schema)
 
-    def _has(self, name: str, batch: str | None) -> bool:
-        return batch is not None and self.notes(name, batch) is not None
-
     def _files_without(self, receipt: Receipt, keys: DataFrame) -> dict[str, int]:
         large = {file: size for file, size in receipt["files"].items() if size >= self._small_file_bytes}
         if not large:

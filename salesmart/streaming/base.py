@@ -7,6 +7,7 @@ so no watermark could ever clear such state, and a table can also be queried and
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +60,11 @@ class StreamJob(ABC):
 
         The job catches up and stops after each delivery, just as it does when a scheduler starts it now and then.
         """
-        days = reduce(DataFrame.union, [rows.select(F.unix_date("data_date").alias("day")) for rows in history.values()])
-        first, last = days.agg(F.zeroifnull(F.min("day")), F.zeroifnull(F.max("day"))).first()
-        cuts = [F.date_from_unix_date(F.lit(first + (last - first + 1) * n // deliveries)) for n in range(deliveries + 1)]
-        for start, end in zip(cuts, cuts[1:], strict=False):
+        day = F.unix_date("data_date")
+        all_days = reduce(DataFrame.union, [rows.select("data_date") for rows in history.values()])
+        first, last = all_days.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
+        cuts = [first + (last - first + 1) * number // deliveries for number in range(deliveries + 1)]
+        for start, end in pairwise(F.date_from_unix_date(F.lit(cut)) for cut in cuts):
             in_delivery = (F.col("data_date") >= start) & (F.col("data_date") < end)
             self.deliver({name: rows.where(in_delivery) for name, rows in history.items()})
             self.catch_up()

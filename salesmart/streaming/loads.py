@@ -75,7 +75,8 @@ class ProductHistory(StreamJob):
         products = batches[PRODUCTS.name].select(F.col("productid").alias("nk_product")).distinct()
 
         def extend(history: DataFrame) -> DataFrame:
-            return without(history, products).unionByName(product_from_deliveries(versions, matching(history, products)))
+            extended = product_from_deliveries(versions, matching(history, products))
+            return without(history, products).unionByName(extended)
 
         if self.store.exists("dim_product"):
             self.store.revise("dim_product", products, extend)

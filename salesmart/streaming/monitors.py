@@ -1,6 +1,7 @@
 """Streams that keep figures and alerts current. Every step gives the same result when it is repeated."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ class MonthlySales(StreamJob):
             return self._merge(name, batches[name], key, lambda rows: latest(rows, key, "data_date"))
 
         staged = for_each(self.spark, batches, stage)
-        orders = batches[HEADERS.name].select("salesorderid").union(batches[LINES.name].select("salesorderid")).distinct()
+        orders = reduce(DataFrame.union, [rows.select("salesorderid") for rows in batches.values()]).distinct()
         headers = keyed_headers(matching(staged[HEADERS.name], orders), self.dimensions)
         order_sales = (
             keyed_lines(matching(staged[LINES.name], orders), self.dimensions)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.keys import surrogate_key
 from salesmart.functions.money import line_amount
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import How, lookup
 from salesmart.sources.tables import Tables
 from salesmart.warehouse import keys
 from salesmart.warehouse.keys import copied, with_date_keys, with_keys
@@ -21,7 +21,7 @@ HEADER_IDS = {
     "salespersonid": keys.SALES_PERSON,
     "customerid": keys.CUSTOMER,
 }
-LINE_IDS = {"specialofferid": keys.SPECIAL_OFFER, "productid": keys.PRODUCT}
+ORDER_DIMENSIONS = (*HEADER_IDS.values(), keys.SPECIAL_OFFER, keys.PRODUCT)
 
 # Why a line can miss the order fact, in the order of blame, and the column that is null when it does.
 _DROP_REASONS = {
@@ -39,14 +39,17 @@ _DROP_REASONS = {
 }
 
 
-def keyed_headers(headers: DataFrame, dimensions: Tables, how: str = "inner") -> DataFrame:
+def keyed_headers(headers: DataFrame, dimensions: Tables, how: How = "inner") -> DataFrame:
     """Headers with their date and dimension keys, looked up once per order and not once per line."""
     return with_keys(with_date_keys(headers, dimensions, how, **HEADER_DATES), dimensions, how, **HEADER_IDS)
 
 
-def keyed_lines(lines: DataFrame, dimensions: Tables, how: str = "inner") -> DataFrame:
-    """Lines with their offer and product keys."""
-    return with_keys(lines, dimensions, how, **LINE_IDS)
+def keyed_lines(lines: DataFrame, dimensions: Tables, how: How = "inner") -> DataFrame:
+    """Lines with their offer and product keys, and the number of ``product_versions``."""
+    products = dimensions(keys.PRODUCT.table).groupBy(keys.PRODUCT.natural, keys.PRODUCT.surrogate)
+    versions = products.agg(F.count("*").alias("product_versions"))
+    with_offers = with_keys(lines, dimensions, how, specialofferid=keys.SPECIAL_OFFER)
+    return lookup(with_offers, versions, {"productid": keys.PRODUCT.natural}, how)
 
 
 def order(staged: Tables, dimensions: Tables) -> DataFrame:
@@ -56,7 +59,7 @@ def order(staged: Tables, dimensions: Tables) -> DataFrame:
     keeps them, and ``dropped_lines`` accounts for them.
     """
     headers = keyed_headers(staged("salesorderheader").drop("rowguid", "modifieddate"), dimensions)
-    return lookup(keyed_lines(staged("salesorderdetail"), dimensions), headers, "salesorderid").select(
+    lines = lookup(keyed_lines(staged("salesorderdetail"), dimensions), headers, "salesorderid").select(
         surrogate_key("salesorderid", "salesorderdetailid").alias("sales_order_id"),
         F.col("salesorderid").alias("nk_sales_order"),
         F.col("salesorderdetailid").alias("nk_sales_order_detail"),
@@ -76,7 +79,11 @@ def order(staged: Tables, dimensions: Tables) -> DataFrame:
         "product_id",
         "special_offer_id",
         *copied("unit_price", "unit_price_discount", "modified_date"),
+        "product_versions",
     )
+    # The rows of a line are all alike, so they are multiplied only now, after the last shuffle.
+    copies = F.explode(F.sequence(F.lit(1), "product_versions"))
+    return lines.withColumn("copy", copies).drop("copy", "product_versions")
 
 
 def complete_order(staged: Tables, dimensions: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.catalog import TABLES
 from salesmart.functions.keys import surrogate_key
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import How, lookup
 from salesmart.sources.tables import Tables
 from salesmart.warehouse.calendar import CALENDAR
 
@@ -53,7 +53,7 @@ DIMENSIONS = {
 }
 
 
-def with_keys(rows: DataFrame, dimensions: Tables, how: str, **ids: Dimension) -> DataFrame:
+def with_keys(rows: DataFrame, dimensions: Tables, how: How, **ids: Dimension) -> DataFrame:
     """Add the surrogate key for each id column. A null or unknown id drops the row, or gives null with 'left'."""
     for id_column, dimension in ids.items():
         members = dimensions(dimension.table).select(dimension.natural, dimension.surrogate)
@@ -61,7 +61,7 @@ def with_keys(rows: DataFrame, dimensions: Tables, how: str, **ids: Dimension) -
     return rows
 
 
-def with_date_keys(rows: DataFrame, dimensions: Tables, how: str, **roles: str) -> DataFrame:
+def with_date_keys(rows: DataFrame, dimensions: Tables, how: How, **roles: str) -> DataFrame:
     """Add the calendar key for each timestamp column, under the given name. Only a midnight matches its day."""
     calendar = dimensions(CALENDAR)
     for timestamp, key in roles.items():

@@ -24,8 +24,6 @@ class Model:
         return stamped(self.query(staged, warehouse), wall_clock(clock.local_time))
 
 
-_ORDER_DIMENSIONS = [dimension.table for dimension in (facts.HEADER_IDS | facts.LINE_IDS).values()]
-
 MODELS = {
     "dim_currency": Model(dimensions.currency),
     "dim_currency_rate": Model(dimensions.currency_rate),
@@ -36,7 +34,7 @@ MODELS = {
     "dim_sales_person": Model(dimensions.sales_person, ("dim_sales_territory",)),
     "dim_store": Model(dimensions.store, ("dim_sales_person",)),
     "dim_customer": Model(dimensions.customer, ("dim_sales_territory", "dim_store")),
-    "fact_order": Model(facts.order, (CALENDAR, *_ORDER_DIMENSIONS)),
+    "fact_order": Model(facts.order, (CALENDAR, *(dimension.table for dimension in facts.ORDER_DIMENSIONS))),
     "fact_order_reason": Model(facts.order_reason, (CALENDAR, "dim_sales_reason")),
     "fact_sales_quota_history": Model(facts.sales_quota_history, (CALENDAR, "dim_sales_person")),
     "fact_sales_territory_history": Model(
