@@ -1,3 +1 @@
 """A sales warehouse on Apache Spark: ingest, staging, star schema, data tests and reports."""
-
-__version__ = "0.1.0"

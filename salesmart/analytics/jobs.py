@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.analytics import customers, estimates, orders, products, sales_team
 from salesmart.clock import YEAR_END_RUN
+from salesmart.ingest.jobs import lake_to_staging_load
 from salesmart.scratch import work_folder
 from salesmart.sources.extracts import Extracts
 from salesmart.sources.tables import TableStore
@@ -89,6 +90,11 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.bought_together(Extracts(spark, source_dir).current)
 
 
+def cart_product_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units put in carts against units ordered, by product and month, to find what is wanted but not bought."""
+    return products.cart_conversion(Extracts(spark, source_dir).current, lake_to_staging_load(spark, source_dir))
+
+
 def salesperson_quota_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarterly sales against quota."""
     return sales_team.quota_attainment(Extracts(spark, source_dir).current)

@@ -13,6 +13,7 @@ from salesmart.functions.money import (
     growth_pct,
     line_amount,
     or_zero,
+    ratio,
     total,
 )
 from salesmart.operators.baskets import frequent_pairs
@@ -21,6 +22,7 @@ from salesmart.operators.ranking import rank_among, top_ranked
 from salesmart.operators.versions import value_as_of
 from salesmart.scratch import materialize
 from salesmart.sources.tables import Tables
+from salesmart.warehouse.facts import large_orders
 
 
 def top_by_territory(staged: Tables, limit: int = 10) -> DataFrame:
@@ -109,9 +111,27 @@ def bought_together(staged: Tables, min_orders: int = 3) -> DataFrame:
     )
 
 
+def cart_conversion(staged: Tables, cart_items: DataFrame) -> DataFrame:
+    """For each product and month in which it was put in carts, the units carted and the units ordered."""
+    key = ["productid", "month_start"]
+    carted = (
+        cart_items.withColumn("month_start", month_start("datecreated"))
+        .groupBy(*key)
+        .agg(F.count_distinct("shoppingcartid").alias("carts"), F.sum("quantity").alias("units_carted"))
+    )
+    ordered = (
+        _ordered_lines(staged)
+        .withColumn("month_start", month_start("order_day"))
+        .groupBy(*key)
+        .agg(F.sum("orderqty").alias("units_ordered"))
+    )
+    compared = carted.join(ordered, key, "left").fillna(0)
+    return compared.withColumn("ordered_per_carted", ratio(F.col("units_ordered"), F.col("units_carted")))
+
+
 def _ordered_lines(staged: Tables) -> DataFrame:
     """The lines that have a header, with their order's day, customer and territory."""
     orders = staged("salesorderheader").select(
         "salesorderid", F.to_date("orderdate").alias("order_day"), "customerid", "territoryid"
     )
-    return lookup(staged("salesorderdetail"), orders, "salesorderid")
+    return large_orders(staged).lookup(staged("salesorderdetail"), orders)

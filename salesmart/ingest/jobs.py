@@ -39,6 +39,13 @@ def staging_full_load(spark: SparkSession, source_dir: str, clock: RunClock = YE
     )
 
 
+def staging_quarantine_summary(spark: SparkSession, source_dir: str, clock: RunClock = YEAR_END_RUN) -> DataFrame:
+    """Why a full load refuses rows: their number for each table and rule, knock-on refusals included."""
+    staging = new_staging(spark)
+    loads.load_full(Extracts(spark, source_dir), new_lake(spark), staging, clock)
+    return staging.refusals()
+
+
 def staging_daily_load(spark: SparkSession, source_dir: str, clock: RunClock = FIRST_DAILY_RUN) -> DataFrame:
     """Load one day's changes on top of the state of the day before, and tell how each table fared."""
     source, staging = Extracts(spark, source_dir), new_staging(spark)

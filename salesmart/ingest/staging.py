@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from salesmart.catalog import TABLES
 from salesmart.functions.dates import wall_clock
 from salesmart.operators.joins import matching, without
 from salesmart.operators.upsert import UpsertCounts, preview_series, preview_upsert, upsert
-from salesmart.sources.tables import TableStore
+from salesmart.sources.tables import TableStore, literal_table
 
 
 class StillInUseError(ValueError):
@@ -90,6 +91,17 @@ class Staging:
         """Put the bad rows of a batch in quarantine, once."""
         self.quarantine.append(name, rows.withColumn("batch", F.lit(batch)), batch)
 
+    def refusals(self) -> DataFrame:
+        """How many quarantined rows of each table break each rule."""
+        spark = self.quarantine.spark
+        broken = [
+            self.quarantine.read(name).select(F.lit(name), F.explode("broken_rules"))
+            for name in self.quarantine.names()
+            if name in TABLES
+        ]
+        listed = reduce(DataFrame.union, broken, literal_table(spark, [], "table_name string, rule string"))
+        return listed.groupBy("table_name", "rule").agg(F.count("*").alias("row_count"))
+
     def _merge(
         self,
         name: str,

@@ -1,4 +1,7 @@
-"""Ranks without sorting a whole group in one task. Greater values come first; ties share a rank and leave a gap."""
+"""Ranks without sorting a whole group in one task.
+
+Greater values come first, and ties share a rank and leave a gap. The columns that form groups must hold no nulls.
+"""
 
 from collections.abc import Sequence
 

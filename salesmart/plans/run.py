@@ -6,10 +6,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.clock import RunClock
-from salesmart.concurrency import for_each
 from salesmart.ingest.loads import load_day, load_full
 from salesmart.ingest.staging import Staging
-from salesmart.reports.sales import STANDARD_REPORTS
+from salesmart.reports.sales import store_reports
 from salesmart.sources.extracts import Source
 from salesmart.sources.lake import Lake
 from salesmart.sources.tables import TableStore
@@ -75,5 +74,4 @@ def run(
         build_warehouse(staging.read, warehouse, clock, mode == "full", calendar_csv, all_product_versions)
 
     tables = warehouse.read if all_product_versions else open_versions(warehouse.read)
-    stored = for_each(spark, STANDARD_REPORTS, lambda name: reports.replace(name, STANDARD_REPORTS[name](tables)))
-    return RunResult(manifest, refreshed, warehouse.read(TEST_RESULTS), stored)
+    return RunResult(manifest, refreshed, warehouse.read(TEST_RESULTS), store_reports(tables, reports))

@@ -16,7 +16,8 @@ class ColumnTest:
     table: str
     column: str
     kind: str
-    parent: tuple[str, str] | None = None
+    parent: str | None = None
+    parent_column: str | None = None
 
 
 def not_null(table: str, column: str) -> ColumnTest:
@@ -31,7 +32,7 @@ def primary_key(table: str, column: str) -> ColumnTest:
 
 def foreign_key(table: str, column: str, parent: str, parent_column: str | None = None) -> ColumnTest:
     """Fails once for each row whose value is not null and not in the parent, by default in its column of that name."""
-    return ColumnTest(table, column, "foreign_key", (parent, parent_column or column))
+    return ColumnTest(table, column, "foreign_key", parent, parent_column or column)
 
 
 def run_tests(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
@@ -40,14 +41,17 @@ def run_tests(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
     Each table lists the values that the tests look at, and one grouping counts how often a value occurs in the tested
     column and in its parent. No join is involved, and repeated values collapse before the shuffle.
     """
-    sightings = defaultdict(list)
+    # A value is tagged with twice the number of its test, plus one if it comes from the parent.
+    tagged = defaultdict(list)
     for number, test in enumerate(tests):
-        sightings[test.table].append(_sighting(number, test.column, test.kind == "not_null", in_parent=False))
+        value = f"nvl2(`{test.column}`, '', NULL)" if test.kind == "not_null" else f"string(`{test.column}`)"
+        tagged[test.table].append(f"{value} AS `{2 * number}`")
         if test.parent:
-            sightings[test.parent[0]].append(_sighting(number, test.parent[1], False, in_parent=True))
-    listed = [tables(name).selectExpr(f"inline(array({', '.join(seen)}))") for name, seen in sightings.items()]
+            tagged[test.parent].append(f"string(`{test.parent_column}`) AS `{2 * number + 1}`")
+    listed = [tables(name).selectExpr(columns).unpivot([], None, "tag", "value") for name, columns in tagged.items()]
     values = (
-        reduce(DataFrame.unionByName, listed)
+        reduce(DataFrame.union, listed)
+        .selectExpr("int(int(tag) DIV 2) AS test", "boolean(int(tag) & 1) AS in_parent", "value")
         .groupBy("test", "value")
         .agg(F.count_if(~F.col("in_parent")).alias("rows"), F.bool_or("in_parent").alias("in_parent"))
     )
@@ -65,8 +69,3 @@ def run_tests(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
     )
     counted = declared.join(values.groupBy("test").agg(F.sum(failures).alias("failures")), "test", "left").fillna(0)
     return counted.withColumn("passed", F.col("failures") == 0).drop("test")
-
-
-def _sighting(test: int, column: str, presence_only: bool, in_parent: bool) -> str:
-    value = f"nvl2(`{column}`, '', NULL)" if presence_only else f"CAST(`{column}` AS STRING)"
-    return f"struct({test} AS test, {value} AS value, {in_parent} AS in_parent)"

@@ -3,39 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.reports import sales
+from salesmart.warehouse.facts import order_summary
 from salesmart.warehouse.jobs import current_view
 
 
 def monthly_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, line count, their ratio and growth for each month, newest first."""
-    return sales.monthly_growth(current_view(spark, source_dir).table, lines_repeat=False)
+    view = current_view(spark, source_dir)
+    return sales.monthly_growth(order_summary(view.staged, view.keys), view.table)
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customers who spent most."""
-    return sales.top_customers(current_view(spark, source_dir).table, lines_repeat=False)
+    view = current_view(spark, source_dir)
+    return sales.top_customers(order_summary(view.staged, view.keys), view.table)
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten products with the most revenue, also ranked by units."""
-    return sales.top_products(current_view(spark, source_dir).table)
+    view = current_view(spark, source_dir)
+    return sales.top_products(view.table("fact_order"), view.table)
 
 
 def top_salespeople(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten salespeople who sold most."""
-    return sales.top_salespeople(current_view(spark, source_dir).table, lines_repeat=False)
+    view = current_view(spark, source_dir)
+    return sales.top_salespeople(order_summary(view.staged, view.keys), view.table)
 
 
 def top_customers_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer report with each order counted once, however many lines it has."""
-    return sales.top_customers(sales.each_order_once(current_view(spark, source_dir).table), lines_repeat=False)
+    view = current_view(spark, source_dir)
+    return sales.top_customers(sales.each_order_once(order_summary(view.staged, view.keys)), view.table)
 
 
 def top_salespeople_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """The salesperson report with each order counted once, however many lines it has."""
-    return sales.top_salespeople(sales.each_order_once(current_view(spark, source_dir).table), lines_repeat=False)
+    view = current_view(spark, source_dir)
+    return sales.top_salespeople(sales.each_order_once(order_summary(view.staged, view.keys)), view.table)
 
 
 def top_products_by_line_amount(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product report with each product credited for its own lines and not for whole orders."""
-    return sales.top_products(sales.at_line_amounts(current_view(spark, source_dir).table))
+    view = current_view(spark, source_dir)
+    return sales.top_products(sales.at_line_amounts(view.table("fact_order")), view.table)

@@ -2,35 +2,63 @@
 
 The standard reports sum ``total_due`` over the rows of the order fact. That is the order's whole total on each of its
 lines, so a three-line order counts three times, and ``total_orders`` counts lines. For figures that add up to real
-revenue, pass the warehouse through ``each_order_once`` or ``at_line_amounts`` first.
-"""
+revenue, pass the input through ``each_order_once`` or ``at_line_amounts`` first.
 
-from collections.abc import Callable
+Three of the reports need nothing from a line but that it exists. They read the fact summed up per order, from
+``summarize_orders`` or, without a built warehouse, from ``facts.order_summary``.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.concurrency import for_each
 from salesmart.functions.money import TOTAL, growth_pct, line_amount, mean_in_cents, ratio
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import rank_among, top_ranked
-from salesmart.operators.versions import latest
-from salesmart.scratch import materialize
-from salesmart.sources.tables import Tables
-from salesmart.warehouse.facts import LINE_KEY
+from salesmart.scratch import materialize, temporary_folder
+from salesmart.sources.tables import Tables, TableStore
+from salesmart.warehouse.facts import ORDER_COLUMNS
 
 TOP = 10
 
 
-def monthly_growth(warehouse: Tables, lines_repeat: bool = True) -> DataFrame:
-    """Revenue per order month, newest first, with growth over the nearest earlier month that had sales.
+def store_reports(warehouse: Tables, store: TableStore) -> dict[str, DataFrame]:
+    """Replace the four stored reports, and return them by name."""
+    fact = warehouse("fact_order")
+    with temporary_folder(store.spark, "reports") as scratch:
+        orders = materialize(summarize_orders(fact), scratch)
+        reports = {
+            "monthly_sales_growth": lambda: monthly_growth(orders, warehouse),
+            "top_customers": lambda: top_customers(orders, warehouse),
+            "top_products": lambda: top_products(fact, warehouse),
+            "top_salespeople": lambda: top_salespeople(orders, warehouse),
+        }
+        return for_each(store.spark, reports, lambda name: store.replace(name, reports[name]()))
+
+
+def summarize_orders(fact: DataFrame) -> DataFrame:
+    """One row per order of the order fact, with its number of distinct ``lines`` and of ``fact_rows``."""
+    return fact.groupBy(*ORDER_COLUMNS).agg(
+        F.count_distinct("nk_sales_order_detail").alias("lines"), F.count("*").alias("fact_rows")
+    )
 
-    Turn off ``lines_repeat`` for a fact with one product version per line. It saves the shuffle of a distinct count.
-    """
-    calendar = warehouse("dim_date").select("date_id", "year_actual", "month_actual")
+
+def each_order_once(orders: DataFrame) -> DataFrame:
+    """Make every order count as one, however many lines it has."""
+    return orders.withColumns({"lines": F.lit(1), "fact_rows": F.lit(1)})
+
+
+def at_line_amounts(fact: DataFrame) -> DataFrame:
+    """Give each line of the order fact its own amount in place of the order's total."""
+    return fact.withColumn("total_due", line_amount("order_qty", "unit_price", "unit_price_discount"))
+
+
+def monthly_growth(orders: DataFrame, warehouse: Tables) -> DataFrame:
+    """Revenue per order month, newest first, with growth over the nearest earlier month that had sales."""
     months = (
-        lookup(warehouse("fact_order"), calendar, {"order_date": "date_id"})
+        lookup(orders, warehouse("dim_date"), {"order_date": "date_id"})
         .groupBy("year_actual", "month_actual")
-        .agg(_revenue().alias("total_revenue"), _lines(lines_repeat).alias("total_orders"))
+        .agg(_revenue().alias("total_revenue"), F.sum("lines").alias("total_orders"))
     )
     revenue = F.col("total_revenue")
     return (
@@ -41,85 +69,58 @@ def monthly_growth(warehouse: Tables, lines_repeat: bool = True) -> DataFrame:
     )
 
 
-def top_customers(warehouse: Tables, limit: int = TOP, lines_repeat: bool = True) -> DataFrame:
-    """The customers who spent most. Names are fetched for the winners alone; a missing part counts as empty."""
-    spend = (
-        warehouse("fact_order")
-        .groupBy("customer_id")
-        .agg(_lines(lines_repeat).alias("total_orders"), _revenue().alias("total_spent"))
-    )
-    winners = top_ranked(spend, limit, "total_spent", "customer_rank", tie_break=["customer_id"])
+def top_customers(orders: DataFrame, warehouse: Tables, limit: int = TOP) -> DataFrame:
+    """The customers who spent most. A missing part of a name counts as empty."""
+    spend = orders.groupBy("customer_id").agg(F.sum("lines").alias("total_orders"), _revenue().alias("total_spent"))
     name_parts = [F.coalesce(part, F.lit("")) for part in ("first_name", "middle_name", "last_name")]
     names = warehouse("dim_customer").select("customer_id", F.concat_ws(" ", *name_parts).alias("customer_name"))
-    return names.join(F.broadcast(winners), "customer_id").orderBy("customer_rank", "customer_id")
+    return _leaderboard(spend, names, "customer_id", "total_spent", "customer_rank", limit)
+
+
+def top_salespeople(orders: DataFrame, warehouse: Tables, limit: int = TOP) -> DataFrame:
+    """The salespeople who sold most, with the territory that they belong to and not that of their orders."""
+    rows_with_total = F.sum(F.when(F.isnotnull("total_due"), F.col("fact_rows")))
+    sales = orders.groupBy("sales_person_id").agg(
+        F.sum("lines").alias("total_orders"),
+        _revenue().alias("total_sales"),
+        mean_in_cents(_revenue(), rows_with_total).alias("avg_sales_per_order"),
+    )
+    territories = warehouse("dim_sales_territory").select("sales_territory_id", F.col("name").alias("territory_name"))
+    people = lookup(warehouse("dim_sales_person"), territories, "sales_territory_id", "left").select(
+        "sales_person_id", F.col("first_name").alias("sales_person_name"), "territory_name"
+    )
+    return _leaderboard(sales, people, "sales_person_id", "total_sales", "sales_rank", limit)
 
 
-def top_products(warehouse: Tables, limit: int = TOP) -> DataFrame:
+def top_products(fact: DataFrame, warehouse: Tables, limit: int = TOP) -> DataFrame:
     """The products with the most revenue, ranked among all products by revenue and by units.
 
     Each fact row counts once per version of its product, under that version's name. Totals are multiplied by the
     number of versions, which gives the same figures as joining the fact to all of them.
     """
-    sold = warehouse("fact_order").groupBy("product_id").agg(F.sum("order_qty").alias("units"), _revenue().alias("due"))
-    names = warehouse("dim_product").groupBy("product_id", "name").agg(F.count("*").alias("versions"))
+    sold = fact.groupBy("product_id").agg(
+        F.sum("order_qty").alias("units"), F.sum("total_due").cast(TOTAL).alias("due")
+    )
+    names = warehouse("dim_product").groupBy("nk_product", "product_id", "name").agg(F.count("*").alias("versions"))
     totals = materialize(
         sold.join(names, "product_id").select(
             "product_id",
             F.col("name").alias("product_name"),
             (F.col("units") * F.col("versions")).alias("total_units_sold"),
-            (F.col("due") * F.col("versions")).cast(TOTAL).alias("total_revenue"),
+            (F.col("due") * F.col("versions")).alias("total_revenue"),
         )
     )
     tie_break = ["product_id", "product_name"]
     winners = top_ranked(totals, limit, "total_revenue", "revenue_rank", tie_break)
-    return rank_among(winners, totals, "total_units_sold", "sales_rank").orderBy("revenue_rank", *tie_break)
-
-
-def top_salespeople(warehouse: Tables, limit: int = TOP, lines_repeat: bool = True) -> DataFrame:
-    """The salespeople who sold most, with the territory that they belong to and not that of their orders."""
-    sales = (
-        warehouse("fact_order")
-        .groupBy("sales_person_id")
-        .agg(
-            _lines(lines_repeat).alias("total_orders"),
-            _revenue().alias("total_sales"),
-            mean_in_cents(F.sum("total_due"), F.count("total_due")).alias("avg_sales_per_order"),
-        )
-    )
-    winners = top_ranked(sales, limit, "total_sales", "sales_rank", tie_break=["sales_person_id"])
-    territories = warehouse("dim_sales_territory").select("sales_territory_id", F.col("name").alias("territory_name"))
-    people = lookup(warehouse("dim_sales_person"), territories, "sales_territory_id", "left").select(
-        "sales_person_id", F.col("first_name").alias("sales_person_name"), "territory_name"
-    )
-    return people.join(F.broadcast(winners), "sales_person_id").orderBy("sales_rank", "sales_person_id")
-
-
-STANDARD_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
-    "monthly_sales_growth": monthly_growth,
-    "top_customers": top_customers,
-    "top_products": top_products,
-    "top_salespeople": top_salespeople,
-}
-
-
-def each_order_once(warehouse: Tables) -> Tables:
-    """The warehouse with one fact row per order, for reports by month, customer or salesperson."""
-    return _with_fact(warehouse, latest(warehouse("fact_order"), ["nk_sales_order"], "nk_sales_order_detail"))
+    ranked = rank_among(winners, totals, "total_units_sold", "sales_rank")
+    return ranked.orderBy("revenue_rank", *tie_break).limit(limit)
 
 
-def at_line_amounts(warehouse: Tables) -> Tables:
-    """The warehouse with each line's own amount in place of the order total, for reports by product."""
-    amount = line_amount("order_qty", "unit_price", "unit_price_discount")
-    return _with_fact(warehouse, warehouse("fact_order").withColumn("total_due", amount))
-
-
-def _with_fact(warehouse: Tables, fact: DataFrame) -> Tables:
-    return lambda name: fact if name == "fact_order" else warehouse(name)
+def _leaderboard(totals: DataFrame, names: DataFrame, key: str, by: str, rank: str, limit: int) -> DataFrame:
+    """The top totals in order. Names are fetched for the winners alone."""
+    winners = top_ranked(totals, limit, by, rank, tie_break=[key])
+    return names.join(F.broadcast(winners), key).orderBy(rank, key).limit(limit)
 
 
 def _revenue() -> Column:
-    return F.sum("total_due").cast(TOTAL)
-
-
-def _lines(repeat: bool) -> Column:
-    return F.count_distinct(*LINE_KEY) if repeat else F.count("*")
+    return F.sum(F.col("total_due") * F.col("fact_rows")).cast(TOTAL)

@@ -1,10 +1,12 @@
 """Working space that every executor can reach, beneath the folder named in ``spark.checkpoint.dir``."""
 
+import atexit
 import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,10 +47,12 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _local_root().name
+    return _local_root()
 
 
 @functools.cache
-def _local_root() -> tempfile.TemporaryDirectory:
+def _local_root() -> str:
     """A stand-in for sessions on one machine. It goes away with the process."""
-    return tempfile.TemporaryDirectory(prefix="salesmart-", ignore_cleanup_errors=True)
+    folder = tempfile.TemporaryDirectory(prefix="salesmart-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return Path(folder.name).as_uri()

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of each column expression costs more than planning a wide model.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no jars or files to the session, and a class loader per session slows every code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # One run compiles code for some thirty tables, far more than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
 }

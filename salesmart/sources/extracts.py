@@ -1,5 +1,6 @@
 """The order system as a folder of Parquet extracts."""
 
+from collections.abc import Sequence
 from datetime import date
 from typing import Protocol
 
@@ -42,28 +43,23 @@ class Source(Protocol):
 
 
 class Extracts:
-    """The source tables in a folder of extracts, whichever file holds them and however many versions it has."""
+    """The source tables in a folder of extracts, whichever file holds them and however many versions it has.
+
+    A table's files are listed when it is first asked for, so all steps of a job see the same rows.
+    """
 
     tables = (*TYPED_TABLES, CURRENCY.name)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         """Every row as delivered: all versions and repeats, with ``data_date`` where the table has versions."""
-        spec = TABLES[name]
-        if name in VERSIONED:
-            return self._scan(name, delivery_schema(spec))
-        if name in ASSIGNMENTS:
-            return self._unstack("assignments", name, spec.schema)
-        if name in LOOKUPS:
-            key, *values = spec.schema.fields
-            stacked = StructType([StructField("lookup_id", key.dataType), *values])
-            return self._unstack("lookups", name, stacked).withColumnRenamed("lookup_id", key.name)
-        if spec is CURRENCY:
-            return feed.currencies(feed.entries(self.feed_responses()))
-        return self._scan(name, spec.schema)
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
 
     def versions(self, name: str) -> DataFrame:
         """Like ``raw``, with repeated deliveries taken once."""
@@ -107,6 +103,20 @@ class Extracts:
         """The raw records of the daily cart files, each with its file's header."""
         return self._scan("shoppingcartitem_csv", CART_RECORD_SCHEMA)
 
+    def _open(self, name: str) -> DataFrame:
+        spec = TABLES[name]
+        if name in VERSIONED:
+            return self._scan(name, delivery_schema(spec))
+        if name in ASSIGNMENTS:
+            return self._unstack("assignments", name, spec.schema)
+        if name in LOOKUPS:
+            key, *values = spec.schema.fields
+            stacked = StructType([StructField("lookup_id", key.dataType), *values])
+            return self._unstack("lookups", name, stacked).withColumnRenamed("lookup_id", key.name)
+        if spec is CURRENCY:
+            return feed.currencies(feed.entries(self.feed_responses()))
+        return self._scan(name, spec.schema)
+
     def _scan(self, extract: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{extract}.parquet")
 
@@ -118,9 +128,10 @@ class Extracts:
         return latest(rows, TABLES[name].key, "data_date").drop("data_date") if name in VERSIONED else rows
 
 
-def delivery_schema(spec: TableSpec) -> StructType:
-    """The columns of a versioned table as it is delivered."""
-    return spec.schema.add("data_date", DateType())
+def delivery_schema(spec: TableSpec, only: Sequence[str] | None = None) -> StructType:
+    """The columns of a versioned table as it is delivered: key, ``data_date``, and all others or ``only`` some."""
+    fields = [field for field in spec.schema if only is None or field.name in (*spec.key, *only)]
+    return StructType(fields).add("data_date", DateType())
 
 
 def row_key(name: str) -> Column:

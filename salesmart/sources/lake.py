@@ -53,8 +53,7 @@ class Lake:
         """Land each row in the batch that its ``batch`` column names, all in one job. Return the new batches."""
         unlanded = without(rows, literal_table(self.spark, [{"batch": b} for b in self.batches(table)], "batch string"))
         # Ranges give a small batch one file and spread a large one over as many tasks as its share of the rows.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return self._write(table, unlanded.repartitionByRange(tasks, "batch", F.xxhash64(*rows.columns)))
+        return self._write(table, unlanded.repartitionByRange("batch", F.xxhash64(*rows.columns)))
 
     def read(self, table: str, batch: str, schema: StructType) -> DataFrame:
         """The rows of one batch; none if it has not landed."""

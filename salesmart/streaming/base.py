@@ -40,7 +40,11 @@ class StreamJob(ABC):
         """The job's output as it is stored now."""
 
     def start(self, max_files: int | None = None, **trigger: str | bool) -> StreamingQuery:
-        """Start from the stored progress, with at most ``max_files`` per input in a batch."""
+        """Start from the stored progress.
+
+        A batch takes at most ``max_files`` of each input, oldest first. If the job needs its days in order, set that
+        only when the files were written in the order of their days.
+        """
         tagged = [self._source(name, max_files).select(F.struct("*").alias(name)) for name in self.inputs]
         stream = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
 
@@ -70,8 +74,12 @@ class StreamJob(ABC):
             self.catch_up()
 
     def deliver(self, tables: Mapping[str, DataFrame]) -> None:
-        """Land rows in the inbox."""
-        for_each(self.spark, tables, lambda name: tables[name].write.parquet(f"{self.inbox}/{name}", mode="append"))
+        """Land in the inbox the columns that the job reads."""
+
+        def land(name: str) -> None:
+            tables[name].select(self.inputs[name].names).write.parquet(f"{self.inbox}/{name}", mode="append")
+
+        for_each(self.spark, tables, land)
 
     def _merge(
         self, name: str, rows: DataFrame, key: Sequence[str], reduce_rows: Callable[[DataFrame], DataFrame]

@@ -14,9 +14,8 @@ from salesmart.operators.versions import latest
 from salesmart.sources.extracts import delivery_schema
 from salesmart.sources.tables import Tables
 from salesmart.streaming.base import StreamJob
-from salesmart.warehouse.facts import keyed_headers, keyed_lines
-
-_ORDER_INPUTS = {HEADERS.name: delivery_schema(HEADERS), LINES.name: delivery_schema(LINES)}
+from salesmart.warehouse.calendar import CALENDAR
+from salesmart.warehouse.facts import HEADER_DATES, HEADER_IDS, order_summary
 
 
 class MonthlySales(StreamJob):
@@ -26,7 +25,10 @@ class MonthlySales(StreamJob):
     takes back whatever an earlier version had added, also if the order has moved or no longer counts.
     """
 
-    inputs = _ORDER_INPUTS
+    inputs = {
+        HEADERS.name: delivery_schema(HEADERS, only=[*HEADER_DATES, *HEADER_IDS, "totaldue"]),
+        LINES.name: delivery_schema(LINES, only=["productid", "specialofferid", "orderqty"]),
+    }
 
     def __init__(self, spark: SparkSession, inbox: str, root: str, dimensions: Tables):
         super().__init__(spark, inbox, root)
@@ -39,20 +41,15 @@ class MonthlySales(StreamJob):
 
         staged = for_each(self.spark, batches, stage)
         orders = reduce(DataFrame.union, [rows.select("salesorderid") for rows in batches.values()]).distinct()
-        headers = keyed_headers(matching(staged[HEADERS.name], orders), self.dimensions)
-        order_sales = (
-            keyed_lines(matching(staged[LINES.name], orders), self.dimensions)
-            .groupBy("salesorderid")
-            .agg(F.count("*").alias("lines"), F.sum("orderqty").alias("units"))
-            .join(headers.select("salesorderid", "orderdate", "totaldue"), "salesorderid")
-        )
+        order_sales = order_summary(lambda name: matching(staged[name], orders), self.dimensions)
+        all_orders = self.store.replace_matching("order_sales", orders.toDF("nk_sales_order"), order_sales)
         summary = (
-            self.store.replace_matching("order_sales", orders, order_sales)
-            .groupBy(F.year("orderdate").alias("year_actual"), F.month("orderdate").alias("month_actual"))
+            lookup(all_orders, self.dimensions(CALENDAR), {"order_date": "date_id"})
+            .groupBy("year_actual", "month_actual")
             .agg(
                 F.sum("lines").alias("total_orders"),
                 F.sum("units").alias("total_units"),
-                F.sum(F.col("totaldue") * F.col("lines")).cast(TOTAL).alias("total_revenue"),
+                F.sum(F.col("total_due") * F.col("lines")).cast(TOTAL).alias("total_revenue"),
             )
         )
         self.store.replace("monthly_sales", summary)
@@ -67,7 +64,7 @@ class OrphanLineAlerts(StreamJob):
     A line waits until the header stream has moved past its deadline. An alert is raised once and never taken back.
     """
 
-    inputs = _ORDER_INPUTS
+    inputs = {HEADERS.name: delivery_schema(HEADERS, only=[]), LINES.name: delivery_schema(LINES, only=[])}
     grace_days = 3
 
     def apply(self, batches: Mapping[str, DataFrame], batch: str) -> None:
@@ -98,7 +95,7 @@ class OrphanLineAlerts(StreamJob):
 class ChangeCounts(StreamJob):
     """Header changes per modified day, and how late they came. A change counts once, however often it is delivered."""
 
-    inputs = {HEADERS.name: delivery_schema(HEADERS)}
+    inputs = {HEADERS.name: delivery_schema(HEADERS, only=["modifieddate"])}
 
     def apply(self, batches: Mapping[str, DataFrame], batch: str) -> None:
         key = ["salesorderid", "modifieddate"]

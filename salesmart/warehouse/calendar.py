@@ -1,5 +1,6 @@
 """The calendar dimension. Facts keep only the dates that it lists."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,13 @@ def days(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
 
 def generate_calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """The days of a period, keyed by ``yyyyMMdd``."""
-    year, month, day = F.year("date_actual"), F.month("date_actual"), F.dayofmonth("date_actual")
-    return days(spark, first, last, "date_actual").select(
-        (year * 10000 + month * 100 + day).alias("date_id"),
-        "date_actual",
-        year.alias("year_actual"),
-        month.alias("month_actual"),
-    )
+    return _described(days(spark, first, last, "date_actual"))
+
+
+def covering_calendar(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """All days of every year in which one of the timestamp columns falls."""
+    years = rows.select(F.explode(F.array(*map(F.year, columns))).alias("year")).distinct()
+    return _described(years.selectExpr("explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) date_actual"))
 
 
 def write_seed(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> str:
@@ -40,3 +41,13 @@ def write_seed(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_D
 def read_seed(spark: SparkSession, path: str) -> DataFrame:
     """A calendar from CSV. A wrong header or a bad row fails the job."""
     return spark.read.csv(path, SCHEMA, header=True, enforceSchema=False, mode="FAILFAST")
+
+
+def _described(dates: DataFrame) -> DataFrame:
+    year, month, day = F.year("date_actual"), F.month("date_actual"), F.dayofmonth("date_actual")
+    return dates.select(
+        (year * 10000 + month * 100 + day).alias("date_id"),
+        "date_actual",
+        year.alias("year_actual"),
+        month.alias("month_actual"),
+    )

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.catalog import LINES
 from salesmart.functions.keys import surrogate_key
 from salesmart.functions.money import line_amount
 from salesmart.operators.joins import How, lookup
+from salesmart.operators.salting import HotKeys
 from salesmart.sources.tables import Tables
 from salesmart.warehouse import keys
 from salesmart.warehouse.keys import copied, with_date_keys, with_keys
 
 LINE_KEY = ("nk_sales_order", "nk_sales_order_detail")
+ORDER_COLUMNS = ("nk_sales_order", "order_date", "customer_id", "sales_person_id", "total_due")
 
 HEADER_DATES = {"orderdate": "order_date", "duedate": "due_date", "shipdate": "ship_date"}
 # Small dimensions come first, so that the rows they drop never reach a shuffle.
@@ -52,6 +55,11 @@ def keyed_lines(lines: DataFrame, dimensions: Tables, how: How = "inner") -> Dat
     return lookup(with_offers, versions, {"productid": keys.PRODUCT.natural}, how)
 
 
+def large_orders(staged: Tables) -> HotKeys:
+    """The orders with so many lines that joining them to their header has to be spread over several tasks."""
+    return HotKeys.of(staged(LINES.name), "salesorderid", LINES.key)
+
+
 def order(staged: Tables, dimensions: Tables) -> DataFrame:
     """One row per order line and version of its product, with the header's amounts repeated on each.
 
@@ -59,7 +67,7 @@ def order(staged: Tables, dimensions: Tables) -> DataFrame:
     keeps them, and ``dropped_lines`` accounts for them.
     """
     headers = keyed_headers(staged("salesorderheader").drop("rowguid", "modifieddate"), dimensions)
-    lines = lookup(keyed_lines(staged("salesorderdetail"), dimensions), headers, "salesorderid").select(
+    lines = large_orders(staged).lookup(keyed_lines(staged("salesorderdetail"), dimensions), headers).select(
         surrogate_key("salesorderid", "salesorderdetailid").alias("sales_order_id"),
         F.col("salesorderid").alias("nk_sales_order"),
         F.col("salesorderdetailid").alias("nk_sales_order_detail"),
@@ -86,11 +94,30 @@ def order(staged: Tables, dimensions: Tables) -> DataFrame:
     return lines.withColumn("copy", copies).drop("copy", "product_versions")
 
 
+def order_summary(staged: Tables, dimensions: Tables) -> DataFrame:
+    """What ``order`` holds for each order: its number of ``lines``, ``fact_rows`` and ``units``.
+
+    Lines are counted before they meet their header, so only one row per order is shuffled and joined.
+    """
+    per_order = (
+        keyed_lines(staged("salesorderdetail"), dimensions)
+        .groupBy("salesorderid")
+        .agg(
+            F.count("*").alias("lines"), F.sum("product_versions").alias("fact_rows"), F.sum("orderqty").alias("units")
+        )
+    )
+    return (
+        per_order.join(keyed_headers(staged("salesorderheader"), dimensions), "salesorderid")
+        .withColumnsRenamed({"salesorderid": "nk_sales_order", "totaldue": "total_due"})
+        .select(*ORDER_COLUMNS, "lines", "fact_rows", "units")
+    )
+
+
 def complete_order(staged: Tables, dimensions: Tables) -> DataFrame:
     """Every line that has a header, with its own amount. Times of day are ignored and failed lookups give null."""
     whole_days = {name: F.to_date(name).cast("timestamp_ntz") for name in HEADER_DATES}
     headers = keyed_headers(staged("salesorderheader").withColumns(whole_days), dimensions, "left")
-    return lookup(keyed_lines(staged("salesorderdetail"), dimensions, "left"), headers, "salesorderid").select(
+    return large_orders(staged).lookup(keyed_lines(staged("salesorderdetail"), dimensions, "left"), headers).select(
         F.col("salesorderid").alias("nk_sales_order"),
         F.col("salesorderdetailid").alias("nk_sales_order_detail"),
         *HEADER_DATES.values(),
@@ -109,7 +136,7 @@ def complete_order(staged: Tables, dimensions: Tables) -> DataFrame:
 def dropped_lines(staged: Tables, dimensions: Tables) -> DataFrame:
     """All order lines by the first lookup that keeps them out of ``order``; 'kept' if none does."""
     headers = keyed_headers(staged("salesorderheader").withColumn("has_header", F.lit(True)), dimensions, "left")
-    lines = lookup(keyed_lines(staged("salesorderdetail"), dimensions, "left"), headers, "salesorderid", "left")
+    lines = large_orders(staged).lookup(keyed_lines(staged("salesorderdetail"), dimensions, "left"), headers, "left")
     reasons = [F.when(F.isnull(column), reason) for reason, column in _DROP_REASONS.items()]
     return lines.groupBy(F.coalesce(*reasons, F.lit("kept")).alias("outcome")).agg(
         F.count("*").alias("line_count"),

@@ -11,6 +11,7 @@ from salesmart.sources.extracts import Extracts
 from salesmart.sources.tables import TableStore
 from salesmart.warehouse import dimensions, facts
 from salesmart.warehouse.build import build_warehouse, compare_tables, measure_tables, merge_changed_orders
+from salesmart.warehouse.calendar import CALENDAR, covering_calendar
 from salesmart.warehouse.models import WAREHOUSE_TABLES, StagingView
 
 
@@ -33,6 +34,12 @@ def warehouse_daily_refresh(
     return compare_tables(before.__getitem__, warehouse.read)
 
 
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A calendar of all years that orders are placed, due or shipped in, so that none is lost for its year."""
+    headers = Extracts(spark, source_dir).raw(HEADERS.name)
+    return _new_warehouse(spark).replace(CALENDAR, covering_calendar(headers, facts.HEADER_DATES))
+
+
 def dim_currency(spark: SparkSession, source_dir: str) -> DataFrame:
     """The currencies of the feed, keyed by code."""
     return _build_one(spark, source_dir, "dim_currency")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.cli import jobs
 from salesmart.operators.joins import lookup
+from salesmart.operators.salting import MAX_HOT_KEYS, HotKeys
 from salesmart.operators.versions import latest
 from salesmart.sources.extracts import Extracts
 
@@ -67,8 +68,23 @@ def test_a_hot_key_is_split_even_between_groupings_on_that_key(spark, configure,
         "approx_best_sellers",
     ],
 )
-def test_no_nested_loops_forced_broadcasts_or_python(spark, small_extracts, name):
-    assert re.findall("Cartesian|NestedLoop|Broadcast|EvalPython", plan(jobs()[name](spark, small_extracts))) == []
+def test_no_nested_loops_no_python_and_only_hot_keys_broadcast(spark, small_extracts, name):
+    text = plan(jobs()[name](spark, small_extracts))
+    assert re.findall("Cartesian|NestedLoop|EvalPython", text) == []
+    broadcast_inputs = re.findall(r"BroadcastExchange.*\n(?:.*Filter isnotnull.*\n)?(.*)", text)
+    assert all(f"TakeOrderedAndProject(limit={MAX_HOT_KEYS}," in line for line in broadcast_inputs)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_evens_out_a_join_and_changes_no_row(spark, many_partitions, how):
+    lines = spark.range(600_000).selectExpr("nullif(if(id % 3 = 0, 0, id DIV 4), 7) AS order_id", "id AS line")
+    headers = spark.range(149_000).selectExpr("id AS order_id", "id + 1 AS total")
+    salted = HotKeys.of(lines, "order_id", ["line"]).lookup(lines, headers, how)
+    per_task = [row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 5
+
+    fingerprint = [F.count("*"), F.sum(F.hash("order_id", "line", "total"))]
+    assert salted.agg(*fingerprint).first() == lines.join(headers, "order_id", how).agg(*fingerprint).first()
 
 
 def test_a_top_ten_never_sorts_all_groups(spark, small_extracts):

@@ -31,6 +31,7 @@ def test_a_crash_inside_a_batch_changes_nothing(
 ):
     source = Extracts(spark, awkward_extracts)
     history = {name: source.cart_records() if kind is CartIngest else source.raw(name) for name in kind.inputs}
+    history = {name: table.select(kind.inputs[name].names) for name, table in history.items()}
     early = F.col("data_date") <= date(2024, 8, 31)
     first, second = (early, ~early) if needs_order else (~early, early)
 

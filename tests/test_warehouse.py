@@ -19,6 +19,10 @@ def view_of(shop):
     return StagingView(shop.spark, source.current, YEAR_END_RUN, product_from_deliveries(source.versions("product")))
 
 
+def orders_of(view):
+    return sales.summarize_orders(view.table("fact_order"))
+
+
 def test_each_model_declares_what_it_reads_and_is_built_after_it(shop):
     view = view_of(shop)
     for name, model in MODELS.items():
@@ -29,9 +33,9 @@ def test_each_model_declares_what_it_reads_and_is_built_after_it(shop):
 
 def test_an_order_total_counts_once_per_line_unless_asked_otherwise(shop):
     shop.order(1, products=(1, 1, 1), totaldue=100)
-    warehouse = view_of(shop).table
-    assert rows(sales.monthly_growth(warehouse), "total_revenue", "total_orders") == [(300, 3)]
-    assert rows(sales.monthly_growth(sales.each_order_once(warehouse)), "total_revenue", "total_orders") == [(100, 1)]
+    view = view_of(shop)
+    for orders, expected in ((orders_of(view), (300, 3)), (sales.each_order_once(orders_of(view)), (100, 1))):
+        assert rows(sales.monthly_growth(orders, view.table), "total_revenue", "total_orders") == [expected]
 
 
 def test_failed_lookups_drop_lines_from_the_standard_fact_only(shop):
@@ -52,15 +56,17 @@ def test_product_versions_multiply_fact_rows_unless_only_open_ones_are_used(shop
     shop.product(1, date(2024, 2, 1), standardcost=2)
     shop.order(1)
     view = view_of(shop)
-    assert rows(sales.monthly_growth(view.table), "total_revenue", "total_orders") == [(2, 1)]
-    assert rows(sales.top_products(view.table), "total_units_sold") == [(4,)]
+    assert rows(sales.monthly_growth(orders_of(view), view.table), "total_revenue", "total_orders") == [(2, 1)]
+    assert rows(sales.top_products(view.table("fact_order"), view.table), "total_units_sold") == [(4,)]
+    assert rows(facts.order_summary(view.staged, view.keys).drop("units")) == rows(orders_of(view))
     assert facts.order(view.staged, open_versions(view.keys)).count() == 1
 
 
 def test_growth_looks_back_to_the_last_month_with_sales_and_is_newest_first(shop):
     for month, total in ((1, 100), (3, 150), (4, 0), (5, 20), (6, None)):
         shop.order(month, orderdate=datetime(2024, month, 1), totaldue=total)
-    report = sales.monthly_growth(view_of(shop).table).select("month_actual", "revenue_growth_pct").collect()
+    view = view_of(shop)
+    report = sales.monthly_growth(orders_of(view), view.table).select("month_actual", "revenue_growth_pct").collect()
     assert report == [(6, None), (5, None), (4, -100), (3, 50), (1, None)]
 
 
@@ -69,7 +75,8 @@ def test_top_customers_put_null_first_and_name_missing_parts_as_empty(shop):
     for customer, (person, total) in enumerate(((None, None), (2, 50), (2, 50), (1, 10)), start=2):
         shop.add("salescustomer", customerid=customer, personid=person)
         shop.order(customer, customerid=customer, totaldue=total)
-    report = sales.top_customers(view_of(shop).table).select("customer_rank", "customer_name").collect()
+    view = view_of(shop)
+    report = sales.top_customers(orders_of(view), view.table).select("customer_rank", "customer_name").collect()
     assert report == [(1, "  "), (2, "Ann  Lee"), (2, "Ann  Lee"), (4, "x x x")]
 
 
@@ -77,7 +84,8 @@ def test_the_units_rank_counts_products_outside_the_top_ten(shop):
     for product in range(2, 13):
         shop.product(product)
         shop.order(product, products=(product,), totaldue=product, orderqty=9 if product == 2 else 1)
-    report = sales.top_products(view_of(shop).table).select("revenue_rank", "sales_rank").collect()
+    view = view_of(shop)
+    report = sales.top_products(view.table("fact_order"), view.table).select("revenue_rank", "sales_rank").collect()
     assert report == [(rank, 2) for rank in range(1, 11)]
 
 
