@@ -153,7 +153,7 @@ class _Load:
         return Outcome(self.batch_id, name, self.clock.data_date, status, rows, self.bad_rows.get(name, 0), counts)
 
     def _keys_once_staged(self, name: str) -> DataFrame:
-        staged = self.staging.read(name).select(*TABLES[name].key)
+        staged = self.staging.read(name).select(*TABLES[name].key).distinct()
         return staged.union(self.incoming[name].select(*TABLES[name].key)) if name in self.incoming else staged
 
 

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from salesmart.scratch import materialize
 
-HASHED_FEATURES = 1 << 14
+HASHED_FEATURES = 1 << 13
+# The prior spread of a trait's effect on the log odds, and how many times wider it is for the ship method. With few
+# orders, the model thus relies on the ship method alone.
+PRIOR_SPREAD = 0.3
+METHOD_EMPHASIS = 7
 
 
 def with_outcome(headers: DataFrame) -> DataFrame:
@@ -25,15 +29,15 @@ def train(orders: DataFrame, path: str) -> None:
     # Laplace smoothing: one order of each outcome without any trait, so that no history makes the model certain.
     prior = orders.sparkSession.range(2).select((F.col("id") == 1).alias("is_late"), F.lit(1).alias("orders"))
     cells = materialize(counts.unionByName(prior, allowMissingColumns=True))
-    # The penalty amounts to a standard normal prior on each weight, and fades as orders accumulate.
-    penalty = 1 / cells.agg(F.sum("orders")).first()[0]
+    # The penalty amounts to a normal prior on each weight, and fades as orders accumulate.
+    penalty = 1 / (PRIOR_SPREAD**2 * cells.agg(F.sum("orders")).first()[0])
     regression = LogisticRegression(weightCol="orders", regParam=penalty, standardization=False, tol=1e-4)
-    regression.fit(_hashed(cells).withColumn("label", F.col("is_late").cast("double"))).save(path)
+    regression.fit(_with_features(cells).withColumn("label", F.col("is_late").cast("double"))).save(path)
 
 
 def score(orders: DataFrame, path: str) -> DataFrame:
     """Add ``late_probability`` from the saved model. A value that training never saw carries no weight."""
-    scored = LogisticRegressionModel.load(path).transform(_hashed(orders.withColumns(_traits())))
+    scored = LogisticRegressionModel.load(path).transform(_with_features(orders.withColumns(_traits())))
     return scored.select(*orders.columns, vector_to_array("probability")[1].alias("late_probability"))
 
 
@@ -50,5 +54,7 @@ def _traits() -> dict[str, Column]:
     return {name: value.cast("string") for name, value in traits.items()}
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return FeatureHasher(inputCols=list(_traits()), outputCol="features", numFeatures=HASHED_FEATURES).transform(rows)
+def _with_features(rows: DataFrame) -> DataFrame:
+    """One indicator per value of each trait. Hashing a trait several times scales its indicator, and so its prior."""
+    columns = ["method"] * (METHOD_EMPHASIS - 1) + list(_traits())
+    return FeatureHasher(inputCols=columns, outputCol="features", numFeatures=HASHED_FEATURES).transform(rows)

@@ -23,18 +23,21 @@ class UpsertCounts:
 def preview_upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> UpsertCounts:
     """Count what ``upsert`` would do, from the keys alone. Raise ``BatchKeyError`` if the batch is not fit for it."""
     per_key = _beside_stored(batch.select(*key, F.lit(1).alias("_offered")), target, key)
-    unfit, inserted, updated, replaced, before = (
+    has_null = " OR ".join(f"`{name}` IS NULL" for name in key)
+    tally = (
         per_key.agg(F.count("_offered").alias("_offered"), F.count("_stored").alias("_stored"))
-        .agg(
-            F.count_if(F.greatest(F.expr("_offered > 1"), *map(F.isnull, key))),
-            *map(F.expr, ("count_if(_stored = 0)", "count_if(_stored > 0)", "coalesce(sum(_stored), 0)")),
+        .selectExpr(
+            f"count_if(_offered > 1 OR {has_null}) AS unfit",
+            "count_if(_stored = 0) AS inserted",
+            "count_if(_stored > 0) AS updated",
+            "coalesce(sum(1 - _stored), 0) AS growth",
         )
-        .select("*", target.groupBy().count().scalar())
+        .withColumn("rows_before", target.groupBy().count().scalar())
         .first()
     )
-    if unfit:
-        raise BatchKeyError(f"{unfit} value(s) of ({', '.join(key)}) repeat in the batch or hold a null")
-    return UpsertCounts(inserted, updated, before - replaced + inserted + updated)
+    if tally.unfit:
+        raise BatchKeyError(f"{tally.unfit} value(s) of ({', '.join(key)}) repeat in the batch or hold a null")
+    return UpsertCounts(tally.inserted, tally.updated, tally.rows_before + tally.growth)
 
 
 def preview_series(
@@ -121,8 +124,19 @@ def upsert_unless_stale(
         F.sort_array(F.collect_set(F.struct(arrival, version)))[version].alias("_versions"),
         F.sum("refused_versions").alias("_refused_before"),
     )
-    refused = F.filter("_versions", lambda own, place: own < F.array_max(F.slice("_versions", 1, place)))
-    return per_key.select(*key, "_winner.*", (F.col("_refused_before") + F.size(refused)).alias("refused_versions"))
+    refused = F.col("_refused_before") + _count_setbacks(F.col("_versions"))
+    return per_key.select(*key, "_winner.*", refused.alias("refused_versions"))
+
+
+def _count_setbacks(versions: Column) -> Column:
+    """How many elements of an array are below an earlier one."""
+
+    def step(seen: Column, version: Column) -> Column:
+        setbacks = seen["setbacks"] + F.when(version < seen["highest"], 1).otherwise(0)
+        return F.struct(F.greatest(seen["highest"], version).alias("highest"), setbacks.alias("setbacks"))
+
+    start = F.struct(versions[0].alias("highest"), F.lit(0).alias("setbacks"))
+    return F.aggregate(versions, start, step)["setbacks"]
 
 
 def _beside_stored(offered: DataFrame, target: DataFrame, key: Sequence[str]) -> GroupedData:

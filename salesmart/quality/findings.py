@@ -11,7 +11,7 @@ from pyspark.sql.types import TimestampNTZType
 from salesmart.catalog import TABLES, TYPED_TABLES, RowRule, TableSpec
 from salesmart.functions.dates import microsecond_text
 from salesmart.functions.keys import key_text
-from salesmart.quality.validation import find_orphans
+from salesmart.operators.joins import lookup
 from salesmart.sources.extracts import Extracts, row_key
 from salesmart.sources.tables import Tables
 
@@ -40,14 +40,16 @@ def rule_findings(
 
 
 def orphans(rows: DataFrame, spec: TableSpec, parents: Tables, identity: Column) -> DataFrame:
-    """One row for each row and foreign key whose parent is missing. ``identity`` names the row."""
-    looked_up, orphaned = find_orphans(rows, spec, parents)
-    details = [
-        F.struct(F.lit(link.parent).alias("parent_table"), key_text(*link.columns).alias("missing_key"))
-        for link in orphaned
-    ]
-    found = _listed(looked_up.withColumn("findings", _findings(list(orphaned.values()), details)), spec.name, identity)
-    return found.select("table_name", "parent_table", "row_key", "missing_key")
+    """One row for each row and foreign key whose parent is missing, in one pass. ``identity`` names the row."""
+    signs, details = [], []
+    for link in spec.foreign_keys:
+        parent_key, found = TABLES[link.parent].key, f"_found_{len(signs)}"
+        known = parents(link.parent).selectExpr(*parent_key, f"true AS {found}").distinct()
+        rows = lookup(rows, known, dict(zip(link.columns, parent_key, strict=True)), "left")
+        signs.append(F.least(F.isnull(found), *map(F.isnotnull, link.columns)))
+        details.append(F.struct(F.lit(link.parent).alias("parent_table"), key_text(*link.columns).alias("missing_key")))
+    listed = _listed(rows.withColumn("findings", _findings(signs, details)), spec.name, identity)
+    return listed.select("table_name", "parent_table", "row_key", "missing_key")
 
 
 def key_conflicts(rows: DataFrame, spec: TableSpec) -> DataFrame:

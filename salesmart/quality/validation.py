@@ -3,13 +3,14 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from salesmart.catalog import TABLES, ForeignKey, RowRule, TableSpec
-from salesmart.operators.joins import lookup, without
+from salesmart.catalog import TABLES, RowRule, TableSpec
+from salesmart.operators.joins import matching, without
 from salesmart.scratch import materialize
 from salesmart.sources.tables import Tables, literal_table
 
@@ -40,21 +41,24 @@ class Batch:
     def violations(self, parents: Tables, run_date: date, formats: bool = False) -> DataFrame:
         """The number of each bad row, with the names of all the rules that it breaks in ``broken_rules``.
 
-        Every row of a repeated key breaks the key rule, since nothing says which is right. Text formats are checked
-        only on request. Row rules are settled first, so that nothing but keys goes through the joins.
+        Every row of a repeated key breaks the key rule, since nothing says which is right. A foreign key that holds a
+        null passes. Text formats are checked only on request. Each check reads and shuffles only its own columns.
         """
-        spec = self.spec
+        spec, rows = self.spec, self.numbered
         rules = spec.row_rules + (spec.format_rules if formats else [])
         own_faults = F.concat_ws(",", *[F.when(rule.broken(run_date), rule.name) for rule in rules])
-        ids = dict.fromkeys([*spec.key, *(column for link in spec.foreign_keys for column in link.columns)])
-        keys = self.numbered.select(_ROW, *ids, own_faults.alias("_own"))
-
-        repeated = self.numbered.groupBy(*spec.key).agg(F.expr("count(*) > 1 AS _repeated")).where("_repeated")
-        looked_up, orphaned = find_orphans(lookup(keys, repeated, spec.key, "left"), spec, parents)
-        faults = [F.expr("nullif(_own, '')"), F.when(F.col("_repeated"), UNIQUE_KEY)]
-        faults += [F.when(is_orphan, link.name) for link, is_orphan in orphaned.items()]
-        names = F.concat_ws(",", *faults)
-        return looked_up.where(names != "").select(_ROW, F.split(names, ",").alias("broken_rules"))
+        repeated = rows.groupBy(*spec.key).count().where("count > 1").drop("count")
+        checks = [
+            rows.select(_ROW, own_faults.alias("faults")).where("faults != ''"),
+            matching(rows, repeated).select(_ROW, F.lit(UNIQUE_KEY)),
+        ]
+        for link in spec.foreign_keys:
+            known = parents(link.parent).select(*TABLES[link.parent].key).toDF(*link.columns)
+            checks.append(without(rows.dropna(subset=link.columns), known).select(_ROW, F.lit(link.name)))
+
+        found = reduce(DataFrame.union, [check.withColumn("place", F.lit(n)) for n, check in enumerate(checks)])
+        in_order = F.sort_array(F.collect_list(F.struct("place", "faults")))["faults"]
+        return found.groupBy(_ROW).agg(F.split(F.concat_ws(",", in_order), ",").alias("broken_rules"))
 
     def accepted(self, violations: DataFrame) -> DataFrame:
         return without(self.numbered, violations.select(_ROW)).drop(_ROW)
@@ -67,18 +71,3 @@ class Batch:
 def breaks_any(rules: Iterable[RowRule], run_date: date | None = None) -> Column:
     """Whether a row breaks at least one of the rules."""
     return F.greatest(F.lit(False), *[rule.broken(run_date) for rule in rules])
-
-
-def find_orphans(rows: DataFrame, spec: TableSpec, parents: Tables) -> tuple[DataFrame, dict[ForeignKey, Column]]:
-    """Look up every foreign key of a table in one pass over its rows.
-
-    Returns the rows with working columns added, and for each foreign key whether a row is an orphan under it. A key
-    that holds a null points at nothing and passes.
-    """
-    orphaned = {}
-    for number, link in enumerate(spec.foreign_keys):
-        parent_key, found = TABLES[link.parent].key, f"_found_{number}"
-        known = parents(link.parent).selectExpr(*parent_key, f"true AS {found}").distinct()
-        rows = lookup(rows, known, dict(zip(link.columns, parent_key, strict=True)), "left")
-        orphaned[link] = F.least(F.isnull(found), *map(F.isnotnull, link.columns))
-    return rows, orphaned
