@@ -4,17 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These can only be set while a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Adaptive execution sizes shuffles, broadcasts sides that it has measured and splits hot join keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
-    # The lake has a folder per day. Listing them needs a few tasks, not one each.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of each column expression costs more than planning a wide model.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs add no jars or files to the session, and a class loader per session slows every code generation.
@@ -23,8 +16,21 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
+# These give way to whatever the cluster or spark-submit sets.
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
+    # The lake has a folder per day. Listing them needs a few tasks, not one each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("salesmart").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("salesmart").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -69,6 +69,7 @@ def merge_changed_orders(
     Only those orders are rebuilt and compared. The result equals a full rebuild as long as the dimensions have the
     same members as before, and ``lookups`` has one version of each product.
     """
+    orders = materialize(orders.distinct())
 
     def changed_only(name: str) -> DataFrame:
         return matching(staged(name), orders) if name in (HEADERS.name, LINES.name) else staged(name)

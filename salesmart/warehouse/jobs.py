@@ -153,7 +153,7 @@ def fact_order_incremental_merge(spark: SparkSession, source_dir: str, first: Ru
 
     warehouse.replace("fact_order", StagingView(spark, earlier, now.clock).table("fact_order"))
     headers, lines = (source.raw(name).where(F.col("data_date") > first.data_date) for name in order_tables)
-    orders = headers.select("salesorderid").unionByName(lines.select("salesorderid")).distinct()
+    orders = headers.select("salesorderid").unionByName(lines.select("salesorderid"))
     changes = merge_changed_orders(now.staged, now.keys, warehouse, orders, now.clock)
     return changes.select(*facts.LINE_KEY, "change_type", "order_date", "order_qty", "total_due")
 

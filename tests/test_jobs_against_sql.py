@@ -1,12 +1,12 @@
 """Every job whose result SQL can state, on ordinary and on awkward extracts."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import salesmart
 from salesmart.cli import jobs
-from salesmart.concurrency import for_each
 from salesmart.sql import statement
 from tests.support import assert_matches_sql
 
@@ -27,9 +27,21 @@ def test_no_job_goes_untested():
     assert set(jobs()) - STATED == NOT_STATED
 
 
-@pytest.mark.parametrize("name", sorted(STATED & set(jobs())))
-def test_job_matches_sql(spark, medium_extracts, awkward_extracts, name):
-    def compare(folder):
-        assert_matches_sql(jobs()[name](spark, folder), folder, statement(name))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium_extracts, awkward_extracts):
+    """Start the selected comparisons side by side. On data this small, one job leaves most cores idle."""
+    folders = {"ordinary": medium_extracts, "awkward": awkward_extracts}
+
+    def compare(name, extracts):
+        assert_matches_sql(jobs()[name](spark, folders[extracts]), folders[extracts], statement(name))
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["extracts"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-    for_each(spark, [medium_extracts, awkward_extracts], compare)
+
+@pytest.mark.parametrize("extracts", ["ordinary", "awkward"])
+@pytest.mark.parametrize("name", sorted(STATED & set(jobs())))
+def test_job_matches_sql(comparisons, name, extracts):
+    comparisons[name, extracts].result()

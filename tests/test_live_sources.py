@@ -65,6 +65,15 @@ def test_database_upsert_is_all_or_nothing(database, table):
     assert rows(database.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")) == [("ITEMS",)]
 
 
+def test_a_database_table_is_replaced_whole_or_not_at_all(database, table):
+    database.replace("items", table(ITEMS, (1, "a", 1, MIDNIGHT)), ["id"])
+    with pytest.raises(Exception, match="check constraint"):
+        database.replace("items", table(ITEMS, (2, "b", -1, MIDNIGHT)), ["id"])
+    assert rows(database.read("items"), "id") == [(1,)]
+    database.replace("items", table(ITEMS, (3, "c", 1, MIDNIGHT)), ["id"])
+    assert rows(database.read("items"), "id") == [(3,)]
+
+
 def test_database_upsert_survives_tasks_that_run_twice(database, table, monkeypatch):
     write = Database._write
 

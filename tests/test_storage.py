@@ -120,16 +120,20 @@ def test_a_batch_with_other_columns_is_refused(lake, table):
         lake.read("t", "a", table("y int, x int").schema).collect()
 
 
-def session_on_cluster(settings):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_on(master, settings):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_a_cluster_works_only_in_its_shared_folder():
-    shared = session_on_cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
+    shared = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
     assert work_folder(shared, "rows").startswith("hdfs:///shared/rows-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        work_folder(session_on_cluster({}), "rows")
+        work_folder(session_on("yarn", {}), "rows")
+
+
+def test_one_machine_needs_no_shared_folder(spark):
+    assert materialize(spark.range(2), work_folder(session_on("local[2]", {}), "rows")).count() == 2
 
 
 def test_a_temporary_folder_takes_only_its_own_files_with_it(spark):
