@@ -37,7 +37,10 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(staged: Tables) -> DataFrame:
-    """The median and upper quantiles of order value per territory and year, from summaries of bounded size."""
+    """The median and upper quantiles of order value per territory and year, from summaries of bounded size.
+
+    The summaries hold doubles, so a result is one of the order values as long as those stay below 100 billion.
+    """
     estimates = F.percentile_approx("totaldue", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         staged("salesorderheader")

@@ -1,7 +1,7 @@
 """Exact arithmetic on amounts.
 
 Spark silently drops decimal places when a result could need more than 38 digits. Factors are therefore narrowed
-first, which keeps every place.
+first, which keeps every place. A discount fraction may have up to nine digits before the point.
 """
 
 from pyspark.sql import Column

@@ -12,7 +12,7 @@ from salesmart.functions.dates import closing_midnight
 from salesmart.ingest.records import conform
 from salesmart.ingest.staging import Staging
 from salesmart.operators.joins import lookup, matching, without
-from salesmart.scratch import materialize
+from salesmart.scratch import materialize, temporary_folder
 
 BAD_RECORDS = "shoppingcartitem_records"
 BAD_RECORD_COLUMNS = ("record_id", "data_date", "header_line", "record_text", "fault")
@@ -22,9 +22,10 @@ _REPEATED_KEY = "repeated_key"
 
 def load_records(records: DataFrame, staging: Staging) -> DataFrame:
     """Stage the valid records of whole files, quarantine the others, and return the staged table."""
-    conformed = materialize(conform(records, CART))
-    _quarantine(conformed, staging)
-    _stage(conformed.where(F.isnull("fault")), staging)
+    with temporary_folder(records.sparkSession, "carts") as scratch:
+        conformed = materialize(conform(records, CART), scratch)
+        _quarantine(conformed, staging)
+        _stage(conformed.where(F.isnull("fault")), staging)
     return staging.read(CART.name)
 
 
@@ -37,15 +38,20 @@ def load_whole_files(records: DataFrame, staging: Staging) -> DataFrame:
     judged = lookup(conformed, repeated, in_file, "left").withColumn("fault", F.coalesce("fault", "_why"))
     violations = _quarantine(judged, staging)
 
-    accepted = without(valid, violations.select("data_date").distinct())
+    accepted = without(valid, _files(violations))
     staged_before = staging.read(CART.name)
     _stage(accepted, staging)
     return _file_outcomes(conformed, violations, accepted, staged_before)
 
 
+def _files(records: DataFrame) -> DataFrame:
+    """The files that the records come from. There is one a day, so the list is always small enough to broadcast."""
+    return F.broadcast(records.select("data_date").distinct())
+
+
 def _quarantine(judged: DataFrame, staging: Staging) -> DataFrame:
     """Store and return the faulty records of these files, in place of any from an earlier load of them."""
-    files = judged.select("data_date").distinct()
+    files = _files(judged)
     faulty = judged.where(F.isnotnull("fault")).select(*BAD_RECORD_COLUMNS, *CART.key)
     return matching(staging.quarantine.replace_matching(BAD_RECORDS, files, faulty), files)
 
@@ -56,8 +62,9 @@ def _stage(valid: DataFrame, staging: Staging) -> None:
     last_supplied = [
         F.max_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in CART.columns if name not in CART.key
     ]
-    folded = materialize(valid.groupBy(*CART.key).agg(*last_supplied, F.min("data_date").alias("first_day")))
-    staging.upsert(CART.name, folded, closing_midnight("first_day"), null_is_omitted=True)
+    folded = valid.groupBy(*CART.key).agg(*last_supplied, F.min("data_date").alias("first_day"))
+    with temporary_folder(valid.sparkSession, "carts") as scratch:
+        staging.upsert(CART.name, materialize(folded, scratch), closing_midnight("first_day"), null_is_omitted=True)
 
 
 def _file_outcomes(records: DataFrame, violations: DataFrame, accepted: DataFrame, staged: DataFrame) -> DataFrame:

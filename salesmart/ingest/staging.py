@@ -38,6 +38,14 @@ class Staging:
         """Take over a table as it stands, without validation, as when moving from another system."""
         return self.tables.replace(name, rows.withColumn("created_at", loaded_at))
 
+    def cluster(self, name: str) -> DataFrame:
+        """Rewrite a table in key order, which is worth doing for large tables after a full load.
+
+        Changes mostly concern recent ids. Once those sit together, a daily upsert rewrites just a few files.
+        """
+        key = TABLES[name].key
+        return self.tables.replace(name, self.read(name).repartitionByRange(*key).sortWithinPartitions(*key))
+
     def loaded(self, name: str, batch: str | None = None) -> dict[str, UpsertCounts]:
         """What each named batch did to the table. Giving ``batch`` reads no more than that batch's own record."""
         notes = self.tables.notes(name, batch)

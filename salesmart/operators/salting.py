@@ -23,7 +23,8 @@ ESTIMATE_FROM_ONE_IN = 128
 class HotKeys:
     """The most frequent values of ``key`` in a table, with the number of salts for each.
 
-    The counts are estimates, and they only decide where rows are joined. No row is lost if they are off.
+    The counts are estimates, and they only decide in which task a row is joined. A key that is missed, or that does
+    not fit on the list, is joined whole and unsalted.
     """
 
     key: str

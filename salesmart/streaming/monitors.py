@@ -102,7 +102,8 @@ class ChangeCounts(StreamJob):
         delivered = batches[HEADERS.name].select(*key, F.to_date("modifieddate").alias("modified_day"), "data_date")
         changes = self._merge("changes", delivered, key, lambda rows: _earliest(rows, "data_date"))
 
-        days = delivered.select("modified_day").distinct()
+        # The calendar bounds this list.
+        days = F.broadcast(delivered.select("modified_day").distinct())
         delay = F.datediff("data_date", "modified_day")
         counts = (
             matching(changes, days)

@@ -67,7 +67,8 @@ def order(staged: Tables, dimensions: Tables) -> DataFrame:
     keeps them, and ``dropped_lines`` accounts for them.
     """
     headers = keyed_headers(staged("salesorderheader").drop("rowguid", "modifieddate"), dimensions)
-    lines = large_orders(staged).lookup(keyed_lines(staged("salesorderdetail"), dimensions), headers).select(
+    joined = large_orders(staged).lookup(keyed_lines(staged("salesorderdetail"), dimensions), headers)
+    lines = joined.select(
         surrogate_key("salesorderid", "salesorderdetailid").alias("sales_order_id"),
         F.col("salesorderid").alias("nk_sales_order"),
         F.col("salesorderdetailid").alias("nk_sales_order_detail"),

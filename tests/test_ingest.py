@@ -178,6 +178,19 @@ def test_staging_refuses_a_batch_that_repeats_a_key(shop, staging):
     assert not staging.tables.exists("salesreason")
 
 
+def test_after_clustering_recent_changes_touch_one_file(shop, store, many_partitions):
+    for order in range(200):
+        shop.add("salesorderheader", salesorderid=order)
+    staging, headers = Staging(store, store, store), shop.extracts().current("salesorderheader")
+    staging.seed("salesorderheader", headers, wall_clock(CUTOVER_RUN.local_time))
+    before = staging.cluster("salesorderheader")
+    staging.upsert("salesorderheader", headers.where("salesorderid >= 190"), wall_clock(YEAR_END_RUN.local_time))
+    after = staging.read("salesorderheader")
+    assert len(before.inputFiles()) == 8
+    assert len(set(before.inputFiles()) - set(after.inputFiles())) == 1
+    assert rows(after) == rows(before)
+
+
 def test_deleting_follows_cascades_and_respects_other_links(shop, staging):
     shop.order(1, status=6, products=(1, 1))
     shop.order(2)

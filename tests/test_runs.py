@@ -1,5 +1,6 @@
 """Whole runs, through the command line and the entry point behind it."""
 
+import json
 from datetime import date, datetime
 from pathlib import Path
 
@@ -58,6 +59,22 @@ def test_a_daily_run_needs_a_warehouse(spark, shop, tmp_path):
         runs.run(spark, shop.extracts(), "daily", CUTOVER_RUN, runs.Folders.under(str(tmp_path)))
 
 
+def test_a_connection_file_selects_the_live_source(spark, tmp_path, monkeypatch):
+    # The address and the password are made up for the test, and nothing connects to them.
+    settings = {"url": "jdbc:none", "properties": {"password": "made-up"}, "feed_url": "file:///none"}
+    (tmp_path / "source.json").write_text(json.dumps(settings | {"tables": {"employee": "hr.staff", "person": "p"}}))
+
+    def inspect(spark, source, mode, clock, folders, **options):
+        assert source.tables == ("person", "employee", "currency")
+        assert "made-up" not in repr(source)
+        assert not options["all_product_versions"]
+        raise OSError("stopped for the test")
+
+    monkeypatch.setattr(cli, "run", inspect)
+    with pytest.raises(OSError, match="stopped"):
+        cli.main(["run", "full", "--connection", str(tmp_path / "source.json"), "--root", "unused", "--open-versions"])
+
+
 def test_a_single_job_runs_by_name(spark, small_extracts, tmp_path, capsys):
     assert cli.main(["jobs"]) == 0
     assert "dim_ship_method" in capsys.readouterr().out
