@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
-from salesmart.scratch import materialize
+from salesmart.scratch import materialize, temporary_folder
 
 
-def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
+def component_roots(links: DataFrame, one: str, other: str, within: str | None = None) -> DataFrame:
     """Map each linked ``node`` to ``root``, the smallest id in its component. Roots themselves have no row.
 
     No pass adds edges, and a chain needs a number of passes that is logarithmic in its length. Neighbours are only
-    ever reduced to a minimum and never gathered, so a node may have any number of them.
+    ever reduced to a minimum and never gathered, so a node may have any number of them. The result is stored in a new
+    work folder or ``within`` a given one; what the passes wrote on the way is removed.
     """
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = materialize(edges.where("node != root").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    with temporary_folder(links.sparkSession, "edges") as scratch:
+        edges = materialize(edges.where("node != root").distinct(), scratch)
+        while not _are_stars(edges):
+            edges = materialize(_small_star(_large_star(edges)), scratch)
+        return materialize(edges, within)
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -20,16 +20,18 @@ def preceding_totals(
     group: Sequence[str] = (),
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """Add named sums and maxima over the rows that come before each row in its group.
 
-    ``order`` must tell the rows of a group apart. For a group's first row, sums are zero and maxima null.
+    ``order`` must tell the rows of a group apart. For a group's first row, sums are zero and maxima null. The result
+    reads the slices from a new work folder, or from ``within`` a given one.
     """
     sums, maxima = sums or {}, maxima or {}
     measures = {name: (F.sum, value) for name, value in sums.items()}
     measures |= {name: (F.max, value) for name, value in maxima.items()}
     # Range boundaries come from a sample. Writing the slices down makes both passes see the same ones.
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
+    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()), within)
     place = F.struct(_SLICE, *group)
 
     earlier_slices = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
