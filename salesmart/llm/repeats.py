@@ -47,7 +47,8 @@ _LAST_ID = 2**63 - 1
 _REGION_WINDOWS = 8
 # Hashing goes block by block, so that it stays in the processor's cache however long a text is.
 _HASH_BLOCK = 1 << 15
-_SPAN_SCHEMA = "group long, doc long, digest long, first long, size long, data binary"
+# A span's ``scope`` is the crowded owner whose spans it has yet to be compared with. Whole documents have scope 0.
+_SPAN_SCHEMA = "scope long, doc long, digest long, first long, size long, data binary"
 _NOT_A_WINDOW, _FIRST_SEEN, _REPEAT = range(3)
 
 
@@ -94,7 +95,7 @@ def with_repeats(documents: DataFrame, finder: RepeatFinder) -> DataFrame:
     """
     use_small_batches(documents.sparkSession)
     identity = {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), "digest": F.xxhash64(text_bytes())}
-    whole = {"group": F.lit(0).cast("long"), **identity, "first": F.lit(0).cast("long"), "data": text_bytes()}
+    whole = {"scope": F.lit(0).cast("long"), **identity, "first": F.lit(0).cast("long"), "data": text_bytes()}
     pieces, settled = documents.select(*[value.alias(name) for name, value in whole.items()]), []
     with temporary_folder(documents.sparkSession, "repeats") as scratch:
         for attempt in itertools.count():
@@ -136,19 +137,20 @@ def remaining_parts(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, stops
 
 def _search(pieces: DataFrame, finder: RepeatFinder, attempt: int, scratch: str) -> DataFrame:
     """One pass through the steps. Spans without ``data`` are repeats, and those with it are still in doubt."""
-    pieces = pieces.withColumn("piece", F.xxhash64("group", "digest", "first"))
+    pieces = pieces.withColumn("piece", F.xxhash64("scope", "digest", "first"))
     wanted = stored(_wanted_ranges(pieces, finder, attempt, scratch), scratch)
     load = F.sum(F.col("stop") - F.col("start"))
     crowded = wanted.groupBy("owner").agg(F.ceil(load / finder.shard_symbols).alias("shards")).where("shards > 1")
     shard = F.pmod(F.xxhash64("doc", "piece", "start"), F.col("shards"))
-    order = F.struct("start", "stop", F.xxhash64("owner", shard).alias("group"), shard.isNotNull().alias("partial"))
+    scope = F.when(shard.isNotNull(), F.col("owner"))
+    order = F.struct("start", "stop", F.xxhash64("owner", shard).alias("group"), scope.alias("scope"))
     orders = wanted.join(stored(crowded, scratch), "owner", "left")
     orders = orders.groupBy("doc", "piece").agg(F.collect_list(order).alias("orders"))
     # Repeated rows are reduced to one in each task, and the join reuses this shuffle.
-    distinct = pieces.drop("group").dropDuplicates(["doc", "piece"])
+    distinct = pieces.drop("scope").dropDuplicates(["doc", "piece"])
     return stored(
         distinct.join(orders, ["doc", "piece"])
-        .mapInArrow(lambda batches: _cut_spans(batches, finder), f"{_SPAN_SCHEMA}, partial boolean")
+        .mapInArrow(lambda batches: _cut_spans(batches, finder), f"{_SPAN_SCHEMA}, group long")
         .repartition("group")
         .sortWithinPartitions("group", "doc", "digest", "first")
         .mapInArrow(lambda batches: _search_shards(batches, finder), _SPAN_SCHEMA),
@@ -158,7 +160,7 @@ def _search(pieces: DataFrame, finder: RepeatFinder, attempt: int, scratch: str)
 
 def _wanted_ranges(pieces: DataFrame, finder: RepeatFinder, attempt: int, scratch: str) -> DataFrame:
     """For each region of each piece, the range of symbols that each ``owner`` has to see."""
-    runs = pieces.select("group", "doc", "piece", "data").mapInArrow(
+    runs = pieces.select("scope", "doc", "piece", "data").mapInArrow(
         lambda batches: _anchor_runs(batches, finder, attempt),
         "anchor long, doc long, piece long, start int, stop int, sightings int",
     )
@@ -195,7 +197,7 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], finder: RepeatFinder, attemp
         anchors = anchors[np.searchsorted(changes, starts, "right") - 1].view(np.int64)
         yield pa.record_batch(
             {
-                "anchor": anchors ^ pieces["group"].to_numpy()[rows],
+                "anchor": anchors ^ pieces["scope"].to_numpy()[rows],
                 "doc": pieces["doc"].take(rows),
                 "piece": pieces["piece"].take(rows),
                 "start": (starts - offsets[rows]).astype(np.int32),
@@ -223,8 +225,8 @@ def _cut_spans(batches: Iterator[pa.RecordBatch], finder: RepeatFinder) -> Itera
         orders, offsets = flat_lists(pieces["orders"])
         rows, starts, stops = owners_of(offsets), orders.field("start").to_numpy(), orders.field("stop").to_numpy()
         data = finder.cut(pieces["data"], rows, starts, stops)
-        spans = _spans(pieces, orders.field("group"), rows, starts, stops, data)
-        yield spans.append_column("partial", orders.field("partial"))
+        spans = _spans(pieces, orders.field("scope"), rows, starts, stops, data)
+        yield spans.append_column("group", orders.field("group"))
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], finder: RepeatFinder) -> Iterator[pa.RecordBatch]:
@@ -241,18 +243,18 @@ def _search_shards(batches: Iterator[pa.RecordBatch], finder: RepeatFinder) -> I
         found = np.array([rows, starts, starts + np.diff(runs) + finder.window - 1])
 
         repeats = found[:, states == _REPEAT]
-        yield _spans(shard, shard["group"].take(repeats[0]), *repeats, pa.nulls(repeats.shape[1], pa.binary()))
-        doubts = found[:, (states == _FIRST_SEEN) & shard["partial"].to_numpy(zero_copy_only=False)[rows]]
+        yield _spans(shard, shard["scope"].take(repeats[0]), *repeats, pa.nulls(repeats.shape[1], pa.binary()))
+        doubts = found[:, (states == _FIRST_SEEN) & shard["scope"].is_valid().to_numpy(zero_copy_only=False)[rows]]
         if doubts.size:
-            yield _spans(shard, shard["group"].take(doubts[0]), *doubts, finder.cut(shard["data"], *doubts))
+            yield _spans(shard, shard["scope"].take(doubts[0]), *doubts, finder.cut(shard["data"], *doubts))
 
 
 def _spans(
-    sources: pa.RecordBatch, groups: pa.Array, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray, data: pa.Array
+    sources: pa.RecordBatch, scopes: pa.Array, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray, data: pa.Array
 ) -> pa.RecordBatch:
     return pa.record_batch(
         {
-            "group": groups,
+            "scope": scopes,
             "doc": sources["doc"].take(rows),
             "digest": sources["digest"].take(rows),
             "first": sources["first"].to_numpy()[rows] + starts,
