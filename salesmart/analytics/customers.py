@@ -62,8 +62,10 @@ def by_income_band(staged: Tables) -> DataFrame:
         .groupBy("customerid", F.year("orderdate").alias("order_year"))
         .agg(F.count("*").alias("orders"), F.sum("totaldue").alias("due"))
     )
-    bands = staged("person").select("businessentityid", child_text("demographics", "IncomeBand").alias("band"))
-    accounts = lookup(staged("salescustomer"), bands, {"personid": "businessentityid"})
+    buyers = matching(staged("salescustomer"), per_customer.select("customerid"))
+    people = matching(staged("person"), buyers.select(F.col("personid").alias("businessentityid")).distinct())
+    bands = people.select("businessentityid", child_text("demographics", "IncomeBand").alias("band"))
+    accounts = lookup(staged("salescustomer"), bands, {"personid": "businessentityid"}, skewed=True)
     band = ascii_lower(F.trim("band"))
     return (
         lookup(per_customer, accounts, "customerid", "left")
@@ -90,7 +92,8 @@ def account_groups(staged: Tables) -> DataFrame:
         .where(F.isnotnull("id"))
     )
     first_holders = shared_ids.groupBy("kind", "id").agg(F.min("customerid").alias("first_holder"))
-    roots = component_roots(lookup(shared_ids, first_holders, ["kind", "id"]), "customerid", "first_holder")
+    links = lookup(shared_ids, first_holders, ["kind", "id"], skewed=True)
+    roots = component_roots(links, "customerid", "first_holder")
 
     members = lookup(accounts.select("customerid"), roots, {"customerid": "node"}, "left").select(
         "customerid", F.coalesce("root", "customerid").alias("group_id")
@@ -101,4 +104,4 @@ def account_groups(staged: Tables) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), total("due").alias("group_spent"))
     )
-    return lookup(members, groups, "group_id")
+    return lookup(members, groups, "group_id", skewed=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_start
+from salesmart.operators.joins import lookup
 from salesmart.sources.tables import Tables
 
 # 2^15 registers: at most 32 KB per sketch, and a standard error of about 0.6%.
@@ -39,15 +40,16 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(staged: Tables) -> DataFrame:
     """The median and upper quantiles of order value per territory and year, from summaries of bounded size.
 
-    The summaries hold doubles, so a result is one of the order values as long as those stay below 100 billion.
+    The summaries hold doubles, which round large amounts. A second pass finds the order value behind each estimate.
     """
-    estimates = F.percentile_approx("totaldue", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        staged("salesorderheader")
-        .dropna(subset=["territoryid", "totaldue"])
-        .groupBy("territoryid", F.year("orderdate").alias("order_year"))
-        .agg(F.count("*").alias("order_count"), *[estimates[n].alias(name) for n, name in enumerate(QUANTILES)])
-    )
+    group, rounded = ["territoryid", "order_year"], F.col("totaldue").cast("double")
+    orders = staged("salesorderheader").select("territoryid", F.year("orderdate").alias("order_year"), "totaldue")
+    orders = orders.dropna(subset=["territoryid", "totaldue"])
+    estimates = F.percentile_approx(rounded, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates")
+    behind = [F.when(rounded == F.col("estimates")[n], F.col("totaldue")) for n in range(len(QUANTILES))]
+    exact = [F.min(value).alias(name) for value, name in zip(behind, QUANTILES, strict=True)]
+    estimated = lookup(orders, orders.groupBy(*group).agg(estimates), group, skewed=True)
+    return estimated.groupBy(*group).agg(F.count("*").alias("order_count"), *exact)
 
 
 def best_sellers(staged: Tables, min_share: float = 0.005) -> DataFrame:

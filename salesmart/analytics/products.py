@@ -20,7 +20,7 @@ from salesmart.operators.baskets import frequent_pairs
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import rank_among, top_ranked
 from salesmart.operators.versions import value_as_of
-from salesmart.scratch import materialize
+from salesmart.scratch import materialize, temporary_folder
 from salesmart.sources.tables import Tables
 from salesmart.warehouse.facts import large_orders
 
@@ -82,7 +82,7 @@ def offer_performance(staged: Tables) -> DataFrame:
     pair = ["specialofferid", "productid"]
     offers = staged("specialoffer").select("specialofferid", "startdate", "enddate", "minqty", "maxqty")
     listed = staged("specialofferproduct").select(*pair, F.lit(True).alias("listed")).distinct()
-    lines = lookup(lookup(_ordered_lines(staged), offers, "specialofferid"), listed, pair, "left")
+    lines = lookup(lookup(_ordered_lines(staged), offers, "specialofferid"), listed, pair, "left", skewed=True)
     day, quantity = F.col("order_day"), F.col("orderqty")
     used = lines.groupBy("specialofferid").agg(
         F.count("*").alias("line_count"),
@@ -99,9 +99,11 @@ def offer_performance(staged: Tables) -> DataFrame:
 def bought_together(staged: Tables, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` orders, with their lift."""
     lines = staged("salesorderdetail").select("salesorderid", "productid")
-    contents = materialize(lines.toDF("basket", "item").distinct())
-    all_orders = contents.agg(F.count_distinct("basket").cast("double")).scalar()
-    return frequent_pairs(contents, min_orders).select(
+    with temporary_folder(lines.sparkSession, "baskets") as scratch:
+        contents = materialize(lines.toDF("basket", "item").distinct(), scratch)
+        all_orders = float(contents.agg(F.count_distinct("basket")).first()[0])
+        pairs = materialize(frequent_pairs(contents, min_orders, within=scratch))
+    return pairs.select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         F.col("shared").alias("orders_both"),

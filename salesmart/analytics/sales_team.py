@@ -84,7 +84,7 @@ def team_sales(staged: Tables) -> DataFrame:
             total("sales").alias("team_sales"),
         )
     )
-    return lookup(staff, teams, {"organizationnode": "ancestor"}).select(
+    return lookup(staff, teams, {"organizationnode": "ancestor"}, skewed=True).select(
         "businessentityid", "node_depth", "team_size", "team_orders", "team_sales", or_zero("sales").alias("own_sales")
     )
 
@@ -100,7 +100,7 @@ def store_sales(staged: Tables) -> DataFrame:
         .agg(F.count("*").alias("orders"), F.sum("totaldue").alias("sales"), F.max("orderdate").alias("last"))
     )
     sold = (
-        lookup(per_seller, lookup(accounts, stores, "storeid"), "customerid")
+        lookup(per_seller, lookup(accounts, stores, "storeid", skewed=True), "customerid", skewed=True)
         .groupBy("storeid")
         .agg(
             F.sum("orders").alias("order_count"),

@@ -1,7 +1,7 @@
 """Exact arithmetic on amounts.
 
-Spark silently drops decimal places when a result could need more than 38 digits. Factors are therefore narrowed
-first, which keeps every place. A discount fraction may have up to nine digits before the point.
+Spark silently drops decimal places when a result could need more than 38 digits. Factors are therefore narrowed or
+taken apart first, which keeps every place of any result that the type can hold.
 """
 
 from pyspark.sql import Column
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 TOTAL = "decimal(38,4)"
 FINE_TOTAL = "decimal(38,8)"
 _ADDEND = "decimal(37,8)"
+_PLACES_ALWAYS_KEPT = 6
 
 
 def gross_amount(quantity: str = "orderqty", price: str = "unitprice") -> Column:
@@ -19,19 +20,38 @@ def gross_amount(quantity: str = "orderqty", price: str = "unitprice") -> Column
 
 def discount_amount() -> Column:
     """What an order line's discount takes off its gross amount, to eight places."""
-    return gross_amount() * F.col("unitpricediscount").cast("decimal(13,4)")
+    return _scaled(gross_amount(), F.col("unitpricediscount"))
 
 
 def line_amount(quantity: str = "orderqty", price: str = "unitprice", discount: str = "unitpricediscount") -> Column:
     """What an order line is worth after its discount, to eight places."""
-    return gross_amount(quantity, price) * (1 - F.col(discount)).cast("decimal(13,4)")
+    return _scaled(gross_amount(quantity, price), 1 - F.col(discount))
 
 
 def converted(amount: str, rate: str) -> Column:
-    """A total at an exchange rate, to eight places. Only the rate's fraction adds places, so it is taken apart."""
-    fraction = (F.col(rate) % 1).cast("decimal(4,4)")
-    whole = (F.col(rate) - fraction).cast("decimal(15,0)")
-    return (F.col(amount) * whole).cast(_ADDEND) + (F.col(amount) * fraction).cast(_ADDEND)
+    """A total at an exchange rate, to eight places."""
+    return _product_in_parts(F.col(amount), F.col(rate))
+
+
+def times(amount: Column, count: Column, places: int) -> Column:
+    """A total with that many places, a whole number of times."""
+    if places <= _PLACES_ALWAYS_KEPT:
+        return (amount * count).cast(f"decimal(38,{places})")
+    fraction, addend = (amount % 1).cast(f"decimal({places},{places})"), f"decimal(37,{places})"
+    whole = (amount.cast(addend) - fraction).cast(f"decimal({37 - places},0)")
+    return (whole * count).cast(addend) + (fraction * count).cast(addend)
+
+
+def _scaled(gross: Column, factor: Column) -> Column:
+    """A gross amount times any factor. The usual small one needs just one multiplication."""
+    return F.coalesce(gross * factor.try_cast("decimal(13,4)"), _product_in_parts(gross, factor))
+
+
+def _product_in_parts(amount: Column, factor: Column) -> Column:
+    """Only the factor's fraction adds places, so the whole part is multiplied by itself."""
+    fraction = (factor % 1).cast("decimal(4,4)")
+    whole = (factor - fraction).cast("decimal(16,0)")
+    return (amount * whole).cast(_ADDEND) + (amount * fraction).cast(_ADDEND)
 
 
 def difference(left: Column, right: Column) -> Column:

@@ -4,9 +4,10 @@ import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, DecimalType
 
 _INTEGER = r"\A(-?[0-9]+)(?:\.0)?\z"
+_DECIMAL = r"\A[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]{1,3})?\z"
 _SECONDS = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _UUID = r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 # Possessive quantifiers keep the match linear and off the call stack, however long a field is.
@@ -31,6 +32,11 @@ def parse_integer(text: Column, data_type: DataType) -> Column:
     return F.regexp_extract(text, _INTEGER, 1).try_cast(data_type)
 
 
+def parse_decimal(text: Column, data_type: DecimalType) -> Column:
+    """A decimal number, with or without an exponent, rounded to the type's scale."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast(data_type))
+
+
 def parse_timestamp(text: Column, fraction: bool = True) -> Column:
     """A real time written ``yyyy-MM-dd HH:mm:ss``, with up to six fractional digits if ``fraction`` is set."""
     pattern = _SECONDS + (r"(?:\.[0-9]{1,6})?" if fraction else "")

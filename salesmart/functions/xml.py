@@ -1,41 +1,58 @@
 """Reading XML columns that may be broken.
 
-Spark's ``xpath`` functions fail the job on a broken document and ``from_xml`` lets some through, so this one helper
-runs in Python, on Arrow batches.
+Spark's ``xpath`` functions fail the job on a broken document and ``from_xml`` lets some through. Most documents are a
+root with plain children, which a pattern recognises and reads in the JVM. Only the others go to a real parser, in
+Python, where each batch parses its distinct documents. Outside entities are never fetched.
 """
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NAME = r"[A-Za-z_]\w*+"
+# Characters that stand for themselves: no markup, no reference and no carriage return.
+_TEXT = r"[\t\n\x20-\x{D7FF}&&[^<>&]]*+"
+_FLAT_DOCUMENT = rf"\A<({_NAME})>{_TEXT}(?:<({_NAME})>{_TEXT}</\2>{_TEXT})*+</\1>\z"
+
 
-def child_text(document: Column | str, tag: str) -> Column:
+def child_text(column: str, tag: str) -> Column:
     """The text of the root's first child called ``tag``.
 
-    It is empty without such a child, and null unless the value is one well-formed document. Outside entities are
-    never fetched.
+    It is empty without such a child, and null unless the value is one well-formed document.
     """
+    is_flat = F.col(column).rlike(_FLAT_DOCUMENT)
+    flat_text = F.when(is_flat, F.regexp_extract(column, rf"(?<!\A)<{re.escape(tag)}>([^<]*)", 1))
+    return F.coalesce(flat_text, _parsed(F.when(~is_flat, F.col(column)), tag))
 
-    # Nested and self-contained, so that it travels with the plan and executors need no copy of this package.
-    @F.udf("string", useArrow=True)
-    def read_child(text: str | None) -> str | None:
-        from xml.etree.ElementTree import TreeBuilder
-        from xml.parsers import expat
 
-        if text is None:
-            return None
-        tree, parser = TreeBuilder(), expat.ParserCreate()
-        parser.StartElementHandler = tree.start
-        parser.EndElementHandler = tree.end
-        parser.CharacterDataHandler = tree.data
-        try:
-            parser.Parse(text, True)
-        except expat.ExpatError:
-            return None
-        return next(("".join(child.itertext()) for child in tree.close() if child.tag == tag), "")
+def is_well_formed(column: str) -> Column:
+    """Whether the value is exactly one well-formed XML document; null for null."""
+    is_flat = F.col(column).rlike(_FLAT_DOCUMENT)
+    return is_flat | _parsed(F.when(~is_flat, F.col(column)), None).isNotNull()
 
-    return read_child(document)
 
+def _parsed(documents: Column, tag: str | None) -> Column:
+    # Nested and self-contained, so that it travels with the plan and executors need no copy of this package.
+    @F.arrow_udf("string")
+    def parse_all(batch: pa.Array) -> pa.Array:
+        from xml.etree.ElementTree import TreeBuilder
+        from xml.parsers import expat
 
-def is_well_formed(document: Column | str) -> Column:
-    """Whether the value is exactly one well-formed XML document."""
-    return child_text(document, "").isNotNull()
+        def parse(text: str) -> str | None:
+            tree, parser = TreeBuilder(), expat.ParserCreate()
+            if tag:
+                parser.StartElementHandler = tree.start
+                parser.EndElementHandler = tree.end
+                parser.CharacterDataHandler = tree.data
+            try:
+                parser.Parse(text, True)
+            except expat.ExpatError:
+                return None
+            return next(("".join(child.itertext()) for child in tree.close() if child.tag == tag), "") if tag else ""
+
+        distinct = batch.dictionary_encode()
+        return pa.array(map(parse, distinct.dictionary.to_pylist()), pa.string()).take(distinct.indices)
+
+    return parse_all(documents)

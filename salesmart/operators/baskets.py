@@ -15,20 +15,23 @@ from salesmart.scratch import materialize
 TILE_ITEMS = 256
 
 
-def frequent_pairs(contents: DataFrame, min_shared: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+def frequent_pairs(
+    contents: DataFrame, min_shared: int, tile_items: int = TILE_ITEMS, within: str | None = None
+) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` that share at least ``min_shared`` baskets.
 
     ``contents`` holds each ``basket`` and ``item`` once, and is read several times. The result counts the baskets
     with both items in ``shared``, and those with each in ``baskets_a`` and ``baskets_b``.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = lookup(contents, sizes, "basket").withColumn("place", F.struct("size", "basket"))
-    items = materialize(_frequent_items(sized, min_shared))
-    entries = lookup(sized.where("size > 1"), items.select("item", "set_aside"), "item")
+    sized = lookup(contents, sizes, "basket", skewed=True).withColumn("place", F.struct("size", "basket"))
+    items = materialize(_frequent_items(sized, min_shared), within)
+    entries = lookup(sized.where("size > 1"), items.select("item", "set_aside"), "item", skewed=True)
     proposals = _count_pairs(entries.where(~F.array_contains("set_aside", F.col("place"))), tile_items)
 
     for side in "ab":
-        proposals = lookup(proposals, items.toDF(*[f"{name}_{side}" for name in items.columns]), f"item_{side}")
+        one_side = items.toDF(*[f"{name}_{side}" for name in items.columns])
+        proposals = lookup(proposals, one_side, f"item_{side}", skewed=True)
     # Every shared basket that is still uncounted was set aside by the item that began to set aside first.
     a_first = F.array_min("set_aside_a") <= F.array_min("set_aside_b")
     uncounted = F.when(a_first, F.col("set_aside_a")).otherwise(F.col("set_aside_b"))
@@ -40,7 +43,7 @@ def frequent_pairs(contents: DataFrame, min_shared: int, tile_items: int = TILE_
         F.explode_outer(uncounted["basket"]).alias("basket"),
     )
     return (
-        lookup(questions, contents.withColumn("confirmed", F.lit(True)), ["basket", "item"], "left")
+        lookup(questions, contents.withColumn("confirmed", F.lit(True)), ["basket", "item"], "left", skewed=True)
         .groupBy(*pair)
         .agg((F.max("proposed") + F.count("confirmed")).alias("shared"))
         .where(F.col("shared") >= min_shared)

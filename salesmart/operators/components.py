@@ -28,14 +28,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours on to its least one."""
-    handed_on = lookup(edges, _least_neighbours(edges), {"root": "node"}, "left")
+    handed_on = lookup(edges, _least_neighbours(edges), {"root": "node"}, "left", skewed=True)
     return handed_on.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node links itself and its smaller neighbours to the least of them."""
     linked = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    with_least = lookup(edges, _least_neighbours(edges), "node")
+    with_least = lookup(edges, _least_neighbours(edges), "node", skewed=True)
     return with_least.select(linked.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -20,7 +20,7 @@ def best_cover(days: DataFrame, periods: DataFrame, key: str) -> DataFrame:
         "months", lambda month: month.between(month_start("first_day"), F.coalesce("last_day", month))
     )
     pieces = (
-        lookup(periods, months, key)
+        lookup(periods, months, key, skewed=True)
         .withColumn("month", F.explode(covered_months))
         .groupBy(
             key,

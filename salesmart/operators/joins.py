@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins from rows to the parents that they name."""
 
 from collections.abc import Mapping, Sequence
 from typing import Literal
@@ -10,31 +10,44 @@ How = Literal["inner", "left", "left_semi", "left_anti"]
 
 
 def lookup(
-    rows: DataFrame, parents: DataFrame, on: str | Sequence[str] | Mapping[str, str], how: How = "inner"
+    rows: DataFrame,
+    parents: DataFrame,
+    on: str | Sequence[str] | Mapping[str, str],
+    how: How = "inner",
+    skewed: bool = False,
+    spread_nulls_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to the ``parents`` they name, and drop the parents' copy of the key.
 
     ``on`` lists columns that both sides share, or maps columns of ``rows`` to those of ``parents``. Nothing is
-    hinted: Spark broadcasts a side that it finds small, and otherwise shuffles and splits the hot partitions.
+    hinted, and by default the join is a plain equality, through which Spark passes filters and partitionings.
+
+    Set ``skewed`` where one key may hold a large share of the rows, so that Spark is always free to split it. Where
+    many rows have no id at all, ``spread_nulls_by`` names columns whose hash deals those rows out to all tasks.
     """
     if not isinstance(on, Mapping):
         on = {name: name for name in ([on] if isinstance(on, str) else on)}
     hidden = {theirs: f"_parent_{theirs}" for theirs in on.values()}
-    matches = [f"{_splittable(ours)} = {_splittable(hidden[theirs])}" for ours, theirs in on.items()]
-    if how in ("inner", "left_semi"):
-        matches += [f"`{ours}` IS NOT NULL" for ours in on]
+    matches = []
+    for ours, theirs in on.items():
+        left, right = f"`{ours}`", f"`{hidden[theirs]}`"
+        if spread_nulls_by or (skewed and how in ("inner", "left_semi")):
+            matches.append(f"{left} IS NOT NULL")
+        if spread_nulls_by:
+            left = f"coalesce({left}, xxhash64(`{'`, `'.join(spread_nulls_by)}`))"
+        matches.append(f"{_splittable(left)} = {_splittable(right)}" if skewed else f"{left} = {right}")
     joined = rows.join(parents.withColumnsRenamed(hidden), F.expr(" AND ".join(matches)), how)
     return joined.drop(*hidden.values()) if how in ("inner", "left") else joined
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def matching(rows: DataFrame, keys: DataFrame, skewed: bool = False) -> DataFrame:
     """The rows that agree with a row of ``keys`` in all of its columns."""
-    return lookup(rows, keys, keys.columns, "left_semi")
+    return lookup(rows, keys, keys.columns, "left_semi", skewed)
 
 
-def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def without(rows: DataFrame, keys: DataFrame, skewed: bool = False) -> DataFrame:
     """The rows that ``matching`` leaves out."""
-    return lookup(rows, keys, keys.columns, "left_anti")
+    return lookup(rows, keys, keys.columns, "left_anti", skewed)
 
 
 def _splittable(key: str) -> str:
@@ -43,4 +56,4 @@ def _splittable(key: str) -> str:
     Adaptive execution splits a hot partition only when the join has both shuffles to itself. If it shares one with
     a grouping before or after it, as when current headers meet their lines, a huge order ends up in a single task.
     """
-    return f"greatest(`{key}`, `{key}`)"
+    return f"greatest({key}, {key})"

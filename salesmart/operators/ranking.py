@@ -36,7 +36,7 @@ def rank_among(winners: DataFrame, field: DataFrame, by: str, rank: str, group:
     """
     marked = winners.withColumn("_mark", _null_first(by))
     marks = marked.groupBy(*group).agg(F.collect_set("_mark").alias("_marks"))
-    rivals = lookup(field, marks, group) if group else field.withColumn("_marks", marks.scalar())
+    rivals = lookup(field, marks, group, skewed=True) if group else field.withColumn("_marks", marks.scalar())
     ahead = (
         rivals.select(*group, F.explode(F.filter("_marks", lambda mark: _null_first(by) > mark)).alias("_mark"))
         .groupBy(*group, "_mark")
@@ -61,7 +61,7 @@ def rank_all(
     if running_total:
         results.append((F.col("_sum_ahead") + F.col("_sum")).alias(running_total))
     ranked = preceding_totals(levels, [F.desc(by)], group, sums).select(*group, by, *results)
-    return lookup(rows, ranked, [*group, by])
+    return lookup(rows, ranked, [*group, by], skewed=True)
 
 
 def _null_first(column: str) -> Column:

@@ -55,10 +55,13 @@ def preceding_totals(
     return sliced.join(F.broadcast(carried), place == F.col("_place"), "left").select(*rows.columns, *totals)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, first: int = 1, within: str | None = None
+) -> DataFrame:
     """Number the rows consecutively in ``order``, starting from ``first``. It takes a single shuffle."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    places = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(places), within)
     slices = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(name).alias("start"))
     rows_before = F.sum("size").over(Window.orderBy(_SLICE)) - F.col("size")
     # One row per slice.

@@ -13,34 +13,36 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
 
-ROWS_PER_SALT = 5_000
-MAX_SALTS = 20_000
-MAX_HOT_KEYS = 1_000
+# A key is hot if it holds more than this share of all rows, so fewer than 10,000 keys can be.
+HOT_SHARE = 0.0001
+FEWEST_ROWS_PER_SALT = 5_000
 ESTIMATE_FROM_ONE_IN = 128
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of ``key`` in a table, with the number of salts for each.
+    """All hot values of ``key`` in a table, each with as many ``salts`` as bring it down to the hot share.
 
-    The counts are estimates, and they only decide in which task a row is joined. A key that is missed, or that does
-    not fit on the list, is joined whole and unsalted.
+    The counts are estimates, and they only decide in which task a row is joined.
     """
 
     key: str
     identity: Sequence[str]
-    salts: DataFrame
+    salts: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, identity: Sequence[str]) -> "HotKeys":
-        """``identity`` tells the rows apart. Its hash picks the rows to count, the same ones on every retry."""
+        """Find them, once. ``identity`` tells the rows apart, and its hash picks the rows to count."""
         counted = rows.where(F.xxhash64(*identity).between(0, 2**64 // ESTIMATE_FROM_ONE_IN))
-        salts = F.least(F.ceil(F.count("*") * ESTIMATE_FROM_ONE_IN / ROWS_PER_SALT), F.lit(MAX_SALTS))
-        hot = counted.groupBy(key).agg(salts.alias("_salts")).where("_salts > 1")
-        return cls(key, identity, hot.orderBy(F.desc("_salts"), key).limit(MAX_HOT_KEYS))
+        sizes = counted.groupBy(key).agg((F.count("*") * ESTIMATE_FROM_ONE_IN).alias("_rows"))
+        per_salt = F.greatest(sizes.agg(F.sum("_rows")).scalar() * HOT_SHARE, F.lit(FEWEST_ROWS_PER_SALT))
+        hot = sizes.select(key, F.ceil(F.col("_rows") / per_salt).alias("_salts")).where("_salts > 1").toArrow()
+        return cls(key, identity, rows.sparkSession.createDataFrame(hot) if hot else None)
 
     def lookup(self, rows: DataFrame, parents: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
         """Join rows to their parents. Those of a hot key are dealt out to its salts, and its parent goes to each."""
+        if self.salts is None:
+            return lookup(rows, parents, self.key, how)
         hot, salts = F.broadcast(self.salts), F.coalesce("_salts", F.lit(1))
         dealt = rows.join(hot, self.key, "left").withColumn("_salt", F.pmod(F.xxhash64(*self.identity), salts))
         copies = parents.join(hot, self.key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

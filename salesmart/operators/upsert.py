@@ -76,22 +76,30 @@ def upsert(
     ``null_is_omitted`` each row chooses for itself what it leaves out. The batch must pass ``preview_upsert``. Where
     an unvalidated target repeats a key, the batch row replaces all of those rows and inherits their least values.
     """
-    on_insert = on_insert or {}
+    whole_rows = completed(batch, target, key, on_insert, null_is_omitted).select(target.columns)
+    return without(target, batch.select(*key)).unionByName(whole_rows)
+
+
+def completed(
+    batch: DataFrame,
+    target: DataFrame,
+    key: Sequence[str],
+    on_insert: Mapping[str, Column] | None = None,
+    null_is_omitted: bool = False,
+) -> DataFrame:
+    """The batch with the target's columns that it leaves out, filled as ``upsert`` fills them."""
     supplied = set(batch.columns)
     inherited = [name for name in target.columns if name not in key and (null_is_omitted or name not in supplied)]
-    batch_keys = batch.select(*key)
-    stored = matching(target, batch_keys).groupBy(*key)
-
-    def merged(name: str) -> Column:
-        if name not in inherited:
-            return F.col(name)
-        fallback = F.when(F.isnotnull("_stored"), F.col("_stored")[name]).otherwise(on_insert.get(name))
-        return (F.coalesce(name, fallback) if name in supplied else fallback).alias(name)
-
-    if inherited:
-        values = F.struct(*[F.min(name).alias(name) for name in inherited])
-        batch = lookup(batch, stored.agg(values.alias("_stored")), key, "left")
-    return without(target, batch_keys).unionByName(batch.select(*map(merged, target.columns)))
+    if not inherited:
+        return batch
+
+    def filled(name: str) -> Column:
+        fallback = F.when(F.isnotnull("_stored"), F.col("_stored")[name]).otherwise((on_insert or {}).get(name))
+        return F.coalesce(name, fallback) if name in supplied else fallback
+
+    values = F.struct(*[F.min(name).alias(name) for name in inherited]).alias("_stored")
+    stored = matching(target, batch.select(*key)).groupBy(*key).agg(values)
+    return lookup(batch, stored, key, "left").withColumns({name: filled(name) for name in inherited}).drop("_stored")
 
 
 def upsert_reduced(

@@ -45,7 +45,8 @@ def orphans(rows: DataFrame, spec: TableSpec, parents: Tables, identity: Column)
     for link in spec.foreign_keys:
         parent_key, found = TABLES[link.parent].key, f"_found_{len(signs)}"
         known = parents(link.parent).selectExpr(*parent_key, f"true AS {found}").distinct()
-        rows = lookup(rows, known, dict(zip(link.columns, parent_key, strict=True)), "left")
+        on = dict(zip(link.columns, parent_key, strict=True))
+        rows = lookup(rows, known, on, "left", skewed=True, spread_nulls_by=spec.key)
         signs.append(F.least(F.isnull(found), *map(F.isnotnull, link.columns)))
         details.append(F.struct(F.lit(link.parent).alias("parent_table"), key_text(*link.columns).alias("missing_key")))
     listed = _listed(rows.withColumn("findings", _findings(signs, details)), spec.name, identity)

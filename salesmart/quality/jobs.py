@@ -1,6 +1,6 @@
 """Quality jobs over a folder of extracts. A clean source gives the checks and audits no rows."""
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from salesmart.quality import audits
 from salesmart.quality.findings import key_conflicts, orphans, rule_findings
 from salesmart.quality.suite import run_tests
 from salesmart.quality.warehouse_tests import WAREHOUSE_TESTS
-from salesmart.scratch import work_folder
+from salesmart.scratch import materialize, temporary_folder, work_folder
 from salesmart.sources.extracts import ASSIGNMENTS, VERSIONED, Extracts, row_key
 from salesmart.sources.tables import TableStore
 from salesmart.warehouse.build import TEST_RESULTS
@@ -129,4 +129,8 @@ def warehouse_quality_suite(spark: SparkSession, source_dir: str, clock: RunCloc
     source = Extracts(spark, source_dir)
     view = StagingView(spark, source.current, clock, product_from_deliveries(source.versions("product")))
     results = TableStore(spark, work_folder(spark, "quality"))
-    return results.replace(TEST_RESULTS, run_tests(view.table, WAREHOUSE_TESTS))
+    with temporary_folder(spark, "fact") as scratch:
+        tested = sorted({test.column for test in WAREHOUSE_TESTS if test.table == "fact_order"})
+        fact = materialize(view.table("fact_order").select(tested), scratch)
+        tables = cache(lambda name: fact if name == "fact_order" else view.table(name))
+        return results.replace(TEST_RESULTS, run_tests(tables, WAREHOUSE_TESTS))

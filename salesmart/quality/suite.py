@@ -1,7 +1,7 @@
-"""Declarative column tests, and a runner that evaluates any number of them with one scan of each table."""
+"""Declarative column tests, and a runner that evaluates any number of them in two groupings."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -38,23 +38,13 @@ def foreign_key(table: str, column: str, parent: str, parent_column: str | None
 def run_tests(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
     """One row per test with its number of failures.
 
-    Each table lists the values that the tests look at, and one grouping counts how often a value occurs in the tested
-    column and in its parent. No join is involved, and repeated values collapse before the shuffle.
+    Each table lists the values that the tests look at, and a grouping counts how often a value occurs in the tested
+    column and in its parent. No join is involved. Primary keys are grouped apart from the rest: they never repeat, and
+    would crowd out the foreign keys and nulls, which collapse in each task before the shuffle.
     """
-    # A value is tagged with twice the number of its test, plus one if it comes from the parent.
-    tagged = defaultdict(list)
-    for number, test in enumerate(tests):
-        value = f"nvl2(`{test.column}`, '', NULL)" if test.kind == "not_null" else f"string(`{test.column}`)"
-        tagged[test.table].append(f"{value} AS `{2 * number}`")
-        if test.parent:
-            tagged[test.parent].append(f"string(`{test.parent_column}`) AS `{2 * number + 1}`")
-    listed = [tables(name).selectExpr(columns).unpivot([], None, "tag", "value") for name, columns in tagged.items()]
-    values = (
-        reduce(DataFrame.union, listed)
-        .selectExpr("int(int(tag) DIV 2) AS test", "boolean(int(tag) & 1) AS in_parent", "value")
-        .groupBy("test", "value")
-        .agg(F.count_if(~F.col("in_parent")).alias("rows"), F.bool_or("in_parent").alias("in_parent"))
-    )
+    unique = {number: test for number, test in enumerate(tests) if test.kind == "primary_key"}
+    others = {number: test for number, test in enumerate(tests) if number not in unique}
+    values = reduce(DataFrame.union, [_value_counts(tables, some) for some in (unique, others) if some])
 
     kind = F.lit([test.kind for test in tests])[F.col("test")]
     failures = (
@@ -69,3 +59,22 @@ def run_tests(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
     )
     counted = declared.join(values.groupBy("test").agg(F.sum(failures).alias("failures")), "test", "left").fillna(0)
     return counted.withColumn("passed", F.col("failures") == 0).drop("test")
+
+
+def _value_counts(tables: Tables, tests: Mapping[int, ColumnTest]) -> DataFrame:
+    # A value is tagged with twice the number of its test, plus one if it comes from the parent.
+    tagged = defaultdict(list)
+    for number, test in tests.items():
+        value = f"nvl2(`{test.column}`, '', NULL)" if test.kind == "not_null" else f"string(`{test.column}`)"
+        tagged[test.table].append(f"{value} AS `{2 * number}`")
+        if test.parent:
+            tagged[test.parent].append(f"string(`{test.parent_column}`) AS `{2 * number + 1}`")
+    listed = [tables(name).selectExpr(columns).unpivot([], None, "tag", "value") for name, columns in tagged.items()]
+    wants_nulls = F.col("tag").isin([str(2 * number) for number, test in tests.items() if test.kind == "not_null"])
+    return (
+        reduce(DataFrame.union, listed)
+        .where(F.isnull("value") == wants_nulls)
+        .selectExpr("int(int(tag) DIV 2) AS test", "boolean(int(tag) & 1) AS in_parent", "value")
+        .groupBy("test", "value")
+        .agg(F.count_if(~F.col("in_parent")).alias("rows"), F.bool_or("in_parent").alias("in_parent"))
+    )

@@ -1,8 +1,9 @@
 """Monthly growth, and the top customers, products and salespeople.
 
 The standard reports sum ``total_due`` over the rows of the order fact. That is the order's whole total on each of its
-lines, so a three-line order counts three times, and ``total_orders`` counts lines. For figures that add up to real
-revenue, pass the input through ``each_order_once`` or ``at_line_amounts`` first.
+lines, so a three-line order counts three times, and ``total_orders`` counts lines. To count each amount once, pass the
+input through ``each_order_once`` or ``at_line_amounts`` first. Even then the figures cover only the orders that reach
+the fact, which online and unshipped ones do not; ``analytics`` has the figures for all orders.
 
 Three of the reports need nothing from a line but that it exists. They read the fact summed up per order, from
 ``summarize_orders`` or, without a built warehouse, from ``facts.order_summary``.
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.concurrency import for_each
-from salesmart.functions.money import TOTAL, growth_pct, line_amount, mean_in_cents, ratio
+from salesmart.functions.money import TOTAL, growth_pct, line_amount, mean_in_cents, ratio, times
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import rank_among, top_ranked
 from salesmart.scratch import materialize, temporary_folder
@@ -98,16 +99,15 @@ def top_products(fact: DataFrame, warehouse: Tables, limit: int = TOP) -> DataFr
     Each fact row counts once per version of its product, under that version's name. Totals are multiplied by the
     number of versions, which gives the same figures as joining the fact to all of them.
     """
-    sold = fact.groupBy("product_id").agg(
-        F.sum("order_qty").alias("units"), F.sum("total_due").cast(TOTAL).alias("due")
-    )
+    sold = fact.groupBy("product_id").agg(F.sum("order_qty").alias("units"), F.sum("total_due").alias("due"))
+    revenue = times(F.col("due"), F.col("versions"), fact.schema["total_due"].dataType.scale)
     names = warehouse("dim_product").groupBy("nk_product", "product_id", "name").agg(F.count("*").alias("versions"))
     totals = materialize(
         sold.join(names, "product_id").select(
             "product_id",
             F.col("name").alias("product_name"),
             (F.col("units") * F.col("versions")).alias("total_units_sold"),
-            (F.col("due") * F.col("versions")).alias("total_revenue"),
+            revenue.alias("total_revenue"),
         )
     )
     tie_break = ["product_id", "product_name"]

@@ -90,7 +90,8 @@ def customer(staged: Tables, dimensions: Tables) -> DataFrame:
     """Accounts, with their person, store and territory where known. ``modified_date`` is the account's."""
     accounts = with_keys(staged("salescustomer"), dimensions, "left", territoryid=keys.TERRITORY, storeid=keys.STORE)
     people = staged("person").drop("rowguid", "modifieddate")
-    return lookup(accounts, people, {"personid": "businessentityid"}, "left").select(
+    link = {"personid": "businessentityid"}
+    return lookup(accounts, people, link, "left", skewed=True, spread_nulls_by=["customerid"]).select(
         *keys.CUSTOMER.key_columns(),
         "store_id",
         "sales_territory_id",

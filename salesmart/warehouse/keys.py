@@ -20,6 +20,8 @@ class Dimension:
     surrogate: str
     natural: str
     source: str
+    # Whether the table grows with the business. Such a table is shuffled, and one member may have many of the rows.
+    is_large: bool = False
 
     def key_columns(self) -> list[Column]:
         """Both keys, from a row of the staging table."""
@@ -32,10 +34,10 @@ TERRITORY = Dimension("dim_sales_territory", "sales_territory_id", "nk_territory
 SALES_REASON = Dimension("dim_sales_reason", "sales_reason_id", "nk_sales_reason", "salesreason")
 SHIP_METHOD = Dimension("dim_ship_method", "ship_method_id", "nk_ship_method", "shipmethod")
 SPECIAL_OFFER = Dimension("dim_special_offer", "special_offer_id", "nk_special_offer", "specialoffer")
-SALES_PERSON = Dimension("dim_sales_person", "sales_person_id", "nk_sales_person", "salesperson")
-STORE = Dimension("dim_store", "store_id", "nk_store", "salesstore")
-CUSTOMER = Dimension("dim_customer", "customer_id", "nk_customer", "salescustomer")
-PRODUCT = Dimension("dim_product", "product_id", "nk_product", "product")
+SALES_PERSON = Dimension("dim_sales_person", "sales_person_id", "nk_sales_person", "salesperson", is_large=True)
+STORE = Dimension("dim_store", "store_id", "nk_store", "salesstore", is_large=True)
+CUSTOMER = Dimension("dim_customer", "customer_id", "nk_customer", "salescustomer", is_large=True)
+PRODUCT = Dimension("dim_product", "product_id", "nk_product", "product", is_large=True)
 
 DIMENSIONS = {
     dimension.table: dimension
@@ -54,10 +56,14 @@ DIMENSIONS = {
 
 
 def with_keys(rows: DataFrame, dimensions: Tables, how: How, **ids: Dimension) -> DataFrame:
-    """Add the surrogate key for each id column. A null or unknown id drops the row, or gives null with 'left'."""
+    """Add the surrogate key for each id column. A null or unknown id drops the row, or gives null with 'left'.
+
+    Rows without an id are spread over the tasks by their first column.
+    """
+    spread = rows.columns[:1] if how == "left" else ()
     for id_column, dimension in ids.items():
         members = dimensions(dimension.table).select(dimension.natural, dimension.surrogate)
-        rows = lookup(rows, members, {id_column: dimension.natural}, how)
+        rows = lookup(rows, members, {id_column: dimension.natural}, how, dimension.is_large, spread)
     return rows
 
 

@@ -1,10 +1,16 @@
 """Reading results, and comparing them with DuckDB's."""
 
 import math
+import re
+from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import unquote, urlparse
+from xml.etree import ElementTree
 
 import duckdb
 
+from salesmart.catalog import Uuid, Xml
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -21,6 +27,38 @@ def in_order(tuples):
     return sorted(tuples, key=lambda row: [sortable(value) for value in row])
 
 
+@contextmanager
+def unreadable(files):
+    """Spoil the test's own data files for the block, so that any job which opens one fails."""
+    contents = {path: path.read_bytes() for path in (Path(unquote(urlparse(file).path)) for file in files)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
+def parse_xml(text):
+    try:
+        return ElementTree.fromstring(text or "")
+    except ElementTree.ParseError:
+        return None
+
+
+def format_problem(field, value):
+    """Which format a value breaks, if any."""
+    if value is None:
+        return None
+    if field.format is Xml and parse_xml(value) is None:
+        return "xml"
+    if field.format is Uuid and re.sub("[0-9a-fA-F]", "h", value) != "-".join("h" * n for n in (8, 4, 4, 4, 12)):
+        return "uuid"
+    return "length" if field.length and len(value) > field.length else None
+
+
 def duck(folder, query):
     """Run a query on the extracts in a folder."""
     connection = duckdb.connect()

@@ -10,6 +10,7 @@ from salesmart.clock import RunClock
 from salesmart.functions import dates, money
 from salesmart.functions.keys import NULL_KEY_PART, surrogate_key
 from salesmart.functions.xml import child_text
+from tests.support import parse_xml
 
 
 def values(frame, expression):
@@ -53,6 +54,14 @@ def test_amounts_keep_every_decimal_place(table):
     assert values(rated, money.converted("amount", "rate")) == [price * Decimal("-16000.0001")]
 
 
+@pytest.mark.parametrize("discount", [Decimal("2000000000.0001"), Decimal("-999999999999999.9999")])
+def test_any_discount_is_exact(table, discount):
+    price = Decimal("12.3457")
+    line = table("orderqty smallint, unitprice decimal(19,4), unitpricediscount decimal(19,4)", (3, price, discount))
+    assert values(line, money.line_amount()) == [3 * price * (1 - discount)]
+    assert values(line, money.times(money.discount_amount(), F.lit(7).cast("long"), 8)) == [21 * price * discount]
+
+
 def test_mean_is_rounded_once_and_away_from_zero(table):
     groups = [(Decimal("4.69"), 2), (Decimal("-4.69"), 2), (Decimal("4999.9999"), 1_000_000), (None, 0)]
     mean = money.mean_in_cents(F.col("total"), F.col("n"))
@@ -71,6 +80,15 @@ def test_a_moving_bound_handles_a_leap_day(table):
     assert values(born, adult.broken(date(2024, 2, 29))) == [True, False, False, True]
 
 
+def test_flat_xml_is_read_as_a_parser_reads_it(table):
+    texts = ["x", " é\t\n", "", "a\rb", "]]>", "\x01", "\uffff", "&amp;", "😀", "<c/>"]
+    documents = [f"<{root}><bb>no</bb><b>{text}</b><b>second</b></{root}>" for text in texts for root in "ab"]
+    documents += ["<b>root</b>", "<a><b>x</c></a>", "<a><b>x</b></a>\n", "<a><1>x</1></a>"]
+    documents.append(f"<a>{'<c>x</c>' * 50_000}</a>")
+    expected = [None if (root := parse_xml(document)) is None else root.findtext("b", "") for document in documents]
+    assert values(table("xml string", *zip(documents)), child_text("xml", "b")) == expected
+
+
 def test_xml_never_reads_outside_entities(table, tmp_path):
     # A made-up attack: the document asks the parser to include a local file.
     (tmp_path / "private.txt").write_text("private")

@@ -4,13 +4,16 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from salesmart.cli import jobs
 from salesmart.operators.joins import lookup
-from salesmart.operators.salting import MAX_HOT_KEYS, HotKeys
+from salesmart.operators.salting import HotKeys
+from salesmart.operators.upsert import upsert
 from salesmart.operators.versions import latest
 from salesmart.sources.extracts import Extracts
+from salesmart.warehouse.jobs import current_view
 
 
 def plan(frame):
@@ -47,7 +50,7 @@ def test_a_hot_key_is_split_even_between_groupings_on_that_key(spark, configure,
     numbers = spark.range(0, 60_000, numPartitions=8)
     lines = numbers.selectExpr("if(id % 3 = 0, 0, id) AS order_id", "hash(id) AS amount")
     headers = latest(numbers.selectExpr("id % 50000 AS order_id", "id AS version"), ["order_id"], "version")
-    totals = lookup(lines, headers, "order_id", how).groupBy("order_id").agg(F.sum("amount"))
+    totals = lookup(lines, headers, "order_id", how, skewed=True).groupBy("order_id").agg(F.sum("amount"))
     totals.collect()
     assert "skew=true" in plan(totals)
 
@@ -68,11 +71,31 @@ def test_a_hot_key_is_split_even_between_groupings_on_that_key(spark, configure,
         "approx_best_sellers",
     ],
 )
-def test_no_nested_loops_no_python_and_only_hot_keys_broadcast(spark, small_extracts, name):
-    text = plan(jobs()[name](spark, small_extracts))
-    assert re.findall("Cartesian|NestedLoop|EvalPython", text) == []
-    broadcast_inputs = re.findall(r"BroadcastExchange.*\n(?:.*Filter isnotnull.*\n)?(.*)", text)
-    assert all(f"TakeOrderedAndProject(limit={MAX_HOT_KEYS}," in line for line in broadcast_inputs)
+def test_no_step_has_nested_loops_python_or_a_forced_broadcast(spark, small_extracts, monkeypatch, name):
+    stored, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: stored.append(self._df) or write(self, path))
+    steps = "".join(map(plan, [jobs()[name](spark, small_extracts), *stored]))
+    assert "salesorderheader" in steps or "salesorderdetail" in steps
+    assert re.findall("Cartesian|NestedLoop|EvalPython|BroadcastExchange", steps) == []
+
+
+def test_a_filter_on_the_order_fact_reaches_both_scans_and_lines_are_scanned_once(spark, small_extracts):
+    text = plan(current_view(spark, small_extracts).table("fact_order").where("nk_sales_order = 5"))
+    scans = [line for line in text.splitlines() if re.search(r"FileScan.*salesorder(header|detail)\.parquet", line)]
+    assert len(scans) == 2 and all("EqualTo(salesorderid,5)" in scan for scan in scans)
+
+
+def test_an_upsert_shuffles_only_its_inputs(spark):
+    target, batch = (spark.range(size).selectExpr("id * 3 AS id", "id AS v", "id AS since") for size in (100, 10))
+    assert plan(upsert(target, batch.drop("since"), ["id"])).count("Exchange hashpartitioning") == 5
+
+
+def test_rows_without_a_key_are_spread_and_match_nothing(spark, many_partitions):
+    orders = spark.range(8000).selectExpr("id", "IF(id % 4 = 0, id, NULL) AS seller")
+    sellers = spark.range(8000).selectExpr("IF(id % 2 = 0, id, xxhash64(id)) AS seller", "true AS found")
+    joined = lookup(orders, sellers, "seller", "left", spread_nulls_by=["id"])
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()
+    assert max(size for _, size, _ in tasks) < 1200 and sum(found for _, _, found in tasks) == 2000
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

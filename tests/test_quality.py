@@ -1,26 +1,17 @@
 """The test runner, and the jobs that read XML, which are checked against plain Python."""
 
-import re
 import string
 from collections import defaultdict
-from xml.etree import ElementTree
 
 import pytest
 
 from salesmart.analytics.jobs import sales_by_income_band
-from salesmart.catalog import TABLES, TYPED_TABLES, Uuid, Xml
+from salesmart.catalog import TABLES, TYPED_TABLES
 from salesmart.quality.jobs import check_text_formats
 from salesmart.quality.suite import foreign_key, not_null, primary_key, run_tests
 from salesmart.sources.extracts import ASSIGNMENTS, Extracts
 from salesmart.sql import with_views
-from tests.support import duck, in_order, rows
-
-
-def parse(text):
-    try:
-        return ElementTree.fromstring(text or "")
-    except ElementTree.ParseError:
-        return None
+from tests.support import duck, format_problem, in_order, parse_xml, rows
 
 
 def test_every_kind_of_test_counts_its_own_failures(table):
@@ -42,19 +33,12 @@ def test_every_kind_of_test_counts_its_own_failures(table):
 
 @pytest.mark.parametrize("extracts", ["medium_extracts", "awkward_extracts"])
 def test_text_formats_match_checking_each_value(spark, request, extracts):
-    def problem(field, value):
-        if field.format is Xml and parse(value) is None:
-            return "xml"
-        if field.format is Uuid and re.sub("[0-9a-fA-F]", "h", value) != "-".join("h" * n for n in (8, 4, 4, 4, 12)):
-            return "uuid"
-        return "length" if field.length and len(value) > field.length else None
-
     folder, expected = request.getfixturevalue(extracts), []
     for name in TYPED_TABLES:
         for row in Extracts(spark, folder).current(name).toArrow().to_pylist():
             key = row["rowguid"] if name in ASSIGNMENTS else "-".join(str(row[part]) for part in TABLES[name].key)
             for field in TABLES[name].fields:
-                if row[field.name] is not None and (found := problem(field, row[field.name])):
+                if found := format_problem(field, row[field.name]):
                     expected.append((name, field.name, key, found, len(row[field.name])))
     assert {row[3] for row in expected} == {"length", "uuid", "xml"}
     assert rows(check_text_formats(spark, folder)) == in_order(expected)
@@ -67,7 +51,7 @@ def test_income_bands_match_reading_each_order(spark, request, extracts):
                LEFT JOIN salescustomer USING (customerid) LEFT JOIN person ON businessentityid = personid"""
     groups = defaultdict(list)
     for document, year, customer, due in duck(folder, with_views(query)).fetchall():
-        root = parse(document)
+        root = parse_xml(document)
         band = "" if root is None else root.findtext("IncomeBand", "").strip(" ")
         band = band.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
         groups[band or "unknown", year].append((customer, due))
