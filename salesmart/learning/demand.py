@@ -2,11 +2,12 @@
 
 Small territories have too few orders to show a pattern, so trend and season are learned from all of them together.
 Both are medians, which keeps a one-off sale from being projected into the future. The level is each territory's own.
+Months count by their evidence, so a few stray orders from long ago shape neither trend nor season.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_number
@@ -15,6 +16,8 @@ from salesmart.scratch import materialize
 YEAR = 12
 # Pulls the pattern towards "no change" as strongly as this many orders would, which matters only for thin data.
 PRIOR_ORDERS = 10
+# The weight of a month with at least half of last year's monthly mean. Thinner months get a part of it.
+FULL_WEIGHT = 100
 
 
 def forecast_orders(headers: DataFrame, first_month: date, months: int = 3) -> DataFrame:
@@ -56,21 +59,35 @@ def _outlook(past: DataFrame, months: int) -> DataFrame:
         F.explode(F.sequence("first", F.lit(months - 1))).alias("offset")
     )
     totals = calendar.join(past.groupBy(offset).agg(F.sum(orders).alias("orders")), "offset", "left")
-    all_months = Window.partitionBy()
-    year_before = F.lag(orders, YEAR).over(Window.orderBy(offset))
-    trend = F.exp(F.col("growth") * offset)
-    same_season = Window.partitionBy(F.pmod(offset, F.lit(YEAR)))
+    all_months, same_season = Window.partitionBy(), Window.partitionBy(F.pmod(offset, F.lit(YEAR)))
+    weight, usual, mean = F.col("weight"), F.col("usual"), F.col("last_year_mean")
+
+    def year_before(value: Column) -> Column:
+        return F.lag(value, YEAR).over(Window.orderBy(offset))
+
+    def last_year(value: Column) -> Column:
+        return F.sum(F.when(offset.between(-YEAR, -1), value)).over(all_months) / YEAR
+
+    # Growth counts in full only if a whole year of months can be compared with the year before.
+    usual_change = F.zeroifnull(F.percentile("change", 0.5, F.col("pair_weight")).over(all_months))
+    years_compared = F.least(F.lit(1), F.sum("pair_weight").over(all_months) / (YEAR * FULL_WEIGHT))
+    # The trend is followed back only as far as doubles reach, which matters for dates like the year 1.
+    trend = F.exp(F.greatest(F.lit(-100), F.least(F.lit(100), F.col("growth") * offset)))
     evidence = F.zeroifnull(F.sum(orders).over(same_season))
-    usual = F.col("usual")
-    seasonal = usual + F.zeroifnull(F.median("level").over(same_season) - usual) * evidence / (evidence + PRIOR_ORDERS)
-    last_year_mean = F.sum(F.when(offset >= -YEAR, orders)).over(all_months) / YEAR
+    in_season = F.zeroifnull(F.percentile("level", 0.5, weight).over(same_season) - usual)
+    expected = (usual + in_season * evidence / (evidence + PRIOR_ORDERS)) * trend
+    # Where last year had months without trade, a pattern is trusted less. Without one, the mean itself is the forecast.
+    trust = F.pow(last_year(weight) / FULL_WEIGHT, 2)
     return (
         totals.withColumn("orders", F.when(offset < 0, F.zeroifnull(orders)))
-        .withColumn("change", F.log((orders + PRIOR_ORDERS) / (year_before + PRIOR_ORDERS)))
-        .withColumn("growth", F.zeroifnull(F.median("change").over(all_months)) / YEAR)
+        .withColumn("last_year_mean", last_year(orders))
+        .withColumn("weight", F.floor(FULL_WEIGHT * F.least(F.lit(1), F.zeroifnull(F.try_divide(orders * 2, mean)))))
+        .withColumn("change", F.log((orders + PRIOR_ORDERS) / (year_before(orders) + PRIOR_ORDERS)))
+        .withColumn("pair_weight", F.least(weight, F.zeroifnull(year_before(weight))))
+        .withColumn("growth", usual_change * years_compared / YEAR)
         .withColumn("level", orders / trend)
-        .withColumn("usual", F.median("level").over(all_months))
-        .withColumn("factor", F.zeroifnull(F.try_divide(seasonal * trend, last_year_mean)))
+        .withColumn("usual", F.percentile("level", 0.5, weight).over(all_months))
+        .withColumn("factor", 1 + F.zeroifnull(trust * (F.try_divide(expected, mean) - 1)))
         .where(offset >= 0)
         .select("offset", "factor")
     )

@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.scratch import materialize
+from salesmart.scratch import materialize, temporary_folder
 
 HASHED_FEATURES = 1 << 13
 # The prior spread of a trait's effect on the log odds, and how many times wider it is for the ship method. With few
@@ -28,11 +28,12 @@ def train(orders: DataFrame, path: str) -> None:
     counts = orders.withColumns(_traits()).groupBy(*_traits(), "is_late").agg(F.count("*").alias("orders"))
     # Laplace smoothing: one order of each outcome without any trait, so that no history makes the model certain.
     prior = orders.sparkSession.range(2).select((F.col("id") == 1).alias("is_late"), F.lit(1).alias("orders"))
-    cells = materialize(counts.unionByName(prior, allowMissingColumns=True))
-    # The penalty amounts to a normal prior on each weight, and fades as orders accumulate.
-    penalty = 1 / (PRIOR_SPREAD**2 * cells.agg(F.sum("orders")).first()[0])
-    regression = LogisticRegression(weightCol="orders", regParam=penalty, standardization=False, tol=1e-4)
-    regression.fit(_with_features(cells).withColumn("label", F.col("is_late").cast("double"))).save(path)
+    with temporary_folder(orders.sparkSession, "traits") as scratch:
+        cells = materialize(counts.unionByName(prior, allowMissingColumns=True), scratch)
+        # The penalty amounts to a normal prior on each weight, and fades as orders accumulate.
+        penalty = 1 / (PRIOR_SPREAD**2 * cells.agg(F.sum("orders")).first()[0])
+        regression = LogisticRegression(weightCol="orders", regParam=penalty, standardization=False, tol=1e-4)
+        regression.fit(_with_features(cells).withColumn("label", F.col("is_late").cast("double"))).save(path)
 
 
 def score(orders: DataFrame, path: str) -> DataFrame:

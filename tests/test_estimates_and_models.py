@@ -1,15 +1,18 @@
 """Estimates are held to their error bounds, and models to their accuracy on data that they have not seen."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.analytics.estimates import order_value_quantiles
 from salesmart.analytics.jobs import approx_distinct_customers, approx_order_value_quantiles
 from salesmart.learning import late_shipments, segments
 from salesmart.learning.demand import forecast_orders
 from salesmart.learning.jobs import customer_segments, late_shipment_model, territory_order_forecast
+from salesmart.sources.extracts import Extracts
 from salesmart.sql import with_views
 from tests.support import duck, rows
 
@@ -44,6 +47,13 @@ def test_quantiles_are_order_values_within_one_percent_of_their_rank(spark, fold
             assert sum(total < value for total in totals) <= (share + 0.01) * len(totals)
 
 
+def test_a_quantile_keeps_every_digit_of_a_large_order(table):
+    totals = [Decimal("12345678901234.5678"), Decimal("999999999999999.9999")]
+    orders = [(territory, datetime(2024, 1, 1), total) for territory, total in enumerate(totals)]
+    headers = table("territoryid bigint, orderdate timestamp_ntz, totaldue decimal(19,4)", *orders)
+    assert rows(order_value_quantiles(lambda _: headers), "p50", "p90", "p99") == [(total,) * 3 for total in totals]
+
+
 def test_segments_explain_half_the_variance_and_are_settled(spark, folder):
     query = """SELECT customerid, DATE '2025-01-01' - max(orderdate)::DATE, count(*), coalesce(sum(totaldue), 0)
                FROM current_headers GROUP BY 1 ORDER BY 1"""
@@ -99,6 +109,29 @@ def test_the_forecast_beats_the_mean_of_the_last_year(spark, request, extracts):
     assert abs(ours - actual).sum() <= abs(baseline - actual).sum()
 
 
+def assert_near_the_baseline(forecast):
+    actual, baseline, ours = np.array([row[2:] for row in forecast]).T
+    assert np.isfinite(ours).all() and (ours >= 0).all()
+    assert abs(ours - actual).sum() <= 1.25 * abs(baseline - actual).sum() + len(forecast)
+
+
+def test_the_forecast_counts_actual_and_baseline_orders_rightly(spark, folder):
+    query = """SELECT territoryid, month_start, count(*) FILTER (date_trunc('month', orderdate) = month_start),
+                      count(*) FILTER (orderdate >= DATE '2023-10-01' AND orderdate < DATE '2024-10-01') / 12
+               FROM current_headers, (SELECT make_date(2024, n, 1) AS month_start FROM range(10, 13) t(n))
+               WHERE territoryid IS NOT NULL GROUP BY 1, 2 HAVING min(orderdate) < DATE '2024-10-01' ORDER BY 1, 2"""
+    forecast = rows(territory_order_forecast(spark, folder))
+    assert [row[:4] for row in forecast] == exact(folder, query)
+    assert_near_the_baseline(forecast)
+
+
+@pytest.mark.parametrize("stray", [datetime(2019, 12, 31), datetime(2018, 1, 15), datetime(1970, 10, 1), datetime.min])
+def test_one_stray_old_order_does_not_spoil_the_forecast(spark, table, medium_extracts, stray):
+    headers = Extracts(spark, medium_extracts).current("salesorderheader").select("territoryid", "orderdate")
+    headers = headers.union(table("territoryid bigint, orderdate timestamp_ntz", (1, stray)))
+    assert_near_the_baseline(rows(forecast_orders(headers, date(2024, 10, 1))))
+
+
 def test_the_forecast_learns_trend_and_season_but_not_a_sale_or_the_future(table):
     def demand(year, month):
         return round(500 * 1.02 ** (12 * (year - 2021) + month) * (2 if month == 12 else 1))
