@@ -7,22 +7,26 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from importlib import import_module
 from pathlib import Path
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from salesmart.catalog import HEADERS, LINES
 from salesmart.clock import BUSINESS_ZONE, RunClock
-from salesmart.ingest.loads import backfill
+from salesmart.ingest.loads import BadRows, LoadOptions, backfill
 from salesmart.ingest.staging import Staging
 from salesmart.plans.run import Folders, run
 from salesmart.session import build_session
 from salesmart.sources.database import Database
+from salesmart.sources.exports import Exports
 from salesmart.sources.extracts import VERSIONED, Extracts
 from salesmart.sources.lake import Lake
 from salesmart.sources.live import LiveSource
+from salesmart.warehouse.calendar import CalendarOptions
 
 LOAD_FAILED = 3
 TESTS_FAILED = 4
+INCOMPLETE = 5
 
 _JOB_PACKAGES = ("plans", "ingest", "warehouse", "reports", "quality", "analytics", "streaming", "learning")
 _SHOWN_ROWS = 50
@@ -57,11 +61,18 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("mode", choices=("full", "daily"))
     source = whole.add_mutually_exclusive_group(required=True)
     source.add_argument("--extracts", help="folder of Parquet extracts")
+    source.add_argument("--exports", help="folder with a CSV or Parquet export of each table")
     source.add_argument("--connection", type=Path, help="JSON file with url, properties, tables and feed_url")
     whole.add_argument("--root", required=True, help="folder for the lake, staging, warehouse and reports")
     whole.add_argument("--at", type=_instant, help="the run instant, such as 2024-09-01T17:00Z; by default now")
     whole.add_argument("--zone", default=BUSINESS_ZONE, help="the business's time zone")
-    whole.add_argument("--calendar", help="CSV file of the calendar; by default 2020 to 2025")
+    whole.add_argument("--calendar", help="CSV file of a fixed calendar; by default it grows with the staged dates")
+    whole.add_argument("--extend-calendar", action="store_const", const=True, help="let a fixed calendar grow too")
+    whole.add_argument("--columns", type=Path, help="JSON file: by table, what the source calls each renamed column")
+    whole.add_argument("--bad-rows", choices=get_args(BadRows), help="by default full runs quarantine, daily ones stop")
+    whole.add_argument("--formats", action="store_true", help="also refuse over-long text and broken UUIDs or XML")
+    whole.add_argument("--retry", action="store_true", help="give quarantined rows another try")
+    whole.add_argument("--no-carts", dest="carts", action="store_false", help="leave out the shopping carts")
     whole.add_argument("--batch", help="a new batch id, to extract a failed day again")
     whole.add_argument("--open-versions", action="store_true", help="join each line to one product version only")
 
@@ -90,14 +101,16 @@ def _run(options: argparse.Namespace) -> int:
         database = Database(spark, settings["url"], settings.get("properties", {}))
         source = LiveSource(database, settings["tables"], clock, settings.get("feed_url"))
     else:
-        source = Extracts(spark, options.extracts)
+        source = Exports(spark, options.exports) if options.exports else Extracts(spark, options.extracts)
+    columns = json.loads(options.columns.read_text()) if options.columns else {}
     result = run(
         spark,
         source,
         options.mode,
         clock,
         Folders.under(options.root),
-        calendar_csv=options.calendar,
+        options=LoadOptions(options.bad_rows, options.formats, options.carts, options.retry, columns),
+        calendar=CalendarOptions(options.calendar, options.extend_calendar),
         all_product_versions=not options.open_versions,
         batch=options.batch,
     )
@@ -106,12 +119,18 @@ def _run(options: argparse.Namespace) -> int:
     if not result.refreshed:
         print("A table failed to load, so the warehouse was not refreshed. Its bad rows are in quarantine.")
         return LOAD_FAILED
-    failed_tests = result.test_results.where("NOT passed")
-    if failed_tests.isEmpty():
-        return 0
-    print("The warehouse and the reports were stored, but these tests failed:")
-    failed_tests.show(_SHOWN_ROWS, truncate=False)
-    return TESTS_FAILED
+    findings = (
+        (result.manifest.where("status = 'unreadable'"), "the currency feed gave no usable answer", INCOMPLETE),
+        (result.outside_calendar, "these staged dates are not in the calendar, and so not in the facts", INCOMPLETE),
+        (result.test_results.where("NOT passed"), "these tests failed", TESTS_FAILED),
+    )
+    exit_code = 0
+    for rows, finding, code in findings:
+        if not rows.isEmpty():
+            print(f"The warehouse and the reports were stored, but {finding}:")
+            rows.show(_SHOWN_ROWS, truncate=False)
+            exit_code = code
+    return exit_code
 
 
 def _backfill(options: argparse.Namespace) -> None:

@@ -4,6 +4,8 @@ Whether a record or a file is sound does not depend on what is staged. Any numbe
 pass, with the same result as loading them one by one.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from salesmart.functions.dates import closing_midnight
 from salesmart.ingest.records import conform
 from salesmart.ingest.staging import Staging
 from salesmart.operators.joins import lookup, matching, without
+from salesmart.operators.upsert import UpsertCounts
+from salesmart.quality.validation import ParentKeys
 from salesmart.scratch import materialize, temporary_folder
 
 BAD_RECORDS = "shoppingcartitem_records"
@@ -24,8 +28,8 @@ def load_records(records: DataFrame, staging: Staging) -> DataFrame:
     """Stage the valid records of whole files, quarantine the others, and return the staged table."""
     with temporary_folder(records.sparkSession, "carts") as scratch:
         conformed = materialize(conform(records, CART), scratch)
-        _quarantine(conformed, staging)
-        _stage(conformed.where(F.isnull("fault")), staging)
+        quarantine(conformed, staging)
+        stage(conformed.where(F.isnull("fault")), staging)
     return staging.read(CART.name)
 
 
@@ -35,28 +39,33 @@ def load_whole_files(records: DataFrame, staging: Staging) -> DataFrame:
     valid = conformed.where(F.isnull("fault"))
     in_file = ["data_date", *CART.key]
     repeated = valid.groupBy(*in_file).count().where("count > 1").select(*in_file, F.lit(_REPEATED_KEY).alias("_why"))
-    judged = lookup(conformed, repeated, in_file, "left").withColumn("fault", F.coalesce("fault", "_why"))
-    violations = _quarantine(judged, staging)
+    marked = lookup(conformed, repeated, in_file, "left", skewed=True)
+    violations = quarantine(marked.withColumn("fault", F.coalesce("fault", "_why")), staging)
 
     accepted = without(valid, _files(violations))
     staged_before = staging.read(CART.name)
-    _stage(accepted, staging)
+    stage(accepted, staging)
     return _file_outcomes(conformed, violations, accepted, staged_before)
 
 
-def _files(records: DataFrame) -> DataFrame:
-    """The files that the records come from. There is one a day, so the list is always small enough to broadcast."""
-    return F.broadcast(records.select("data_date").distinct())
+def judged(records: DataFrame, parents: ParentKeys) -> DataFrame:
+    """The conformed records, where it is also a ``fault`` to name a product that is not staged."""
+    (link,) = CART.foreign_keys
+    conformed = conform(records, CART)
+    known = parents(link.parent, conformed.select(*link.columns)).distinct().withColumn("_known", F.lit(True))
+    found = lookup(conformed, known, link.columns, "left", skewed=True, spread_nulls_by=["record_id"])
+    return found.withColumn("fault", F.coalesce("fault", F.when(F.isnull("_known"), link.name))).drop("_known")
 
 
-def _quarantine(judged: DataFrame, staging: Staging) -> DataFrame:
+def quarantine(conformed: DataFrame, staging: Staging) -> DataFrame:
     """Store and return the faulty records of these files, in place of any from an earlier load of them."""
-    files = _files(judged)
-    faulty = judged.where(F.isnotnull("fault")).select(*BAD_RECORD_COLUMNS, *CART.key)
-    return matching(staging.quarantine.replace_matching(BAD_RECORDS, files, faulty), files)
+    files = _files(conformed)
+    faulty = conformed.where(F.isnotnull("fault")).select(*BAD_RECORD_COLUMNS, *CART.key)
+    staging.quarantine.replace_matching(BAD_RECORDS, files, faulty)
+    return matching(staging.quarantine.read(BAD_RECORDS, near=files), files)
 
 
-def _stage(valid: DataFrame, staging: Staging) -> None:
+def stage(valid: DataFrame, staging: Staging, batch: str | None = None, as_of: date | None = None) -> UpsertCounts:
     """Fold each key's records into one row that holds the last value supplied for each field, and upsert those."""
     position = F.struct("data_date", "record_id")
     last_supplied = [
@@ -64,7 +73,13 @@ def _stage(valid: DataFrame, staging: Staging) -> None:
     ]
     folded = valid.groupBy(*CART.key).agg(*last_supplied, F.min("data_date").alias("first_day"))
     with temporary_folder(valid.sparkSession, "carts") as scratch:
-        staging.upsert(CART.name, materialize(folded, scratch), closing_midnight("first_day"), null_is_omitted=True)
+        rows = materialize(folded, scratch)
+        return staging.upsert(CART.name, rows, closing_midnight("first_day"), batch, as_of, null_is_omitted=True)
+
+
+def _files(records: DataFrame) -> DataFrame:
+    """The files that the records come from. There is one a day, so the list is always small enough to broadcast."""
+    return F.broadcast(records.select("data_date").distinct())
 
 
 def _file_outcomes(records: DataFrame, violations: DataFrame, accepted: DataFrame, staged: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 from salesmart.catalog import CURRENCY
 from salesmart.clock import RunClock
 from salesmart.functions.dates import wall_clock
-from salesmart.ingest.loads import full_batch_id
+from salesmart.ingest.manifest import Outcome, full_batch_id
 from salesmart.ingest.staging import Staging
+from salesmart.operators.upsert import UpsertCounts
 from salesmart.sources import feed
 from salesmart.sources.lake import Lake
 
@@ -16,18 +17,30 @@ RESPONSES = "currency_responses"
 ENTRIES = "currency_entries"
 
 
-def land_responses(requests: DataFrame, lake: Lake, clock: RunClock) -> DataFrame:
-    """Fetch the feed, keep the raw responses in the lake, and return them. Repeating a run does not fetch again."""
+def land_responses(responses: DataFrame, lake: Lake, clock: RunClock) -> DataFrame:
+    """Keep the raw responses in the lake, and return them from there. Repeating a run does not fetch them again."""
     batch = full_batch_id(clock)
-    lake.land(RESPONSES, batch, feed.fetch(requests))
+    lake.land(RESPONSES, batch, responses)
     return lake.read(RESPONSES, batch, StructType.fromDDL(feed.RESPONSE_SCHEMA))
 
 
+def screen_responses(responses: DataFrame, staging: Staging, clock: RunClock) -> tuple[DataFrame, Outcome]:
+    """Quarantine what is unusable in the responses. Returns their currencies, and the feed's line of the manifest.
+
+    That line says 'unreadable' if no answer was a list of entries, which tells an outage from an empty feed.
+    """
+    batch, entries = full_batch_id(clock), feed.entries(responses)
+    staging.refuse(ENTRIES, entries.where(F.isnotnull("fault")).select("fetch_id", "position", "fault", "text"), batch)
+    unreadable = F.count_if(F.col("fault") == "unreadable")
+    listed, refused, failures = entries.agg(F.count("*"), F.count("fault"), unreadable).first()
+    status = "skipped" if not listed else "unreadable" if failures == listed else "success"
+    outcome = Outcome(batch, ENTRIES, clock.data_date, status, listed, refused, UpsertCounts(0, 0, 0))
+    return feed.currencies(entries), outcome
+
+
 def load_responses(responses: DataFrame, lake: Lake, staging: Staging, clock: RunClock) -> DataFrame:
     """Stage the currencies of fetched responses by way of the lake, quarantine the rest, and return the table."""
-    batch = full_batch_id(clock)
-    entries = feed.entries(responses)
-    staging.refuse(ENTRIES, entries.where(F.isnotnull("fault")).select("fetch_id", "position", "fault", "text"), batch)
-    lake.land(CURRENCY.name, batch, feed.currencies(entries))
+    batch, (currencies, _) = full_batch_id(clock), screen_responses(responses, staging, clock)
+    lake.land(CURRENCY.name, batch, currencies)
     staging.upsert(CURRENCY.name, lake.read(CURRENCY.name, batch, CURRENCY.schema), wall_clock(clock.local_time), batch)
     return staging.read(CURRENCY.name)

@@ -14,23 +14,27 @@ from salesmart.functions.dates import wall_clock
 from salesmart.functions.keys import key_text
 from salesmart.functions.money import TOTAL
 from salesmart.ingest import carts, currency, loads, schedule
+from salesmart.ingest.manifest import full_batch_id
 from salesmart.ingest.records import conform
+from salesmart.ingest.retries import retry_outcomes
 from salesmart.ingest.sequences import append_with_ids
 from salesmart.ingest.staging import Staging
+from salesmart.operators.joins import lookup, matching
 from salesmart.operators.upsert import upsert_unless_stale
-from salesmart.scratch import materialize, work_folder
+from salesmart.scratch import materialize, temporary_folder, work_folder
 from salesmart.sources.extracts import Extracts
 from salesmart.sources.lake import Lake
 
 CANCELLED = 6
 FIRST_DAY = FIRST_DAILY_RUN.data_date
 RUNS_AROUND_MIDNIGHT = (RunClock(datetime(2024, 9, 1, 16, 59, 59, tzinfo=UTC)), FIRST_DAILY_RUN)
+WITHOUT_CARTS = loads.LoadOptions(carts=False)
 
 
 def staging_full_load(spark: SparkSession, source_dir: str, clock: RunClock = YEAR_END_RUN) -> DataFrame:
     """Fill an empty staging area from the whole source, and count what was staged and quarantined per table."""
-    manifest = loads.load_full(Extracts(spark, source_dir), new_lake(spark), new_staging(spark), clock)
-    return manifest.select(
+    manifest = loads.load_full(Extracts(spark, source_dir), new_lake(spark), new_staging(spark), clock, WITHOUT_CARTS)
+    return manifest.where(F.col("table_name").isin(*TABLES)).select(
         "table_name",
         "status",
         F.col("batch_rows").alias("rows_extracted"),
@@ -42,15 +46,27 @@ def staging_full_load(spark: SparkSession, source_dir: str, clock: RunClock = YE
 def staging_quarantine_summary(spark: SparkSession, source_dir: str, clock: RunClock = YEAR_END_RUN) -> DataFrame:
     """Why a full load refuses rows: their number for each table and rule, knock-on refusals included."""
     staging = new_staging(spark)
-    loads.load_full(Extracts(spark, source_dir), new_lake(spark), staging, clock)
+    loads.load_full(Extracts(spark, source_dir), new_lake(spark), staging, clock, WITHOUT_CARTS)
     return staging.refusals()
 
 
+def quarantine_retry(
+    spark: SparkSession, source_dir: str, first: RunClock = CUTOVER_RUN, clock: RunClock = YEAR_END_RUN
+) -> DataFrame:
+    """Retry the rows that one load refused along with all changes since, and tell what became of each."""
+    lake, staging = new_lake(spark), new_staging(spark)
+    loads.load_full(Extracts(spark, source_dir, TYPED_TABLES, as_of=first.data_date), lake, staging, first)
+    changes = Extracts(spark, source_dir, TYPED_TABLES, changed_after=first.data_date)
+    loads.load_full(changes, lake, staging, clock, loads.LoadOptions(retry=True))
+    return retry_outcomes(staging)
+
+
 def staging_daily_load(spark: SparkSession, source_dir: str, clock: RunClock = FIRST_DAILY_RUN) -> DataFrame:
     """Load one day's changes on top of the state of the day before, and tell how each table fared."""
     source, staging = Extracts(spark, source_dir), new_staging(spark)
     seed_staging(source, staging, TYPED_TABLES, clock.data_date - ONE_DAY)
-    manifest = loads.load_day(source, new_lake(spark), staging, clock).withColumnRenamed("table_rows", "rows_staged")
+    manifest = loads.load_day(source, new_lake(spark), staging, clock, WITHOUT_CARTS)
+    manifest = manifest.withColumnRenamed("table_rows", "rows_staged")
     return manifest.select("table_name", "data_date", "status", "batch_rows", "inserted", "updated", "rows_staged")
 
 
@@ -68,6 +84,37 @@ def staging_backfill_resume(
     return log.select("table_name", "data_date", "status", "inserted", "updated", "rows_staged")
 
 
+def missed_days_repair(
+    spark: SparkSession,
+    source_dir: str,
+    first_missed: date = FIRST_DAY,
+    last_missed: date = date(2024, 9, 3),
+    last_loaded: date = date(2024, 9, 7),
+) -> DataFrame:
+    """Backfill missed days of orders after later days were loaded, and tell for each key whose row it ends with."""
+    source, names = Extracts(spark, source_dir), (HEADERS.name, LINES.name)
+    lake, staging = new_lake(spark), new_staging(spark)
+    seed_staging(source, staging, names, first_missed - ONE_DAY)
+    loads.backfill(source, lake, staging, names, last_missed + ONE_DAY, last_loaded, late_rows=False)
+    before = {name: staging.read(name) for name in names}
+    loads.backfill(source, lake, staging, names, first_missed, last_missed)
+
+    def outcomes(name: str) -> DataFrame:
+        key = TABLES[name].key
+        offered = source.raw(name).where(F.col("data_date").between(first_missed, last_missed)).select(*key)
+        known = before[name].select(*key, F.lit(True).alias("known"))
+        outcome = F.when(F.isnull("known"), "inserted").when(F.col("data_date") > last_missed, "kept")
+        return lookup(matching(staging.read_dated(name, near=offered), offered), known, key, "left").select(
+            F.lit(name).alias("table_name"),
+            key_text(*key).alias("row_key"),
+            outcome.otherwise("updated").alias("outcome"),
+            "data_date",
+            "modifieddate",
+        )
+
+    return reduce(DataFrame.union, map(outcomes, names))
+
+
 def currency_feed_load(spark: SparkSession, source_dir: str, clock: RunClock = YEAR_END_RUN) -> DataFrame:
     """Turn the fetched responses of the currency feed into the staged currency table."""
     responses = Extracts(spark, source_dir).feed_responses()
@@ -87,7 +134,7 @@ def extract_modified_day(
 
 def lake_csv_round_trip(spark: SparkSession, source_dir: str, table: str = "person") -> DataFrame:
     """Land a whole table as CSV and read it back. Nothing may change on the way, however awkward the text."""
-    lake, batch = new_lake(spark), loads.full_batch_id(YEAR_END_RUN)
+    lake, batch = new_lake(spark), full_batch_id(YEAR_END_RUN)
     lake.land(table, batch, Extracts(spark, source_dir).current(table))
     return lake.read(table, batch, TABLES[table].schema)
 
@@ -147,8 +194,9 @@ def upsert_order_headers(
     """Stage the order headers as of one run, upsert all that were delivered since, and return the table."""
     source, staging = Extracts(spark, source_dir), new_staging(spark)
     seed_staging(source, staging, [HEADERS.name], first.data_date)
-    batch = materialize(source.delivered_after(HEADERS.name, first.data_date))
-    staging.upsert(HEADERS.name, batch, wall_clock(clock.local_time))
+    with temporary_folder(spark, "batch") as scratch:
+        batch = materialize(source.delivered_after(HEADERS.name, first.data_date), scratch)
+        staging.upsert(HEADERS.name, batch, wall_clock(clock.local_time), as_of=clock.data_date)
     return staging.read(HEADERS.name)
 
 
@@ -163,11 +211,12 @@ def assign_sequence_ids(spark: SparkSession, source_dir: str, first_batch_until:
     """Number the current order lines in two batches that share one counter."""
     batch_number = F.when(F.col("data_date") <= first_batch_until, 1).otherwise(2)
     lines = Extracts(spark, source_dir).current(LINES.name, batch_number=batch_number)
-    lines = materialize(lines.select(*LINES.key, "batch_number"))
     store = new_staging(spark).tables
-    for number in (1, 2):
-        batch = lines.where(F.col("batch_number") == number)
-        numbered = append_with_ids(store, "numbered_lines", batch, LINES.key, "sequence_id", f"batch-{number}")
+    with temporary_folder(spark, "lines") as scratch:
+        lines = materialize(lines.select(*LINES.key, "batch_number"), scratch)
+        for number in (1, 2):
+            batch = lines.where(F.col("batch_number") == number)
+            numbered = append_with_ids(store, "numbered_lines", batch, LINES.key, "sequence_id", f"batch-{number}")
     return numbered
 
 
@@ -186,7 +235,7 @@ def cascade_delete_orders(spark: SparkSession, source_dir: str, clock: RunClock
 def seed_staging(source: Extracts, staging: Staging, names: Sequence[str], day: date) -> None:
     """Start staging from the source's state at the end of ``day``, unvalidated."""
     loaded_at = wall_clock(RunClock.closing(day).local_time)
-    for_each(source.spark, names, lambda name: staging.seed(name, source.state_on(name, day), loaded_at))
+    for_each(source.spark, names, lambda name: staging.seed(name, source.state_on(name, day), loaded_at, day))
 
 
 def new_lake(spark: SparkSession) -> Lake:

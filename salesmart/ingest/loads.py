@@ -1,78 +1,80 @@
 """The three ways to load staging: in full, for one day, and for a run of missed days.
 
 All follow the catalogue, go through the lake, and can be repeated after a stop: a batch lands once and loads once.
-Each returns its rows of the manifest.
+None undoes the load of a later day. Each returns its rows of the manifest.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, date
+from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.catalog import CURRENCY, TABLES
+from salesmart.catalog import CART, CURRENCY, TABLES
 from salesmart.clock import RunClock, days_between
 from salesmart.concurrency import for_each, in_steps
 from salesmart.functions.dates import wall_clock
-from salesmart.ingest.manifest import Outcome, record
+from salesmart.ingest import carts, currency, retries
+from salesmart.ingest.manifest import Outcome, full_batch_id, record
 from salesmart.ingest.staging import Staging
-from salesmart.operators.upsert import UpsertCounts
+from salesmart.operators.upsert import UpsertCounts, completed
 from salesmart.quality.validation import Batch
 from salesmart.scratch import materialize, temporary_folder
-from salesmart.sources.extracts import Extracts, Source
+from salesmart.sources.extracts import Extracts
 from salesmart.sources.lake import Lake
+from salesmart.sources.source import Aliases, Source
 
-_DELIVERED = "delivered-"
+BadRows = Literal["quarantine", "stop", "accept"]
 
 
-def full_batch_id(clock: RunClock) -> str:
-    """Full batches are named after their run, so that a later full load never rereads an old dump."""
-    return f"full-{clock.instant.astimezone(UTC):%Y%m%dT%H%M%SZ}"
+@dataclass(frozen=True)
+class LoadOptions:
+    """How a load treats its source.
 
+    ``bad_rows`` go to 'quarantine' one by one, or 'stop' the load at their table, or are not looked for ('accept').
+    By default a full load quarantines and a daily load stops. Bad cart records always go to quarantine one by one.
+    With ``formats``, over-long text and malformed UUIDs or XML are bad too. ``retry`` adds each table's quarantined
+    rows to its batch. ``columns`` says, by table, what the source calls a column that it names differently.
+    """
 
-def load_full(source: Source, lake: Lake, staging: Staging, clock: RunClock, formats: bool = False) -> DataFrame:
-    """Load every table whole, parents first. Bad rows go to quarantine, and so do the rows that point at them."""
-    with temporary_folder(lake.spark, "load") as scratch:
-        load = _Load(source.current, lake, staging, clock, full_batch_id(clock), formats, scratch)
+    bad_rows: BadRows | None = None
+    formats: bool = False
+    carts: bool = True
+    retry: bool = False
+    columns: Mapping[str, Aliases] = field(default_factory=dict)
 
-        def validate(name: str) -> None:
-            load.validate(name)
-            load.incoming[name] = load.batches[name].accepted(load.violations[name])
 
-        steps = (validate, load.quarantine, load.stage)
-        return record(staging, in_steps(lake.spark, source.tables, load.land, steps, after=_parents).values())
+DEFAULT_OPTIONS = LoadOptions()
+
+
+def load_full(
+    source: Source, lake: Lake, staging: Staging, clock: RunClock, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Load every table whole, parents first. Bad rows go to quarantine, and so do the rows that point at them."""
+    with temporary_folder(lake.spark, "load") as scratch:
+        load = _Load(source, None, lake, staging, clock, full_batch_id(clock), options, scratch)
+        return load.run(source.tables, options.bad_rows or "quarantine")
 
 
 def load_day(
-    source: Source, lake: Lake, staging: Staging, clock: RunClock, formats: bool = False, batch: str | None = None
+    source: Source,
+    lake: Lake,
+    staging: Staging,
+    clock: RunClock,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    batch: str | None = None,
 ) -> DataFrame:
     """Load the rows that were modified on the run's data date. The currency feed has no daily extract.
 
     A table's batch loads whole or not at all. The first one with a bad row fails, has those rows quarantined, and
     blocks every later table. The lake keeps the failed extract, so give a new ``batch`` id once the source is fixed.
     """
-    day, spark = clock.data_date, lake.spark
-    names = [name for name in source.tables if name != CURRENCY.name]
-    with temporary_folder(spark, "load") as scratch:
-        batch = batch or day.isoformat()
-        load = _Load(lambda name: source.modified_on(name, day), lake, staging, clock, batch, formats, scratch)
-        changed = [name for name, has_rows in for_each(spark, names, load.land).items() if has_rows]
-        # A verdict counts only if all earlier tables load, so all batches can be judged at once as if they had.
-        load.incoming = {name: load.batches[name].rows for name in changed}
-        for_each(spark, changed, load.validate)
-        failed = next((name for name in changed if load.bad_rows[name]), None)
-        held_back = names[names.index(failed) :] if failed else []
-
-        def finish(name: str) -> Outcome:
-            if name == failed:
-                load.quarantine(name)
-                return load.leave(name, "failed")
-            if name in held_back:
-                return load.leave(name, "blocked")
-            return load.stage(name) if name in changed else load.leave(name, "skipped")
-
-        return record(staging, for_each(spark, names, finish, after=_parents).values())
+    day = clock.data_date
+    with temporary_folder(lake.spark, "load") as scratch:
+        load = _Load(source, day, lake, staging, clock, batch or day.isoformat(), options, scratch)
+        return load.run([name for name in source.tables if name != CURRENCY.name], options.bad_rows or "stop")
 
 
 def backfill(
@@ -83,26 +85,31 @@ def backfill(
     first: date,
     last: date,
     max_batches: int | None = None,
+    late_rows: bool = True,
 ) -> DataFrame:
-    """Replay what the source delivered from ``first`` to ``last``, late rows included, without validation.
+    """Replay what the source delivered from ``first`` to ``last``, without validation.
+
+    A row that a later day has already replaced is passed over, so days can be loaded in any order. Without
+    ``late_rows``, a day brings only what its daily load would have seen.
 
     A call takes up at most ``max_batches`` of the batches that are still open, by day and then in the order of
     ``names``, and the next call goes on from there. However many days a call covers, it rewrites each table once.
     """
-    days = {f"{_DELIVERED}{day}": day for day in days_between(first, last)}
-    loaded = {name: staging.loaded(name) for name in names}
+    prefix = "delivered-" if late_rows else "on-time-"
+    days = {f"{prefix}{day}": day for day in days_between(first, last)}
+    loaded = {name: staging.loaded(name, list(days)) for name in names}
     pending = [(name, batch) for batch in days for name in names if batch not in loaded[name]][:max_batches]
 
     def catch_up(name: str) -> list[Outcome]:
-        if batches := [batch for table, batch in pending if table == name]:
-            rows = source.versions(name).where(F.col("data_date").isin([days[batch] for batch in batches]))
-            lake.land_many(name, rows.withColumn("batch", F.concat(F.lit(_DELIVERED), "data_date")).drop("data_date"))
-            load_times = {batch: RunClock.closing(days[batch]).local_time for batch in batches}
+        if batches := {batch: days[batch] for table, batch in pending if table == name}:
+            rows = source.versions(name).where(F.col("data_date").isin(*batches.values()))
+            rows = rows if late_rows else rows.where(F.to_date("modifieddate") == F.col("data_date"))
+            lake.land_many(name, rows.withColumn("batch", F.concat(F.lit(prefix), "data_date")).drop("data_date"))
             with temporary_folder(lake.spark, "load") as scratch:
-                landed = materialize(lake.read_many(name, TABLES[name].schema, batches), scratch)
-                staging.upsert_series(name, landed, load_times)
-        history = staging.loaded(name)
-        return [Outcome.loaded(batch, name, day, history[batch]) for batch, day in days.items() if batch in history]
+                landed = materialize(lake.read_many(name, TABLES[name].schema, list(batches)), scratch)
+                staging.upsert_series(name, landed, batches)
+        history = staging.loaded(name, list(days))
+        return [Outcome.loaded(batch, name, days[batch], counts) for batch, counts in history.items()]
 
     per_table = for_each(lake.spark, names, catch_up, after=_parents)
     return record(staging, [outcome for outcomes in per_table.values() for outcome in outcomes])
@@ -110,51 +117,152 @@ def backfill(
 
 @dataclass
 class _Load:
-    """One batch of each table on its way to staging. ``incoming`` holds the rows that are to be staged."""
+    """One batch of each table on its way to staging."""
 
-    extract: Callable[[str], DataFrame]
+    source: Source
+    day: date | None
     lake: Lake
     staging: Staging
     clock: RunClock
     batch_id: str
-    formats: bool
+    options: LoadOptions
     scratch: str
-    batches: dict[str, Batch] = field(default_factory=dict)
-    violations: dict[str, DataFrame] = field(default_factory=dict)
-    bad_rows: dict[str, int] = field(default_factory=dict)
-    incoming: dict[str, DataFrame] = field(default_factory=dict)
-
-    def land(self, name: str) -> bool:
-        """Land the extract unless the lake has it, read it back, and tell whether it has rows."""
-        spec = TABLES[name]
-        if self.lake.land(name, self.batch_id, self.extract(name)):
-            self.batches[name] = Batch.of(spec, self.lake.read(name, self.batch_id, spec.schema), self.scratch)
-            return True
-        self.batches[name] = Batch.empty(self.lake.spark, spec)
-        return False
-
-    def validate(self, name: str) -> None:
-        violations = self.batches[name].violations(self._keys_once_staged, self.clock.run_date, self.formats)
-        self.violations[name] = materialize(violations, self.scratch)
-        self.bad_rows[name] = self.violations[name].count()
-
-    def quarantine(self, name: str) -> None:
-        if self.bad_rows[name]:
-            self.staging.refuse(name, self.batches[name].rejected(self.violations[name]), self.batch_id)
-
-    def stage(self, name: str) -> Outcome:
-        counts = self.staging.upsert(name, self.incoming[name], wall_clock(self.clock.local_time), self.batch_id)
-        return Outcome.loaded(self.batch_id, name, self.clock.data_date, counts, self.bad_rows[name])
-
-    def leave(self, name: str, status: str) -> Outcome:
-        """The outcome for a table that stays as it is."""
-        rows = self.incoming[name].count() if name in self.incoming else 0
-        counts = UpsertCounts(0, 0, self.staging.read(name).count())
-        return Outcome(self.batch_id, name, self.clock.data_date, status, rows, self.bad_rows.get(name, 0), counts)
-
-    def _keys_once_staged(self, name: str) -> DataFrame:
-        staged = self.staging.read(name).select(*TABLES[name].key).distinct()
-        return staged.union(self.incoming[name].select(*TABLES[name].key)) if name in self.incoming else staged
+    deliveries: dict[str, "_TypedRows | _CartRecords"] = field(default_factory=dict)
+    feed_outcomes: list[Outcome] = field(default_factory=list)
+
+    def run(self, offered: Sequence[str], bad_rows: BadRows) -> DataFrame:
+        if self.options.retry and bad_rows != "quarantine":
+            raise ValueError("quarantined rows can be retried only by a load that quarantines bad rows one by one")
+        spark, names = self.lake.spark, [name for name in offered if self.options.carts or name != CART.name]
+        if bad_rows == "stop":
+            outcomes = self._until_a_table_fails(names)
+        else:
+            steps = [self._sift if bad_rows == "quarantine" else self._sift_only_carts, self._stage]
+            outcomes = in_steps(spark, names, self._land, steps, after=_parents)
+        return record(self.staging, [*outcomes.values(), *self.feed_outcomes])
+
+    def keys_once_staged(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The keys that a table will have, as far as they lie in the same partitions as those ``wanted``."""
+        key = TABLES[name].key
+        staged = self.staging.read_dated(name, near=wanted).select(*key)
+        return staged.union(self.deliveries[name].incoming.select(*key)) if name in self.deliveries else staged
+
+    def _until_a_table_fails(self, names: list[str]) -> dict[str, Outcome]:
+        for_each(self.lake.spark, names, self._land)
+        # A verdict counts only if all earlier tables load, so all batches can be judged at once as if they had.
+        for_each(self.lake.spark, names, lambda name: self.deliveries[name].validate())
+        failed = next((name for name in names if self.deliveries[name].stops_a_load), None)
+        held_back = names[names.index(failed) :] if failed else []
+
+        def finish(name: str) -> Outcome:
+            if name not in held_back:
+                return self._stage(name)
+            if name == failed:
+                self.deliveries[name].quarantine()
+            return self._outcome(name, "failed" if name == failed else "blocked")
+
+        return for_each(self.lake.spark, names, finish, after=_parents)
+
+    def _land(self, name: str) -> None:
+        """Land the extract unless the lake has it, and read it back."""
+        extract = self.source.extract(name, self.day, self.options.columns.get(name))
+        rows = extract.rows
+        if extract.form == "feed_responses":
+            responses = currency.land_responses(rows, self.lake, self.clock)
+            rows, outcome = currency.screen_responses(responses, self.staging, self.clock)
+            self.feed_outcomes.append(outcome)
+        has_rows = self.lake.land(name, self.batch_id, rows)
+        kind = _CartRecords if extract.form == "cart_records" else _TypedRows
+        self.deliveries[name] = kind(self, name, self.lake.read(name, self.batch_id, rows.schema), has_rows)
+
+    def _sift(self, name: str) -> None:
+        self.deliveries[name].validate()
+        self.deliveries[name].drop_bad_rows()
+
+    def _sift_only_carts(self, name: str) -> None:
+        if isinstance(self.deliveries[name], _CartRecords):
+            self._sift(name)
+
+    def _stage(self, name: str) -> Outcome:
+        delivery = self.deliveries[name]
+        counts = delivery.stage() if delivery.size else None
+        # Only now may released rows leave the quarantine.
+        delivery.quarantine()
+        return self._outcome(name, "success" if delivery.size else "skipped", counts)
+
+    def _outcome(self, name: str, status: str, counts: UpsertCounts | None = None) -> Outcome:
+        delivery, counts = self.deliveries[name], counts or UpsertCounts(0, 0, self.staging.size(name))
+        return Outcome(self.batch_id, name, self.clock.data_date, status, delivery.size, delivery.bad_rows, counts)
+
+
+class _TypedRows:
+    """A landed batch of typed rows. ``incoming`` holds those that are to be staged."""
+
+    def __init__(self, load: _Load, name: str, rows: DataFrame, has_rows: bool):
+        self.load, self.spec, self.loaded_at = load, TABLES[name], wall_clock(load.clock.local_time)
+        if omitted := [column for column in self.spec.columns if column not in rows.columns]:
+            stored = load.staging.read_dated(name, near=rows.select(*self.spec.key)).select(*self.spec.key, *omitted)
+            rows = completed(rows, stored, self.spec.key, self.spec.defaults(self.loaded_at))
+        self.earlier = self.violations = None
+        if load.options.retry and load.staging.quarantine.exists(name):
+            self.earlier = materialize(retries.earlier_refusals(load.staging, name, rows), load.scratch)
+            rows, has_rows = rows.unionByName(self.earlier.where("NOT superseded"), allowMissingColumns=True), True
+        self.batch = Batch.of(self.spec, rows, load.scratch if has_rows else None)
+        self.incoming, self.size, self.bad_rows = self.batch.rows, self.batch.rows.count() if has_rows else 0, 0
+
+    @property
+    def stops_a_load(self) -> bool:
+        return self.bad_rows > 0
+
+    def validate(self) -> None:
+        load = self.load
+        if self.size or self.earlier is not None:
+            violations = self.batch.violations(load.keys_once_staged, load.clock.run_date, load.options.formats)
+            self.violations = materialize(violations, load.scratch)
+            self.bad_rows = self.violations.count()
+
+    def drop_bad_rows(self) -> None:
+        if self.bad_rows:
+            self.incoming = self.batch.accepted(self.violations)
+
+    def stage(self) -> UpsertCounts:
+        load, checked = self.load, self.violations is not None
+        return load.staging.upsert(
+            self.spec.name, self.incoming, self.loaded_at, load.batch_id, load.clock.data_date, keys_checked=checked
+        )
+
+    def quarantine(self) -> None:
+        load, name, retried = self.load, self.spec.name, self.earlier is not None
+        if self.bad_rows or retried:
+            refused = self.batch.rejected(self.violations).withColumn("data_date", F.lit(load.clock.data_date))
+            if retried:
+                retries.log_retries(load.staging, name, self.earlier, refused, load.batch_id)
+            load.staging.refuse(name, refused, load.batch_id, replace=retried)
+
+
+class _CartRecords:
+    """A landed batch of raw cart records. Nothing points at a cart item, so a bad one never stops a load."""
+
+    stops_a_load = False
+
+    def __init__(self, load: _Load, name: str, records: DataFrame, has_rows: bool):
+        self.load, self.records, self.size, self.bad_rows = load, records, records.count() if has_rows else 0, 0
+
+    def validate(self) -> None:
+        if self.size:
+            self.records = materialize(carts.judged(self.records, self.load.keys_once_staged), self.load.scratch)
+            self.bad_rows = self.records.where(F.isnotnull("fault")).count()
+
+    def drop_bad_rows(self) -> None:
+        """Staging takes only the sound records anyway."""
+
+    def stage(self) -> UpsertCounts:
+        sound = self.records.where(F.isnull("fault"))
+        return carts.stage(sound, self.load.staging, self.load.batch_id, self.load.clock.data_date)
+
+    def quarantine(self) -> None:
+        if self.size:
+            carts.quarantine(self.records, self.load.staging)
 
 
 def _parents(name: str) -> list[str]:

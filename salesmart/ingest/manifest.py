@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import UTC, date
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from salesmart.clock import RunClock
 from salesmart.ingest.staging import Staging
 from salesmart.operators.joins import matching
 from salesmart.operators.upsert import UpsertCounts
@@ -26,16 +27,21 @@ class Outcome:
     batch: str
     table_name: str
     data_date: date
-    status: Literal["success", "skipped", "failed", "blocked"]
+    status: Literal["success", "skipped", "failed", "blocked", "unreadable"]
     batch_rows: int
     bad_rows: int
     counts: UpsertCounts
 
     @classmethod
-    def loaded(cls, batch: str, table: str, data_date: date, counts: UpsertCounts, bad_rows: int = 0) -> "Outcome":
-        """The outcome of a batch that was staged, except for its bad rows."""
-        rows = counts.inserted + counts.updated + bad_rows
-        return cls(batch, table, data_date, "success" if rows else "skipped", rows, bad_rows, counts)
+    def loaded(cls, batch: str, table: str, data_date: date, counts: UpsertCounts) -> "Outcome":
+        """The outcome of a batch that was staged whole."""
+        rows = counts.inserted + counts.updated
+        return cls(batch, table, data_date, "success" if rows else "skipped", rows, 0, counts)
+
+
+def full_batch_id(clock: RunClock) -> str:
+    """Full batches are named after their run, so that a later full load never rereads an old dump."""
+    return f"full-{clock.instant.astimezone(UTC):%Y%m%dT%H%M%SZ}"
 
 
 def record(staging: Staging, outcomes: Iterable[Outcome]) -> DataFrame:
@@ -43,4 +49,5 @@ def record(staging: Staging, outcomes: Iterable[Outcome]) -> DataFrame:
     entries = [asdict(outcome) | asdict(outcome.counts) for outcome in outcomes]
     rows = literal_table(staging.logs.spark, entries, _SCHEMA)
     keys = rows.select("batch", "table_name")
-    return matching(staging.logs.replace_matching(MANIFEST, keys, rows), keys)
+    staging.logs.replace_matching(MANIFEST, keys, rows)
+    return matching(staging.logs.read(MANIFEST), keys)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.running import number_rows
+from salesmart.scratch import temporary_folder
 from salesmart.sources.tables import TableStore
 
 
@@ -19,7 +20,8 @@ def append_with_ids(
     counter = f"{name}_counter"
     if not store.has_batch(counter, batch):
         first = store.read(counter).first().next_id if store.exists(counter) else 1
-        numbered = number_rows(rows, order, id_column, first)
-        store.append(name, numbered, batch)
-        store.replace(counter, numbered.agg((F.count("*") + first).alias("next_id")), batch)
+        with temporary_folder(store.spark, "ids") as scratch:
+            numbered = number_rows(rows, order, id_column, first, scratch)
+            store.append(name, numbered, batch)
+            store.replace(counter, numbered.agg((F.count("*") + first).alias("next_id")), batch)
     return store.read(name)

@@ -1,19 +1,19 @@
 """The staging area: the latest row of each source key, the rows that were refused, and the logs of the loads."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from salesmart.catalog import TABLES
-from salesmart.functions.dates import wall_clock
+from salesmart.functions.dates import closing_midnight
 from salesmart.operators.joins import matching, without
-from salesmart.operators.upsert import UpsertCounts, preview_series, preview_upsert, upsert
-from salesmart.sources.tables import TableStore, literal_table
+from salesmart.operators.upsert import UpsertCounts, preview_series, preview_upsert, upsert, upsert_reduced
+from salesmart.sources.tables import PARTITION_ROWS, Revision, TableStore, literal_table
 
 
 class StillInUseError(ValueError):
@@ -22,61 +22,89 @@ class StillInUseError(ValueError):
 
 @dataclass(frozen=True)
 class Staging:
+    """Each staged row keeps the ``data_date`` whose state it shows, so that loading an earlier day cannot undo it."""
+
     tables: TableStore
     quarantine: TableStore
     logs: TableStore
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str) -> "Staging":
-        return cls(*(TableStore(spark, f"{root}/{part}") for part in ("tables", "quarantine", "logs")))
+    def at(cls, spark: SparkSession, root: str, partition_rows: int = PARTITION_ROWS) -> "Staging":
+        return cls(*(TableStore(spark, f"{root}/{part}", partition_rows) for part in ("tables", "quarantine", "logs")))
 
     def read(self, name: str) -> DataFrame:
         """A staged table: the source's columns and ``created_at``. It is empty before its first load."""
-        return self.tables.read(name, if_missing=_staged_schema(name))
+        return self.read_dated(name).drop("data_date")
+
+    def read_dated(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A staged table with ``data_date``, or just the partitions in which the keys ``near`` fall."""
+        return self.tables.read(name, _staged_schema(name), near)
 
-    def seed(self, name: str, rows: DataFrame, loaded_at: Column) -> DataFrame:
-        """Take over a table as it stands, without validation, as when moving from another system."""
-        return self.tables.replace(name, rows.withColumn("created_at", loaded_at))
+    def size(self, name: str) -> int:
+        return self.tables.size(name) if self.tables.exists(name) else 0
 
-    def cluster(self, name: str) -> DataFrame:
-        """Rewrite a table in key order, which is worth doing for large tables after a full load.
+    def seed(self, name: str, rows: DataFrame, loaded_at: Column, as_of: date | None = None) -> DataFrame:
+        """Take over a table as it stands, without validation, as when moving from another system.
 
-        Changes mostly concern recent ids. Once those sit together, a daily upsert rewrites just a few files.
+        The rows are stored as they come. The first change then partitions a large table.
         """
-        key = TABLES[name].key
-        return self.tables.replace(name, self.read(name).repartitionByRange(*key).sortWithinPartitions(*key))
+        self.tables.replace(name, rows.withColumns({"created_at": loaded_at, "data_date": F.lit(as_of).cast("date")}))
+        return self.read(name)
 
-    def loaded(self, name: str, batch: str | None = None) -> dict[str, UpsertCounts]:
-        """What each named batch did to the table. Giving ``batch`` reads no more than that batch's own record."""
-        notes = self.tables.notes(name, batch)
-        return {loaded: UpsertCounts(**counts) for note in notes for loaded, counts in note.items()}
+    def loaded(self, name: str, batches: Sequence[str]) -> dict[str, UpsertCounts]:
+        """What each of the batches that has been loaded did to the table."""
+        return {batch: UpsertCounts(**counts) for batch, counts in self.tables.notes(name, batches).items()}
 
     def upsert(
-        self, name: str, rows: DataFrame, loaded_at: Column, batch: str | None = None, null_is_omitted: bool = False
+        self,
+        name: str,
+        rows: DataFrame,
+        loaded_at: Column,
+        batch: str | None = None,
+        as_of: date | None = None,
+        null_is_omitted: bool = False,
+        keys_checked: bool = False,
     ) -> UpsertCounts:
         """Upsert rows whole or not at all. New keys take the declared defaults and ``loaded_at`` as ``created_at``.
 
-        A repeated or missing key raises ``BatchKeyError``. A named batch loads once; asking again returns the counts
-        of that load, which are stored in the same step as the table.
+        Rows that are staged as of a later day than ``as_of`` stay. A repeated or missing key raises ``BatchKeyError``;
+        a first load whose keys are already checked is spared that pass. A named batch loads once, and asking again
+        returns the counts of that load, which are stored in the same step as the table.
         """
-        if batch is not None and (earlier := self.loaded(name, batch)):
+        if batch is not None and (earlier := self.loaded(name, [batch])):
             return earlier[batch]
-        counts = preview_upsert(self.read(name), rows, TABLES[name].key)
-        self._merge(name, rows, loaded_at, {} if batch is None else {batch: counts}, null_is_omitted)
+        spec, is_first = TABLES[name], not self.tables.exists(name)
+        revision = self.tables.revision(name, rows.select(*spec.key), _staged_schema(name))
+        if is_first and keys_checked:
+            counts = UpsertCounts(revision.incoming, 0, revision.incoming)
+        else:
+            counts = _for_whole_table(preview_upsert(revision.stored, rows, spec.key), revision)
+        if as_of and not is_first and not (newer := revision.stored.where(F.col("data_date") > as_of)).isEmpty():
+            rows = without(rows, newer.select(*spec.key))
+        dated = rows.withColumn("data_date", F.lit(as_of).cast("date"))
+        merged = upsert(revision.stored, dated, spec.key, spec.defaults(loaded_at), null_is_omitted)
+        revision.save(merged, {batch: asdict(counts)} if batch else {})
         return counts
 
-    def upsert_series(self, name: str, rows: DataFrame, loaded_at: Mapping[str, datetime]) -> None:
-        """Upsert several batches in the order of their ids, but rewrite the table only once.
+    def upsert_series(self, name: str, rows: DataFrame, days: Mapping[str, date]) -> None:
+        """Upsert the batches of several days, but rewrite the table only once.
 
-        ``loaded_at`` lists the batches with their load times, and ``rows`` name theirs in a ``batch`` column. A key
-        ends up with its last row, and if it is new, with the load time of its first.
+        ``days`` lists the batches, whose ids sort by day, and ``rows`` name theirs in a ``batch`` column. A key ends
+        up with the row of its latest day, and as ``created_at`` with the midnight that ends its earliest.
         """
         spec = TABLES[name]
-        counts = preview_series(self.read(name), rows, spec.key, list(loaded_at))
-        values = F.struct(*[column for column in spec.columns if column not in spec.key])
-        folded = rows.groupBy(*spec.key).agg(F.max_by(values, "batch").alias("last"), F.min("batch").alias("batch"))
-        load_times = F.create_map(*[part for batch, at in loaded_at.items() for part in (F.lit(batch), wall_clock(at))])
-        self._merge(name, folded.select(*spec.key, "last.*", "batch"), load_times[F.col("batch")], counts)
+        revision = self.tables.revision(name, rows.select(*spec.key), _staged_schema(name))
+        counts = preview_series(revision.stored, rows, spec.key, list(days))
+        day = F.create_map(*[F.lit(part) for entry in days.items() for part in entry])[F.col("batch")]
+        dated = rows.withColumn("data_date", day).withColumn("created_at", closing_midnight("data_date")).drop("batch")
+
+        def latest_and_first(versions: DataFrame) -> DataFrame:
+            values = F.struct(*[column for column in spec.columns if column not in spec.key], "data_date")
+            last, first = F.max_by(values, F.struct("data_date")).alias("last"), F.min("created_at").alias("created_at")
+            return versions.groupBy(*spec.key).agg(last, first).select(*spec.key, "last.*", "created_at")
+
+        notes = {batch: asdict(_for_whole_table(touched, revision)) for batch, touched in counts.items()}
+        revision.save(upsert_reduced(revision.stored, dated, spec.key, latest_and_first), notes)
 
     def delete(self, name: str, condition: Column) -> dict[str, DataFrame]:
         """Delete rows along with all that cascades from them, and return the removed keys of each table.
@@ -86,7 +114,8 @@ class Staging:
         removed = {name: self.read(name).where(condition).select(*TABLES[name].key)}
         for child in TABLES.values():
             for link in (link for link in child.foreign_keys if link.parent in removed):
-                keys = matching(self.read(child.name), removed[link.parent].toDF(*link.columns)).select(*child.key)
+                parents = removed[link.parent].toDF(*link.columns)
+                keys = matching(self.read(child.name), parents, skewed=True).select(*child.key)
                 if link.cascade:
                     removed[child.name] = removed[child.name].union(keys).distinct() if child.name in removed else keys
                 elif not keys.isEmpty():
@@ -95,9 +124,10 @@ class Staging:
             self.tables.revise(table, keys, lambda stored, keys=keys: without(stored, keys), _staged_schema(table))
         return removed
 
-    def refuse(self, name: str, rows: DataFrame, batch: str) -> None:
-        """Put the bad rows of a batch in quarantine, once."""
-        self.quarantine.append(name, rows.withColumn("batch", F.lit(batch)), batch)
+    def refuse(self, name: str, rows: DataFrame, batch: str, replace: bool = False) -> None:
+        """Put the bad rows of a batch in quarantine, once. With ``replace`` they are all that remains there."""
+        write = self.quarantine.replace if replace else self.quarantine.append
+        write(name, rows.withColumn("batch", F.lit(batch)), batch)
 
     def refusals(self) -> DataFrame:
         """How many quarantined rows of each table break each rule."""
@@ -110,24 +140,10 @@ class Staging:
         listed = reduce(DataFrame.union, broken, literal_table(spark, [], "table_name string, rule string"))
         return listed.groupBy("table_name", "rule").agg(F.count("*").alias("row_count"))
 
-    def _merge(
-        self,
-        name: str,
-        rows: DataFrame,
-        loaded_at: Column,
-        counts: Mapping[str, UpsertCounts],
-        null_is_omitted: bool = False,
-    ) -> None:
-        spec = TABLES[name]
-        self.tables.revise(
-            name,
-            rows.select(*spec.key),
-            lambda stored: upsert(stored, rows, spec.key, spec.defaults(loaded_at), null_is_omitted),
-            if_missing=_staged_schema(name),
-            batch=max(counts, default=None),
-            notes={batch: asdict(batch_counts) for batch, batch_counts in counts.items()},
-        )
+
+def _for_whole_table(touched: UpsertCounts, revision: Revision) -> UpsertCounts:
+    return UpsertCounts(touched.inserted, touched.updated, touched.table_rows + revision.other_rows)
 
 
 def _staged_schema(name: str) -> StructType:
-    return TABLES[name].schema.add("created_at", TimestampNTZType())
+    return TABLES[name].schema.add("created_at", TimestampNTZType()).add("data_date", DateType())

@@ -1,27 +1,45 @@
 """Whole runs over a folder of extracts, each in fresh folders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.clock import FIRST_DAILY_RUN, ONE_DAY, YEAR_END_RUN, RunClock
-from salesmart.ingest.jobs import seed_staging
+from salesmart.catalog import CURRENCY, TABLES, TYPED_TABLES
+from salesmart.clock import CUTOVER_RUN, FIRST_DAILY_RUN, ONE_DAY, YEAR_END_RUN, RunClock
+from salesmart.ingest.jobs import WITHOUT_CARTS, seed_staging
+from salesmart.ingest.loads import LoadOptions
 from salesmart.ingest.staging import Staging
-from salesmart.plans.run import Folders, run
+from salesmart.plans.run import Folders, ingest, run
 from salesmart.scratch import work_folder
 from salesmart.sources.extracts import Extracts
 from salesmart.sources.tables import TableStore
-from salesmart.warehouse.build import build_warehouse
+from salesmart.warehouse.calendar import standard_calendar
+from salesmart.warehouse.jobs import first_build
 
 
 def full_source_to_report_run(spark: SparkSession, source_dir: str, clock: RunClock = YEAR_END_RUN) -> DataFrame:
     """A first run from nothing. Returns the monthly report, to which quarantined rows add nothing."""
-    folders = Folders.under(work_folder(spark, "run"))
-    return run(spark, Extracts(spark, source_dir), "full", clock, folders).reports["monthly_sales_growth"]
+    source, folders = Extracts(spark, source_dir), Folders.under(work_folder(spark, "run"))
+    result = run(spark, source, "full", clock, folders, WITHOUT_CARTS, standard_calendar(spark))
+    return result.reports["monthly_sales_growth"]
 
 
 def daily_source_to_report_run(spark: SparkSession, source_dir: str, clock: RunClock = FIRST_DAILY_RUN) -> DataFrame:
     """A daily run on top of the state of the day before. Returns the product report over all product versions."""
     source, folders = Extracts(spark, source_dir), Folders.under(work_folder(spark, "run"))
     staging, day_before = Staging.at(spark, folders.staging), RunClock.closing(clock.data_date - ONE_DAY, clock.zone)
-    seed_staging(source, staging, source.tables, day_before.data_date)
-    build_warehouse(staging.read, TableStore(spark, folders.warehouse), day_before, initial=True)
-    return run(spark, source, "daily", clock, folders).reports["top_products"]
+    seed_staging(source, staging, (*TYPED_TABLES, CURRENCY.name), day_before.data_date)
+    first_build(staging.read, TableStore(spark, folders.warehouse), day_before)
+    return run(spark, source, "daily", clock, folders, WITHOUT_CARTS).reports["top_products"]
+
+
+def staging_all_tables_run(spark: SparkSession, source_dir: str, first: RunClock = CUTOVER_RUN) -> DataFrame:
+    """Ingest all 19 tables in a first run and the next night's, with format checks, and count what each run did."""
+    source, folders = Extracts(spark, source_dir, as_of=first.data_date), Folders.under(work_folder(spark, "run"))
+    options = LoadOptions(bad_rows="quarantine", formats=True)
+    full, daily = (
+        ingest(spark, source, mode, clock, folders, options).withColumn("mode", F.lit(mode))
+        for mode, clock in (("full", first), ("daily", RunClock.closing(first.run_date, first.zone)))
+    )
+    counts = ["batch_rows AS rows_extracted", "bad_rows AS rows_quarantined", "table_rows AS rows_staged"]
+    of_tables = full.union(daily).where(F.col("table_name").isin(*TABLES))
+    return of_tables.selectExpr("mode", "table_name", "status", *counts)

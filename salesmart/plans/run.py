@@ -6,72 +6,92 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.clock import RunClock
-from salesmart.ingest.loads import load_day, load_full
+from salesmart.ingest.loads import DEFAULT_OPTIONS, LoadOptions, load_day, load_full
 from salesmart.ingest.staging import Staging
 from salesmart.reports.sales import store_reports
-from salesmart.sources.extracts import Source
 from salesmart.sources.lake import Lake
-from salesmart.sources.tables import TableStore
+from salesmart.sources.source import Source
+from salesmart.sources.tables import PARTITION_ROWS, TableStore
 from salesmart.warehouse.build import TEST_RESULTS, build_warehouse, open_versions
-from salesmart.warehouse.calendar import CALENDAR
+from salesmart.warehouse.calendar import CALENDAR, COVERAGE, DEFAULT_CALENDAR, CalendarOptions
 
 Mode = Literal["full", "daily"]
 
 
 @dataclass(frozen=True)
 class Folders:
-    """Where each layer lives. Any Hadoop URI will do."""
+    """Where each layer lives, and how many rows a partition of a staged table may hold. Any Hadoop URI will do."""
 
     lake: str
     staging: str
     warehouse: str
     reports: str
+    partition_rows: int = PARTITION_ROWS
 
     @classmethod
-    def under(cls, root: str) -> "Folders":
-        return cls(*(f"{root.rstrip('/')}/{layer}" for layer in ("lake", "staging", "warehouse", "reports")))
+    def under(cls, root: str, partition_rows: int = PARTITION_ROWS) -> "Folders":
+        layers = [f"{root.rstrip('/')}/{layer}" for layer in ("lake", "staging", "warehouse", "reports")]
+        return cls(*layers, partition_rows)
 
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a run stored. ``refreshed`` is false if a failed load kept the warehouse as it was."""
+    """What a run stored. ``refreshed`` is false if a failed load kept the warehouse as it was.
+
+    ``outside_calendar`` counts, by column and year, the staged dates that a fixed calendar lacks. The facts lose those.
+    """
 
     manifest: DataFrame
     refreshed: bool
     test_results: DataFrame
+    outside_calendar: DataFrame
     reports: dict[str, DataFrame]
 
 
+def ingest(
+    spark: SparkSession,
+    source: Source,
+    mode: Mode,
+    clock: RunClock,
+    folders: Folders,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    batch: str | None = None,
+) -> DataFrame:
+    """The first half of ``run``: load staging in full or for one day, and return the manifest."""
+    lake, staging = Lake(spark, folders.lake), Staging.at(spark, folders.staging, folders.partition_rows)
+    if mode == "full":
+        return load_full(source, lake, staging, clock, options)
+    if mode == "daily":
+        return load_day(source, lake, staging, clock, options, batch)
+    raise ValueError(f"mode must be 'full' or 'daily', not {mode!r}")
+
+
 def run(
     spark: SparkSession,
     source: Source,
     mode: Mode,
     clock: RunClock,
     folders: Folders,
-    calendar_csv: str | None = None,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    calendar: CalendarOptions = DEFAULT_CALENDAR,
     all_product_versions: bool = True,
     batch: str | None = None,
 ) -> RunResult:
     """Load staging in full or for one day, rebuild and test the warehouse unless a table failed, and store reports.
 
-    The calendar is loaded by a full run only. After a stop, call again with the same arguments: nothing lands or loads
-    twice. ``batch`` gives a daily run a new id, for extracting a failed day again.
+    After a stop, call again with the same arguments: nothing lands or loads twice. ``batch`` gives a daily run a new
+    id, for extracting a failed day again.
     """
-    lake, staging = Lake(spark, folders.lake), Staging.at(spark, folders.staging)
     warehouse, reports = TableStore(spark, folders.warehouse), TableStore(spark, folders.reports)
-
-    if mode == "full":
-        manifest = load_full(source, lake, staging, clock)
-    elif mode != "daily":
-        raise ValueError(f"mode must be 'full' or 'daily', not {mode!r}")
-    elif not warehouse.exists(CALENDAR):
+    if mode == "daily" and not warehouse.exists(CALENDAR):
         raise LookupError(f"there is no warehouse in {folders.warehouse} yet; start with a full run")
-    else:
-        manifest = load_day(source, lake, staging, clock, batch=batch)
 
+    manifest = ingest(spark, source, mode, clock, folders, options, batch)
     refreshed = manifest.where("status = 'failed'").isEmpty()
     if refreshed:
-        build_warehouse(staging.read, warehouse, clock, mode == "full", calendar_csv, all_product_versions)
+        staged = Staging.at(spark, folders.staging).read
+        build_warehouse(staged, warehouse, clock, mode == "full", calendar, all_product_versions)
 
     tables = warehouse.read if all_product_versions else open_versions(warehouse.read)
-    return RunResult(manifest, refreshed, warehouse.read(TEST_RESULTS), store_reports(tables, reports))
+    outside = warehouse.read(COVERAGE).where("uncovered_rows > 0 AND NOT extended").drop("extended")
+    return RunResult(manifest, refreshed, warehouse.read(TEST_RESULTS), outside, store_reports(tables, reports))

@@ -1,18 +1,20 @@
 """Holding a batch to the staging rules of its table."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from salesmart.catalog import TABLES, RowRule, TableSpec
+from salesmart.catalog import RowRule, TableSpec
 from salesmart.operators.joins import matching, without
 from salesmart.scratch import materialize
-from salesmart.sources.tables import Tables, literal_table
+from salesmart.sources.source import RAW_RECORD, UNREADABLE
+
+# Gives the keys of the named table. It may leave out any that are not among those in the DataFrame.
+ParentKeys = Callable[[str, DataFrame], DataFrame]
 
 UNIQUE_KEY = "unique_key"
 
@@ -21,24 +23,24 @@ _ROW = "_row"
 
 @dataclass(frozen=True)
 class Batch:
-    """Rows that await validation. They are kept as Parquet, each with a number by which a verdict finds it again."""
+    """Rows that await validation, each with a number by which a verdict finds it again."""
 
     spec: TableSpec
     numbered: DataFrame
 
     @classmethod
-    def of(cls, spec: TableSpec, rows: DataFrame, folder: str | None = None) -> "Batch":
-        return cls(spec, materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()), folder))
-
-    @classmethod
-    def empty(cls, spark: SparkSession, spec: TableSpec) -> "Batch":
-        return cls(spec, literal_table(spark, [], spec.schema.add(_ROW, LongType())))
+    def of(cls, spec: TableSpec, rows: DataFrame, folder: str | None) -> "Batch":
+        """The rows are kept as Parquet in ``folder``, which fixes their numbers. An empty batch needs no folder."""
+        reading = [UNREADABLE, RAW_RECORD]
+        rows = rows.withColumns({name: F.lit(None).cast("string") for name in reading if name not in rows.columns})
+        numbered = rows.select(*spec.columns, *reading, F.monotonically_increasing_id().alias(_ROW))
+        return cls(spec, materialize(numbered, folder) if folder else numbered)
 
     @property
     def rows(self) -> DataFrame:
-        return self.numbered.drop(_ROW)
+        return self.numbered.select(self.spec.columns)
 
-    def violations(self, parents: Tables, run_date: date, formats: bool = False) -> DataFrame:
+    def violations(self, parents: ParentKeys, run_date: date, formats: bool = False) -> DataFrame:
         """The number of each bad row, with the names of all the rules that it breaks in ``broken_rules``.
 
         Every row of a repeated key breaks the key rule, since nothing says which is right. A foreign key that holds a
@@ -49,19 +51,20 @@ class Batch:
         own_faults = F.concat_ws(",", *[F.when(rule.broken(run_date), rule.name) for rule in rules])
         repeated = rows.groupBy(*spec.key).count().where("count > 1").drop("count")
         checks = [
-            rows.select(_ROW, own_faults.alias("faults")).where("faults != ''"),
-            matching(rows, repeated).select(_ROW, F.lit(UNIQUE_KEY)),
+            rows.select(_ROW, F.coalesce(UNREADABLE, own_faults).alias("faults")).where("faults != ''"),
+            matching(rows, repeated, skewed=True).select(_ROW, F.lit(UNIQUE_KEY)),
         ]
         for link in spec.foreign_keys:
-            known = parents(link.parent).select(*TABLES[link.parent].key).toDF(*link.columns)
-            checks.append(without(rows.dropna(subset=link.columns), known).select(_ROW, F.lit(link.name)))
+            linked = rows.dropna(subset=link.columns)
+            known = parents(link.parent, linked.select(*link.columns)).toDF(*link.columns)
+            checks.append(without(linked, known, skewed=True).select(_ROW, F.lit(link.name)))
 
         found = reduce(DataFrame.union, [check.withColumn("place", F.lit(n)) for n, check in enumerate(checks)])
         in_order = F.sort_array(F.collect_list(F.struct("place", "faults")))["faults"]
         return found.groupBy(_ROW).agg(F.split(F.concat_ws(",", in_order), ",").alias("broken_rules"))
 
     def accepted(self, violations: DataFrame) -> DataFrame:
-        return without(self.numbered, violations.select(_ROW)).drop(_ROW)
+        return without(self.numbered, violations.select(_ROW)).select(self.spec.columns)
 
     def rejected(self, violations: DataFrame) -> DataFrame:
         """The bad rows with their ``broken_rules``."""

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 from datetime import date
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from salesmart.catalog import CURRENCY, TABLES, TYPED_TABLES, TableSpec
+from salesmart.catalog import CART, CURRENCY, TABLES, TableSpec
 from salesmart.functions.dates import falls_on
 from salesmart.functions.keys import key_text
 from salesmart.operators.versions import latest
 from salesmart.sources import feed
+from salesmart.sources.source import Aliases, Extract
 
 # These hold every version of a row, each with the ``data_date`` on which it was delivered. Deliveries can repeat.
 VERSIONED = ("product", "salesorderheader", "salesorderdetail")
@@ -30,31 +30,40 @@ CART_RECORD_SCHEMA = StructType(
 )
 
 
-class Source(Protocol):
-    """What ingest needs from a source system. Rows have the columns that the catalogue declares."""
-
-    tables: tuple[str, ...]
-
-    def current(self, name: str) -> DataFrame:
-        """The whole table."""
-
-    def modified_on(self, name: str, day: date) -> DataFrame:
-        """The rows that, seen at the end of ``day``, were last changed on that day."""
-
-
 class Extracts:
     """The source tables in a folder of extracts, whichever file holds them and however many versions it has.
 
-    A table's files are listed when it is first asked for, so all steps of a job see the same rows.
+    A table's files are listed when it is first asked for, so all steps of a job see the same rows. The extracts hold
+    history, so a full load can be given the source ``as_of`` an earlier day, or only what ``changed_after`` one.
     """
 
-    tables = (*TYPED_TABLES, CURRENCY.name)
-
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        tables: Sequence[str] = tuple(TABLES),
+        as_of: date | None = None,
+        changed_after: date | None = None,
+    ):
         self.spark = spark
         self.folder = folder
+        self.tables = tuple(tables)
+        self._as_of, self._changed_after = as_of, changed_after
         self._opened: dict[str, DataFrame] = {}
 
+    def extract(self, name: str, day: date | None = None, aliases: Aliases | None = None) -> Extract:
+        if aliases:
+            raise ValueError("extracts have the catalogue's own columns; a mapping is for exports and databases")
+        if name == CURRENCY.name:
+            return Extract(self.feed_responses(), "feed_responses")
+        if name == CART.name:
+            files = self._in_period(F.col("data_date")) if day is None else F.col("data_date") == day
+            return Extract(self.cart_records().where(files), "cart_records")
+        if day is not None:
+            return Extract(self.modified_on(name, day))
+        dated = F.col("data_date") if name in VERSIONED else F.to_date("modifieddate")
+        return Extract(self._latest(name, self.raw(name).where(self._in_period(dated))))
+
     def raw(self, name: str) -> DataFrame:
         """Every row as delivered: all versions and repeats, with ``data_date`` where the table has versions."""
         if name not in self._opened:
@@ -103,6 +112,10 @@ class Extracts:
         """The raw records of the daily cart files, each with its file's header."""
         return self._scan("shoppingcartitem_csv", CART_RECORD_SCHEMA)
 
+    def _in_period(self, day: Column) -> Column:
+        known = day <= self._as_of if self._as_of else F.lit(True)
+        return known & (day > self._changed_after) if self._changed_after else known
+
     def _open(self, name: str) -> DataFrame:
         spec = TABLES[name]
         if name in VERSIONED:

@@ -18,9 +18,11 @@ REQUEST_SCHEMA = "fetch_id bigint, fetched_at timestamp_ntz, url string"
 RESPONSE_SCHEMA = "fetch_id bigint, fetched_at timestamp_ntz, payload string"
 
 # A payload is read inside an envelope. By itself, ``from_json`` would take a lone object for an array, and would
-# overlook text after the closing bracket.
-_ENVELOPE = "entries array<struct<currencycode: string, name: string, modifieddate: string>>, whole boolean"
+# overlook text after the closing bracket. The envelope ends with the payload's digest, which no payload can forge.
+_ENVELOPE = "entries array<struct<currencycode: string, name: string, modifieddate: string>>, seal string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Whatever leads up to the next number outside a string, and that number. In quotes, a number keeps its own spelling.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([-0-9][-+.0-9eE]*+)'
 
 
 def fetch(requests: DataFrame, timeout_seconds: float = 60) -> DataFrame:
@@ -41,9 +43,12 @@ def fetch(requests: DataFrame, timeout_seconds: float = 60) -> DataFrame:
 
 def entries(responses: DataFrame) -> DataFrame:
     """One row per entry, and one per payload that is no array of objects. ``fault`` is null for a usable entry."""
-    envelope = F.concat(F.lit('{"entries":'), "payload", F.lit(',"whole":true}'))
-    parsed = responses.withColumn("feed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-    readable = F.coalesce(F.col("feed.whole") & F.forall("feed.entries", F.isnotnull), F.lit(False))
+    seal = F.sha2("payload", 256)
+    envelope = F.concat(F.lit('{"entries":'), "payload", F.lit(',"seal":"'), seal, F.lit('"}'))
+    as_written = F.regexp_replace(envelope, _NEXT_NUMBER, '$1"$2"')
+    parsed = responses.withColumn("feed", F.from_json(as_written, _ENVELOPE, _STRICT_JSON))
+    intact = (F.size(F.json_object_keys(envelope)) == 2) & (F.col("feed.seal") == seal)
+    readable = F.coalesce(intact & F.forall("feed.entries", F.isnotnull), F.lit(False))
     items = F.when(readable, F.col("feed.entries")).otherwise(F.array(F.lit(None)))
     listed = parsed.select(
         "fetch_id",

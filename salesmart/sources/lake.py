@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from salesmart.operators.joins import without
-from salesmart.sources.receipts import Receipts
+from salesmart.sources.receipts import Receipts, find_paths
 from salesmart.sources.tables import literal_table
 
 _CSV_FORMAT = {
@@ -79,10 +79,10 @@ class Lake:
         writer = _replace_in_text(rows, _ESCAPES).withColumn("attempt", F.lit(attempt)).write
         writer = writer.partitionBy("batch", "attempt").options(**_CSV_FORMAT, timestampNTZFormat=_TIMESTAMP_FORMAT)
         writer.csv(f"{self.root}/{table}", mode="append")
-        written = self._receipts.sizes(f"{table}/batch={only_batch or '*'}/attempt={attempt}")
+        written = find_paths(self.spark, self.root, f"{table}/batch={only_batch or '*'}/attempt={attempt}")
         folders = {folder.split("/")[1].removeprefix("batch="): folder for folder in written}
         if folders:
-            self._receipts.add(table, {"folders": folders}, only_batch or _SEVERAL)
+            self._receipts.add(table, {"folders": folders}, [only_batch or _SEVERAL])
         return sorted(folders)
 
 

@@ -7,6 +7,7 @@ write, a failed write needs no cleaning up, and nothing is overwritten or delete
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from typing import Any
 
@@ -22,49 +23,67 @@ def plain_name(name: str) -> str:
     return name
 
 
+def find_paths(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The paths under ``root`` that match a glob pattern, relative to it, on any file system that Hadoop can reach."""
+    path, depth = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{pattern}"), pattern.count("/") + 1
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+    return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+
+
 class Receipts:
-    """The receipts of the tables under ``root``, on any file system that Hadoop can reach."""
+    """The receipts of the tables under ``root``. They are numbered from 1, so none has to be listed to be found."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def tables(self) -> list[str]:
-        return sorted({path.split("/")[0] for path in self.sizes("*/_receipts/[0-9]*.json")})
-
-    def all(self, table: str, labels: Sequence[str] | None = None) -> list[Receipt]:
-        """All receipts, or all with one of these labels, oldest first."""
-        return [self._read(path) for path in self._paths(table, labels)]
+        return sorted(path.split("/")[0] for path in find_paths(self._spark, self.root, "*/_receipts/1.json"))
 
     def latest(self, table: str) -> Receipt | None:
-        paths = self._paths(table)
-        return self._read(paths[-1]) if paths else None
+        number = self._count(table)
+        return self._read(table, number) if number else None
 
-    def add(self, table: str, receipt: Receipt, label: str | None = None) -> None:
-        folder = f"{self.root}/{table}/_receipts"
-        final = f"{folder}/{len(self._paths(table)) + 1:09d}@{plain_name(label) if label else ''}.json"
-        draft = self._path(f"{folder}/_{uuid.uuid4().hex}")
+    def all(self, table: str, labels: Sequence[str] | None = None) -> list[Receipt]:
+        """All receipts, or all with one of these labels, oldest first."""
+        if labels is None:
+            return [self._read(table, number + 1) for number in range(self._count(table))]
+        folders = [self._within(table, f"labels/{plain_name(label)}") for label in labels]
+        pointers = [entry for folder in filter(self._files.exists, folders) for entry in self._files.listStatus(folder)]
+        numbers = sorted({int(pointer.getPath().getName()) for pointer in pointers})
+        # A write that stopped early may have left a pointer to a number that another one took.
+        receipts = [self._read(table, number) for number in numbers if self._exists(table, number)]
+        return [receipt for receipt in receipts if set(receipt["labels"]) & set(labels)]
+
+    def add(self, table: str, receipt: Receipt, labels: Sequence[str] = ()) -> None:
+        number = self._count(table) + 1
+        for label in labels:
+            self._files.createNewFile(self._within(table, f"labels/{plain_name(label)}/{number}"))
+        draft = self._within(table, f"_{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(receipt).encode())
+            stream.write(json.dumps(receipt | {"labels": list(labels)}).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path(final)):
-            raise OSError(f"could not write {final}; is another job writing {table}?")
+        if not self._files.rename(draft, self._within(table, f"{number}.json")):
+            raise OSError(f"could not write receipt {number}; is another job writing {table}?")
+
+    def _count(self, table: str) -> int:
+        beyond = 1
+        while self._exists(table, beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self._exists(table, number)) - 1
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The paths that match a glob pattern, relative to the root, with their sizes in bytes."""
-        depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._path(f"{self.root}/{pattern}")) or ()
-        return {"/".join(entry.getPath().toString().split("/")[-depth:]): entry.getLen() for entry in found}
+    def _exists(self, table: str, number: int) -> bool:
+        return self._files.exists(self._within(table, f"{number}.json"))
 
-    def _paths(self, table: str, labels: Sequence[str] | None = None) -> list[str]:
-        label = "*" if labels is None else "{" + ",".join(map(plain_name, labels)) + "}"
-        return sorted(self.sizes(f"{plain_name(table)}/_receipts/[0-9]*@{label}.json"))
+    def _within(self, table: str, name: str) -> Any:
+        return self._path(f"{self.root}/{plain_name(table)}/_receipts/{name}")
 
-    def _read(self, path: str) -> Receipt:
-        stream = self._files.open(self._path(f"{self.root}/{path}"))
+    def _read(self, table: str, number: int) -> Receipt:
+        stream = self._files.open(self._within(table, f"{number}.json"))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:

@@ -1,22 +1,30 @@
-"""Named Parquet tables that change all at once or not at all."""
+"""Named Parquet tables that change all at once or not at all.
+
+A table that is changed by key is partitioned into ranges of that key. A change reads only the ranges in which its keys
+fall and writes those to a new folder, so it costs what it touches and not what the table holds.
+"""
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
-from salesmart.operators.joins import matching, without
-from salesmart.sources.receipts import Receipt, Receipts, plain_name
+from salesmart.operators.joins import without
+from salesmart.sources.receipts import Receipts, plain_name
 
 # Anything that gives a table by its name, such as ``TableStore.read`` or ``Extracts.current``.
 Tables = Callable[[str], DataFrame]
-Notes = Mapping[str, Any]
 
-SMALL_FILE_BYTES = 4 << 20
+PARTITION_ROWS = 50_000_000
+
+_LOWEST = -(2**63)
+_RANGE = "keys_from"
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
@@ -25,18 +33,27 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+class _Partition(NamedTuple):
+    """The keys from ``start`` to the next partition's. Rows are counted only where a table has several."""
+
+    start: int
+    folders: Sequence[str]
+    rows: int = 0
+
+
 class TableStore:
-    """The tables under one folder.
+    """The tables under one folder. A partition is split when it would pass ``partition_rows``.
 
     A DataFrame from ``read`` keeps showing the state it was read in, so a table can be computed from itself. A write
-    that names its ``batch`` happens once: a retry or a replay of that batch does nothing.
+    that names its ``batch`` happens once: a retry or a replay of that batch does nothing. Wherever ``keys`` are
+    given, their first column is the one that the table is partitioned by, and must always be the same.
     """
 
-    def __init__(self, spark: SparkSession, root: str, small_file_bytes: int = SMALL_FILE_BYTES):
+    def __init__(self, spark: SparkSession, root: str, partition_rows: int = PARTITION_ROWS):
         self.spark = spark
         self._receipts = Receipts(spark, root)
         self.root = self._receipts.root
-        self._small_file_bytes = small_file_bytes
+        self._partition_rows = partition_rows
 
     def names(self) -> list[str]:
         return self._receipts.tables()
@@ -44,90 +61,164 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self._receipts.latest(name) is not None
 
-    def read(self, name: str, if_missing: StructType | None = None) -> DataFrame:
-        """The table as last written. With ``if_missing``, a table that never was is empty and has that schema."""
-        receipt = self._receipts.latest(name)
-        if receipt is not None:
-            return self._scan(receipt, receipt["files"])
-        if if_missing is None:
-            raise LookupError(f"there is no table {name} in {self.root}")
-        return literal_table(self.spark, [], if_missing)
+    def read(self, name: str, if_missing: StructType | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as last written, or just the partitions in which the keys ``near`` fall.
+
+        With ``if_missing``, a table that never was written is empty and has that schema.
+        """
+        schema, partitions = self._state(name, if_missing)
+        if near is not None and len(partitions) > 1:
+            wanted = _rows_per_range(near, partitions)
+            partitions = [partition for partition in partitions if partition.start in wanted]
+        return self._scan(schema, partitions)
+
+    def size(self, name: str) -> int:
+        """The number of rows, without opening a partitioned table."""
+        schema, partitions = self._state(name, None)
+        return sum(one.rows for one in partitions) if len(partitions) > 1 else self._scan(schema, partitions).count()
 
     def register_views(self) -> None:
         """Let Spark SQL read each table, as it stands now, under its name."""
         for name in self.names():
             self.read(name).createOrReplaceTempView(name)
 
-    def unused_files(self, name: str) -> list[str]:
-        """The files of earlier states and failed writes. They can be expired while no job is using the table."""
-        in_use = self._receipts.latest(name)["files"] if self.exists(name) else {}
-        return [f"{self.root}/{file}" for file in self._receipts.sizes(f"{name}/*/*.parquet") if file not in in_use]
-
     def has_batch(self, name: str, batch: str | None) -> bool:
-        return batch is not None and bool(self.notes(name, batch))
+        return batch is not None and bool(self._receipts.all(name, [batch]))
 
-    def notes(self, name: str, batch: str | None = None) -> list[Notes]:
-        """What was noted with each write of the table, or with the write of one batch."""
-        return [receipt["notes"] for receipt in self._receipts.all(name, None if batch is None else [batch])]
+    def notes(self, name: str, batches: Sequence[str]) -> dict[str, Any]:
+        """What was noted for those of the batches that have been written."""
+        noted = {batch: note for one in self._receipts.all(name, batches) for batch, note in one["notes"].items()}
+        return {batch: noted[batch] for batch in batches if batch in noted}
 
     def replace(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return the table."""
-        if not self.has_batch(name, batch):
-            self._write(name, rows, {}, batch)
-        return self.read(name)
+        return self._add_folder(name, rows, [], batch)
 
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add ``rows`` to the table, and return the table."""
-        if not self.has_batch(name, batch):
-            receipt = self._receipts.latest(name)
-            self._write(name, rows, receipt["files"] if receipt else {}, batch)
-        return self.read(name)
+        """Add ``rows`` to a table that is not changed by key, and return the table."""
+        _, partitions = self._state(name, rows.schema)
+        return self._add_folder(name, rows, [folder for partition in partitions for folder in partition.folders], batch)
+
+    def revision(self, name: str, keys: DataFrame, if_missing: StructType | None = None) -> "Revision":
+        """Open the partitions in which ``keys`` fall, to be saved with other rows for those keys."""
+        schema, partitions = self._state(name, if_missing)
+        key, incoming = keys.columns[0], _rows_per_range(keys, partitions)
+        if len(partitions) == 1:
+            stored = self._scan(schema, partitions).count() if partitions[0].folders else 0
+            touched, others = [partitions[0]._replace(rows=stored)], []
+        else:
+            touched = [partition for partition in partitions if partition.start in incoming]
+            others = [partition for partition in partitions if partition.start not in incoming]
+
+        sizes = {partition.start: partition.rows + incoming.get(partition.start, 0) for partition in touched}
+        starts = set(sizes)
+        if overfull := [partition for partition in touched if sizes[partition.start] > self._partition_rows]:
+            arriving = keys.where(_range_of(keys, key, partitions).isin([partition.start for partition in overfull]))
+            crowd = self._scan(schema, overfull).select(key).union(arriving.select(key))
+            pieces = 2 * sum(sizes[partition.start] for partition in overfull) // self._partition_rows
+            starts |= _even_cuts(crowd, pieces)
+        ranges = [_Partition(start, []) for start in sorted(starts)]
+
+        def save(rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+            if len(ranges) + len(others) > 1:
+                changed = self._write_ranges(name, rows, key, ranges)
+            else:
+                changed = [_Partition(_LOWEST, [self._write(name, rows)])]
+            self._finish(name, rows.schema, sorted(others + changed), notes or {})
+
+        return Revision(self._scan(schema, touched), sum(incoming.values()), sum(one.rows for one in others), save)
 
     def revise(
-        self,
-        name: str,
-        keys: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
-        if_missing: StructType | None = None,
-        batch: str | None = None,
-        notes: Notes | None = None,
-    ) -> DataFrame:
-        """Apply a ``change`` that leaves all rows alone but those matching ``keys``, and return the table.
-
-        Only the files that hold such a row are rewritten, and the small ones, which keeps those from piling up.
-        """
+        self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame], if_missing: StructType | None = None
+    ) -> None:
+        """Apply a ``change`` that leaves all rows alone but those matching ``keys``."""
+        revision = self.revision(name, keys, if_missing)
+        revision.save(change(revision.stored))
+
+    def replace_matching(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of those that match ``keys``."""
+        self.revise(name, keys, lambda stored: without(stored, keys).unionByName(rows), rows.schema)
+
+    def _state(self, name: str, if_missing: StructType | None) -> tuple[StructType, list[_Partition]]:
+        receipt = self._receipts.latest(name)
+        if receipt is not None:
+            return StructType.fromJson(receipt["schema"]), [_Partition(*entry) for entry in receipt["partitions"]]
+        if if_missing is None:
+            raise LookupError(f"there is no table {name} in {self.root}")
+        return if_missing, [_Partition(_LOWEST, [])]
+
+    def _scan(self, schema: StructType, partitions: Sequence[_Partition]) -> DataFrame:
+        folders = [f"{self.root}/{folder}" for partition in partitions for folder in partition.folders]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else literal_table(self.spark, [], schema)
+
+    def _add_folder(self, name: str, rows: DataFrame, kept: list[str], batch: str | None) -> DataFrame:
         if not self.has_batch(name, batch):
-            receipt = self._receipts.latest(name)
-            if receipt is None:
-                kept, affected = {}, self.read(name, if_missing)
-            else:
-                kept = self._files_without(receipt, keys)
-                affected = self._scan(receipt, [file for file in receipt["files"] if file not in kept])
-            self._write(name, change(affected), kept, batch, notes)
+            whole = _Partition(_LOWEST, [*kept, self._write(name, rows)])
+            self._finish(name, rows.schema, [whole], {batch: None} if batch else {})
         return self.read(name)
 
-    def replace_matching(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Put ``rows`` in the place of those that match ``keys``, and return the table."""
-        return self.revise(name, keys, lambda stored: without(stored, keys).unionByName(rows), rows.schema)
-
-    def _files_without(self, receipt: Receipt, keys: DataFrame) -> dict[str, int]:
-        large = {file: size for file, size in receipt["files"].items() if size >= self._small_file_bytes}
-        if not large:
-            return {}
-        located = self._scan(receipt, list(large)).select(*keys.columns, "_metadata.file_name")
-        hit = {row.file_name for row in matching(located, keys.distinct()).select("file_name").distinct().collect()}
-        return {file: size for file, size in large.items() if file.rpartition("/")[2] not in hit}
-
-    def _scan(self, receipt: Receipt, files: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(receipt["schema"])
-        if not files:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{file}" for file in files])
-
-    def _write(
-        self, name: str, rows: DataFrame, kept: dict[str, int], batch: str | None, notes: Notes | None = None
-    ) -> None:
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{plain_name(name)}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
-        files = kept | self._receipts.sizes(f"{folder}/*.parquet")
-        self._receipts.add(name, {"schema": rows.schema.jsonValue(), "files": files, "notes": notes or {}}, batch)
+        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        return folder
+
+    def _write_ranges(self, name: str, rows: DataFrame, key: str, ranges: Sequence[_Partition]) -> list[_Partition]:
+        if not ranges:
+            return []
+        placed = rows.withColumn(_RANGE, _range_of(rows, key, ranges))
+        folder = self._write(name, placed.hint("rebalance", _RANGE), _RANGE)
+        written = self.spark.read.schema(placed.schema).parquet(f"{self.root}/{folder}")
+        counts = dict(written.groupBy(_RANGE).count().collect())
+        return [
+            _Partition(start, [f"{folder}/{_RANGE}={start}"] if start in counts else [], counts.get(start, 0))
+            for start, _, _ in ranges
+        ]
+
+    def _finish(self, name: str, schema: StructType, partitions: list[_Partition], notes: Mapping[str, Any]) -> None:
+        self._receipts.add(name, {"schema": schema.jsonValue(), "partitions": partitions, "notes": notes}, list(notes))
+
+
+@dataclass(frozen=True)
+class Revision:
+    """The ``stored`` rows of the partitions that a number of ``incoming`` keys touch, and the count of all others.
+
+    ``save(rows, notes)`` puts rows in their place. The notes, by batch, are stored in the same step.
+    """
+
+    stored: DataFrame
+    incoming: int
+    other_rows: int
+    save: Callable[..., None]
+
+
+def _position(rows: DataFrame, key: str) -> Column:
+    """A key as an integer. Numbers and days keep their order, so that recent ones stay together."""
+    kind = rows.schema[key].dataType
+    if isinstance(kind, IntegralType | DateType):
+        return (F.unix_date(key) if isinstance(kind, DateType) else F.col(key)).cast("long")
+    return F.xxhash64(key)
+
+
+def _range_of(rows: DataFrame, key: str, partitions: Sequence[_Partition]) -> Column:
+    """The start of each row's partition, by binary search. A null key belongs to the first."""
+    starts = F.from_json(F.lit(str([partition.start for partition in partitions])), "array<bigint>")
+    steps = F.lit([1 << bit for bit in reversed(range(len(partitions).bit_length()))])
+    position = _position(rows, key)
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(starts, at + step) <= position, at + step).otherwise(at)
+
+    return starts[F.aggregate(steps, F.lit(0), advance)]
+
+
+def _rows_per_range(keys: DataFrame, partitions: Sequence[_Partition]) -> dict[int, int]:
+    if len(partitions) == 1:
+        return {partitions[0].start: keys.count()}
+    return dict(keys.groupBy(_range_of(keys, keys.columns[0], partitions)).count().collect())
+
+
+def _even_cuts(keys: DataFrame, pieces: int) -> set[int]:
+    """Keys at which to cut so that the pieces hold about equally many rows."""
+    ranged = keys.select(_position(keys, keys.columns[0]).alias("at")).dropna().repartitionByRange(pieces, "at")
+    firsts = ranged.withColumn("piece", F.spark_partition_id()).groupBy("piece").agg(F.min("at").alias("at"))
+    return set(sorted(row.at for row in firsts.collect())[1:])

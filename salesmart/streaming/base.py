@@ -1,7 +1,8 @@
 """What all streaming jobs share: file sources, stored progress, and replaying history through a job.
 
 State lives in tables and not in Spark's state store. Rows may be any number of days late and none may be dropped,
-so no watermark could ever clear such state, and a table can also be queried and repaired.
+so no watermark could ever clear such state, and a table can also be queried and repaired. The tables are partitioned
+by key range, and a batch reads and rewrites only the partitions of its own keys.
 """
 
 from abc import ABC, abstractmethod
@@ -83,8 +84,9 @@ class StreamJob(ABC):
 
     def _merge(
         self, name: str, rows: DataFrame, key: Sequence[str], reduce_rows: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        return self.store.revise(
+    ) -> None:
+        """Reduce the rows into a table that is partitioned by the first column of ``key``."""
+        self.store.revise(
             name, rows.select(*key), lambda stored: upsert_reduced(stored, rows, key, reduce_rows), rows.schema
         )
 

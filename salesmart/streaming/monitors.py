@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.catalog import HEADERS, LINES, TABLES
 from salesmart.concurrency import for_each
-from salesmart.functions.money import TOTAL
+from salesmart.functions.money import or_zero
 from salesmart.operators.joins import lookup, matching, without
 from salesmart.operators.versions import latest
 from salesmart.sources.extracts import delivery_schema
@@ -17,12 +17,15 @@ from salesmart.streaming.base import StreamJob
 from salesmart.warehouse.calendar import CALENDAR
 from salesmart.warehouse.facts import HEADER_DATES, HEADER_IDS, order_summary
 
+_MONTH = ("year_actual", "month_actual")
+_SUMS = ("total_orders", "total_units", "total_revenue", "priced_orders")
+
 
 class MonthlySales(StreamJob):
     """The monthly totals of the order fact. Headers and lines may land in any order.
 
-    What each order adds to its month is stored, and is worked out afresh whenever a batch touches the order. That
-    takes back whatever an earlier version had added, also if the order has moved or no longer counts.
+    What each order adds to its month is stored, and is worked out afresh whenever a batch touches the order. The
+    totals move by the difference, also if the order has changed month or no longer counts. No other order is read.
     """
 
     inputs = {
@@ -35,27 +38,38 @@ class MonthlySales(StreamJob):
         self.dimensions = dimensions
 
     def apply(self, batches: Mapping[str, DataFrame], batch: str) -> None:
+        orders = reduce(DataFrame.union, [rows.select("salesorderid") for rows in batches.values()]).distinct()
+
         def stage(name: str) -> DataFrame:
             key = TABLES[name].key
-            return self._merge(name, batches[name], key, lambda rows: latest(rows, key, "data_date"))
-
-        staged = for_each(self.spark, batches, stage)
-        orders = reduce(DataFrame.union, [rows.select("salesorderid") for rows in batches.values()]).distinct()
-        order_sales = order_summary(lambda name: matching(staged[name], orders), self.dimensions)
-        all_orders = self.store.replace_matching("order_sales", orders.toDF("nk_sales_order"), order_sales)
-        summary = (
-            lookup(all_orders, self.dimensions(CALENDAR), {"order_date": "date_id"})
-            .groupBy("year_actual", "month_actual")
-            .agg(
-                F.sum("lines").alias("total_orders"),
-                F.sum("units").alias("total_units"),
-                F.sum(F.col("total_due") * F.col("lines")).cast(TOTAL).alias("total_revenue"),
-            )
-        )
-        self.store.replace("monthly_sales", summary)
+            self._merge(name, batches[name], key, lambda rows: latest(rows, key, "data_date"))
+            return matching(self.store.read(name, near=orders), orders, skewed=name == LINES.name)
+
+        staged, touched = for_each(self.spark, batches, stage), orders.toDF("nk_sales_order")
+        new = self.store.replace("batch_sales", self._contributions(staged.__getitem__), batch)
+        old = matching(self.store.read("order_sales", new.schema, near=touched), touched)
+        taken_back = old.select(*_MONTH, *[(-F.col(name)).alias(name) for name in _SUMS])
+        added = new.drop("nk_sales_order")
+        entries = self.store.read("monthly_sales", added.schema).unionByName(added).unionByName(taken_back)
+        totals = entries.groupBy(*_MONTH).agg(*[F.sum(name).alias(name) for name in _SUMS])
+        # The totals go first and only once, while what they take back is still stored.
+        self.store.replace("monthly_sales", totals.where("total_orders > 0"), batch)
+        self.store.replace_matching("order_sales", touched, new)
 
     def result(self) -> DataFrame:
-        return self.store.read("monthly_sales")
+        revenue = F.when(F.col("priced_orders") > 0, F.col("total_revenue"))
+        return self.store.read("monthly_sales").withColumn("total_revenue", revenue).drop("priced_orders")
+
+    def _contributions(self, staged: Tables) -> DataFrame:
+        orders = order_summary(staged, self.dimensions)
+        return lookup(orders, self.dimensions(CALENDAR), {"order_date": "date_id"}).select(
+            "nk_sales_order",
+            *_MONTH,
+            F.col("lines").alias("total_orders"),
+            F.col("units").alias("total_units"),
+            or_zero(F.col("total_due") * F.col("lines")).alias("total_revenue"),
+            F.isnotnull("total_due").cast("long").alias("priced_orders"),
+        )
 
 
 class OrphanLineAlerts(StreamJob):
@@ -69,17 +83,19 @@ class OrphanLineAlerts(StreamJob):
 
     def apply(self, batches: Mapping[str, DataFrame], batch: str) -> None:
         headers = batches[HEADERS.name].select("salesorderid", F.col("data_date").alias("header_date"))
-        first_headers = self._merge("first_headers", headers, HEADERS.key, lambda rows: _earliest(rows, "header_date"))
+        self._merge("first_headers", headers, HEADERS.key, lambda rows: _earliest(rows, "header_date"))
 
         lines = batches[LINES.name].select(*LINES.key, F.col("data_date").alias("line_date"))
-        alerted = self.store.read("alerts", lines.schema).select(*LINES.key)
-        seen = without(_earliest(self.store.read("waiting", lines.schema).union(lines), "line_date"), alerted)
+        seen = self._unalerted(_earliest(self.store.read("waiting", lines.schema).union(lines), "line_date"))
         deadline = F.date_add("line_date", self.grace_days)
-        unmatched = lookup(seen, first_headers, HEADERS.key, "left").where(
+        unmatched = lookup(seen, self.store.read("first_headers", near=seen), HEADERS.key, "left", skewed=True).where(
             F.isnull("header_date") | (F.col("header_date") > deadline)
         )
         waiting = self.store.replace("waiting", unmatched.drop("header_date"))
-        self._raise(waiting.where(deadline < first_headers.agg(F.max("header_date")).scalar()))
+        days = headers.select("header_date")
+        reached = self.store.read("last_header_day", days.schema).union(days).agg(F.max("header_date"))
+        reached = self.store.replace("last_header_day", reached.toDF("header_date"))
+        self._raise(waiting.where(deadline < reached.scalar()))
 
     def finish(self) -> None:
         """Declare that no more headers will come, so that the lines still waiting raise their alerts."""
@@ -89,7 +105,10 @@ class OrphanLineAlerts(StreamJob):
         return self.store.read("alerts")
 
     def _raise(self, lines: DataFrame) -> None:
-        self.store.append("alerts", without(lines, self.store.read("alerts", lines.schema).select(*LINES.key)))
+        self._merge("alerts", lines, LINES.key, lambda rows: _earliest(rows, "line_date"))
+
+    def _unalerted(self, lines: DataFrame) -> DataFrame:
+        return without(lines, self.store.read("alerts", lines.schema, near=lines).select(*LINES.key))
 
 
 class ChangeCounts(StreamJob):
@@ -98,15 +117,15 @@ class ChangeCounts(StreamJob):
     inputs = {HEADERS.name: delivery_schema(HEADERS, only=["modifieddate"])}
 
     def apply(self, batches: Mapping[str, DataFrame], batch: str) -> None:
-        key = ["salesorderid", "modifieddate"]
-        delivered = batches[HEADERS.name].select(*key, F.to_date("modifieddate").alias("modified_day"), "data_date")
-        changes = self._merge("changes", delivered, key, lambda rows: _earliest(rows, "data_date"))
+        key = ["modified_day", "salesorderid", "modifieddate"]
+        delivered = batches[HEADERS.name].withColumn(key[0], F.to_date("modifieddate")).select(*key, "data_date")
+        self._merge("changes", delivered, key, lambda rows: _earliest(rows, "data_date"))
 
         # The calendar bounds this list.
         days = F.broadcast(delivered.select("modified_day").distinct())
         delay = F.datediff("data_date", "modified_day")
         counts = (
-            matching(changes, days)
+            matching(self.store.read("changes", near=days), days)
             .groupBy("modified_day")
             .agg(
                 F.count("*").alias("change_count"),

@@ -13,10 +13,10 @@ from salesmart.operators.changes import apply_changes, diff
 from salesmart.operators.joins import matching
 from salesmart.quality.suite import run_tests
 from salesmart.quality.warehouse_tests import WAREHOUSE_TESTS
-from salesmart.scratch import materialize
+from salesmart.scratch import materialize, temporary_folder
 from salesmart.sources.tables import Tables, TableStore, literal_table
 from salesmart.warehouse import dimensions
-from salesmart.warehouse.calendar import CALENDAR, read_seed, write_seed
+from salesmart.warehouse.calendar import CALENDAR, DEFAULT_CALENDAR, CalendarOptions, update_calendar
 from salesmart.warehouse.facts import LINE_KEY
 from salesmart.warehouse.keys import PRODUCT
 from salesmart.warehouse.models import MODELS, WAREHOUSE_TABLES
@@ -29,12 +29,12 @@ def build_warehouse(
     warehouse: TableStore,
     clock: RunClock,
     initial: bool = False,
-    calendar_csv: str | None = None,
+    calendar: CalendarOptions = DEFAULT_CALENDAR,
     all_product_versions: bool = True,
 ) -> DataFrame:
     """Build the 15 tables, each after those it reads, then test them and return the stored test results.
 
-    Only an ``initial`` run loads the calendar. Every run extends the product history and replaces the other tables.
+    An ``initial`` run starts a new calendar. Every run extends the product history and replaces the other tables.
     Each table changes at once, so a run that stops leaves all of them readable and can simply be repeated. Failed
     tests undo nothing. Turn off ``all_product_versions`` to give each order line one row in the order fact.
     """
@@ -43,16 +43,14 @@ def build_warehouse(
 
     def build(name: str) -> None:
         if name == CALENDAR:
-            rows = read_seed(spark, calendar_csv or write_seed(spark))
+            update_calendar(staged, warehouse, calendar, initial)
         elif name == PRODUCT.table:
             history = warehouse.read(name) if warehouse.exists(name) else None
-            rows = dimensions.product(staged(PRODUCT.source), wall_clock(clock.local_time), history)
+            warehouse.replace(name, dimensions.product(staged(PRODUCT.source), wall_clock(clock.local_time), history))
         else:
-            rows = MODELS[name].rows(staged, lookups, clock)
-        warehouse.replace(name, rows)
+            warehouse.replace(name, MODELS[name].rows(staged, lookups, clock))
 
-    names = [name for name in WAREHOUSE_TABLES if initial or name != CALENDAR]
-    for_each(spark, names, build, after=lambda name: MODELS[name].reads if name in MODELS else ())
+    for_each(spark, WAREHOUSE_TABLES, build, after=lambda name: MODELS[name].reads if name in MODELS else ())
     return warehouse.replace(TEST_RESULTS, run_tests(warehouse.read, WAREHOUSE_TESTS))
 
 
@@ -69,14 +67,13 @@ def merge_changed_orders(
     Only those orders are rebuilt and compared. The result equals a full rebuild as long as the dimensions have the
     same members as before, and ``lookups`` has one version of each product.
     """
-    orders = materialize(orders.distinct())
-
-    def changed_only(name: str) -> DataFrame:
-        return matching(staged(name), orders) if name in (HEADERS.name, LINES.name) else staged(name)
-
-    stored = matching(warehouse.read("fact_order"), orders.toDF("nk_sales_order"))
-    rebuilt = MODELS["fact_order"].rows(changed_only, lookups, clock)
-    changes = materialize(diff(stored, rebuilt, LINE_KEY, ignore=("created_at", "updated_at")))
+    with temporary_folder(warehouse.spark, "orders") as scratch:
+        orders = materialize(orders.distinct(), scratch)
+        changed = {name: matching(staged(name), orders, skewed=True) for name in (HEADERS.name, LINES.name)}
+        rebuilt = MODELS["fact_order"].rows(changed.__getitem__, lookups, clock)
+        in_fact = orders.toDF("nk_sales_order")
+        stored = matching(warehouse.read("fact_order", near=in_fact), in_fact, skewed=True)
+        changes = materialize(diff(stored, rebuilt, LINE_KEY, ignore=("created_at", "updated_at")))
     warehouse.revise("fact_order", changes.select(*LINE_KEY), lambda fact: apply_changes(fact, changes, LINE_KEY))
     return changes
 

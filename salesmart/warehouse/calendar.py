@@ -1,18 +1,82 @@
 """The calendar dimension. Facts keep only the dates that it lists."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import lookup, without
 from salesmart.scratch import work_folder
+from salesmart.sources.tables import Tables, TableStore, literal_table
 
 CALENDAR = "dim_date"
+COVERAGE = "calendar_coverage"
 SCHEMA = "date_id int, date_actual date, year_actual int, month_actual int"
 FIRST_DAY = date(2020, 1, 1)
 LAST_DAY = date(2025, 12, 31)
 
+# The staged tables whose dates the facts look up, with the fact and the key that each date becomes there.
+DATED_TABLES = {
+    "salesorderheader": ("fact_order", {"orderdate": "order_date", "duedate": "due_date", "shipdate": "ship_date"}),
+    "salespersonquotahistory": ("fact_sales_quota_history", {"quotadate": "quota_date"}),
+    "salesterritoryhistory": ("fact_sales_territory_history", {"startdate": "start_date", "enddate": "end_date"}),
+}
+_PER_YEAR = ["table_name", "column_name", "year_actual"]
+
+
+@dataclass(frozen=True)
+class CalendarOptions:
+    """Where the calendar comes from, and whether it grows by every year in which a staged date is missing from it.
+
+    By default a calendar from a ``csv`` file stays as it is, also in later runs, and any other grows.
+    """
+
+    csv: str | None = None
+    extend: bool | None = None
+
+
+DEFAULT_CALENDAR = CalendarOptions()
+
+
+def update_calendar(staged: Tables, warehouse: TableStore, options: CalendarOptions, initial: bool) -> None:
+    """Store the calendar for a build, and as ``calendar_coverage`` what it lacked before any extension.
+
+    An ``initial`` build starts afresh. Otherwise the stored calendar is rewritten only if it changes.
+    """
+    spark = warehouse.spark
+    stored = literal_table(spark, [], SCHEMA) if initial else warehouse.read(CALENDAR)
+    calendar = read_seed(spark, options.csv) if options.csv else stored
+    is_fixed = bool(options.csv or stored.schema["date_actual"].metadata.get("fixed"))
+    extend = not is_fixed if options.extend is None else options.extend
+    changed = initial or bool(options.csv and calendar.exceptAll(stored).union(stored.exceptAll(calendar)).head())
+
+    coverage = warehouse.replace(COVERAGE, date_coverage(staged, calendar).withColumn("extended", F.lit(extend)))
+    lacking = coverage.where("uncovered_rows > 0").select(F.make_date("year_actual", F.lit(1), F.lit(1)).alias("day"))
+    if extend and not lacking.isEmpty():
+        added = without(covering_calendar(lacking, ["day"]), calendar.select("date_actual"))
+        calendar, changed = calendar.unionByName(added), True
+    if changed:
+        warehouse.replace(CALENDAR, calendar.withMetadata("date_actual", {"fixed": is_fixed}))
+
+
+def date_coverage(staged: Tables, calendar: DataFrame) -> DataFrame:
+    """For each dated column and year, its ``staged_rows``, and the ``uncovered_rows`` whose day the calendar lacks."""
+    dates = {table: staged(table).select(*map(F.to_date, roles)) for table, (_, roles) in DATED_TABLES.items()}
+    daily = lookup(_rows_per_value(dates), calendar.select("date_actual", "date_id"), {"value": "date_actual"}, "left")
+    uncovered = F.zeroifnull(F.sum(F.when(F.isnull("date_id"), F.col("count"))))
+    yearly = daily.withColumn("year_actual", F.year("value")).groupBy(*_PER_YEAR)
+    return yearly.agg(F.sum("count").alias("staged_rows"), uncovered.alias("uncovered_rows"))
+
+
+def fact_rows_per_year(warehouse: Tables, name: str) -> DataFrame:
+    """For each dated column and year, the number of fact rows with a key for that date, as the column ``name``."""
+    keys = {table: warehouse(fact).select(*roles.values()) for table, (fact, roles) in DATED_TABLES.items()}
+    daily = lookup(_rows_per_value(keys), warehouse(CALENDAR), {"value": "date_id"})
+    return daily.groupBy(*_PER_YEAR).agg(F.sum("count").alias(name))
+
 
 def days(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
     """One row for each day from ``first`` to ``last``."""
@@ -38,11 +102,26 @@ def write_seed(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_D
     return path
 
 
+def standard_calendar(spark: SparkSession) -> CalendarOptions:
+    """The fixed years 2020 to 2025, with which the ready-made jobs build."""
+    return CalendarOptions(write_seed(spark))
+
+
 def read_seed(spark: SparkSession, path: str) -> DataFrame:
     """A calendar from CSV. A wrong header or a bad row fails the job."""
     return spark.read.csv(path, SCHEMA, header=True, enforceSchema=False, mode="FAILFAST")
 
 
+def _rows_per_value(tables: dict[str, DataFrame]) -> DataFrame:
+    """How often each value occurs in columns that stand, in order, for the dated columns of each table."""
+    listed = [
+        rows.toDF(*DATED_TABLES[table][1]).unpivot([], None, "column_name", "value").select(F.lit(table), "*")
+        for table, rows in tables.items()
+    ]
+    values = reduce(DataFrame.union, listed).toDF("table_name", "column_name", "value")
+    return values.dropna().groupBy(*values.columns).count()
+
+
 def _described(dates: DataFrame) -> DataFrame:
     year, month, day = F.year("date_actual"), F.month("date_actual"), F.dayofmonth("date_actual")
     return dates.select(

@@ -10,12 +10,13 @@ from salesmart.operators.joins import How, lookup
 from salesmart.operators.salting import HotKeys
 from salesmart.sources.tables import Tables
 from salesmart.warehouse import keys
+from salesmart.warehouse.calendar import DATED_TABLES
 from salesmart.warehouse.keys import copied, with_date_keys, with_keys
 
 LINE_KEY = ("nk_sales_order", "nk_sales_order_detail")
 ORDER_COLUMNS = ("nk_sales_order", "order_date", "customer_id", "sales_person_id", "total_due")
 
-HEADER_DATES = {"orderdate": "order_date", "duedate": "due_date", "shipdate": "ship_date"}
+HEADER_DATES = DATED_TABLES["salesorderheader"][1]
 # Small dimensions come first, so that the rows they drop never reach a shuffle.
 HEADER_IDS = {
     "territoryid": keys.TERRITORY,
@@ -52,7 +53,7 @@ def keyed_lines(lines: DataFrame, dimensions: Tables, how: How = "inner") -> Dat
     products = dimensions(keys.PRODUCT.table).groupBy(keys.PRODUCT.natural, keys.PRODUCT.surrogate)
     versions = products.agg(F.count("*").alias("product_versions"))
     with_offers = with_keys(lines, dimensions, how, specialofferid=keys.SPECIAL_OFFER)
-    return lookup(with_offers, versions, {"productid": keys.PRODUCT.natural}, how)
+    return lookup(with_offers, versions, {"productid": keys.PRODUCT.natural}, how, skewed=True)
 
 
 def large_orders(staged: Tables) -> HotKeys:

@@ -8,17 +8,24 @@ from salesmart.clock import CUTOVER_RUN, FIRST_DAILY_RUN, YEAR_END_RUN, RunClock
 from salesmart.functions.dates import wall_clock
 from salesmart.scratch import work_folder
 from salesmart.sources.extracts import Extracts
-from salesmart.sources.tables import TableStore
+from salesmart.sources.tables import Tables, TableStore
 from salesmart.warehouse import dimensions, facts
 from salesmart.warehouse.build import build_warehouse, compare_tables, measure_tables, merge_changed_orders
-from salesmart.warehouse.calendar import CALENDAR, covering_calendar
+from salesmart.warehouse.calendar import (
+    CALENDAR,
+    COVERAGE,
+    CalendarOptions,
+    covering_calendar,
+    fact_rows_per_year,
+    standard_calendar,
+)
 from salesmart.warehouse.models import WAREHOUSE_TABLES, StagingView
 
 
 def warehouse_initial_build(spark: SparkSession, source_dir: str, clock: RunClock = YEAR_END_RUN) -> DataFrame:
     """Build and test the whole warehouse from the current rows, open it to SQL, and measure each table."""
     warehouse = _new_warehouse(spark)
-    build_warehouse(Extracts(spark, source_dir).current, warehouse, clock, initial=True)
+    first_build(Extracts(spark, source_dir).current, warehouse, clock)
     warehouse.register_views()
     return measure_tables(warehouse.read)
 
@@ -28,12 +35,23 @@ def warehouse_daily_refresh(
 ) -> DataFrame:
     """Build the warehouse as of one run, refresh it as of a later one, and tell what the refresh changed."""
     source, warehouse = Extracts(spark, source_dir), _new_warehouse(spark)
-    build_warehouse(lambda name: source.state_on(name, first.data_date), warehouse, first, initial=True)
+    first_build(lambda name: source.state_on(name, first.data_date), warehouse, first)
     before = {name: warehouse.read(name) for name in WAREHOUSE_TABLES}
     build_warehouse(lambda name: source.state_on(name, clock.data_date), warehouse, clock)
     return compare_tables(before.__getitem__, warehouse.read)
 
 
+def warehouse_calendar_extension(spark: SparkSession, source_dir: str, clock: RunClock = YEAR_END_RUN) -> DataFrame:
+    """Extend a fixed calendar to all staged dates, and count by year what it lacked and what the facts regain."""
+    staged, warehouse = Extracts(spark, source_dir).current, _new_warehouse(spark)
+    first_build(staged, warehouse, clock)
+    before = fact_rows_per_year(warehouse.read, "fact_rows_before")
+    build_warehouse(staged, warehouse, clock, calendar=CalendarOptions(extend=True))
+    after = fact_rows_per_year(warehouse.read, "fact_rows_after")
+    key = before.columns[:-1]
+    return warehouse.read(COVERAGE).drop("extended").join(before, key, "left").join(after, key, "left").fillna(0)
+
+
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """A calendar of all years that orders are placed, due or shipped in, so that none is lost for its year."""
     headers = Extracts(spark, source_dir).raw(HEADERS.name)
@@ -158,6 +176,10 @@ def fact_order_incremental_merge(spark: SparkSession, source_dir: str, first: Ru
     return changes.select(*facts.LINE_KEY, "change_type", "order_date", "order_qty", "total_due")
 
 
+def first_build(staged: Tables, warehouse: TableStore, clock: RunClock) -> None:
+    build_warehouse(staged, warehouse, clock, initial=True, calendar=standard_calendar(warehouse.spark))
+
+
 def current_view(spark: SparkSession, source_dir: str, clock: RunClock = YEAR_END_RUN) -> StagingView:
     """The warehouse as the current rows of the extracts would build it."""
     return StagingView(spark, Extracts(spark, source_dir).current, clock)

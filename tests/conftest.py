@@ -80,8 +80,8 @@ def shop(spark, tmp_path):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    """A store that treats every file as large, so that changes rewrite only the files they touch."""
-    return TableStore(spark, str(tmp_path / "store"), small_file_bytes=0)
+    """A store that partitions even tiny tables."""
+    return TableStore(spark, str(tmp_path / "store"), partition_rows=20)
 
 
 @pytest.fixture

@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.catalog import CART, TABLES, TYPED_TABLES, Range
-from salesmart.clock import CUTOVER_DAY, CUTOVER_RUN, FIRST_DAILY_RUN, YEAR_END_RUN
+from salesmart.clock import CUTOVER_DAY, CUTOVER_RUN, FIRST_DAILY_RUN, ONE_DAY, YEAR_END_RUN, RunClock
 from salesmart.functions.dates import wall_clock
 from salesmart.ingest import carts
 from salesmart.ingest.jobs import seed_staging
-from salesmart.ingest.loads import backfill, load_day, load_full
+from salesmart.ingest.loads import LoadOptions, backfill, load_day, load_full
 from salesmart.ingest.manifest import MANIFEST
 from salesmart.ingest.records import conform
+from salesmart.ingest.retries import retry_outcomes
 from salesmart.ingest.sequences import append_with_ids
 from salesmart.ingest.staging import Staging, StillInUseError
 from salesmart.operators.upsert import BatchKeyError
@@ -99,9 +100,10 @@ def test_a_full_load_passes_rejections_down_and_can_be_repeated(shop, lake, stag
     shop.order(2, customerid=2)
     source = shop.extracts()
 
-    manifests = [rows(load_full(source, lake, staging, YEAR_END_RUN, formats=True)) for _ in range(2)]
+    manifests = [rows(load_full(source, lake, staging, YEAR_END_RUN, LoadOptions(formats=True))) for _ in range(2)]
     assert manifests[0] == manifests[1] == rows(staging.logs.read(MANIFEST))
-    assert {name: rows(staging.quarantine.read(name), "broken_rules") for name in staging.quarantine.names()} == {
+    quarantined = TABLES.keys() & staging.quarantine.names()
+    assert {name: rows(staging.quarantine.read(name), "broken_rules") for name in quarantined} == {
         "person": [(["length:title"],), (["required:firstname", "range:emailpromotion"],)],
         "salescustomer": [(["foreign_key:person"],)],
         "salespersonquotahistory": [(["unique_key"],), (["unique_key"],)],
@@ -178,17 +180,42 @@ def test_staging_refuses_a_batch_that_repeats_a_key(shop, staging):
     assert not staging.tables.exists("salesreason")
 
 
-def test_after_clustering_recent_changes_touch_one_file(shop, store, many_partitions):
-    for order in range(200):
-        shop.add("salesorderheader", salesorderid=order)
-    staging, headers = Staging(store, store, store), shop.extracts().current("salesorderheader")
-    staging.seed("salesorderheader", headers, wall_clock(CUTOVER_RUN.local_time))
-    before = staging.cluster("salesorderheader")
-    staging.upsert("salesorderheader", headers.where("salesorderid >= 190"), wall_clock(YEAR_END_RUN.local_time))
-    after = staging.read("salesorderheader")
-    assert len(before.inputFiles()) == 8
-    assert len(set(before.inputFiles()) - set(after.inputFiles())) == 1
-    assert rows(after) == rows(before)
+def test_loading_an_earlier_day_never_undoes_a_later_one(spark, shop, lake, staging):
+    second, third = date(2024, 9, 2), date(2024, 9, 3)
+    for day, status in ((DAY, 1), (second, 2), (third, 5)):
+        shop.add("salesorderheader", day, status=status)
+    shop.add("salesorderheader", CUTOVER_DAY, salesorderid=2, data_date=second)
+    source, unchecked = Extracts(spark, shop.extracts().folder, ["salesorderheader"]), LoadOptions("accept")
+
+    load_day(source, lake, staging, RunClock.closing(third), unchecked)
+    backfill(source, lake, staging, source.tables, second, second)
+    load_day(source, lake, staging, FIRST_DAILY_RUN, unchecked)
+    staged = staging.read_dated("salesorderheader")
+    assert rows(staged, "salesorderid", "status", "data_date") == [(1, 5, third), (2, 1, second)]
+
+
+def test_a_retry_releases_descendants_and_drops_overtaken_versions(spark, shop, lake, staging):
+    def load(day, **options):
+        changes = Extracts(spark, shop.extracts().folder, ORDER_TABLES, as_of=day, changed_after=day - ONE_DAY)
+        load_full(changes, lake, staging, RunClock.closing(day), LoadOptions(**options))
+
+    days = [date(2024, 9, n) for n in (1, 2, 3)]
+    seed_staging(shop.extracts(), staging, TYPED_TABLES, CUTOVER_DAY)
+    for order in (1, 2, 3):
+        shop.order(order, days[0], freight=-1)
+    shop.order(2, days[1], orderqty=7)
+    shop.add("salesorderheader", days[2], salesorderid=1)
+    load(days[0])
+    load(days[1])
+    for _ in range(2):
+        load(days[2], retry=True)
+        assert rows(retry_outcomes(staging), "outcome", "row_key") == [
+            *[("held", key) for key in ("3", "3-0")],
+            ("released", "1-0"),
+            *[("superseded", key) for key in ("1", "2", "2-0")],
+        ]
+        assert rows(staging.read("salesorderdetail"), "salesorderid", "orderqty") == [(1, 1), (2, 7)]
+        assert [rows(staging.quarantine.read(name), "salesorderid") for name in ORDER_TABLES] == [[(3,)], [(3,)]]
 
 
 def test_deleting_follows_cascades_and_respects_other_links(shop, staging):

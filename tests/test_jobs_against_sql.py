@@ -11,8 +11,10 @@ from salesmart.sql import statement
 from tests.support import assert_matches_sql
 
 STATED = {path.stem for path in Path(salesmart.__file__).parent.glob("*/sql/*.sql")}
-# These parse XML, estimate or learn. Other test modules hold them to brute force or to their error bounds.
+# These parse XML, load in steps, estimate or learn. Other modules hold them to brute force or to their error bounds.
 NOT_STATED = {
+    "quarantine_retry",
+    "staging_all_tables_run",
     "check_text_formats",
     "sales_by_income_band",
     "approx_distinct_customers",

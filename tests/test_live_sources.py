@@ -7,9 +7,9 @@ from decimal import Decimal
 
 import pytest
 
-from salesmart.clock import FIRST_DAILY_RUN, YEAR_END_RUN
+from salesmart.clock import CUTOVER_RUN, FIRST_DAILY_RUN, YEAR_END_RUN
 from salesmart.ingest import currency
-from salesmart.ingest.loads import load_day, load_full
+from salesmart.ingest.loads import LoadOptions, load_day, load_full
 from salesmart.operators.upsert import BatchKeyError
 from salesmart.sources import feed
 from salesmart.sources.database import Database
@@ -91,23 +91,55 @@ def test_loads_run_from_a_database_and_a_feed(database, lake, staging, tmp_path)
     database.execute("INSERT INTO reasons VALUES (1, 'a', 't', '2024-01-01 00:00:00')")
     database.execute("INSERT INTO reasons VALUES (2, 'b', 't', '2024-01-01 00:00:00')")
     (tmp_path / "feed.json").write_text('[{"currencycode": "AAA", "name": "märk"}]', encoding="utf-8")
-    source = LiveSource(database, {"salesreason": "reasons"}, YEAR_END_RUN, (tmp_path / "feed.json").as_uri())
+    source = LiveSource(database, {"salesreason": "reasons"}, CUTOVER_RUN, (tmp_path / "feed.json").as_uri())
 
-    load_full(source, lake, staging, YEAR_END_RUN)
+    load_full(source, lake, staging, CUTOVER_RUN)
     database.execute("UPDATE reasons SET name = 'new', modifieddate = '2024-09-01 08:00:00' WHERE salesreasonid = 2")
     assert rows(load_day(source, lake, staging, FIRST_DAILY_RUN), "table_name", "updated") == [("salesreason", 1)]
     assert rows(staging.read("salesreason"), "salesreasonid", "name") == [(1, "a"), (2, "new")]
-    assert rows(staging.read("currency"), "name", "modifieddate") == [("märk", YEAR_END_RUN.local_time)]
+    assert rows(staging.read("currency"), "name", "modifieddate") == [("märk", CUTOVER_RUN.local_time)]
+
+
+def test_a_database_may_rename_and_omit_columns(database, lake, staging):
+    database.execute('CREATE TABLE lands (id INT, name CLOB, countryregioncode CLOB, "group" CLOB, rowguid CLOB)')
+    database.execute("INSERT INTO lands VALUES (1, 'North', 'NO', 'Europe', 'some-id')")
+    options = LoadOptions(columns={"salesterritory": {"territoryid": "id", "territorygroup": "group"}})
+    load_full(LiveSource(database, {"salesterritory": "lands"}, YEAR_END_RUN), lake, staging, YEAR_END_RUN, options)
+    staged = rows(staging.read("salesterritory"), "territoryid", "territorygroup", "salesytd", "modifieddate")
+    assert staged == [(1, "Europe", 0, YEAR_END_RUN.local_time)]
+
+
+def test_a_feed_outage_is_landed_quarantined_and_reported(database, lake, staging, tmp_path):
+    # A made-up error response.
+    error = '{"error":"rate limit"}'
+    (tmp_path / "feed.json").write_text(error)
+    source = LiveSource(database, {}, YEAR_END_RUN, (tmp_path / "feed.json").as_uri())
+    manifest = rows(load_full(source, lake, staging, YEAR_END_RUN), "table_name", "status", "bad_rows")
+    assert manifest == [("currency", "skipped", 0), (currency.ENTRIES, "unreadable", 1)]
+    assert rows(staging.quarantine.read(currency.ENTRIES), "text") == [(error,)]
+    assert len(lake.batches(currency.RESPONSES)) == 1
+
+
+def test_numbers_keep_their_spelling_and_nothing_may_follow_the_list(table):
+    # Made-up responses, the last five broken on purpose.
+    numbers = ["12345678.5", "0.0001", "1.50", "-1e3", "1E+400", "9" * 40]
+    sound = '[{"currencycode":"AAA","name":"x"}]'
+    payloads = [f'[{{"note":"a \\" 7","rates":[1,-2],"currencycode":-0,"name":{number}}}]' for number in numbers]
+    payloads += [f'{sound},"error":"truncated"', f'{sound},"entries":{sound}', f'{sound},"seal":"x"}} tail']
+    payloads += ['[{"currencycode":"AAA","name":01}]', '[{"currencycode":"AAA","name":"x",1:2}]']
+    entries = feed.entries(table(feed.RESPONSE_SCHEMA, *[(n, MIDNIGHT, text) for n, text in enumerate(payloads)]))
+    expected = [("-0", number, None) for number in numbers] + [(None, None, "unreadable")] * 5
+    assert [row[1:] for row in rows(entries, "fetch_id", "currencycode", "name", "fault")] == expected
 
 
 def test_a_response_is_fetched_once_per_run(lake, table, tmp_path):
     served = tmp_path / "feed.json"
     requests = table(feed.REQUEST_SCHEMA, (1, MIDNIGHT, served.as_uri()))
     with pytest.raises(Exception, match="No such file"):
-        currency.land_responses(requests, lake, YEAR_END_RUN)
+        currency.land_responses(feed.fetch(requests), lake, YEAR_END_RUN)
     for text in ("[\n]", "changed"):
         served.write_text(text)
-        assert rows(currency.land_responses(requests, lake, YEAR_END_RUN)) == [(1, MIDNIGHT, "[\n]")]
+        assert rows(currency.land_responses(feed.fetch(requests), lake, YEAR_END_RUN)) == [(1, MIDNIGHT, "[\n]")]
 
 
 def test_unusable_payloads_and_entries_are_quarantined(lake, staging, table):

@@ -7,11 +7,15 @@ from pathlib import Path
 import pytest
 
 from salesmart import cli
-from salesmart.clock import CUTOVER_RUN
+from salesmart.clock import CUTOVER_RUN, RunClock
+from salesmart.ingest.loads import LoadOptions
+from salesmart.ingest.staging import Staging
 from salesmart.plans import run as runs
 from salesmart.sources.tables import TableStore
 from salesmart.warehouse.models import WAREHOUSE_TABLES
-from tests.support import rows
+from tests.support import rows, unreadable
+
+FILE = "_metadata.file_path"
 
 
 def test_a_shop_through_a_stopped_first_run_and_three_daily_ones(spark, shop, tmp_path, monkeypatch):
@@ -36,7 +40,7 @@ def test_a_shop_through_a_stopped_first_run_and_three_daily_ones(spark, shop, tm
     landed = set(Path(root).rglob("*.csv"))
     assert run("full", "2024-08-31") == 0
     assert set(Path(root).rglob("*.csv")) == landed
-    assert set(warehouse.names()) == {*WAREHOUSE_TABLES, "test_results"}
+    assert set(warehouse.names()) == {*WAREHOUSE_TABLES, "test_results", "calendar_coverage"}
     assert (len(reports.names()), units_sold()) == (4, [(1,)])
     calendar_files = warehouse.read("dim_date").inputFiles()
 
@@ -54,6 +58,33 @@ def test_a_shop_through_a_stopped_first_run_and_three_daily_ones(spark, shop, tm
     assert set(rows(warehouse.read("fact_order"), "updated_at")) == {(datetime(2024, 9, 2),)}
 
 
+def test_the_calendar_grows_with_the_orders_in_both_modes(spark, shop, tmp_path):
+    folders, months = runs.Folders.under(str(tmp_path / "root")), []
+    for order, (mode, day) in enumerate([("full", datetime(2026, 3, 5)), ("daily", datetime(2027, 1, 1))]):
+        shop.order(order, day.date(), orderdate=day, duedate=day, shipdate=day)
+        result = runs.run(spark, shop.extracts(), mode, RunClock.closing(day.date()), folders)
+        months.append((day.year, day.month))
+        assert rows(result.reports["monthly_sales_growth"], "year_actual", "month_actual") == months
+        assert result.outside_calendar.isEmpty()
+
+
+def test_a_daily_load_leaves_other_partitions_unopened(spark, shop, tmp_path):
+    folders, day = runs.Folders.under(str(tmp_path / "root"), partition_rows=20), date(2024, 9, 1)
+    for order in range(100):
+        shop.order(order)
+    runs.ingest(spark, shop.extracts(), "full", CUTOVER_RUN, folders)
+    staging, names = Staging.at(spark, folders.staging), ("salesorderheader", "salesorderdetail")
+    older = {file for name in names for (file,) in rows(staging.read(name).where("salesorderid < 80"), FILE)}
+    assert len(older) >= 16
+
+    for order in (99, 100):
+        shop.order(order, day, status=5)
+    with unreadable(older):
+        manifest = runs.ingest(spark, shop.extracts(), "daily", RunClock.closing(day), folders)
+    assert rows(manifest.where("status = 'success'"), "inserted", "updated", "table_rows") == [(1, 1, 101)] * 2
+    assert older < {file for name in names for (file,) in rows(staging.read(name), FILE)}
+
+
 def test_a_daily_run_needs_a_warehouse(spark, shop, tmp_path):
     with pytest.raises(LookupError, match="full run"):
         runs.run(spark, shop.extracts(), "daily", CUTOVER_RUN, runs.Folders.under(str(tmp_path)))
@@ -63,16 +94,20 @@ def test_a_connection_file_selects_the_live_source(spark, tmp_path, monkeypatch)
     # The address and the password are made up for the test, and nothing connects to them.
     settings = {"url": "jdbc:none", "properties": {"password": "made-up"}, "feed_url": "file:///none"}
     (tmp_path / "source.json").write_text(json.dumps(settings | {"tables": {"employee": "hr.staff", "person": "p"}}))
+    columns = {"salesterritory": {"territorygroup": "group"}}
+    (tmp_path / "columns.json").write_text(json.dumps(columns))
+    files = ["--connection", str(tmp_path / "source.json"), "--columns", str(tmp_path / "columns.json")]
 
     def inspect(spark, source, mode, clock, folders, **options):
         assert source.tables == ("person", "employee", "currency")
         assert "made-up" not in repr(source)
         assert not options["all_product_versions"]
+        assert options["options"] == LoadOptions("accept", formats=True, carts=False, columns=columns)
         raise OSError("stopped for the test")
 
     monkeypatch.setattr(cli, "run", inspect)
     with pytest.raises(OSError, match="stopped"):
-        cli.main(["run", "full", "--connection", str(tmp_path / "source.json"), "--root", "unused", "--open-versions"])
+        cli.main([*"run full --root unused --open-versions --formats --no-carts --bad-rows accept".split(), *files])
 
 
 def test_a_single_job_runs_by_name(spark, small_extracts, tmp_path, capsys):

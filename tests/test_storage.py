@@ -2,8 +2,9 @@
 
 import csv
 import itertools
+import random
 import threading
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from salesmart.concurrency import for_each
 from salesmart.operators.upsert import upsert
 from salesmart.scratch import materialize, temporary_folder, work_folder
-from salesmart.sources.receipts import Receipts
+from salesmart.sources.receipts import Receipts, find_paths
 from tests.awkward import TEXTS
-from tests.support import rows
+from tests.support import in_order, rows, unreadable
 
 
 def crash(*arguments):
@@ -27,7 +28,6 @@ def test_a_table_can_be_rebuilt_from_itself_and_old_readers_go_on(store, table):
     first = store.replace("t", table("n int", (1,)))
     assert rows(store.replace("t", first.withColumn("n", F.col("n") + 1))) == [(2,)]
     assert rows(first) == [(1,)]
-    assert {Path(path).name for path in store.unused_files("t")} == {Path(path).name for path in first.inputFiles()}
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(store, spark):
@@ -44,12 +44,43 @@ def test_a_named_batch_is_written_once(store, table):
     assert rows(store.read("t")) == [("b-1",), ("b-11",)]
 
 
-def test_a_change_rewrites_only_the_files_it_touches(store, spark, table):
-    before = store.replace("t", spark.range(0, 40, numPartitions=4).withColumn("v", F.lit("old")))
-    batch = table("id bigint, v string", (3, "new"), (99, "new"))
-    after = store.revise("t", batch.select("id"), lambda stored: upsert(stored, batch, ["id"]))
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 3
-    assert rows(after) == [(n, "new" if n in (3, 99) else "old") for n in (*range(40), 99)]
+def test_a_write_that_stops_before_its_receipt_does_not_count_for_its_batch(store, table):
+    pointer = Path(store.root, "t/_receipts/labels/stopped/1")
+    pointer.parent.mkdir(parents=True)
+    pointer.touch()
+    assert not store.has_batch("t", "stopped")
+    store.append("t", table("n int", (1,)), "other")
+    assert not store.has_batch("t", "stopped")
+
+
+def test_a_change_opens_only_the_partitions_it_touches(store, spark, table):
+    first = spark.range(0, 100, numPartitions=4).withColumn("v", F.lit("old"))
+    store.replace_matching("t", first.select("id"), first)
+    before, batch = store.read("t"), table("id bigint, v string", (3, "new"), (999, "new"))
+    touched = set(store.read("t", near=batch).inputFiles())
+    assert len(touched) == 2 and len(before.inputFiles()) == 10
+    with unreadable(set(before.inputFiles()) - touched):
+        store.revise("t", batch.select("id"), lambda stored: upsert(stored, batch, ["id"]))
+        assert store.size("t") == 101
+    assert set(before.inputFiles()) - set(store.read("t").inputFiles()) == touched
+    assert rows(store.read("t")) == [(n, "new" if n in (3, 999) else "old") for n in (*range(100), 999)]
+    assert rows(before) == rows(first)
+
+
+@pytest.mark.parametrize(
+    ("kind", "key"),
+    [("bigint", lambda n: (n - 40) * 2**57), ("date", lambda n: date(2024, 1, 1) + timedelta(n)), ("string", str)],
+)
+def test_partitions_split_as_a_table_grows_and_lose_no_row(store, table, kind, key):
+    chance, expected = random.Random(0), {None: 0}
+    store.replace("t", table(f"k {kind}, v int", (None, 0)))
+    for step in (1, 2, 3, 0):
+        batch = {key(n): step for n in chance.sample(range(80), 15 * step)}
+        rows_of_batch = table(f"k {kind}, v int", *batch.items())
+        store.replace_matching("t", rows_of_batch.select("k"), rows_of_batch)
+        expected |= batch
+    assert rows(store.read("t")) == in_order(expected.items()) and store.size("t") == len(expected)
+    assert max(size for _, size in rows(store.read("t").groupBy("_metadata.file_path").count())) <= 20
 
 
 def test_tables_are_found_by_name(store, spark):
@@ -140,7 +171,7 @@ def test_a_temporary_folder_takes_only_its_own_files_with_it(spark):
     kept = materialize(spark.range(2))
     with temporary_folder(spark, "test") as folder:
         assert materialize(spark.range(3), folder).count() == 3
-    assert Receipts(spark, folder).sizes("*") == {}
+    assert find_paths(spark, folder, "*") == []
     assert kept.count() == 2
 
 

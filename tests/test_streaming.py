@@ -1,6 +1,6 @@
 """Streams must end the same whatever the batch cuts, restarts and replays."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from salesmart.sql import statement
 from salesmart.streaming.loads import CartIngest, ProductHistory, StagedLines
 from salesmart.streaming.monitors import ChangeCounts, MonthlySales, OrphanLineAlerts
 from salesmart.warehouse.jobs import current_view
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, rows, unreadable
 
 # Each job, the SQL for its result, and whether it needs its days in order.
 JOBS = [
@@ -38,7 +38,7 @@ def test_a_crash_inside_a_batch_changes_nothing(
     def restarted():
         extra = [current_view(spark, awkward_extracts).keys] if kind is MonthlySales else []
         job = kind(spark, str(tmp_path / "inbox"), str(tmp_path / "job"), *extra)
-        job.store = TableStore(spark, job.store.root, small_file_bytes=0)
+        job.store = TableStore(spark, job.store.root, partition_rows=60)
         return job
 
     job = restarted()
@@ -80,3 +80,25 @@ def test_an_alert_waits_for_the_deadline_and_is_never_taken_back(spark, shop, tm
     assert alerts_after(5) == alerts_after(6) == [(2, date(2024, 9, 1))]
     job.finish()
     assert rows(job.result(), "salesorderid") == [(2,), (3,)]
+
+
+@pytest.mark.parametrize("kind", [StagedLines, MonthlySales, ChangeCounts, OrphanLineAlerts])
+def test_a_batch_of_one_order_reads_only_its_own_partitions(spark, shop, tmp_path, kind):
+    last_day = date(2024, 9, 1)
+    for order in range(1, 41):
+        shop.order(order, last_day - timedelta(41 - order), totaldue=1)
+    shop.order(40, last_day, orderdate=datetime(2024, 2, 1), totaldue=None)
+    source = shop.extracts()
+    extra = [current_view(spark, source.folder).keys] if kind is MonthlySales else []
+    job = kind(spark, str(tmp_path / "inbox"), str(tmp_path / "job"), *extra)
+    job.store = TableStore(spark, job.store.root, partition_rows=20)
+
+    def apply(days, batch):
+        job.apply({name: source.raw(name).where(days).select(given.names) for name, given in job.inputs.items()}, batch)
+
+    apply(F.col("data_date") < last_day, "history")
+    oldest = [file for name in job.store.names() for file in job.store.read(name).inputFiles() if "keys_from=-" in file]
+    with unreadable(oldest):
+        apply(F.col("data_date") == last_day, "one-order")
+    if kind is MonthlySales:
+        assert rows(job.result()) == [(2024, 1, 39, 39, 39), (2024, 2, 1, 1, None)]

@@ -9,6 +9,7 @@ from salesmart.reports import sales
 from salesmart.sources.extracts import Extracts
 from salesmart.warehouse import facts
 from salesmart.warehouse.build import merge_changed_orders, open_versions
+from salesmart.warehouse.calendar import CALENDAR, COVERAGE, CalendarOptions, update_calendar, write_seed
 from salesmart.warehouse.dimensions import product_from_deliveries
 from salesmart.warehouse.models import MODELS, WAREHOUSE_TABLES, StagingView
 from tests.support import rows
@@ -108,3 +109,14 @@ def test_merging_changed_orders_equals_a_rebuild(spark, awkward_extracts, store)
     assert set(rows(changes, "change_type")) == {("insert",), ("update",), ("delete",)}
     assert merge_changed_orders(now.staged, now.keys, store, orders, YEAR_END_RUN).isEmpty()
     assert rows(store.read("fact_order")) == rows(now.table("fact_order"))
+
+
+def test_a_calendar_from_a_file_stays_fixed_and_its_gaps_are_counted(spark, shop, store):
+    shop.order(1, shipdate=datetime(2026, 3, 5, 9))
+    staged, january = shop.extracts().current, write_seed(spark, date(2024, 1, 1), date(2024, 1, 31))
+    steps = [(CalendarOptions(january), 31), (CalendarOptions(), 31), (CalendarOptions(extend=True), 31 + 365)]
+    for step, (options, days) in enumerate(steps):
+        update_calendar(staged, store, options, initial=not step)
+        assert store.size(CALENDAR) == days
+        gaps = rows(store.read(COVERAGE).where("uncovered_rows > 0"))
+        assert gaps == [("salesorderheader", "shipdate", 2026, 1, 1, bool(options.extend))]
