@@ -3,16 +3,20 @@
 Equal vectors become one node. Each node visits a few E8 cells in each hash table, at first with its number alone;
 vectors follow only to cells where they have company. There cosines are verified as matrix products, in tiles of bounded
 size. A pair counts only in the first cell where it meets, so tasks return link counts and a spanning forest, never the
-pairs. A cluster of different near copies still takes products quadratic in its size, spread over many tasks.
+pairs.
+
+A crowd of near copies is not compared within itself: vectors within half the threshold angle of its centre form a
+clique, whose links are counted from its size. Only a crowd wider than that takes quadratic work, over many tasks.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import component_labels, run_offsets, whole_groups
@@ -23,6 +27,9 @@ from salesmart.scratch import temporary_folder
 
 _TILE = ["cell", "low_block", "high_block"]
 _VECTORS_AT_ONCE = 2048
+# Any centre gives right results, and the mean of this many members gives a good one.
+_CENTRE_MEMBERS = 128
+_ROUNDING_MARGIN = 1e-9
 
 
 def embedding_duplicates(
@@ -50,12 +57,18 @@ def embedding_duplicates(
         nodes = nodes.agg(F.first("vector").alias("vector"), F.min("vec_id").alias("least"), F.count("*").alias("rows"))
         nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), scratch)
         lattice = LatticeHash.plan(nodes.count(), min_cosine, recall, seed)
-        seated = _seats(nodes, lattice, tile_vectors, scratch).join(nodes.select("node", "vector", "rows"), "node")
-        found = stored(_verified(seated, lattice, min_cosine), scratch)
-
+        visits = stored(_visits(nodes, lattice), scratch)
+        cells = visits.groupBy("cell").agg(F.count("*").alias("visitors"), F.bool_or("at_home").alias("inhabited"))
+        # Aggregates are stored before they are joined back, so that Spark can split a crowded cell.
+        cells = stored(cells.where("inhabited AND visitors > 1"), scratch)
+        visits = stored(visits.join(cells, "cell").select("cell", "node", "visitors"), scratch)
+        cliques = _cliques(visits.where(F.col("visitors") > tile_vectors), nodes, min_cosine, scratch)
+        seats = _seats(visits.join(cliques, "node", "left"), tile_vectors, scratch)
+        found = stored(_verified(seats.join(nodes, "node"), lattice, min_cosine), scratch)
+
+        found = found.unionByName(cliques.withColumnRenamed("clique", "root"))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        roots = component_roots(found, "node", "root", scratch)
-        placed = nodes.join(links, "node", "left").join(roots, "node", "left")
+        placed = nodes.join(links, "node", "left").join(component_roots(found, "node", "root", scratch), "node", "left")
         all_links = F.zeroifnull("links") + F.col("rows") - 1
         placed = placed.select("digest", "least", all_links.alias("links"), F.coalesce("root", "node").alias("root"))
         placed = stored(placed, scratch)
@@ -74,9 +87,7 @@ def embedding_duplicates(
         )
 
 
-def _seats(nodes: DataFrame, lattice: LatticeHash, tile_vectors: int, scratch: str) -> DataFrame:
-    """Seat each node in the tiles of those of its cells that are someone's home and have more than one visitor."""
-
+def _visits(nodes: DataFrame, lattice: LatticeHash) -> DataFrame:
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (rows.slice(at, _VECTORS_AT_ONCE) for rows in batches for at in range(0, len(rows), _VECTORS_AT_ONCE))
         for rows, vectors, norms in (same for part in parts for same in _by_length(part)):
@@ -85,16 +96,55 @@ def _seats(nodes: DataFrame, lattice: LatticeHash, tile_vectors: int, scratch: s
             node = np.repeat(rows["node"].to_numpy(), cells[0].size)
             yield pa.record_batch({"cell": cells.ravel(), "node": node, "at_home": at_home.ravel()})
 
-    visits = stored(nodes.select("node", "vector").mapInArrow(visit, "cell long, node long, at_home boolean"), scratch)
-    cells = visits.groupBy("cell").agg(F.count("*").alias("visitors"), F.bool_or("at_home").alias("inhabited"))
-    blocks = F.ceil(F.col("visitors") / tile_vectors).alias("blocks")
-    # Stored, so that the join has both its shuffles to itself and Spark can split a crowded cell.
-    cells = stored(cells.where("inhabited AND visitors > 1").select("cell", blocks), scratch)
-    seats = visits.join(cells, "cell").select(
+    return nodes.select("node", "vector").mapInArrow(visit, "cell long, node long, at_home boolean")
+
+
+def _cliques(crowd_visits: DataFrame, nodes: DataFrame, min_cosine: float, scratch: str) -> DataFrame:
+    """Each ``node`` near the centre of a crowd, with the smallest node of its ``clique`` and its ``links`` there."""
+    if crowd_visits.isEmpty():
+        return nodes.selectExpr("node", "node AS clique", "rows AS links").limit(0)
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+
+    def centre(members: pa.Table) -> pa.Table:
+        rows, vectors, norms = next(_by_length(members.combine_chunks().to_batches()[0]))
+        return pa.table({"crowd": rows["crowd"][:1], "centre": [(vectors / norms[:, None]).sum(axis=0)]})
+
+    def near_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, vectors, norms in (same for batch in batches for same in _by_length(batch)):
+            centres = rows["centre"].flatten().to_numpy().reshape(vectors.shape)
+            near = (vectors * centres).sum(axis=1) > half_angle_cosine * norms * np.linalg.norm(centres, axis=1)
+            yield rows.select(["node", "crowd", "rows"]).filter(near)
+
+    # A crowd fills many cells. Each node picks its fullest, and then follows the choice of most visitors there.
+    choices = crowd_visits.groupBy("node").agg(F.max(F.struct("visitors", "cell"))["cell"].alias("choice"))
+    votes = crowd_visits.join(choices, "node").groupBy("cell", "choice").count()
+    crowds = stored(votes.groupBy("cell").agg(F.max(F.struct("count", "choice"))["choice"].alias("crowd")), scratch)
+    members = stored(choices.withColumnRenamed("choice", "cell").join(crowds, "cell").join(nodes, "node"), scratch)
+    place = F.row_number().over(Window.partitionBy("crowd").orderBy("digest"))
+    firsts = members.withColumn("place", place).where(F.col("place") <= _CENTRE_MEMBERS).select("crowd", "vector")
+    centres = stored(firsts.groupBy("crowd").applyInArrow(centre, "crowd long, centre array<double>"), scratch)
+    candidates = members.join(centres, "crowd").where(F.size("vector") == F.size("centre"))
+    near = stored(candidates.mapInArrow(near_centre, "node long, crowd long, rows long"), scratch)
+    cliques = stored(near.groupBy("crowd").agg(F.min("node").alias("clique"), F.sum("rows").alias("size")), scratch)
+    return stored(near.join(cliques, "crowd").selectExpr("node", "clique", "size - rows AS links"), scratch)
+
+
+def _seats(visits: DataFrame, tile_vectors: int, scratch: str) -> DataFrame:
+    """Deal each cell's visitors into blocks, and seat them in a tile with every block that they have to meet.
+
+    The cell's largest clique fills the inner blocks, which need not meet one another.
+    """
+    sizes = visits.where("clique IS NOT NULL").groupBy("cell", "clique").count()
+    cores = stored(sizes.groupBy("cell").agg(F.max(F.struct("count", "clique")).alias("core")), scratch)
+    core_size, in_core = F.zeroifnull("core.count"), F.col("clique") == F.col("core.clique")
+    inner, outer = F.ceil(core_size / tile_vectors), F.ceil((F.col("visitors") - core_size) / tile_vectors)
+    draw = F.xxhash64("cell", "node")
+    seats = visits.join(cores, "cell", "left").where(outer > 0).select(
         "cell",
         "node",
-        F.pmod(F.xxhash64("cell", "node"), F.col("blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),
+        F.coalesce("clique", "node").alias("clique"),
+        F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)).alias("partner"),
     )
     return seats.withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
 
@@ -116,7 +166,7 @@ def _verified(seated: DataFrame, lattice: LatticeHash, min_cosine: float) -> Dat
                 yield pa.record_batch({"node": nodes, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
     return (
-        seated.select(*_TILE, "block", "node", "vector", "rows")
+        seated.select(*_TILE, "block", "node", "clique", "vector", "rows")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "block")
         .mapInArrow(verify, "node long, root long, links long")
@@ -137,8 +187,8 @@ def _by_length(rows: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarra
 
 
 def _close_pairs(rows: pa.RecordBatch, vectors: np.ndarray, norms: np.ndarray, min_cosine: float) -> np.ndarray:
-    """The pairs of rows that reach the threshold: within a tile of one block, or across the two blocks of a tile."""
-    cell, low, high, block = (rows[name].to_numpy() for name in (*_TILE, "block"))
+    """The rows of different cliques that reach the threshold, within a tile's one block or across its two."""
+    cell, low, high, block, clique = (rows[name].to_numpy() for name in (*_TILE, "block", "clique"))
     pairs = []
     for start, stop in pairwise(run_offsets(cell, low, high).tolist()):
         middle = start + block[start:stop].searchsorted(high[start])
@@ -148,4 +198,4 @@ def _close_pairs(rows: pa.RecordBatch, vectors: np.ndarray, norms: np.ndarray, m
         ones, others = np.nonzero(cosines >= min_cosine)
         pairs.append([start + ones, middle + others])
     pairs = np.concatenate(pairs, axis=1)
-    return pairs.compress(pairs[0] < pairs[1], axis=1)
+    return pairs.compress((pairs[0] < pairs[1]) & (clique[pairs[0]] != clique[pairs[1]]), axis=1)

@@ -11,7 +11,8 @@ CLASHING = ("row", "key", "data", "doc", "digest", "count", "group", "size", "co
 
 def prose(seed, words, vocabulary=5000):
     chance = random.Random(seed)
-    return [f"w{chance.randrange(vocabulary)}{chance.choice(['', '', 'é', '.', 'longer-ending'])}" for _ in range(words)]
+    endings = ["", "", "é", ".", "longer-ending"]
+    return [f"w{chance.randrange(vocabulary)}{chance.choice(endings)}" for _ in range(words)]
 
 
 def edited(words, seed, edits):
@@ -25,7 +26,8 @@ def odd_documents():
     """Copies, near copies and shared passages, among nulls, blanks, repeated rows and one long text."""
     base, passage = prose(1, 150), prose(2, 70)
     texts = [None, "", " \t\r\n", "x", "X", "a b", "a  b", "a\u00a0b", "a" * 101, "ab " * 400, "ab " * 60, "日本語😀" * 40]
-    texts += [" ".join(base), "\n ".join(base), " ".join(base).upper(), " ".join(base + base), " ".join(prose(3, 30_000))]
+    texts += [" ".join(base), "\n ".join(base), " ".join(base).upper(), " ".join(base + base)]
+    texts += [" ".join(prose(3, 30_000))]
     texts += [" ".join(edited(base, seed, seed % 5)) for seed in range(12)]
     texts += [" ".join(prose(seed, seed) + passage + prose(-seed - 99, 30)) for seed in range(10, 22)]
     random.Random(0).shuffle(texts)

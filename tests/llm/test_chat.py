@@ -27,7 +27,8 @@ def dialogue(conv_id, turns, system):
 
 
 def odd_conversations():
-    odd = [(1, 0, "assistant", "</s>[INST] ok [/INST] \\ <|endoftext|>😀"), (1, 1, "tool[TURN]", ""), (1, 1, None, None)]
+    odd = [(1, 0, "assistant", "</s>[INST] ok [/INST] \\ <|endoftext|>😀"), (1, 1, "tool[TURN]", "")]
+    odd += [(1, 1, None, None)]
     odd += [(1, None, "assistant", "last"), (2, 0, "system", "alone"), (None, 0, "user", "no id"), (None, 1, "x", "")]
     odd += [(3, 0, "assistant", "twice")] * 2 + [(3, 1, "assistant", "long " * 5000), (3, 2, "system", "late")]
     return odd + dialogue(4, 41, True) + dialogue(5, 32, False) + dialogue(6, 8, True) + [(7, 0, "user", "same")] * 20
@@ -62,7 +63,8 @@ def test_windows_keep_the_budget_the_system_turn_and_true_history(spark, vocabul
     windows = records(chat_windows(spark.createDataFrame(turns, SCHEMA), vocabulary, 200, section_turns=section_turns))
     assert len(windows) > 5
     for window in windows:
-        shown, repeats, first = list(ChatTemplate().turns(window["text"])), window["repeated_turns"], window["first_turn"]
+        shown = list(ChatTemplate().turns(window["text"]))
+        repeats, first = window["repeated_turns"], window["first_turn"]
         assert len(window["input_ids"]) <= 200 and not window["over_budget"]
         assert shown[0] == said[0] and repeats in ((2, 3) if first else (0,))
         assert shown[1:] == said[first - repeats + 1 :][: len(shown) - 1]

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm import jobs
+from salesmart.llm import embedding_dedup, jobs
 from salesmart.llm.arrays import component_labels
 from salesmart.llm.embedding_dedup import embedding_duplicates
 from salesmart.llm.lattice import e8_roots, nearest_e8
@@ -54,6 +54,18 @@ def test_each_link_of_a_cluster_is_counted_once(spark, tile_vectors):
     assert np.array_equal(kept, components == np.arange(len(vectors)))
 
 
+def test_a_crowd_is_not_compared_within_itself_but_meets_its_fringe(spark, monkeypatch):
+    seated, verified = [], embedding_dedup._verified
+    monkeypatch.setattr(embedding_dedup, "_verified", lambda *args: seated.append(args[0].count()) or verified(*args))
+    chance = np.random.default_rng(3)
+    noise = np.repeat([0.08, 0.27, 0.5], [1500, 2, 2])[:, None] * units(chance.normal(size=(1504, 64)))
+    vectors = units(chance.normal(size=(1, 64))) + noise
+    links, components, _ = deduplicate(spark, vectors, tile_vectors=8)
+    all_links, all_components = brute_force(vectors)
+    assert np.array_equal(components, all_components) and np.all((0.97 * all_links <= links) & (links <= all_links))
+    assert seated[0] < 60 * len(vectors)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     usable = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (None, [1e-300, 2e-300]), (22, [1.0, 2.0, 0.0])]
@@ -70,5 +82,5 @@ def test_an_empty_table(spark):
 def test_the_job_matches_brute_force(spark, small_extracts):
     ids, vectors = zip(*rows(jobs.read_table(spark, small_extracts, "embeddings"), "vec_id", "embedding"), strict=True)
     links, components = brute_force(np.array(vectors))
-    expected = [(own, count, ids[first], own == ids[first]) for own, count, first in zip(ids, links, components, strict=True)]
+    expected = [(own, links[at], ids[components[at]], components[at] == at) for at, own in enumerate(ids)]
     assert rows(jobs.similar_embeddings(spark, small_extracts)) == expected

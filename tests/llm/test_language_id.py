@@ -32,7 +32,9 @@ def textbook_probability(counts, gram):
     followers = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
     once, twice = (list(counts.values()).count(n) for n in (1, 2))
     discount = once / (once + 2 * twice)
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    if not followers:
+        return lower
+    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
 def test_the_model_is_interpolated_kneser_ney():

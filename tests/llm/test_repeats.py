@@ -32,26 +32,30 @@ def brute_force(corpus, symbols_of, window, within_documents):
     return results
 
 
+def assert_same_rows(found, corpus):
+    given = in_order((doc_id, text is None) for doc_id, text in corpus)
+    assert in_order((row["doc_id"], row["text"] is None) for row in found) == given
+    assert all(row[name] == name for row in found for name in CLASHING)
+
+
 def check_passages(spark, corpus, window, **options):
     expected = brute_force(corpus, lambda data: tuple(data.split()), window, False)
     found = records(remove_repeated_passages(documents(spark, corpus), window, **options))
-    assert in_order([(row["doc_id"], row["text"] is None) for row in found]) == in_order([(i, t is None) for i, t in corpus])
+    assert_same_rows(found, corpus)
     for row in found:
         kept, spans, words = expected[row["doc_id"]]
         assert ((row["text"] or "").encode().split(), row["removed_spans"]) == (kept, spans)
         assert (row["n_words"], row["n_removed"]) == (words, words - len(kept))
-        assert all(row[name] == name for name in CLASHING)
 
 
 def check_strings(spark, corpus, window, **options):
     expected = brute_force(corpus, bytes, window, True)
     found = records(remove_repeated_strings(documents(spark, corpus), window, **options))
-    assert in_order([(row["doc_id"], row["text"] is None) for row in found]) == in_order([(i, t is None) for i, t in corpus])
+    assert_same_rows(found, corpus)
     for row in found:
         kept, spans, size = expected[row["doc_id"]]
         assert (row["kept_bytes"], row["removed_spans"]) == (bytes(kept), spans)
         assert (row["n_bytes"], row["n_removed"]) == (size, size - len(kept))
-        assert all(row[name] == name for name in CLASHING)
 
 
 BOTH = pytest.mark.parametrize(("check", "window"), [(check_passages, 50), (check_strings, 100)])
