@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,8 @@ _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 _COPIES_PER_TASK = 65_536
+_SIEVE_WORDS = 1 << 20
+_KEYS_PER_WORD = 4
 
 
 def text_or_empty() -> Column:
@@ -52,6 +54,22 @@ def unboxed(rows: DataFrame, /, **results: Column) -> DataFrame:
     return rows.select(*(columns | {name: value.alias(name) for name, value in results.items()}).values())
 
 
+def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, where they lie, into those that may match one of the stored ``keys`` and those that cannot.
+
+    Only the first kind then has to be shuffled for a join. The sieve is a bitmap of hashes, broadcast as at most a
+    million words. Keys that would fill most of it let every row through.
+    """
+    count = keys.count()
+    if count > 64 * _SIEVE_WORDS:
+        return rows, rows.limit(0)
+    place = F.pmod(F.xxhash64(*on), F.lit(64 * min(_SIEVE_WORDS, count // _KEYS_PER_WORD + 1))).cast("int")
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    bitmap = F.broadcast(keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
 def rows_with_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """One row for each document whose ``document_key`` is a ``key`` of ``keys``. The texts are shuffled once."""
     one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string")))

@@ -38,7 +38,7 @@ from salesmart.llm.arrays import (
     struct_array,
     whole_groups,
 )
-from salesmart.llm.frames import boxed, stored, text_bytes, use_small_batches
+from salesmart.llm.frames import boxed, sieve, stored, text_bytes, use_small_batches
 from salesmart.scratch import temporary_folder
 
 SPANS_TYPE = "array<struct<start: int, stop: int>>"
@@ -108,7 +108,9 @@ def with_repeats(documents: DataFrame, finder: RepeatFinder) -> DataFrame:
         found = reduce(DataFrame.unionByName, settled)
         repeats = stored(found.groupBy(*identity).agg(F.collect_list(span).alias("repeats")))
     data = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
-    return boxed(documents, **identity).join(repeats, list(identity), "left").withColumn("data", data)
+    touched, clean = sieve(boxed(documents, **identity), repeats, list(identity))
+    rows = touched.join(repeats, list(identity), "left").unionByName(clean, allowMissingColumns=True)
+    return rows.withColumn("data", data)
 
 
 def merged_spans(repeats: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
@@ -147,7 +149,7 @@ def _search(pieces: DataFrame, finder: RepeatFinder, attempt: int, scratch: str)
     orders = wanted.join(stored(crowded, scratch), "owner", "left")
     orders = orders.groupBy("doc", "piece").agg(F.collect_list(order).alias("orders"))
     # Repeated rows are reduced to one in each task, and the join reuses this shuffle.
-    distinct = pieces.drop("scope").dropDuplicates(["doc", "piece"])
+    distinct = sieve(pieces.drop("scope"), wanted, ["piece"])[0].dropDuplicates(["doc", "piece"])
     return stored(
         distinct.join(orders, ["doc", "piece"])
         .mapInArrow(lambda batches: _cut_spans(batches, finder), f"{_SPAN_SCHEMA}, group long")
