@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.frames import document_key, let, numbered_copies, rows_with_keys, stored, text_or_empty
+from salesmart.llm.frames import document_key, keepers_only, let, numbered_copies, stored, text_or_empty
 from salesmart.scratch import temporary_folder
 
 # A run of ASCII white space that is not already one plain space.
@@ -42,7 +42,7 @@ def duplicate_groups(documents: DataFrame, fingerprint_bits: int = 64) -> DataFr
 
 def drop_exact_duplicates(documents: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     """The rows that ``duplicate_groups`` keeps, unchanged and with all their columns."""
-    return rows_with_keys(documents, _grouped(documents, fingerprint_bits).where("key = keeper").select("key"))
+    return keepers_only(documents, _grouped(documents, fingerprint_bits))
 
 
 def single_spaced(text: Column) -> Column:

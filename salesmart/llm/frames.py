@@ -70,11 +70,15 @@ def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFram
     return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
-def rows_with_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row for each document whose ``document_key`` is a ``key`` of ``keys``. The texts are shuffled once."""
-    one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
-    distinct = boxed(documents, key=document_key()).groupBy("key").agg(one_row.alias("row"))
-    return unboxed(distinct.join(keys, "key", "left_semi"))
+def keepers_only(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row for each group, given each document's ``key``, its ``copies`` among the rows, and its group's ``keeper``.
+
+    Documents that neither go nor are repeated stay where they lie.
+    """
+    affected = stored(groups.where("key != keeper OR copies > 1").select("key", "keeper"))
+    doubtful, unaffected = sieve(boxed(documents, key=document_key()), affected, ["key"])
+    distinct = doubtful.groupBy("key").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+    return unboxed(unaffected.unionByName(distinct.join(affected.where("key != keeper"), "key", "left_anti")))
 
 
 def numbered_copies(rows: DataFrame) -> DataFrame:

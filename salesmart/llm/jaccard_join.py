@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import flat_lists, list_array, mix, offsets_of, slices, whole_groups
-from salesmart.llm.frames import document_key, rows_with_keys, stored, text_bytes, use_small_batches
+from salesmart.llm.frames import document_key, keepers_only, stored, text_bytes, use_small_batches
 from salesmart.llm.token_groups import TokenMatrix, connected_groups, link_groups, prefix_tokens, shingle_sets
 from salesmart.operators.components import component_roots
 from salesmart.scratch import temporary_folder
@@ -52,7 +52,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each of the ``similarity_components``: the one with the smallest id."""
     components = _components(documents, shingle_words, threshold, tile_tokens)
-    return rows_with_keys(documents, components.where("key = keeper").select("key"))
+    return keepers_only(documents, components.groupBy("key", "keeper").agg(F.count("*").alias("copies")))
 
 
 def _components(documents: DataFrame, shingle_words: int, similarity: float, tile_tokens: int) -> DataFrame:

@@ -4,7 +4,6 @@ import hashlib
 import json
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
