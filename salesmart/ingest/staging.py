@@ -44,11 +44,9 @@ class Staging:
         return self.tables.size(name) if self.tables.exists(name) else 0
 
     def seed(self, name: str, rows: DataFrame, loaded_at: Column, as_of: date | None = None) -> DataFrame:
-        """Take over a table as it stands, without validation, as when moving from another system.
-
-        The rows are stored as they come. The first change then partitions a large table.
-        """
-        self.tables.replace(name, rows.withColumns({"created_at": loaded_at, "data_date": F.lit(as_of).cast("date")}))
+        """Take over a table as it stands, without validation, as when moving from another system."""
+        stamped = rows.withColumns({"created_at": loaded_at, "data_date": F.lit(as_of).cast("date")})
+        self.tables.replace(name, stamped, key=TABLES[name].key[0])
         return self.read(name)
 
     def loaded(self, name: str, batches: Sequence[str]) -> dict[str, UpsertCounts]:

@@ -90,9 +90,13 @@ class TableStore:
         noted = {batch: note for one in self._receipts.all(name, batches) for batch, note in one["notes"].items()}
         return {batch: noted[batch] for batch in batches if batch in noted}
 
-    def replace(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return the table."""
-        return self._add_folder(name, rows, [], batch)
+    def replace(self, name: str, rows: DataFrame, batch: str | None = None, key: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return the table. Name a ``key`` if it is going to be changed by one."""
+        table = self._add_folder(name, rows, [], batch)
+        if key is None or self.size(name) <= self._partition_rows:
+            return table
+        self.revise(name, table.select(key).limit(0), lambda stored: stored)
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows`` to a table that is not changed by key, and return the table."""

@@ -81,7 +81,7 @@ class ProductHistory(StreamJob):
         if self.store.exists("dim_product"):
             self.store.revise("dim_product", products, extend)
         else:
-            self.store.replace("dim_product", product_from_deliveries(versions))
+            self.store.replace("dim_product", product_from_deliveries(versions), key="nk_product")
 
     def result(self) -> DataFrame:
         return self.store.read("dim_product")

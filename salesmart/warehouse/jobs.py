@@ -169,7 +169,7 @@ def fact_order_incremental_merge(spark: SparkSession, source_dir: str, first: Ru
     def earlier(name: str) -> DataFrame:
         return source.state_on(name, first.data_date) if name in order_tables else source.current(name)
 
-    warehouse.replace("fact_order", StagingView(spark, earlier, now.clock).table("fact_order"))
+    warehouse.replace("fact_order", StagingView(spark, earlier, now.clock).table("fact_order"), key="nk_sales_order")
     headers, lines = (source.raw(name).where(F.col("data_date") > first.data_date) for name in order_tables)
     orders = headers.select("salesorderid").unionByName(lines.select("salesorderid"))
     changes = merge_changed_orders(now.staged, now.keys, warehouse, orders, now.clock)

@@ -143,9 +143,8 @@ def test_a_bad_row_stops_the_daily_load_until_the_day_is_extracted_again(shop, l
     ]
 
 
-def test_an_interrupted_backfill_ends_like_loading_day_by_day(
-    spark, awkward_extracts, lake, staging, tmp_path, monkeypatch
-):
+def test_an_interrupted_backfill_ends_like_loading_day_by_day(spark, awkward_extracts, lake, tmp_path, monkeypatch):
+    staging = Staging.at(spark, str(tmp_path / "partitioned"), partition_rows=50)
     source, one_by_one = Extracts(spark, awkward_extracts), Staging.at(spark, str(tmp_path / "one-by-one"))
     days = [date(2024, 9, n) for n in (1, 2, 3, 4)]
     for area in (staging, one_by_one):

@@ -102,7 +102,7 @@ def test_merging_changed_orders_equals_a_rebuild(spark, awkward_extracts, store)
     source = Extracts(spark, awkward_extracts)
     now = StagingView(spark, source.current, YEAR_END_RUN)
     earlier = MODELS["fact_order"].rows(lambda name: source.state_on(name, CUTOVER_DAY), now.keys, YEAR_END_RUN)
-    store.replace("fact_order", earlier)
+    store.replace("fact_order", earlier, key="nk_sales_order")
     orders = source.raw("salesorderdetail").select("salesorderid")
 
     changes = merge_changed_orders(now.staged, now.keys, store, orders, YEAR_END_RUN)
