@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import flat_lists, list_array, mix, offsets_of, slices, whole_groups
-from salesmart.llm.frames import document_key, keepers_only, stored, text_bytes, use_small_batches
+from salesmart.llm.frames import document_key, keepers_only, sieve, stored, text_bytes, use_small_batches
 from salesmart.llm.token_groups import TokenMatrix, connected_groups, link_groups, prefix_tokens, shingle_sets
 from salesmart.operators.components import component_roots
 from salesmart.scratch import temporary_folder
@@ -68,7 +68,8 @@ def _components(documents: DataFrame, shingle_words: int, similarity: float, til
         sets = profiles.where("size > 0").groupBy(*_DIGEST).agg(F.min("key").alias("key"), *same_for_all)
         sets = stored(sets.withColumn("set", F.monotonically_increasing_id()), scratch)
 
-        candidates = texts.dropDuplicates(["key"]).join(stored(_not_isolated(sets, threshold), scratch), "key")
+        hopeful = stored(_not_isolated(sets, threshold), scratch)
+        candidates = sieve(texts, hopeful, ["key"])[0].dropDuplicates(["key"]).join(hopeful, "key")
         groups = stored(_groups(candidates, shingle_words, threshold, tile_tokens), scratch)
         roots = _group_roots(groups, threshold, tile_tokens, scratch)
 
