@@ -42,7 +42,8 @@ def duplicate_groups(documents: DataFrame, fingerprint_bits: int = 64) -> DataFr
 
 def drop_exact_duplicates(documents: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     """The rows that ``duplicate_groups`` keeps, unchanged and with all their columns."""
-    return keepers_only(documents, _grouped(documents, fingerprint_bits))
+    with temporary_folder(documents.sparkSession, "groups") as scratch:
+        return keepers_only(documents, _grouped(documents, fingerprint_bits, scratch))
 
 
 def single_spaced(text: Column) -> Column:
@@ -74,7 +75,7 @@ def chunks(text: Column) -> Column:
     return let(F.regexp_extract_all(text, F.lit(_PHRASE), 0), cut)
 
 
-def _grouped(documents: DataFrame, fingerprint_bits: int) -> DataFrame:
+def _grouped(documents: DataFrame, fingerprint_bits: int, within: str | None = None) -> DataFrame:
     """One row per document: its ``key``, its number of ``copies`` among the rows, and its group's ``keeper``."""
     texts = documents.select(document_key().alias("key"), single_spaced(text_or_empty()).alias("text"))
     with temporary_folder(documents.sparkSession, "recipes") as scratch:
@@ -90,7 +91,8 @@ def _grouped(documents: DataFrame, fingerprint_bits: int) -> DataFrame:
                 "text_sha256",
                 F.coalesce("keeper", "key").alias("keeper"),
                 F.coalesce("group_size", "copies").alias("group_size"),
-            )
+            ),
+            within,
         )
 
 

@@ -51,11 +51,14 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_tokens: int = 1 << 17
 ) -> DataFrame:
     """One unchanged row of each of the ``similarity_components``: the one with the smallest id."""
-    components = _components(documents, shingle_words, threshold, tile_tokens)
-    return keepers_only(documents, components.groupBy("key", "keeper").agg(F.count("*").alias("copies")))
+    with temporary_folder(documents.sparkSession, "components") as scratch:
+        components = _components(documents, shingle_words, threshold, tile_tokens, scratch)
+        return keepers_only(documents, components.groupBy("key", "keeper").agg(F.count("*").alias("copies")))
 
 
-def _components(documents: DataFrame, shingle_words: int, similarity: float, tile_tokens: int) -> DataFrame:
+def _components(
+    documents: DataFrame, shingle_words: int, similarity: float, tile_tokens: int, within: str | None = None
+) -> DataFrame:
     """For every row, its ``key``, the ``size`` of its set, and the smallest key of its component as ``keeper``."""
     if shingle_words < 1 or tile_tokens < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words and tile_tokens must be positive, and the threshold above 0 and at most 1")
@@ -79,7 +82,7 @@ def _components(documents: DataFrame, shingle_words: int, similarity: float, til
         placed = stored(placed, scratch)
         keepers = stored(placed.groupBy("root").agg(F.min("key").alias("keeper")), scratch)
         found = profiles.join(placed.drop("key").join(keepers, "root"), _DIGEST, "left")
-        return stored(found.select("key", "size", F.coalesce("keeper", "key").alias("keeper")))
+        return stored(found.select("key", "size", F.coalesce("keeper", "key").alias("keeper")), within)
 
 
 def _profiles(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
