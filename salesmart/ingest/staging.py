@@ -88,7 +88,7 @@ class Staging:
         """Upsert the batches of several days, but rewrite the table only once.
 
         ``days`` lists the batches, whose ids sort by day, and ``rows`` name theirs in a ``batch`` column. A key ends
-        up with the row of its latest day, and as ``created_at`` with the midnight that ends its earliest.
+        up with the row of its latest day, the staged one in a tie. Its ``created_at`` ends its earliest day.
         """
         spec = TABLES[name]
         revision = self.tables.revision(name, rows.select(*spec.key), _staged_schema(name))
@@ -97,12 +97,14 @@ class Staging:
         dated = rows.withColumn("data_date", day).withColumn("created_at", closing_midnight("data_date")).drop("batch")
 
         def latest_and_first(versions: DataFrame) -> DataFrame:
-            values = F.struct(*[column for column in spec.columns if column not in spec.key], "data_date")
-            last, first = F.max_by(values, F.struct("data_date")).alias("last"), F.min("created_at").alias("created_at")
+            values = F.struct(*[column for column in versions.columns if column not in (*spec.key, "created_at")])
+            last = F.max_by(values, F.struct("data_date", "_staged")).alias("last")
+            first = F.min("created_at").alias("created_at")
             return versions.groupBy(*spec.key).agg(last, first).select(*spec.key, "last.*", "created_at")
 
         notes = {batch: asdict(_for_whole_table(touched, revision)) for batch, touched in counts.items()}
-        revision.save(upsert_reduced(revision.stored, dated, spec.key, latest_and_first), notes)
+        staged, offered = revision.stored.withColumn("_staged", F.lit(True)), dated.withColumn("_staged", F.lit(False))
+        revision.save(upsert_reduced(staged, offered, spec.key, latest_and_first).drop("_staged"), notes)
 
     def delete(self, name: str, condition: Column) -> dict[str, DataFrame]:
         """Delete rows along with all that cascades from them, and return the removed keys of each table.

@@ -187,7 +187,8 @@ def test_loading_an_earlier_day_never_undoes_a_later_one(spark, shop, lake, stag
     source, unchecked = Extracts(spark, shop.extracts().folder, ["salesorderheader"]), LoadOptions("accept")
 
     load_day(source, lake, staging, RunClock.closing(third), unchecked)
-    backfill(source, lake, staging, source.tables, second, second)
+    shop.tables["salesorderheader"][2]["status"] = 4
+    backfill(shop.extracts(), lake, staging, source.tables, second, third)
     load_day(source, lake, staging, FIRST_DAILY_RUN, unchecked)
     staged = staging.read_dated("salesorderheader")
     assert rows(staged, "salesorderid", "status", "data_date") == [(1, 5, third), (2, 1, second)]
