@@ -127,7 +127,7 @@ def whole_groups(
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Regroup rows sorted by ``keys`` into batches of whole groups that weigh about ``target``, with group offsets.
 
-    Many small groups then share one round of array operations. The caller sees to it that no group is unbounded.
+    Many small groups then share the same array operations. The caller sees to it that no group is unbounded.
     """
 
     def group_offsets(rows: pa.RecordBatch) -> np.ndarray:

@@ -13,7 +13,8 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
+from tokenizers import Regex, Tokenizer
+from tokenizers.normalizers import Replace
 
 from salesmart.llm.arrays import binary_array, offsets_of
 from salesmart.llm.text import CodePointTable, code_points
@@ -23,7 +24,7 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _LETTER, _NUMBER, _SPACE, _OTHER = range(4)
-_CLASS_PATTERNS = (r"\p{L}", r"\p{N}", r"\s")
+_CLASS_PATTERNS = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _SPACE: r"\s"}
 _HANGUL_JAMO = range(0x1100, 0x1200)
 _NEEDS_CONTEXT = 0x110000
 
@@ -60,8 +61,8 @@ class Pretokenizer:
     def __init__(self, rules: SplitRules):
         self._keeps_spaces = rules.keeps_spaces
         holder = {"normalizer": rules.normalizer, "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        self._normalizer = tokenizers.Tokenizer.from_str(json.dumps(holder)).normalizer
-        self._erasers = [tokenizers.normalizers.Replace(tokenizers.Regex(kind), "") for kind in _CLASS_PATTERNS]
+        self._normalizer = Tokenizer.from_str(json.dumps(holder)).normalizer
+        self._erasers = {kind: Replace(Regex(pattern), "") for kind, pattern in _CLASS_PATTERNS.items()}
         self._classes = CodePointTable(self._class_of, np.int8)
         self._normal_forms = CodePointTable(self._normal_form)
 
@@ -118,7 +119,7 @@ class Pretokenizer:
         return starts
 
     def _class_of(self, character: str) -> int:
-        return next((kind for kind, eraser in enumerate(self._erasers) if not eraser.normalize_str(character)), _OTHER)
+        return next((kind for kind, eraser in self._erasers.items() if not eraser.normalize_str(character)), _OTHER)
 
     def _normal_form(self, character: str) -> int:
         normal, category = self._normalizer.normalize_str(character), unicodedata.category(character)

@@ -49,7 +49,7 @@ _REGION_WINDOWS = 8
 _HASH_BLOCK = 1 << 15
 # A span's ``scope`` is the crowded owner whose spans it has yet to be compared with. Whole documents have scope 0.
 _SPAN_SCHEMA = "scope long, doc long, digest long, first long, size long, data binary"
-_NOT_A_WINDOW, _FIRST_SEEN, _REPEAT = range(3)
+_FIRST_SEEN, _REPEAT = 1, 2
 
 
 @dataclass(frozen=True)
