@@ -34,7 +34,7 @@ def shuffle_into_shards(records: DataFrame, shards: int, seed: int = 0, bucket_b
         totals = census.agg(F.sum("copies"), F.sum("bytes"), F.max("copies")).first()
         count, size, most_copies = (total or 1 for total in totals)
         buckets = F.lit(math.ceil(size / bucket_bytes))
-        bucket = F.pmod(F.xxhash64(F.lit(seed), "fingerprint", "copy"), buckets)
+        bucket = F.pmod(F.xxhash64(F.lit(seed), "fingerprint", "copy"), buckets).cast("int")
         sizes = numbered_copies(census).groupBy(bucket.alias("bucket")).count()
         starts = stored(preceding_totals(sizes, ["bucket"], sums={"start": F.col("count")}, within=scratch))
 
@@ -45,10 +45,10 @@ def shuffle_into_shards(records: DataFrame, shards: int, seed: int = 0, bucket_b
         numbered = printed.withColumn("copy", F.lit(0).cast("long"))
 
     arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("fingerprint", "copy")) - 1
-    scattered = numbered.withColumn("bucket", bucket).select("row", "bucket", arrival.alias("arrival"))
+    scattered = _dealt_in_turn(numbered.withColumn("bucket", bucket)).select("row", "bucket", arrival.alias("arrival"))
     order = fisher_yates(F.col("count").cast("int"), F.xxhash64(F.lit(seed), "bucket"))
     # All orders together are as long as the input, so they must not be broadcast.
-    orders = starts.select("bucket", "start", order.alias("places")).hint("merge")
+    orders = _dealt_in_turn(starts).select("bucket", "start", order.alias("places")).hint("merge")
     position = F.col("start") + F.col("places")[F.col("arrival")]
     placed = scattered.join(orders, "bucket").select("row", position.alias("position"))
     placed = placed.withColumn("shard", F.expr(f"position * {shards} DIV {count}"))
@@ -100,6 +100,11 @@ def fisher_yates(count: Column, seed: Column) -> Column:
     return let(let(F.sort_array(F.flatten(both)), departures), final_places)
 
 
+def _dealt_in_turn(rows: DataFrame) -> DataFrame:
+    """Give every task equally many buckets. Hashing them would give some tasks several times the share of others."""
+    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket")
+
+
 def _fingerprinted(records: DataFrame) -> DataFrame:
     """Each record as ``row``, with a ``fingerprint`` of all its fields and its rough size in ``bytes``."""
     hashed, size = [], F.lit(_RECORD_OVERHEAD_BYTES).cast("long")
