@@ -28,7 +28,7 @@ _CALIBRATE_ON_ONE_IN = 8
 # The length at which chance moves a text's cross-entropy as much as its style and subject do.
 _SHORT_TEXT = 100
 # In bits per character. However uniform the corpus, a text this close to the usual is never rejected.
-_LEAST_TOLERANCE = 0.75
+_LEAST_TOLERANCE = 0.3
 _SHARPNESS_GRID = 2.0 ** np.arange(-5, 2.5, 0.5)
 
 
@@ -48,7 +48,7 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, false_rejections: float = 0.005, max_grams: int = 1_000_000
+        cls, labelled: DataFrame, false_rejections: float = 0.02, max_grams: int = 1_000_000
     ) -> "LanguageIdentifier":
         """Learn from ``text`` and ``lang``. Rows without a label or a letter teach nothing; repeated rows count again.
 
