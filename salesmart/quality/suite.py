@@ -39,10 +39,11 @@ def run_tests(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
     """One row per test with its number of failures.
 
     Each table lists the values that the tests look at, and a grouping counts how often a value occurs in the tested
-    column and in its parent. No join is involved. Primary keys are grouped apart from the rest: they never repeat, and
-    would crowd out the foreign keys and nulls, which collapse in each task before the shuffle.
+    column and in its parent. No join is involved. A table's primary key is grouped apart from its foreign keys. It
+    never repeats, and would crowd out their values, which collapse in each task before the shuffle.
     """
-    unique = {number: test for number, test in enumerate(tests) if test.kind == "primary_key"}
+    children = {test.table for test in tests if test.parent}
+    unique = {n: test for n, test in enumerate(tests) if test.kind == "primary_key" and test.table in children}
     others = {number: test for number, test in enumerate(tests) if number not in unique}
     values = reduce(DataFrame.union, [_value_counts(tables, some) for some in (unique, others) if some])
 
