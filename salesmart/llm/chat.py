@@ -36,6 +36,7 @@ _WINDOW = pa.schema(
         "input_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
         "over_budget": pa.bool_(),
+        "n_windows": pa.int64(),
     }
 )
 _AUDIT = pa.schema(
@@ -49,6 +50,8 @@ _AUDIT = pa.schema(
         "n_windows": pa.int64(),
     }
 )
+_READ_BACK = ("first_turn", "repeated_turns", "text", "loss_spans")
+_AUDIT_OR_WINDOW = pa.schema([*_AUDIT, *map(_WINDOW.field, _READ_BACK)])
 _ROWS_PER_BATCH = 256
 
 
@@ -83,20 +86,22 @@ def chat_windows(
 
     Turns go by ``turn``, nulls last, then by role and text. Repeated rows are turns of their own, a null role or text
     is empty, and rows without ``conv_id`` form one conversation. A new window starts every ``section_turns`` turns.
+    ``n_windows`` counts the windows of a conversation with fewer turns than that, and is null for the others.
     """
     if max_tokens < 1 or not 0 <= history_turns < section_turns:
         raise ValueError("max_tokens must be positive, and history_turns from 0 to less than section_turns")
     use_small_batches(conversations.sparkSession)
     template = (template or ChatTemplate()).reserving(list(vocabulary.special_ids))
 
+    def format_section(turns: list[_Turn]) -> list[dict[str, Any]]:
+        windows = list(_section_windows(turns, max_tokens, history_turns, loss_on_closing))
+        _, first_turn = turns[0].section
+        is_whole = first_turn == 0 and len(turns) < section_turns
+        return [window | {"n_windows": len(windows) if is_whole else None} for window in windows]
+
     def format_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sections = groupby(_rendered(batches, template, Encoder(vocabulary)), attrgetter("section"))
-        windows = (
-            window
-            for _, turns in sections
-            for window in _section_windows(list(turns), max_tokens, history_turns, loss_on_closing)
-        )
-        return _batched(windows, _WINDOW)
+        return _batched((window for _, turns in sections for window in format_section(list(turns))), _WINDOW)
 
     turns = conversations.select(
         F.col("conv_id").cast("long").alias("conv_id"),
@@ -116,22 +121,40 @@ def audit_windows(windows: DataFrame, template: ChatTemplate | None = None) -> D
     """Read each conversation back from its windows, to show that formatting lost and repeated nothing.
 
     ``turns_sha256`` covers the role, a line feed, the text and a line feed of each turn. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss. A digest is sequential, so the windows of a conversation
-    stream through one task, a batch at a time.
+    ``loss_sha256`` cover the unescaped text under the loss.
+
+    Windows may come in any order. A conversation whose ``n_windows`` lie side by side, as ``chat_windows`` leaves
+    them, is read where it lies. Only the others are shuffled. A digest is sequential, so each of those streams through
+    one task, a batch at a time.
     """
     use_small_batches(windows.sparkSession)
     template = template or ChatTemplate()
 
+    def audit_or_pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+        for (conv_id, expected), run in groupby(_rows(batches), itemgetter("conv_id", "n_windows")):
+            if expected is not None:
+                run = sorted(run, key=itemgetter("first_turn"))
+                if len(run) == expected:
+                    run = [_read_back(conv_id, run, template)]
+            yield from run
+
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id"))
-        return _batched(({"conv_id": conv_id} | _read_back(rows, template) for conv_id, rows in conversations), _AUDIT)
+        conversations = groupby(_rows(batches), itemgetter("conv_id"))
+        return _batched((_read_back(conv_id, rows, template) for conv_id, rows in conversations), _AUDIT)
 
-    return (
-        windows.select("conv_id", "first_turn", "repeated_turns", "text", "loss_spans")
+    found = stored(
+        windows.select("conv_id", "n_windows", *_READ_BACK).mapInArrow(
+            lambda batches: _batched(audit_or_pass_on(batches), _AUDIT_OR_WINDOW), from_arrow_schema(_AUDIT_OR_WINDOW)
+        )
+    )
+    gathered = (
+        found.where("first_turn IS NOT NULL")
+        .select("conv_id", *_READ_BACK)
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "first_turn")
         .mapInArrow(audit, from_arrow_schema(_AUDIT))
     )
+    return found.where("first_turn IS NULL").select(_AUDIT.names).unionByName(gathered)
 
 
 def window_spans(tokens: Sequence[int], start: int, room: int, history_turns: int) -> Iterator[tuple[int, int, int]]:
@@ -226,7 +249,7 @@ def _window(turns: Sequence[_Turn], repeats: int, loss_on_closing: bool) -> dict
     }
 
 
-def _read_back(windows: Iterable[dict[str, Any]], template: ChatTemplate) -> dict[str, Any]:
+def _read_back(conv_id: int | None, windows: Iterable[dict[str, Any]], template: ChatTemplate) -> dict[str, Any]:
     turns, targets = hashlib.sha256(), hashlib.sha256()
     totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
     for window in windows:
@@ -239,7 +262,11 @@ def _read_back(windows: Iterable[dict[str, Any]], template: ChatTemplate) -> dic
             target = template.unescape(window["text"][span["start"] : span["stop"]])
             totals["loss_chars"] += len(target)
             targets.update(target.encode())
-    return totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": targets.hexdigest()}
+    return totals | {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": targets.hexdigest()}
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
 def _batched(rows: Iterator[dict[str, Any]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

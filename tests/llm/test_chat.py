@@ -56,6 +56,16 @@ def test_conversations_read_back_whole(spark, vocabulary, tmp_path, section_turn
     assert_matches_sql(digests, tmp_path, statement("conversation_digests"))
 
 
+def test_windows_read_back_the_same_once_they_are_scattered(spark, vocabulary):
+    windows = chat_windows(spark.createDataFrame(odd_conversations(), SCHEMA), vocabulary, 150, section_turns=32)
+    in_place = {report["conv_id"]: report for report in records(audit_windows(windows))}
+    scattered = windows.repartition(3, "first_turn").sortWithinPartitions(F.xxhash64("text"))
+    assert {report["conv_id"]: report for report in records(audit_windows(scattered))} == in_place
+    for window in records(windows):
+        report = in_place[window["conv_id"]]
+        assert window["n_windows"] == (report["n_windows"] if report["n_turns"] < 32 else None)
+
+
 @pytest.mark.parametrize("section_turns", [2048, 8])
 def test_windows_keep_the_budget_the_system_turn_and_true_history(spark, vocabulary, section_turns):
     turns = dialogue(4, 41, True)
