@@ -3,7 +3,7 @@
 Equal vectors become one node. Each node visits a few E8 cells in each hash table, at first with its number alone;
 vectors follow only to cells where they have company. There cosines are verified as matrix products, in tiles of bounded
 size. A pair counts only in the first cell where it meets, so tasks return link counts and a spanning forest, never the
-pairs.
+pairs. More vectors need more tables, so these are searched a few at a time, and only one pass takes up disk.
 
 A crowd of near copies is not compared within itself: vectors within half the threshold angle of its centre form a
 clique, whose links are counted from its size. Only a crowd wider than that takes quadratic work, over many tasks.
@@ -11,6 +11,8 @@ clique, whose links are counted from its size. Only a crowd wider than that take
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -33,7 +35,12 @@ _ROUNDING_MARGIN = 1e-9
 
 
 def embedding_duplicates(
-    embeddings: DataFrame, min_cosine: float = 0.95, recall: float = 0.99, seed: int = 0, tile_vectors: int = 256
+    embeddings: DataFrame,
+    min_cosine: float = 0.95,
+    recall: float = 0.99,
+    seed: int = 0,
+    tile_vectors: int = 256,
+    tables_per_pass: int = 10,
 ) -> DataFrame:
     """Link rows of ``vec_id`` and ``embedding`` whose cosine, in double precision, is at least ``min_cosine``.
 
@@ -43,9 +50,13 @@ def embedding_duplicates(
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing. Neither do vectors
     of different lengths. Repeated rows link with each other, and a null id never names a component that has another.
+
+    Fewer ``tables_per_pass`` take less disk and more Spark jobs, and never change the result.
     """
-    if not (0 < min_cosine <= 1 and 0 < recall < 1 and tile_vectors > 0):
-        raise ValueError("min_cosine must lie in (0, 1], recall in (0, 1), and tile_vectors must be positive")
+    if not (0 < min_cosine <= 1 and 0 < recall < 1):
+        raise ValueError("min_cosine must lie in (0, 1], and recall in (0, 1)")
+    if tile_vectors < 1 or tables_per_pass < 1:
+        raise ValueError("tile_vectors and tables_per_pass must be positive")
     use_small_batches(embeddings.sparkSession)
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < float("inf"))
@@ -57,16 +68,8 @@ def embedding_duplicates(
         nodes = nodes.agg(F.first("vector").alias("vector"), F.min("vec_id").alias("least"), F.count("*").alias("rows"))
         nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), scratch)
         lattice = LatticeHash.plan(nodes.count(), min_cosine, recall, seed)
-        visits = stored(_visits(nodes, lattice), scratch)
-        cells = visits.groupBy("cell").agg(F.count("*").alias("visitors"), F.bool_or("at_home").alias("inhabited"))
-        # Aggregates are stored before they are joined back, so that Spark can split a crowded cell.
-        cells = stored(cells.where("inhabited AND visitors > 1"), scratch)
-        visits = stored(visits.join(cells, "cell").select("cell", "node", "visitors"), scratch)
-        cliques = _cliques(visits.where(F.col("visitors") > tile_vectors), nodes, min_cosine, scratch)
-        seats = _seats(visits.join(cliques, "node", "left"), tile_vectors, scratch)
-        found = stored(_verified(seats.join(nodes, "node"), lattice, min_cosine), scratch)
-
-        found = found.unionByName(cliques.withColumnRenamed("clique", "root"))
+        found = _search(nodes, lattice, min_cosine, tile_vectors, tables_per_pass, scratch)
+
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         placed = nodes.join(links, "node", "left").join(component_roots(found, "node", "root", scratch), "node", "left")
         all_links = F.zeroifnull("links") + F.col("rows") - 1
@@ -87,16 +90,41 @@ def embedding_duplicates(
         )
 
 
-def _visits(nodes: DataFrame, lattice: LatticeHash) -> DataFrame:
+def _search(
+    nodes: DataFrame, lattice: LatticeHash, min_cosine: float, tile_vectors: int, tables_per_pass: int, within: str
+) -> DataFrame:
+    """Partial counts of each node's ``links`` in all tables, and a ``root`` that those links lead to."""
+    found = []
+    for tables in np.array_split(np.arange(lattice.tables), math.ceil(lattice.tables / tables_per_pass)):
+        # Later tables have no say in whether a pair first meets in this pass.
+        so_far = replace(lattice, tables=int(tables[-1]) + 1)
+        with temporary_folder(nodes.sparkSession, "cells") as scratch:
+            visits = _visits_in_company(nodes, so_far, int(tables[0]), scratch)
+            if not found:
+                # A crowd shows in every table, so the first pass finds the cliques for all.
+                cliques = _cliques(visits.where(F.col("visitors") > tile_vectors), nodes, min_cosine, within)
+                found.append(cliques.withColumnRenamed("clique", "root"))
+            seats = _seats(visits.join(cliques, "node", "left"), tile_vectors, scratch)
+            found.append(stored(_verified(seats.join(nodes, "node"), so_far, min_cosine), within))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _visits_in_company(nodes: DataFrame, lattice: LatticeHash, first_table: int, scratch: str) -> DataFrame:
+    """Each ``node`` in each ``cell`` that has several ``visitors`` and is the home of one, from ``first_table`` on."""
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (rows.slice(at, _VECTORS_AT_ONCE) for rows in batches for at in range(0, len(rows), _VECTORS_AT_ONCE))
         for rows, vectors, norms in (same for part in parts for same in _by_length(part)):
-            cells = lattice.cells(vectors / norms[:, None])
+            cells = lattice.cells(vectors / norms[:, None], first_table)
             at_home = np.broadcast_to(np.arange(cells.shape[2]) == 0, cells.shape)
             node = np.repeat(rows["node"].to_numpy(), cells[0].size)
             yield pa.record_batch({"cell": cells.ravel(), "node": node, "at_home": at_home.ravel()})
 
-    return nodes.select("node", "vector").mapInArrow(visit, "cell long, node long, at_home boolean")
+    visits = stored(nodes.select("node", "vector").mapInArrow(visit, "cell long, node long, at_home boolean"), scratch)
+    cells = visits.groupBy("cell").agg(F.count("*").alias("visitors"), F.bool_or("at_home").alias("inhabited"))
+    # Aggregates are stored before they are joined back, so that Spark can split a crowded cell.
+    cells = stored(cells.where("inhabited AND visitors > 1"), scratch)
+    return stored(visits.join(cells, "cell").select("cell", "node", "visitors"), scratch)
 
 
 def _cliques(crowd_visits: DataFrame, nodes: DataFrame, min_cosine: float, scratch: str) -> DataFrame:

@@ -66,10 +66,10 @@ class LatticeHash:
         chance = np.clip(meets.mean(), 1 / _TRIALS, 1 - 1 / _TRIALS)
         return cls(math.ceil(math.log(1 - recall) / math.log(1 - chance)), blocks, seed)
 
-    def cells(self, units: np.ndarray) -> np.ndarray:
+    def cells(self, units: np.ndarray, first_table: int = 0) -> np.ndarray:
         """For each unit vector and table, its home cell and then the neighbouring cells that it probes."""
         dimensions, cells = units.shape[1], []
-        for table in range(self.tables):
+        for table in range(first_table, self.tables):
             random = np.random.default_rng([self.seed, dimensions, table])
             directions = random.normal(0, _SCALE, (dimensions, self.blocks * 8))
             points = units @ directions + random.uniform(0, 2, self.blocks * 8)

@@ -63,7 +63,15 @@ def test_a_crowd_is_not_compared_within_itself_but_meets_its_fringe(spark, monke
     links, components, _ = deduplicate(spark, vectors, tile_vectors=8)
     all_links, all_components = brute_force(vectors)
     assert np.array_equal(components, all_components) and np.all((0.97 * all_links <= links) & (links <= all_links))
-    assert seated[0] < 60 * len(vectors)
+    assert sum(seated) < 60 * len(vectors)
+
+
+def test_links_near_the_threshold_do_not_depend_on_the_number_of_passes(spark):
+    chance = np.random.default_rng(4)
+    centres = np.repeat(units(chance.normal(size=(100, 32))), 3, axis=0)
+    vectors = centres + 0.22 * units(chance.normal(size=centres.shape))
+    at_once = deduplicate(spark, vectors, tables_per_pass=100)
+    assert at_once[0].sum() > 200 and np.array_equal(deduplicate(spark, vectors, tables_per_pass=3), at_once)
 
 
 def test_odd_vectors(spark):
