@@ -11,7 +11,6 @@ clique, whose links are counted from its size. Only a crowd wider than that take
 
 import math
 from collections.abc import Iterator
-from dataclasses import replace
 from functools import reduce
 from itertools import pairwise
 
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import component_labels, run_offsets, whole_groups
 from salesmart.llm.frames import stored, use_small_batches, wide_hash
-from salesmart.llm.lattice import LatticeHash, first_meetings
+from salesmart.llm.lattice import LatticeHash
 from salesmart.operators.components import component_roots
 from salesmart.scratch import temporary_folder
 
@@ -96,26 +95,25 @@ def _search(
     """Partial counts of each node's ``links`` in all tables, and a ``root`` that those links lead to."""
     found = []
     for tables in np.array_split(np.arange(lattice.tables), math.ceil(lattice.tables / tables_per_pass)):
-        # Later tables have no say in whether a pair first meets in this pass.
-        so_far = replace(lattice, tables=int(tables[-1]) + 1)
         with temporary_folder(nodes.sparkSession, "cells") as scratch:
-            visits = _visits_in_company(nodes, so_far, int(tables[0]), scratch)
+            visits = _visits_in_company(nodes, lattice, tables.tolist(), scratch)
             if not found:
                 # A crowd shows in every table, so the first pass finds the cliques for all.
                 cliques = _cliques(visits.where(F.col("visitors") > tile_vectors), nodes, min_cosine, within)
                 found.append(cliques.withColumnRenamed("clique", "root"))
             seats = _seats(visits.join(cliques, "node", "left"), tile_vectors, scratch)
-            found.append(stored(_verified(seats.join(nodes, "node"), so_far, min_cosine), within))
+            found.append(stored(_verified(seats.join(nodes, "node"), lattice, min_cosine), within))
     return reduce(DataFrame.unionByName, found)
 
 
-def _visits_in_company(nodes: DataFrame, lattice: LatticeHash, first_table: int, scratch: str) -> DataFrame:
-    """Each ``node`` in each ``cell`` that has several ``visitors`` and is the home of one, from ``first_table`` on."""
+def _visits_in_company(nodes: DataFrame, lattice: LatticeHash, tables: list[int], scratch: str) -> DataFrame:
+    """Each ``node`` in each ``cell`` of the ``tables`` that has several ``visitors`` and is the home of one."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (rows.slice(at, _VECTORS_AT_ONCE) for rows in batches for at in range(0, len(rows), _VECTORS_AT_ONCE))
         for rows, vectors, norms in (same for part in parts for same in _by_length(part)):
-            cells = lattice.cells(vectors / norms[:, None], first_table)
+            units = vectors / norms[:, None]
+            cells = np.stack([lattice.cells(units, table) for table in tables], axis=1)
             at_home = np.broadcast_to(np.arange(cells.shape[2]) == 0, cells.shape)
             node = np.repeat(rows["node"].to_numpy(), cells[0].size)
             yield pa.record_batch({"cell": cells.ravel(), "node": node, "at_home": at_home.ravel()})
@@ -186,7 +184,7 @@ def _verified(seated: DataFrame, lattice: LatticeHash, min_cosine: float) -> Dat
                 nodes, seats, node_of = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
                 pairs = _close_pairs(rows, vectors, norms, min_cosine)
                 ones, others = np.minimum(*node_of[pairs]), np.maximum(*node_of[pairs])
-                answering = first_meetings(lattice.cells(vectors[seats] / norms[seats, None]), ones, others)
+                answering = lattice.first_meetings(vectors[seats] / norms[seats, None], ones, others)
                 ours = answering == rows["cell"].to_numpy()[pairs[0]]
                 ones, others, weights = ones[ours], others[ours], rows["rows"].to_numpy()[seats]
                 links = np.bincount(np.append(ones, others), weights[np.append(others, ones)], len(nodes))

@@ -1,6 +1,5 @@
 """Locality-sensitive hashing with the E8 lattice (Jégou et al., 2008; decoding after Conway and Sloane, 1982)."""
 
-import itertools
 import math
 from dataclasses import dataclass
 
@@ -19,27 +18,40 @@ _TRIALS = 20_000
 
 def nearest_e8(points: np.ndarray) -> np.ndarray:
     """The nearest lattice point to each row. E8 is the integer points with an even sum, and those shifted by halves."""
-    whole, halves = _nearest_even(points), _nearest_even(points - 0.5) + 0.5
-    nearer = np.square(points - whole).sum(axis=1) <= np.square(points - halves).sum(axis=1)
-    return np.where(nearer[:, None], whole, halves)
+    return _nearer(points, _nearest_even(points), _nearest_even(points - 0.5) + 0.5)
+
+
+def nearest_wall(offsets: np.ndarray) -> np.ndarray:
+    """For each offset from a lattice point, the step to the neighbour whose wall is nearest.
+
+    Of the 240 steps, 112 change two coordinates by one, and 128 change all by a half, an even number of them downwards.
+    The best of either kind follows the offset's signs, so only those two are compared.
+    """
+    sizes, signs = np.abs(offsets), np.copysign(1, offsets)
+    greatest = _greatest(sizes)
+    whole = signs * (greatest | _greatest(sizes - 2.0 * greatest))
+    against_sign = _greatest(-sizes) & (signs.prod(axis=1, keepdims=True) < 0)
+    return _nearer(offsets, whole, signs * (0.5 - against_sign))
 
 
 def _nearest_even(points: np.ndarray) -> np.ndarray:
     rounded = np.rint(points)
-    odd = np.flatnonzero(rounded.sum(axis=1) % 2)
-    errors = points[odd] - rounded[odd]
-    worst = np.abs(errors).argmax(axis=1)
-    rounded[odd, worst] += np.copysign(1, errors[np.arange(len(odd)), worst])
-    return rounded
+    errors, odd = points - rounded, (rounded.sum(axis=1, keepdims=True).astype(np.int64) & 1).astype(bool)
+    return rounded + np.copysign(_greatest(np.abs(errors)) & odd, errors)
 
 
-def e8_roots() -> np.ndarray:
-    """The 240 steps from a lattice point to the cells that share a wall with its own."""
-    steps = np.array([*itertools.product((-1, 0, 1), repeat=8), *itertools.product((-0.5, 0.5), repeat=8)])
-    return steps[(np.square(steps).sum(axis=1) == 2) & (steps.sum(axis=1) % 2 == 0)]
+def _nearer(points: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    between = ones - others
+    return others + between * (((2 * points - ones - others) * between).sum(axis=1, keepdims=True) >= 0)
 
 
-_ROOTS = e8_roots()
+def _greatest(values: np.ndarray) -> np.ndarray:
+    """Flag the greatest value of each row, and of equal ones the first."""
+    flags, taken = values == values.max(axis=1, keepdims=True), np.zeros(len(values), bool)
+    for column in flags.T:
+        column &= ~taken
+        taken |= column
+    return flags
 
 
 @dataclass(frozen=True)
@@ -66,26 +78,31 @@ class LatticeHash:
         chance = np.clip(meets.mean(), 1 / _TRIALS, 1 - 1 / _TRIALS)
         return cls(math.ceil(math.log(1 - recall) / math.log(1 - chance)), blocks, seed)
 
-    def cells(self, units: np.ndarray, first_table: int = 0) -> np.ndarray:
-        """For each unit vector and table, its home cell and then the neighbouring cells that it probes."""
-        dimensions, cells = units.shape[1], []
-        for table in range(first_table, self.tables):
-            random = np.random.default_rng([self.seed, dimensions, table])
-            directions = random.normal(0, _SCALE, (dimensions, self.blocks * 8))
-            points = units @ directions + random.uniform(0, 2, self.blocks * 8)
-            cells.append(_cells(points.reshape(-1, self.blocks, 8)) ^ random.integers(2**63))
-        return np.stack(cells, axis=1)
+    def cells(self, units: np.ndarray, table: int) -> np.ndarray:
+        """For each unit vector, its home cell in one table and then the neighbouring cells that it probes."""
+        dimensions = units.shape[1]
+        random = np.random.default_rng([self.seed, dimensions, table])
+        directions = random.normal(0, _SCALE, (dimensions, self.blocks * 8))
+        points = units @ directions + random.uniform(0, 2, self.blocks * 8)
+        return _cells(points.reshape(-1, self.blocks, 8)) ^ random.integers(2**63)
 
+    def first_meetings(self, units: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For pairs of unit vectors, the one cell that answers for the pair, or 0 if they never meet.
 
-def first_meetings(cells: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For pairs of rows of ``LatticeHash.cells``, the one cell that answers for the pair, or 0 if they never meet."""
-    answering, pairs = np.zeros(len(ones), np.int64), np.arange(len(ones))
-    for table in range(cells.shape[1]):
-        own = np.ascontiguousarray(cells[:, table])
-        meets, where = _meeting(own.take(ones[pairs], axis=0), own.take(others[pairs], axis=0))
-        answering[pairs[meets]] = where[meets]
-        pairs = pairs[~meets]
-    return answering
+        Close pairs meet early, and a vector is hashed no further once all of its pairs have met.
+        """
+        answering, pairs = np.zeros(len(ones), np.int64), np.arange(len(ones))
+        cells = np.zeros((len(units), 1 + _PROBES), np.int64)
+        for table in range(self.tables):
+            if not len(pairs):
+                break
+            waiting = np.zeros(len(units), bool)
+            waiting[ones] = waiting[others] = True
+            cells[waiting] = self.cells(units[waiting], table)
+            meets, where = _meeting(cells.take(ones, axis=0), cells.take(others, axis=0))
+            answering[pairs[meets]] = where[meets]
+            pairs, ones, others = pairs[~meets], ones[~meets], others[~meets]
+        return answering
 
 
 def _meeting(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,15 +113,21 @@ def _meeting(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _cells(points: np.ndarray) -> np.ndarray:
     """Hash each row of blocks to its cell, and to those behind the nearest wall in the blocks closest to one."""
-    count, blocks, _ = points.shape
-    homes = nearest_e8(points.reshape(-1, 8))
-    leanings = (points.reshape(-1, 8) - homes) @ _ROOTS.T
-    walls = leanings.argmax(axis=1)
-    closest = np.argsort(-leanings[np.arange(len(walls)), walls].reshape(count, blocks), axis=1)[:, :_PROBES]
-    weights = mix(np.arange(blocks * 8)).view(np.int64).reshape(blocks, 8)
-
-    def codes(lattice_points: np.ndarray) -> np.ndarray:
-        return ((2 * lattice_points).astype(np.int64).reshape(points.shape) * weights).sum(axis=2)
-
-    home = codes(homes).sum(axis=1, keepdims=True)
-    return mix(np.hstack([home, home + np.take_along_axis(codes(_ROOTS[walls]), closest, axis=1)])).view(np.int64)
+    homes, moves, leanings = [], [], []
+    for block in range(points.shape[1]):
+        # Laid out by column, sums and maxima over the eight coordinates run along long arrays.
+        coordinates = np.asfortranarray(points[:, block])
+        home = nearest_e8(coordinates)
+        offsets = coordinates - home
+        step = nearest_wall(offsets)
+        homes.append(_code(home, block))
+        moves.append(_code(step, block))
+        leanings.append((offsets * step).sum(axis=1))
+    closest, home = np.argsort(-np.array(leanings), axis=0)[:_PROBES], np.sum(homes, axis=0)
+    return mix(np.vstack([home, home + np.take_along_axis(np.array(moves), closest, axis=0)]).T).view(np.int64)
+
+
+def _code(lattice_points: np.ndarray, block: int) -> np.ndarray:
+    """A hash that is linear in the point, so that a neighbour's is the home's plus the step's."""
+    weights = mix(np.arange(8 * block, 8 * block + 8)).view(np.int64)
+    return ((2 * lattice_points).astype(np.int64) * weights).sum(axis=1)

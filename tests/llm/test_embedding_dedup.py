@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -5,7 +7,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import embedding_dedup, jobs
 from salesmart.llm.arrays import component_labels
 from salesmart.llm.embedding_dedup import embedding_duplicates
-from salesmart.llm.lattice import e8_roots, nearest_e8
+from salesmart.llm.lattice import LatticeHash, nearest_e8, nearest_wall
 from tests.llm.corpora import CLASHING
 from tests.support import in_order, rows
 
@@ -16,6 +18,11 @@ def units(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def e8_roots():
+    steps = np.array([*product((-1, 0, 1), repeat=8), *product((-0.5, 0.5), repeat=8)])
+    return steps[(np.square(steps).sum(axis=1) == 2) & (steps.sum(axis=1) % 2 == 0)]
+
+
 def brute_force(vectors):
     linked = (units(vectors) @ units(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
     return linked.sum(axis=1), component_labels(len(vectors), *np.nonzero(linked))
@@ -34,6 +41,34 @@ def test_decoding_finds_the_nearest_lattice_point():
     assert ((points - nearest) @ e8_roots().T).max() <= 1
 
 
+def test_the_nearest_wall_is_the_best_of_all_neighbours():
+    points, roots = np.random.default_rng(5).normal(0, 2, (5000, 8)), e8_roots()
+    offsets = points - nearest_e8(points)
+    assert np.array_equal(nearest_wall(offsets), roots[(offsets @ roots.T).argmax(axis=1)])
+
+
+def test_points_on_a_wall_or_at_a_centre_get_a_true_cell_and_neighbour():
+    points, roots = np.vstack([np.random.default_rng(7).integers(-4, 5, (2000, 8)) / 4, np.zeros(8)]), e8_roots()
+    nearest = nearest_e8(points)
+    assert np.all(nearest.sum(axis=1) % 2 == 0) and ((points - nearest) @ roots.T).max() <= 1
+    assert set(map(tuple, nearest_wall(points - nearest))) <= set(map(tuple, roots))
+
+
+def test_a_pair_is_answered_for_by_the_first_home_cell_that_both_visit():
+    lattice, chance = LatticeHash(tables=6, blocks=3, seed=0), np.random.default_rng(6)
+    vectors = units(chance.normal(size=(1, 16)) + chance.normal(0, 0.3, (40, 16)))
+    tables = [lattice.cells(vectors, table).tolist() for table in range(lattice.tables)]
+
+    def first_shared_home(one, other):
+        homes = ((cells[at][0], cells) for cells in tables for at in (one, other))
+        return next((home for home, cells in homes if home in cells[one] and home in cells[other]), 0)
+
+    ones, others = np.triu_indices(len(vectors), 1)
+    expected = list(map(first_shared_home, ones, others))
+    assert 0 < expected.count(0) < len(expected)
+    assert lattice.first_meetings(vectors, ones, others).tolist() == expected
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     chance = np.random.default_rng(1)
     ones, across = units(chance.normal(size=(1000, 64))), chance.normal(size=(1000, 64))
