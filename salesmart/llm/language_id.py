@@ -1,8 +1,9 @@
 """Language identification with one Kneser-Ney character model per language.
 
 A text goes to the language under which it has the lowest cross-entropy per character. It is rejected if even that is
-far above what the language's own texts reach, as with noise, unknown languages and mixtures. Counting and calibration
-cover all labelled texts and are summed in each task, and predicting is a plain map, so no text is ever shuffled.
+far above what the language's own texts reach, as with noise, unknown languages and mixtures. Each distinct labelled
+text counts once, for the models or for their calibration. Counts are summed in each task and predicting is a plain map,
+so only texts that may have copies are shuffled.
 """
 
 from collections.abc import Iterator, Mapping
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import slices, struct_array
-from salesmart.llm.frames import boxed, stored, text_bytes, unboxed, use_small_batches
+from salesmart.llm.frames import boxed, sieve, stored, text_bytes, unboxed, use_small_batches
 from salesmart.llm.kneser_ney import CharacterModel, GramReader
 from salesmart.llm.text import decoded
 from salesmart.scratch import temporary_folder
@@ -50,23 +51,24 @@ class LanguageIdentifier:
     def fit(
         cls, labelled: DataFrame, false_rejections: float = 0.02, max_grams: int = 1_000_000
     ) -> "LanguageIdentifier":
-        """Learn from ``text`` and ``lang``. Rows without a label or a letter teach nothing; repeated rows count again.
+        """Learn from ``text`` and ``lang``. Rows without a label or a letter teach nothing; repeated rows count once.
 
-        At most the share ``false_rejections`` of unseen labelled texts is rejected. ``max_grams`` bounds the size of
+        At most the share ``false_rejections`` of unseen distinct texts is rejected. ``max_grams`` bounds the size of
         the models, which go to every task: each language keeps an equal number of its most frequent 4-grams.
         """
         use_small_batches(labelled.sparkSession)
         texts = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), text_bytes().alias("text"))
-        texts = texts.toDF("lang", "text").withColumn("aside", F.xxhash64("text") % _CALIBRATE_ON_ONE_IN == 0)
         with temporary_folder(labelled.sparkSession, "grams") as scratch:
-            counts = (
-                texts.mapInArrow(_count_grams, "lang string, aside boolean, gram long, count long")
-                .groupBy("lang", "gram")
-                .agg(F.sum("count").alias("count"), F.sum(F.expr("IF(aside, 0, count)")).alias("trial_count"))
-            )
-            frequent = _most_frequent(stored(counts, scratch), max_grams).toArrow()
-        calibration = _calibrate(_models(frequent, "trial_count"), texts.where("aside"), false_rejections)
-        return cls(_models(frequent, "count"), calibration)
+            texts = _distinct(texts.toDF("lang", "text"), scratch)
+            texts = texts.withColumn("aside", F.xxhash64("text") % _CALIBRATE_ON_ONE_IN == 0)
+            counts = texts.mapInArrow(_count_grams, "lang string, aside boolean, gram long, count long")
+            counts = stored(counts.groupBy("lang", "aside", "gram").agg(F.sum("count").alias("count")), scratch)
+            # A language whose texts all fell aside is learned from those, and has none left to be calibrated on.
+            teaching = F.broadcast(stored(counts.groupBy("lang").agg(F.min("aside").alias("aside")), scratch))
+            models = _models(counts.join(teaching, ["lang", "aside"], "left_semi").drop("aside"), max_grams)
+            unseen = texts.where("aside").join(teaching, ["lang", "aside"], "left_anti")
+            # A calibration holds only for the very models that it measured.
+            return cls(models, _calibrate(models, unseen, false_rejections))
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its probability ``score``, ``cross_entropy`` (bits per character) and ``rejected``.
@@ -112,6 +114,14 @@ def _verdicts(
     )
 
 
+def _distinct(texts: DataFrame, scratch: str) -> DataFrame:
+    """Each pair of ``lang`` and ``text`` once. Those whose hash shows that they have no copy stay where they lie."""
+    hashed = texts.withColumn("digest", F.xxhash64("lang", "text"))
+    repeated = stored(hashed.groupBy("digest").count().where("count > 1").select("digest"), scratch)
+    doubtful, single = sieve(hashed, repeated, ["digest"])
+    return single.unionByName(doubtful.distinct()).drop("digest")
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     read = GramReader()
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
@@ -135,10 +145,10 @@ def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     return tiers.join(kept, ["lang", "level", "tier"], "left_semi").select(*counts.columns)
 
 
-def _models(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
-    seen = counts.filter(pc.field(column) > 0).to_pandas(strings_to_categorical=True)
+def _models(counts: DataFrame, max_grams: int) -> dict[str, CharacterModel]:
+    seen = _most_frequent(counts, max_grams).toArrow().to_pandas(strings_to_categorical=True)
     models = {
-        lang: CharacterModel.estimate(rows["gram"].to_numpy().view(np.uint64), rows[column].to_numpy())
+        lang: CharacterModel.estimate(rows["gram"].to_numpy().view(np.uint64), rows["count"].to_numpy())
         for lang, rows in seen.groupby("lang", observed=True)
     }
     return dict(sorted(models.items()))

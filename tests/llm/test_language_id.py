@@ -88,6 +88,29 @@ def test_learning_from_little_or_nothing(spark):
     assert rows(ignorant.predict(documents(spark, []))) == []
 
 
+def test_copies_change_no_verdict(spark, corpus, identifier):
+    labelled = corpus.where("doc_id % 2 = 0 AND lang != 'de'")
+    spanish, aside = labelled.where("lang = 'es' AND n_chars > 500"), F.xxhash64("text") % 8 == 0
+    one, other = (spanish.where(side).orderBy("doc_id").limit(1) for side in (aside, ~aside))
+    crowded = LanguageIdentifier.fit(labelled.union(one.union(other).crossJoin(spark.range(500).select())))
+    assert crowded.calibration == identifier.calibration
+    verdict = ("doc_id", "lang_pred", "cross_entropy", "rejected")
+    assert rows(crowded.predict(corpus), *verdict) == rows(identifier.predict(corpus), *verdict)
+
+
+def test_the_models_that_judge_are_those_calibrated(corpus, identifier):
+    aside = corpus.where("doc_id % 2 = 0 AND xxhash64(text) % 8 = 0").select("lang", "text").distinct()
+    judged = identifier.predict(aside).where("lang = lang_pred").toPandas()
+    medians = judged.groupby("lang")["cross_entropy"].quantile(0.5, interpolation="lower").to_dict()
+    assert identifier.calibration.usual_entropy == pytest.approx(medians, abs=1 / 32)
+
+
+def test_a_language_whose_texts_all_fall_aside_is_learned(corpus):
+    aside = F.xxhash64("text") % 8 == 0
+    found = LanguageIdentifier.fit(corpus.where((F.col("lang") != "de") | aside))
+    assert set(found.models) - set(found.calibration.usual_entropy) == {"de"}
+
+
 def test_models_keep_to_their_bound(corpus):
     small = LanguageIdentifier.fit(corpus, max_grams=4000)
     assert 3000 < sum(len(model.shares[-1].hashes) for model in small.models.values()) <= 4000

@@ -40,6 +40,17 @@ def test_each_stage_takes_its_own_planted_case(spark, small_extracts, vocabulary
     assert vocabulary.decode(pa.array([ids[:-1]])).to_pylist() == [first] and ids[-1] == 0
 
 
+def test_clean_documents_stay_when_one_text_holds_a_third_of_the_rows(spark, medium_extracts):
+    docs = read_table(spark, medium_extracts, "documents")
+    hot = docs.where("lang = 'es' AND n_chars > 1000 AND xxhash64(text) % 8 = 0").orderBy("doc_id").limit(1)
+    copies = hot.withColumn("doc_id", F.lit(-1)).crossJoin(spark.range(docs.count() // 2).select())
+    plain, crowded = (
+        rows(corpus_pipeline.keep_known_languages(spark, given, medium_extracts).where("doc_id >= 0"), "doc_id")
+        for given in (docs, docs.union(copies))
+    )
+    assert len(crowded) > 0.97 * docs.count() and crowded == plain
+
+
 def test_a_run_on_an_empty_table(spark, small_extracts, tmp_path):
     read_table(spark, small_extracts, "documents").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
