@@ -79,16 +79,29 @@ class CharacterModel:
     leftovers: Sequence[HashArray]
 
     @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray) -> "CharacterModel":
-        """Estimate from distinct 4-grams. A shorter gram counts once for each symbol that was seen before it."""
-        shares, leftovers = [], []
-        for order in range(ORDER, 0, -1):
-            contexts, context_of = np.unique(_contexts(grams, order), return_inverse=True)
-            totals, discount = np.bincount(context_of, counts), _discount(counts)
-            shares.insert(0, HashArray.of(grams, (counts - discount) / totals[context_of]))
-            leftovers.insert(0, HashArray.of(contexts, discount * np.bincount(context_of) / totals))
-            grams, counts = np.unique(grams >> np.uint64(SYMBOL_BITS), return_counts=True)
-        return cls(shares, leftovers)
+    def estimate(cls, grams: np.ndarray, counts: np.ndarray, order: int = ORDER) -> "CharacterModel":
+        """Estimate from all distinct grams of an order. A shorter gram counts once for each symbol seen before it."""
+        if not order:
+            return cls([], [])
+        lower = cls.estimate(*np.unique(grams >> np.uint64(SYMBOL_BITS), return_counts=True), order - 1)
+        _, context_of = np.unique(_contexts(grams, order), return_inverse=True)
+        discount = discount_for(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
+        return lower.extended(grams, counts, np.bincount(context_of, counts)[context_of], discount)
+
+    def extended(self, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, discount: float) -> "CharacterModel":
+        """Add some or all grams of the next order, each with the total of all that were seen in its context.
+
+        The share of the grams that are left out goes to the order below, so probabilities still sum to one.
+        """
+        if not len(grams):
+            return self
+        contexts = _contexts(grams, len(self.shares) + 1)
+        contexts, first, context_of = np.unique(contexts, return_index=True, return_inverse=True)
+        left = totals[first] - np.bincount(context_of, counts) + discount * np.bincount(context_of)
+        return CharacterModel(
+            [*self.shares, HashArray.of(grams, (counts - discount) / totals)],
+            [*self.leftovers, HashArray.of(contexts, left / totals[first])],
+        )
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The surprise at the last symbol of each 4-gram."""
@@ -99,10 +112,14 @@ class CharacterModel:
         return -np.log2(probability)
 
 
+def context_mask(order: int) -> int:
+    return (1 << SYMBOL_BITS * (order - 1)) - 1
+
+
 def _contexts(grams: np.ndarray, order: int) -> np.ndarray:
-    return grams & np.uint64((1 << SYMBOL_BITS * (order - 1)) - 1)
+    return grams & np.uint64(context_mask(order))
 
 
-def _discount(counts: np.ndarray) -> float:
-    once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+def discount_for(once: int, twice: int) -> float:
+    """The discount of an order, from the numbers of its grams that were seen once and twice."""
     return once / (once + 2 * twice) if once and twice else _FALLBACK_DISCOUNT

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import slices, struct_array
 from salesmart.llm.frames import boxed, sieve, stored, text_bytes, unboxed, use_small_batches
-from salesmart.llm.kneser_ney import CharacterModel, GramReader
+from salesmart.llm.kneser_ney import ORDER, SYMBOL_BITS, CharacterModel, GramReader, context_mask, discount_for
 from salesmart.llm.text import decoded
 from salesmart.scratch import temporary_folder
 
@@ -53,8 +53,9 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from ``text`` and ``lang``. Rows without a label or a letter teach nothing; repeated rows count once.
 
-        At most the share ``false_rejections`` of unseen distinct texts is rejected. ``max_grams`` bounds the size of
-        the models, which go to every task: each language keeps an equal number of its most frequent 4-grams.
+        At most the share ``false_rejections`` of unseen distinct texts is rejected. The models are estimated from all
+        grams. As they go to every task, they store at most ``max_grams`` 4-grams, an equal number of each language's
+        most frequent. The others' share goes to the shorter grams, which are all stored.
         """
         use_small_batches(labelled.sparkSession)
         texts = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), text_bytes().alias("text"))
@@ -146,11 +147,23 @@ def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
 
 
 def _models(counts: DataFrame, max_grams: int) -> dict[str, CharacterModel]:
-    seen = _most_frequent(counts, max_grams).toArrow().to_pandas(strings_to_categorical=True)
-    models = {
-        lang: CharacterModel.estimate(rows["gram"].to_numpy().view(np.uint64), rows["count"].to_numpy())
-        for lang, rows in seen.groupby("lang", observed=True)
-    }
+    """Context totals, continuation counts and discounts cover all 4-grams, whichever of them are stored."""
+    placed = counts.withColumn("context", F.col("gram").bitwiseAND(context_mask(ORDER)))
+    totals = placed.groupBy("lang", "context").agg(F.sum("count").alias("total"))
+    frequent = _most_frequent(placed, max_grams).join(totals, ["lang", "context"]).drop("context")
+    continuations = counts.groupBy("lang", F.shiftrightunsigned("gram", SYMBOL_BITS).alias("gram")).agg(
+        F.count("*").alias("count"),
+        F.count_if(F.col("count") == 1).alias("once"),
+        F.count_if(F.col("count") == 2).alias("twice"),
+    )
+    longest, shorter = (rows.toArrow().to_pandas(strings_to_categorical=True) for rows in (frequent, continuations))
+
+    models, members = {}, longest.groupby("lang", observed=True).indices
+    for lang, rows in shorter.groupby("lang", observed=True):
+        lower = CharacterModel.estimate(rows["gram"].to_numpy().view(np.uint64), rows["count"].to_numpy(), ORDER - 1)
+        grams, seen, total = longest.take(members.get(lang, []))[["gram", "count", "total"]].to_numpy().T
+        discount = discount_for(rows["once"].sum(), rows["twice"].sum())
+        models[lang] = lower.extended(grams.view(np.uint64), seen, total, discount)
     return dict(sorted(models.items()))
 
 

@@ -115,3 +115,23 @@ def test_models_keep_to_their_bound(corpus):
     small = LanguageIdentifier.fit(corpus, max_grams=4000)
     assert 3000 < sum(len(model.shares[-1].hashes) for model in small.models.values()) <= 4000
     assert small.predict(corpus).where("lang = lang_pred").count() >= 0.97 * corpus.count()
+
+
+@pytest.mark.parametrize("max_grams", [0, 20])
+def test_a_bounded_model_is_estimated_from_all_grams(spark, max_grams):
+    text = f"{TEXT} 말을 말한 말을"
+    grams, counts = np.unique(GramReader()([text])[0], return_counts=True)
+    whole = CharacterModel.estimate(grams, counts)
+    labelled = spark.createDataFrame([(text, "en")], "text string, lang string")
+    bounded = LanguageIdentifier.fit(labelled, max_grams=max_grams).models["en"]
+
+    def entries(arrays):
+        return [set(zip(array.hashes.tolist(), array.values.tolist(), strict=True)) for array in arrays]
+
+    assert entries(bounded.shares[:3]) == entries(whole.shares[:3])
+    assert entries(bounded.leftovers[:3]) == entries(whole.leftovers[:3])
+    kept = set().union(*entries(bounded.shares[3:]))
+    assert max_grams / 2 <= len(kept) <= max_grams and kept < entries(whole.shares)[3]
+    for context in np.unique(grams & np.uint64(2**48 - 1)):
+        every_next = context | np.arange(2**16, dtype=np.uint64) << np.uint64(48)
+        assert np.exp2(-bounded.bits(every_next)).sum() == pytest.approx(1)
