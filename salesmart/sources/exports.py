@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, Tim
 from salesmart.catalog import TABLES, TableSpec
 from salesmart.functions.dates import falls_on
 from salesmart.functions.text import parse_decimal, parse_integer, parse_timestamp, split_csv_record, unquote
+from salesmart.scratch import materialize
 from salesmart.sources.receipts import find_paths
 from salesmart.sources.source import RAW_RECORD, UNREADABLE, Aliases, Extract, in_catalogue_terms, supplied_columns
 
@@ -48,31 +49,72 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Each record of the CSV files as ``record_text``, with the column ``names`` of its file.
 
     Spark's own reader repairs bad quoting and changes line ends inside fields. Here a record that is misquoted stays
-    as it is, and does not disturb those after it. As with any CSV that quotes line breaks, a file is one task's work.
+    as it is, and does not disturb those after it. Each block of a file is worked on by itself, and only one summary
+    row per block is passed along.
+    """
+    # How files are split depends on the cores at hand. Writing the blocks down makes both passes see the same ones.
+    lines = materialize(_lines_in_blocks(spark, path))
+    reading = F.when(F.col("begins_quoted"), F.col("if_quoted")).otherwise(F.col("if_unquoted"))
+    numbered = lines.join(F.broadcast(_block_beginnings(lines)), ["file", "block"]).withColumns(
+        {"record": F.col("records_before") + reading["record"], "is_whole": reading["ends"] & ~F.col("is_odd")}
+    )
+    body = numbered.where("record > 0")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
+    joined = (
+        body.where("NOT is_whole")
+        .groupBy("file", "names", "record")
+        .agg(F.array_join(in_order["value"], "\n").alias("value"))
+    )
+    records = body.where("is_whole").select("names", "value").union(joined.select("names", "value"))
+    records = records.select("names", F.regexp_replace("value", r"\r\z", "").alias(RAW_RECORD))
+    return records.where(F.col(RAW_RECORD) != "")
+
+
+def _lines_in_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """Each line, read both as if its block began inside a quoted field and as if it did not.
+
+    A reading tells the line's ``record``, counted from 0 in the block, and whether the line ``ends`` it. The last line
+    of a block holds the block's ``summary``.
     """
     line = F.col("value")
     lines = spark.read.text(path, lineSep="\n").select(
         line,
         F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        (F.regexp_count(line, F.lit('"')) % 2 == 1).alias("is_odd"),
     )
-    in_file = Window.partitionBy("file").orderBy("place")
-    so_far, before = (in_file.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    in_block = Window.partitionBy("file", "block").orderBy("place")
+    so_far, before = (in_block.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
     # A line with an odd number of quotes opens or closes a field. One that cannot open any leaves none open.
-    is_odd = F.regexp_count(line, F.lit('"')) % 2 == 1
-    settled = F.max(F.when(is_odd & ~line.rlike(_OPENS_A_FIELD), F.col("odd_lines"))).over(before)
-    continues = (F.col("odd_lines") - is_odd.cast("int") - F.zeroifnull(settled)) % 2 == 1
-    records = (
-        lines.withColumns({"odd_lines": F.count_if(is_odd).over(so_far), "header": F.first(line).over(so_far)})
-        .withColumn("starts", ~continues)
-        .withColumn("record", F.count_if("starts").over(so_far))
-        .where("record > 1")
-        .groupBy("file", "header", "record")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", line)))["value"], "\n").alias("text"))
+    settled = F.max(F.when(F.col("is_odd") & ~line.rlike(_OPENS_A_FIELD), F.col("odd_lines"))).over(so_far)
+    lines = lines.withColumn("odd_lines", F.count_if("is_odd").over(so_far)).withColumn("settled", settled)
+
+    def reading(open_fields: int) -> Column:
+        ends = (F.col("odd_lines") - F.coalesce("settled", F.lit(-open_fields))) % 2 == 0
+        return F.struct(F.count_if(ends).over(before).alias("record"), ends.alias("ends"))
+
+    summary = F.struct("odd_lines", "settled", F.first(line).over(so_far).alias("first_line"))
+    is_last = F.lead("place").over(in_block).isNull()
+    found = {"if_unquoted": reading(0), "if_quoted": reading(1), "summary": F.when(is_last, summary)}
+    return lines.withColumns(found).drop("odd_lines", "settled")
+
+
+def _block_beginnings(lines: DataFrame) -> DataFrame:
+    """For each block, whether it ``begins_quoted``, the ``records_before`` it, and the column ``names`` of its file."""
+    blocks = lines.where("summary IS NOT NULL").select("file", "block", "summary.*", "if_quoted", "if_unquoted")
+    in_file = Window.partitionBy("file").orderBy("block")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    settled = F.zeroifnull(F.max(F.col("odd_before") + F.col("settled")).over(before))
+    last = F.when(F.col("begins_quoted"), F.col("if_quoted")).otherwise(F.col("if_unquoted"))
+    header = F.regexp_replace(F.first("first_line").over(in_file), r"\A\x{FEFF}|\r\z", "")
+    return (
+        blocks.withColumns({"odd_before": F.zeroifnull(F.sum("odd_lines").over(before)), "header": header})
+        .withColumn("begins_quoted", (F.col("odd_before") - settled) % 2 == 1)
+        .withColumn("records_before", F.zeroifnull(F.sum(last["record"] + last["ends"].cast("int")).over(before)))
+        .withColumn("names", F.transform(split_csv_record(F.col("header")), unquote))
+        .select("file", "block", "begins_quoted", "records_before", "names")
     )
-    names = F.transform(split_csv_record(F.regexp_replace("header", r"\A\x{FEFF}|\r\z", "")), unquote)
-    records = records.select(names.alias("names"), F.regexp_replace("text", r"\r\z", "").alias(RAW_RECORD))
-    return records.where(F.col(RAW_RECORD) != "")
 
 
 def typed_records(records: DataFrame, spec: TableSpec, aliases: Aliases | None = None) -> DataFrame:

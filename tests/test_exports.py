@@ -1,14 +1,16 @@
 """Loading files that another tool wrote. All records are made up for the tests, and some are broken on purpose."""
 
 import csv
+import random
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.clock import CUTOVER_RUN, FIRST_DAILY_RUN
 from salesmart.ingest.loads import LoadOptions, load_day, load_full
-from salesmart.sources.exports import Exports
+from salesmart.sources.exports import Exports, csv_records
 from tests.awkward import TEXTS
 from tests.support import rows
 
@@ -35,6 +37,26 @@ def test_any_text_that_a_csv_writer_wrote_survives(spark, configure, tmp_path):
     assert rows(Exports(spark, str(tmp_path)).extract("salesreason").rows) == expected
 
 
+def test_one_large_file_is_shared_among_tasks(spark, configure, many_partitions, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
+    written = [f'{n},"two\nlines"' if n % 5 == 0 else f"{n},plain" for n in range(3000)]
+    (tmp_path / "one.csv").write_text("\n".join(["id,name", *written]))
+    found = csv_records(spark, str(tmp_path / "one.csv")).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found["record_text"]) == sorted(written)
+    assert found["task"].value_counts().max() < len(written) / 2
+
+
+@pytest.mark.parametrize("block_bytes", [7, 64, 10_000])
+def test_records_do_not_depend_on_where_blocks_end(spark, configure, tmp_path, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.openCostInBytes": "0"})
+    fields = ["a,b", '5" wheel,b', '"a\n","\nb"', '"\n\n""\n",b', 'a,"\n"', '"' + "line\n" * 15 + '",b', '"a\nb,",c']
+    written = [f"{n},{text}" for n, text in enumerate(random.Random(0).sample(fields * 5, 35))]
+    (tmp_path / "one.csv").write_bytes("\r\n".join(["id,one,other", *written, '35,"never\nclosed']).encode())
+    found = csv_records(spark, str(tmp_path / "one.csv")).collect()
+    assert sorted(row.record_text for row in found) == sorted([*written, '35,"never\nclosed'])
+    assert all(row.names == ["id", "one", "other"] for row in found)
+
+
 def test_bad_records_are_quarantined_one_by_one(spark, lake, staging, tmp_path):
     refused = {
         '2,5" wheel,1,1,g,2024-01-01': ["shape"],
