@@ -43,13 +43,19 @@ def parse_timestamp(text: Column, fraction: bool = True) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast("timestamp_ntz"))
 
 
+def is_plain_record(record: Column) -> Column:
+    """Whether a CSV record is free of quotes and line breaks, so that every comma ends a field."""
+    return ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
+
+
 def split_csv_record(record: Column) -> Column:
     """The fields of a CSV record, still in their quotes.
 
     Joined by commas they give the record again only if it is one properly quoted record. ``from_csv`` cannot tell
     that, because it repairs bad quoting.
     """
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CSV_FIELD), 1)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CSV_FIELD), 1)
+    return F.when(is_plain_record(record), F.split(record, ",")).otherwise(matched)
 
 
 def unquote(field: Column) -> Column:

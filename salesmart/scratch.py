@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -29,14 +29,26 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         files.delete(path, True)
 
 
-def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer for whole tables.
+
+    Snappy, the default, hardly shrinks hex text such as UUIDs and hashed keys. Zstandard halves it, and packs numbers
+    so well that looking each one up in a dictionary is not worth its time.
+    """
+    codec = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
+    texts = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
+    return rows.write.options(**codec, **texts)
+
+
+def materialize(rows: DataFrame, within: str | None = None, compact: bool = False) -> DataFrame:
     """Write ``rows`` to shared storage, in a new work folder or ``within`` a given one, and read them back.
 
-    The result has no lineage, outlives any executor and has a true size for Spark to plan joins by.
+    The result has no lineage, outlives any executor and has a true size for Spark to plan joins by. Set
+    ``compact`` for wide rows. Bare keys would shrink so far that Spark would broadcast too many of them.
     """
     spark = rows.sparkSession
     folder = f"{within}/{uuid.uuid4().hex}" if within else work_folder(spark, "rows")
-    rows.write.parquet(folder)
+    (compact_writer(rows) if compact else rows.write).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -5,15 +5,27 @@ doubled quotes. An empty field is null, and an integer may end in ``.0``. Nothin
 special. The files of one table may order their columns differently.
 """
 
+from collections.abc import Iterator
 from datetime import date
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, TimestampNTZType
 
 from salesmart.catalog import TABLES, TableSpec
 from salesmart.functions.dates import falls_on
-from salesmart.functions.text import parse_decimal, parse_integer, parse_timestamp, split_csv_record, unquote
+from salesmart.functions.text import (
+    is_plain_record,
+    parse_decimal,
+    parse_integer,
+    parse_timestamp,
+    split_csv_record,
+    unquote,
+)
 from salesmart.scratch import materialize
 from salesmart.sources.receipts import find_paths
 from salesmart.sources.source import RAW_RECORD, UNREADABLE, Aliases, Extract, in_catalogue_terms, supplied_columns
@@ -53,10 +65,13 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     row per block is passed along.
     """
     # How files are split depends on the cores at hand. Writing the blocks down makes both passes see the same ones.
-    lines = materialize(_lines_in_blocks(spark, path))
+    lines = materialize(_lines_in_blocks(spark, path), compact=True)
     reading = F.when(F.col("begins_quoted"), F.col("if_quoted")).otherwise(F.col("if_unquoted"))
     numbered = lines.join(F.broadcast(_block_beginnings(lines)), ["file", "block"]).withColumns(
-        {"record": F.col("records_before") + reading["record"], "is_whole": reading["ends"] & ~F.col("is_odd")}
+        {
+            "record": F.col("records_before") + F.col("place") - reading["continued"],
+            "is_whole": reading["ends"] & ~F.col("is_odd"),
+        }
     )
     body = numbered.where("record > 0")
     in_order = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
@@ -66,52 +81,84 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.array_join(in_order["value"], "\n").alias("value"))
     )
     records = body.where("is_whole").select("names", "value").union(joined.select("names", "value"))
-    records = records.select("names", F.regexp_replace("value", r"\r\z", "").alias(RAW_RECORD))
-    return records.where(F.col(RAW_RECORD) != "")
+    text = F.when(F.col("value").endswith("\r"), F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value"))
+    return records.where(~F.col("value").isin("", "\r")).select("names", F.make_valid_utf8(text).alias(RAW_RECORD))
 
 
 def _lines_in_blocks(spark: SparkSession, path: str) -> DataFrame:
     """Each line, read both as if its block began inside a quoted field and as if it did not.
 
-    A reading tells the line's ``record``, counted from 0 in the block, and whether the line ``ends`` it. The last line
-    of a block holds the block's ``summary``.
+    A reading tells whether the line ``ends`` a record, and how many earlier lines of the block were ``continued`` in
+    the next. A task gets the lines of its blocks in order and counts as it reads, so none of them is shuffled.
     """
     line = F.col("value")
+    is_odd = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
     lines = spark.read.text(path, lineSep="\n").select(
         line,
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        (F.regexp_count(line, F.lit('"')) % 2 == 1).alias("is_odd"),
+        # A line with an odd number of quotes opens or closes a field. One that cannot open any leaves none open.
+        is_odd.alias("is_odd"),
+        (is_odd & ~line.rlike(_OPENS_A_FIELD)).alias("settles"),
     )
-    in_block = Window.partitionBy("file", "block").orderBy("place")
-    so_far, before = (in_block.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
-    # A line with an odd number of quotes opens or closes a field. One that cannot open any leaves none open.
-    settled = F.max(F.when(F.col("is_odd") & ~line.rlike(_OPENS_A_FIELD), F.col("odd_lines"))).over(so_far)
-    lines = lines.withColumn("odd_lines", F.count_if("is_odd").over(so_far)).withColumn("settled", settled)
 
-    def reading(open_fields: int) -> Column:
-        ends = (F.col("odd_lines") - F.coalesce("settled", F.lit(-open_fields))) % 2 == 0
-        return F.struct(F.count_if(ends).over(before).alias("record"), ends.alias("ends"))
-
-    summary = F.struct("odd_lines", "settled", F.first(line).over(so_far).alias("first_line"))
-    is_last = F.lead("place").over(in_block).isNull()
-    found = {"if_unquoted": reading(0), "if_quoted": reading(1), "summary": F.when(is_last, summary)}
-    return lines.withColumns(found).drop("odd_lines", "settled")
+    # Nested and self-contained, so that it travels with the plan and executors need no copy of this package.
+    def count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            ends_of_runs = [pc.run_end_encode(batch[name]).run_ends.to_numpy() for name in ("file", "block")]
+            for start, stop in pairwise([0, *np.union1d(*ends_of_runs).tolist()]):
+                piece = batch.slice(start, stop - start)
+                if (block := (piece["file"][0].as_py(), piece["block"][0].as_py())) != current:
+                    current, seen, odd_before, settled_before, continued_before = block, 0, 0, 0, [0, 0]
+                is_odd, settles = (piece[name].to_numpy(zero_copy_only=False) for name in ("is_odd", "settles"))
+                place, odd_lines = seen + np.arange(len(piece)), odd_before + np.cumsum(is_odd)
+                settled = np.maximum.accumulate(np.where(settles, odd_lines, settled_before))
+                found = {"place": place, "odd_lines": odd_lines, "settled": pa.array(settled, mask=settled == 0)}
+                found["is_edge"] = (place == 0) | (place == place[-1])
+                for open_fields, name in enumerate(("if_unquoted", "if_quoted")):
+                    is_open = (odd_lines - np.where(settled > 0, settled, -open_fields)) % 2
+                    continued = continued_before[open_fields] + np.cumsum(is_open)
+                    found[name] = pa.StructArray.from_arrays([continued - is_open, is_open == 0], ["continued", "ends"])
+                    continued_before[open_fields] = continued[-1]
+                seen, odd_before, settled_before = place[-1] + 1, odd_lines[-1], settled[-1]
+                yield pa.record_batch({name: piece[name] for name in ("value", "file", "block", "is_odd")} | found)
+
+    reading = "struct<continued: bigint, ends: boolean>"
+    # Every task leaves a file, so there are no more of them than a shuffle would have or the cores need.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return lines.coalesce(tasks).mapInArrow(
+        count_along,
+        "value string, file string, block bigint, is_odd boolean, place bigint, odd_lines bigint, settled bigint, "
+        f"is_edge boolean, if_unquoted {reading}, if_quoted {reading}",
+    )
 
 
 def _block_beginnings(lines: DataFrame) -> DataFrame:
     """For each block, whether it ``begins_quoted``, the ``records_before`` it, and the column ``names`` of its file."""
-    blocks = lines.where("summary IS NOT NULL").select("file", "block", "summary.*", "if_quoted", "if_unquoted")
+
+    def records_ended(reading: str) -> Column:
+        return F.max(F.col("place") - F.col(reading)["continued"] + F.col(reading)["ends"].cast("int")).alias(reading)
+
+    # The edges of a block include its first and last line, and counts only grow from one to the other.
+    blocks = (
+        lines.where("is_edge")
+        .groupBy("file", "block")
+        .agg(
+            *[F.max(name).alias(name) for name in ("odd_lines", "settled")],
+            *map(records_ended, ("if_quoted", "if_unquoted")),
+            F.min_by("value", "place").alias("first_line"),
+        )
+    )
     in_file = Window.partitionBy("file").orderBy("block")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
     settled = F.zeroifnull(F.max(F.col("odd_before") + F.col("settled")).over(before))
-    last = F.when(F.col("begins_quoted"), F.col("if_quoted")).otherwise(F.col("if_unquoted"))
+    ended = F.when(F.col("begins_quoted"), F.col("if_quoted")).otherwise(F.col("if_unquoted"))
     header = F.regexp_replace(F.first("first_line").over(in_file), r"\A\x{FEFF}|\r\z", "")
     return (
         blocks.withColumns({"odd_before": F.zeroifnull(F.sum("odd_lines").over(before)), "header": header})
         .withColumn("begins_quoted", (F.col("odd_before") - settled) % 2 == 1)
-        .withColumn("records_before", F.zeroifnull(F.sum(last["record"] + last["ends"].cast("int")).over(before)))
+        .withColumn("records_before", F.zeroifnull(F.sum(ended).over(before)))
         .withColumn("names", F.transform(split_csv_record(F.col("header")), unquote))
         .select("file", "block", "begins_quoted", "records_before", "names")
     )
@@ -119,19 +166,22 @@ def _block_beginnings(lines: DataFrame) -> DataFrame:
 
 def typed_records(records: DataFrame, spec: TableSpec, aliases: Aliases | None = None) -> DataFrame:
     """The supplied columns with their types. A misshapen or mistyped record says why in ``unreadable``."""
-    headers = [row.names for row in records.select(F.sort_array("names").alias("names")).distinct().limit(2).collect()]
+    layouts = records.select("names").distinct()
+    headers = [row.names for row in layouts.select(F.sort_array("names").alias("names")).distinct().limit(2).collect()]
     if len(headers) > 1:
         raise ValueError(f"the files of {spec.name} do not all have the same columns")
     supplied = supplied_columns(spec, headers[0], aliases) if headers else {name: name for name in spec.columns}
 
-    split = records.withColumn("fields", split_csv_record(F.col(RAW_RECORD)))
-    is_whole = (F.array_join("fields", ",") == F.col(RAW_RECORD)) & (F.size("fields") == F.size("names"))
-    values = F.when(is_whole, F.transform("fields", lambda field: F.nullif(unquote(field), F.lit(""))))
+    record = F.col(RAW_RECORD)
+    split, is_plain = records.withColumn("fields", split_csv_record(record)), is_plain_record(record)
+    unquoted = F.when(F.array_join("fields", ",") == record, F.transform("fields", unquote))
+    values = F.when(F.size("fields") == F.size("names"), F.when(is_plain, F.col("fields")).otherwise(unquoted))
     texts = split.withColumn("values", values).select(
         RAW_RECORD,
         F.isnull("values").alias("misshapen"),
         *[F.get("values", F.array_position("names", old).cast("int") - 1).alias(new) for new, old in supplied.items()],
     )
+    texts = texts.withColumns({name: F.when(F.col(name) != "", F.col(name)) for name in supplied})
     typed = {name: _parsed(F.col(name), spec.schema[name].dataType) for name in supplied}
     mistyped = [F.when(F.isnotnull(name) & value.isNull(), f"type:{name}") for name, value in typed.items()]
     faults = F.concat_ws(",", F.when(F.col("misshapen"), "shape"), *mistyped).alias(UNREADABLE)
@@ -147,5 +197,5 @@ def _parsed(text: Column, kind: DataType) -> Column:
     if isinstance(kind, DateType | TimestampNTZType):
         # Exporters write a midnight as a bare date, and may put a T before the time.
         spelled_out = F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00"))).otherwise(text)
-        return parse_timestamp(F.translate(spelled_out, "T", " ")).cast(kind)
+        return parse_timestamp(F.replace(spelled_out, F.lit("T"), F.lit(" "))).cast(kind)
     return text

@@ -6,6 +6,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from salesmart.clock import CUTOVER_RUN, FIRST_DAILY_RUN
@@ -57,6 +58,19 @@ def test_records_do_not_depend_on_where_blocks_end(spark, configure, tmp_path, b
     assert all(row.names == ["id", "one", "other"] for row in found)
 
 
+def test_lines_are_counted_across_batches_without_a_shuffle(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    stored, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: stored.append(self._df) or write(self, path))
+    fields = ["plain", '5" wheel', '"a\n\n""\nb"', '"' + "line\n" * 7 + '"']
+    written = [f"{n},{text}" for n, text in enumerate(fields * 4)]
+    (tmp_path / "one.csv").write_bytes("\n".join(["id,name", *written, "\r", "16,"]).encode() + b"\xff")
+    found = rows(csv_records(spark, str(tmp_path / "one.csv")), "record_text")
+    assert found == sorted((text,) for text in [*written, "16,\ufffd"])
+    (lines,) = stored
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_bad_records_are_quarantined_one_by_one(spark, lake, staging, tmp_path):
     refused = {
         '2,5" wheel,1,1,g,2024-01-01': ["shape"],
