@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.catalog import TABLES
 from salesmart.ingest.staging import Staging
+from salesmart.operators.bitsets import sieve
 from salesmart.operators.joins import lookup
 from salesmart.sources.extracts import ASSIGNMENTS, row_key
 from salesmart.sources.tables import literal_table
@@ -19,7 +20,7 @@ def earlier_refusals(staging: Staging, name: str, arrivals: DataFrame) -> DataFr
     key = TABLES[name].key
     identity = ["rowguid"] if name in ASSIGNMENTS else list(key)
     refused = staging.quarantine.read(name)
-    staged = staging.read_dated(name, near=refused.select(*key))
+    staged, _ = sieve(staging.read_dated(name, near=refused.select(*key)), refused.select(*identity))
     staged_on = staged.groupBy(*identity).agg(F.max("data_date").alias("_staged_on"))
     arrived = arrivals.select(*identity, F.lit(True).alias("_arrived")).distinct()
     # Rows that lack part of their identity are no versions of one another.

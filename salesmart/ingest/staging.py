@@ -1,6 +1,7 @@
 """The staging area: the latest row of each source key, the rows that were refused, and the logs of the loads."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
@@ -11,8 +12,10 @@ from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from salesmart.catalog import TABLES
 from salesmart.functions.dates import closing_midnight
+from salesmart.operators.bitsets import SIEVE_BITS, sieve
 from salesmart.operators.joins import matching, without
 from salesmart.operators.upsert import UpsertCounts, preview_series, preview_upsert, upsert, upsert_reduced
+from salesmart.scratch import materialize, temporary_folder
 from salesmart.sources.tables import PARTITION_ROWS, Revision, TableStore, literal_table
 
 
@@ -72,16 +75,17 @@ class Staging:
         if batch is not None and (earlier := self.loaded(name, [batch])):
             return earlier[batch]
         spec, is_first = TABLES[name], not self.tables.exists(name)
-        revision = self.tables.revision(name, rows.select(*spec.key), _staged_schema(name))
-        if is_first and keys_checked:
-            counts = UpsertCounts(revision.incoming, 0, revision.incoming)
-        else:
-            counts = _for_whole_table(preview_upsert(revision.stored, rows, spec.key), revision)
-        if as_of and not is_first and not (newer := revision.stored.where(F.col("data_date") > as_of)).isEmpty():
-            rows = without(rows, newer.select(*spec.key))
-        dated = rows.withColumn("data_date", F.lit(as_of).cast("date"))
-        merged = upsert(revision.stored, dated, spec.key, spec.defaults(loaded_at), null_is_omitted)
-        revision.save(merged, {batch: asdict(counts)} if batch else {})
+        keys = rows.select(*spec.key)
+        with _narrowed(self.tables.revision(name, keys, _staged_schema(name)), keys) as revision:
+            if is_first and keys_checked:
+                counts = UpsertCounts(revision.incoming, 0, revision.incoming)
+            else:
+                counts = _for_whole_table(preview_upsert(revision.stored, rows, spec.key), revision)
+            if as_of and not is_first and not (newer := revision.stored.where(F.col("data_date") > as_of)).isEmpty():
+                rows = without(rows, newer.select(*spec.key))
+            dated = rows.withColumn("data_date", F.lit(as_of).cast("date"))
+            merged = upsert(revision.stored, dated, spec.key, spec.defaults(loaded_at), null_is_omitted)
+            revision.save(merged, {batch: asdict(counts)} if batch else {})
         return counts
 
     def upsert_series(self, name: str, rows: DataFrame, days: Mapping[str, date]) -> None:
@@ -141,6 +145,25 @@ class Staging:
         return listed.groupBy("table_name", "rule").agg(F.count("*").alias("row_count"))
 
 
+@contextmanager
+def _narrowed(revision: Revision, keys: DataFrame) -> Iterator[Revision]:
+    """The revision of just the stored rows that ``keys`` may touch. Saving it copies the others without a shuffle.
+
+    A batch that may touch most rows, or that would fill the sieve, gains nothing by this and gets them all.
+    """
+    size = revision.stored.count() if revision.stored.inputFiles() else 0
+    if 2 * revision.incoming >= min(size, SIEVE_BITS):
+        yield revision
+        return
+    near, others = sieve(revision.stored, keys)
+    with temporary_folder(keys.sparkSession, "upsert") as scratch:
+        near = materialize(near, scratch)
+        other_rows = revision.other_rows + size - near.count()
+        yield Revision(
+            near, revision.incoming, other_rows, lambda rows, notes: revision.save(others.unionByName(rows), notes)
+        )
+
+
 def _for_whole_table(touched: UpsertCounts, revision: Revision) -> UpsertCounts:
     return UpsertCounts(touched.inserted, touched.updated, touched.table_rows + revision.other_rows)
 
