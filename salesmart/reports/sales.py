@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.concurrency import for_each
 from salesmart.functions.money import TOTAL, growth_pct, line_amount, mean_in_cents, ratio, times
+from salesmart.operators.bitsets import bit_of, word_of
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import rank_among, top_ranked
 from salesmart.scratch import materialize, temporary_folder
@@ -39,8 +40,13 @@ def store_reports(warehouse: Tables, store: TableStore) -> dict[str, DataFrame]:
 
 def summarize_orders(fact: DataFrame) -> DataFrame:
     """One row per order of the order fact, with its number of distinct ``lines`` and of ``fact_rows``."""
-    return fact.groupBy(*ORDER_COLUMNS).agg(
-        F.count_distinct("nk_sales_order_detail").alias("lines"), F.count("*").alias("fact_rows")
+    # Each task packs an order's line numbers into bits, and so shuffles the order's columns once for up to 64 lines.
+    line = F.col("nk_sales_order_detail")
+    words = fact.groupBy(*ORDER_COLUMNS, word_of(line)).agg(
+        F.bit_count(F.bit_or(bit_of(line))).alias("lines"), F.count("*").alias("fact_rows")
+    )
+    return words.groupBy(*ORDER_COLUMNS).agg(
+        F.zeroifnull(F.sum("lines")).alias("lines"), F.sum("fact_rows").alias("fact_rows")
     )
 
 

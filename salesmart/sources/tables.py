@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from salesmart.operators.joins import without
+from salesmart.scratch import compact_writer
 from salesmart.sources.receipts import Receipts, plain_name
 
 # Anything that gives a table by its name, such as ``TableStore.read`` or ``Extracts.current``.
@@ -163,7 +164,7 @@ class TableStore:
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{plain_name(name)}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        compact_writer(rows).partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         return folder
 
     def _write_ranges(self, name: str, rows: DataFrame, key: str, ranges: Sequence[_Partition]) -> list[_Partition]:
