@@ -7,6 +7,7 @@ None undoes the load of a later day. Each returns its rows of the manifest.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -217,13 +218,14 @@ class _TypedRows:
     def validate(self) -> None:
         load = self.load
         if self.size or self.earlier is not None:
-            violations = self.batch.violations(load.keys_once_staged, load.clock.run_date, load.options.formats)
+            run_date, formats = load.clock.run_date, load.options.formats
+            violations = self.batch.violations(load.keys_once_staged, run_date, load.scratch, formats)
             self.violations = materialize(violations, load.scratch)
             self.bad_rows = self.violations.count()
 
     def drop_bad_rows(self) -> None:
         if self.bad_rows:
-            self.incoming = self.batch.accepted(self.violations)
+            self.incoming, _ = self._divided
 
     def stage(self) -> UpsertCounts:
         load, checked = self.load, self.violations is not None
@@ -234,11 +236,16 @@ class _TypedRows:
     def quarantine(self) -> None:
         load, name, retried = self.load, self.spec.name, self.earlier is not None
         if self.bad_rows or retried:
-            refused = self.batch.rejected(self.violations).withColumn("data_date", F.lit(load.clock.data_date))
+            _, bad = self._divided
+            refused = bad.withColumn("data_date", F.lit(load.clock.data_date))
             if retried:
                 retries.log_retries(load.staging, name, self.earlier, refused, load.batch_id)
             load.staging.refuse(name, refused, load.batch_id, replace=retried)
 
+    @cached_property
+    def _divided(self) -> tuple[DataFrame, DataFrame]:
+        return self.batch.divided(self.violations, self.load.scratch)
+
 
 class _CartRecords:
     """A landed batch of raw cart records. Nothing points at a cart item, so a bad one never stops a load."""

@@ -3,13 +3,14 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.catalog import RowRule, TableSpec
-from salesmart.operators.joins import matching, without
+from salesmart.operators.bitsets import packed, split_by_membership
+from salesmart.operators.joins import lookup, matching
 from salesmart.scratch import materialize
 from salesmart.sources.source import RAW_RECORD, UNREADABLE
 
@@ -19,6 +20,8 @@ ParentKeys = Callable[[str, DataFrame], DataFrame]
 UNIQUE_KEY = "unique_key"
 
 _ROW = "_row"
+# Packed rows of 16 bytes each. They cover any choice of bad rows from a batch of 128 million.
+_MOST_BROADCAST = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -34,41 +37,48 @@ class Batch:
         reading = [UNREADABLE, RAW_RECORD]
         rows = rows.withColumns({name: F.lit(None).cast("string") for name in reading if name not in rows.columns})
         numbered = rows.select(*spec.columns, *reading, F.monotonically_increasing_id().alias(_ROW))
-        return cls(spec, materialize(numbered, folder) if folder else numbered)
+        return cls(spec, materialize(numbered, folder, compact=True) if folder else numbered)
 
     @property
     def rows(self) -> DataFrame:
         return self.numbered.select(self.spec.columns)
 
-    def violations(self, parents: ParentKeys, run_date: date, formats: bool = False) -> DataFrame:
+    def violations(self, parents: ParentKeys, run_date: date, folder: str, formats: bool = False) -> DataFrame:
         """The number of each bad row, with the names of all the rules that it breaks in ``broken_rules``.
 
         Every row of a repeated key breaks the key rule, since nothing says which is right. A foreign key that holds a
-        null passes. Text formats are checked only on request. Each check reads and shuffles only its own columns.
+        null passes. Text formats are checked only on request. Keys are judged once per distinct value. The bad values
+        are kept in ``folder``, and only a check that has some goes on to look for their rows.
         """
         spec, rows = self.spec, self.numbered
         rules = spec.row_rules + (spec.format_rules if formats else [])
         own_faults = F.concat_ws(",", *[F.when(rule.broken(run_date), rule.name) for rule in rules])
-        repeated = rows.groupBy(*spec.key).count().where("count > 1").drop("count")
-        checks = [
-            rows.select(_ROW, F.coalesce(UNREADABLE, own_faults).alias("faults")).where("faults != ''"),
-            matching(rows, repeated, skewed=True).select(_ROW, F.lit(UNIQUE_KEY)),
-        ]
+        key_checks = [(UNIQUE_KEY, rows.groupBy(*spec.key).count().where("count > 1").drop("count"))]
         for link in spec.foreign_keys:
-            linked = rows.dropna(subset=link.columns)
-            known = parents(link.parent, linked.select(*link.columns)).toDF(*link.columns)
-            checks.append(without(linked, known, skewed=True).select(_ROW, F.lit(link.name)))
+            named = rows.select(*link.columns).dropna()
+            known = parents(link.parent, named).toDF(*link.columns)
+            # Spark would move an anti join beneath the ``distinct``, where it meets every row.
+            marked = lookup(named.distinct(), known.withColumn("_known", F.lit(True)), link.columns, "left")
+            key_checks.append((link.name, marked.where(F.isnull("_known")).select(*link.columns)))
+        tagged = [values.withColumn("_check", F.lit(n)) for n, (_, values) in enumerate(key_checks)]
+        bad_values = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged), folder)
+
+        checks = [rows.select(_ROW, F.coalesce(UNREADABLE, own_faults).alias("faults")).where("faults != ''")]
+        for n in sorted(bad_values.agg(F.collect_set("_check")).first()[0]):
+            rule, values = key_checks[n]
+            bad = bad_values.where(F.col("_check") == n).select(values.columns)
+            checks.append(matching(rows, bad, skewed=True).select(_ROW, F.lit(rule)))
 
         found = reduce(DataFrame.union, [check.withColumn("place", F.lit(n)) for n, check in enumerate(checks)])
         in_order = F.sort_array(F.collect_list(F.struct("place", "faults")))["faults"]
         return found.groupBy(_ROW).agg(F.split(F.concat_ws(",", in_order), ",").alias("broken_rules"))
 
-    def accepted(self, violations: DataFrame) -> DataFrame:
-        return without(self.numbered, violations.select(_ROW)).select(self.spec.columns)
-
-    def rejected(self, violations: DataFrame) -> DataFrame:
-        """The bad rows with their ``broken_rules``."""
-        return self.numbered.join(violations, _ROW).drop(_ROW)
+    def divided(self, violations: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+        """The good rows, and the bad rows with their ``broken_rules``. A bit for each row tells them apart."""
+        numbers = materialize(packed(violations, F.col(_ROW)), folder)
+        numbers = F.broadcast(numbers) if numbers.count() <= _MOST_BROADCAST else numbers
+        bad, good = split_by_membership(self.numbered, F.col(_ROW), numbers)
+        return good.select(self.spec.columns), bad.join(violations, _ROW).drop(_ROW)
 
 
 def breaks_any(rules: Iterable[RowRule], run_date: date | None = None) -> Column:
